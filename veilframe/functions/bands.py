@@ -39,21 +39,21 @@ def bucket(
     outside the edges give null, never the original.
     """
     require("bands", band_problems(edges, labels))
-    banded = F.when(value < _edge(edges[0], dtype), F.lit(None))
+    banded = F.when(_is_below(value, dtype, edges[0]), F.lit(None))
     for upper, label in zip(edges[1:], labels or range(1, len(edges))):
         # Spark sorts NaN above every number, so it falls through to null.
-        banded = banded.when(value < _edge(upper, dtype), F.lit(label).cast(dtype))
+        banded = banded.when(_is_below(value, dtype, upper), F.lit(label).cast(dtype))
     return banded
 
 
-def _edge(edge: Number, dtype: DataType) -> Column:
-    """An edge as a literal that compares with the column without going through a double."""
+def _is_below(value: Column, dtype: DataType, edge: Number) -> Column:
+    """Compare in the column's own type: a double would blur large integers and float edges."""
     if isinstance(dtype, IntegralType):
         whole = math.ceil(edge)
-        return F.lit(whole if whole in _LONG_RANGE else Decimal(whole))
+        return value < whole if whole in _LONG_RANGE else value.isNotNull() & F.lit(whole > 0)
     if isinstance(dtype, DecimalType):
-        return F.lit(Decimal(f"{Decimal(str(edge)):f}"))
-    return F.lit(float(edge)).cast(dtype)
+        return value < Decimal(f"{Decimal(str(edge)):f}")
+    return value < F.lit(float(edge)).cast(dtype)
 
 
 def floor_divide(value: Column, divisor: int) -> Column:

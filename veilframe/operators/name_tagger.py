@@ -173,7 +173,7 @@ def _look() -> Column:
 
 
 def _marked(contexts: DataFrame, known: Sequence[DataFrame]) -> DataFrame:
-    """Label each word that, with a neighbour, forms two successive words of a known phrase."""
+    """Label each word that, with a space and a neighbour, spells part of a known phrase."""
 
     def pairs_of(label: int, phrases: DataFrame) -> DataFrame:
         words = F.regexp_extract_all(_folded(F.col("phrase")), F.lit(_WORD), 0)
@@ -184,11 +184,12 @@ def _marked(contexts: DataFrame, known: Sequence[DataFrame]) -> DataFrame:
 
     listed = reduce(DataFrame.union, (pairs_of(*item) for item in enumerate(known, start=1)))
     pairs = materialize(listed.groupBy("pair").agg(F.min("kind").alias("kind")), "phrases")
-    for first, second in (("before", "own"), ("own", "after")):
-        pair = F.xxhash64(*(_folded(F.col("around")[_WORDS[place]]) for place in (first, second)))
-        lookup = pairs.withColumnRenamed("kind", f"{first}_kind")
+    for side, places in {"before": ("before", "own"), "after": ("own", "after")}.items():
+        words = (_folded(F.col("around")[_WORDS[place]]) for place in places)
+        pair = F.when(F.col(f"{side}_gap") == "", F.xxhash64(*words))
+        lookup = pairs.withColumnRenamed("kind", f"{side}_kind")
         contexts = lookup_join(contexts.withColumn("pair", pair), lookup, ["pair"], "left")
-    return contexts.withColumn("label", F.coalesce("before_kind", "own_kind", F.lit(_NO_KIND)))
+    return contexts.withColumn("label", F.coalesce("before_kind", "after_kind", F.lit(_NO_KIND)))
 
 
 def _without_doubtful(examples: DataFrame) -> DataFrame:

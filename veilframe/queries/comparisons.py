@@ -22,16 +22,15 @@ def _ledgers(spark: SparkSession, sf_dir: str) -> list[DataFrame]:
     return [read_table(spark, sf_dir, name) for name in ("typed_records", "typed_records_altered")]
 
 
-# Both ledgers stacked, each row with the number of its equals on either side. The spelling of the
-# double tells -0.0 from 0.0.
-_BOTH_LEDGERS_SQL = """(
+# Both ledgers stacked, each row with the number of its equals on either side.
+_BOTH_LEDGERS_SQL = f"""(
     SELECT *, count(*) FILTER (side = 'left') OVER equals AS on_left,
               count(*) FILTER (side = 'right') OVER equals AS on_right
     FROM (SELECT 'left' AS side, * FROM typed_records
           UNION ALL BY NAME SELECT 'right' AS side, * FROM typed_records_altered)
     WINDOW equals AS (
         PARTITION BY record_id, boolean_datum, date_datum, decimal_datum,
-                     if(isnan(double_datum), 'nan', CAST(double_datum AS VARCHAR)), integer_datum,
+                     {sql.spelled("double_datum")}, integer_datum,
                      long_datum, string_datum, time_datum, timestamp_datum, null_datum)
 )"""
 
@@ -115,13 +114,13 @@ def diff_by_column(spark: SparkSession, sf_dir: str) -> DataFrame:
     return compare.diff_by_column(*_ledgers(spark, sf_dir), key=["record_id"])
 
 
-DIFF_BY_COLUMN_SQL = """
+DIFF_BY_COLUMN_SQL = f"""
 WITH spelled AS (
-    SELECT DISTINCT CAST(COLUMNS(*) AS VARCHAR)
+    SELECT DISTINCT * REPLACE ({sql.spelled("double_datum")} AS double_datum)
     FROM (SELECT 'old' AS side, * FROM typed_records
           UNION ALL BY NAME SELECT 'new' AS side, * FROM typed_records_altered)
 ), cells AS (
-    FROM spelled
+    FROM (SELECT CAST(COLUMNS(*) AS VARCHAR) FROM spelled)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (side, record_id))))
 )
 SELECT column_name, count(*) AS compared,

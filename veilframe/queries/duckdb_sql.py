@@ -28,6 +28,11 @@ def is_digits(text: str) -> str:
     return f"regexp_full_match({text}, '[0-9]{{2,24}}')"
 
 
+def spelled(double: str) -> str:
+    """A double as text, in which -0.0 differs from 0.0 and all NaNs are equal."""
+    return f"if(isnan({double}), 'nan', CAST({double} AS VARCHAR))"
+
+
 def ascii_lower(text: str) -> str:
     return f"translate({text}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 

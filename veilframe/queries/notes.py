@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from veilframe.operators.deidentify import deidentify
 from veilframe.operators.free_text import find_residual_ids, redact_and_count, redact_own_names
 from veilframe.operators.name_tagger import NameTagger
+from veilframe.plans.rules import Redact
+from veilframe.plans.template import Template
 from veilframe.queries import duckdb_sql as sql
 from veilframe.queries.membership import KEYS, current_members
 from veilframe.sources.tables import read_table
@@ -66,8 +69,12 @@ FROM support_notes LEFT JOIN redacted USING (note_id)
 
 
 def redact_unknown_names(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Learn from known names and streets to replace all of them, also those in no table."""
-    notes = read_table(spark, sf_dir, "support_notes")
+    """Learn from known names and streets to replace all of them, also those in no table.
+
+    E-mail addresses spell out names too, so they are replaced first.
+    """
+    template = Template("addresses", {"note_text": Redact(["email"])})
+    notes = deidentify(read_table(spark, sf_dir, "support_notes"), template)
     known = {
         "name": read_table(spark, sf_dir, "users").select("name"),
         "street": read_table(spark, sf_dir, "user_profiles").select("address.street"),

@@ -69,7 +69,7 @@ def refresh_from_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 REFRESH_FROM_SNAPSHOT_SQL = f"""
 WITH versions AS (
-    SELECT DISTINCT *, CAST(double_datum AS VARCHAR) AS spelled FROM
+    SELECT DISTINCT *, {sql.spelled("double_datum")} AS spelled FROM
         (SELECT *, 'old' AS side FROM typed_records
          UNION ALL BY NAME SELECT *, 'new' AS side FROM typed_records_altered)
 ), contents AS (

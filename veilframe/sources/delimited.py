@@ -14,6 +14,7 @@ from veilframe.functions.columns import column
 _DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": "true",
     "enforceSchema": "false",
     "ignoreLeadingWhiteSpace": "false",
@@ -69,11 +70,9 @@ class TextField:
         return self.dtype.partition("(")[0]
 
 
-def write_delimited(
-    table: DataFrame, folder: str, separator: str = ",", line_end: str = "\n"
-) -> None:
+def write_delimited(table: DataFrame, folder: str, separator: str = ",") -> None:
     """Write a table as delimited files with a header, keeping every character of its fields."""
-    table.write.options(**_DIALECT, sep=separator, lineSep=line_end, quoteAll="true").csv(folder)
+    table.write.options(**_DIALECT, sep=separator, lineSep="\n", quoteAll="true").csv(folder)
 
 
 def read_delimited(
