@@ -52,7 +52,8 @@ PAYLOADS = [
 ]
 SENTENCES = [
     *("Ann Lee rang; ANN LEE and xann leey too.", "aaaaa", "a\\Eb\\Q.* and a\\eb\\q.*", "$1 \\"),
-    *("İRIS şEN, İRIS ŞEN", "KAY 🙂 \u212aay 🙂", "a@b.c_d@e.f, x@y, @z.org, a.@b..c", "+1234567 +1 2345678"),
+    *("İRIS şEN, İRIS ŞEN", "KAY 🙂 \u212aay 🙂"),
+    *("a@b.c_d@e.f, x@y, @z.org, a.@b..c", "+1234567 +1 2345678"),
     *("+" + "1" * 40, "0099-1111 22223333", "1234.5.6.7890 1.2.3", f"id{HOT_ID}/{HOT_ID}0"),
     *("00020 000000007 000000007", "\r\n", "z" * 20_000, "a@" + "b." * 5000 + "c"),
 ]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.support import hashed, plan_of, token, values_of
 from veilframe import Key, SettingsError, keyring, read_keyring
 from veilframe.functions.cipher import permute_digits, siphash
+from veilframe.functions.encryption import decrypt, encrypt
 from veilframe.functions.hashing import keyed_digest, keyed_hash, keyed_number
 from veilframe.functions.tokens import detokenize, tokenize_digits, tokenize_formatted
 
@@ -130,6 +131,18 @@ def test_formatted_tokens_come_back(spark):
     assert applied(spark, there_and_back, phones) == phones
 
 
+def test_encryption_links_equal_texts_and_opens_only_unchanged_under_its_key(spark):
+    texts = [None, "", "Ann", "Ann", "ann", "é🙂" * 500]
+    sealed = applied(spark, lambda value: encrypt(value, HASH_KEY), texts)
+    assert sealed[0] is None and sealed[2] == sealed[3] and len(set(sealed)) == 5
+    assert all(re.fullmatch("[A-Za-z0-9+/=]{40,}", text) for text in sealed[1:])
+
+    damaged = ["not base64!", "QUJD", sealed[2][:20] + sealed[4][20:]]
+    opened = applied(spark, lambda value: decrypt(value, HASH_KEY), sealed + damaged)
+    assert opened == texts + [None] * 3
+    assert applied(spark, lambda value: decrypt(value, TOKEN_KEY), sealed) == [None] * 6
+
+
 def test_keys_never_print_and_may_not_be_empty():
     assert "test-hash-key" not in repr(keyring(hash="test-hash-key"))
     with pytest.raises(SettingsError):

@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from itertools import product
 
 import numpy as np
 import pytest
@@ -272,6 +273,38 @@ def test_identifier_scan(spark, folder):
         assert row["near_unique"] == (2 * row["distinct_estimate"] > len(values))
 
 
+def test_discovery_counts_rows_with_details(spark):
+    folder = data_folder("sf0.001")
+    patterns = {
+        "emails": r"[A-Za-z0-9._+-]@[A-Za-z0-9-]+\.[A-Za-z0-9-]",
+        "phones": r"\+[0-9]([ -]?[0-9]){7}",
+        "cards": r"[0-9]{4}([ -]?[0-9]{4}){3}",
+        "ips": r"[0-9](\.[0-9]{1,3}){3}",
+        "filled": "",
+    }
+
+    def texts(path, value):
+        if isinstance(value, dict):
+            return [text for name in value for text in texts(f"{path}.{name}", value[name])]
+        if isinstance(value, list):
+            return [text for item in value for text in texts(f"{path}[]", item)]
+        return [(path, value)] if isinstance(value, str) else []
+
+    expected = Counter()
+    for table in ("user_profiles", "user_activity", "support_notes"):
+        for row in source_rows(folder, table):
+            cells = product(texts(table, row), patterns)
+            hits = {(path, n) for (path, text), n in cells if re.search(patterns[n], text)}
+            expected.update(hits)
+
+    rows = rows_of(risks.discover_sensitive_columns(spark, folder))
+    found = {f"{row['table_name']}.{row['path']}": row for row in rows}
+    assert Counter({(path, n): found[path][n] for path in found for n in patterns}) == expected
+    assert found["user_profiles.cards[].card_no"]["suggestion"] == "hash"
+    assert found["support_notes.note_text"]["suggestion"] == "redact"
+    assert found["user_activity.kind"]["suggestion"] is None
+
+
 def test_decile_edges(spark, folder):
     amounts = defaultdict(list)
     for row in source_rows(folder, "user_activity"):

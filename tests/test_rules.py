@@ -21,6 +21,7 @@ from tests.support import (
 )
 from veilframe import SettingsError, Template, deidentify, keyring, rules
 from veilframe.functions.hashing import padded_keys
+from veilframe.operators.discovery import draft_template
 from veilframe.operators.quarantine import rule_faults
 from veilframe.sources.tables import read_table
 
@@ -285,6 +286,16 @@ def test_all_problems_of_template_settings_are_reported_together():
         assert mistake in found
 
 
+def test_a_drafted_template_reaches_nested_details(spark):
+    table = spark.sql(
+        "SELECT 1 AS id, 'plain' AS kind, 'write to a@b.example' AS note, "
+        "array(named_struct('number', '0099 1111 2222 3333', 'brand', 'x')) AS cards"
+    )
+    card_rule = rules.Each(rules.Fields({"number": HASH}))
+    assert draft_template(table, "hash").columns == {"note": rules.Redact(), "cards": card_rule}
+    assert draft_template(table.select("id"), "hash").columns == {}
+
+
 def test_signature_follows_rules_and_used_keys():
     template = Template("t", {"name": HASH})
     assert template.signature(KEYS) == template.signature(KEYS | keyring(token="unused"))

@@ -11,6 +11,7 @@ from tests.support import hashed, values_of
 from veilframe import JobError, Template, keyring, rules, run_stage, transform_batches
 from veilframe.lifecycle.release import Release
 from veilframe.lifecycle.upsert import CurrentRecords
+from veilframe.sources.scratch import scratch_path
 from veilframe.sources.store import StoredTable
 from veilframe.streaming.monitor import hourly_counts, store_counts
 from veilframe.streaming.replay import Replay
@@ -38,6 +39,12 @@ def checkpoint(tmp_path):
     return str(tmp_path / "checkpoint")
 
 
+def replayed(table, batches: int = 3) -> Replay:
+    path = scratch_path(table.sparkSession, "table")
+    table.write.parquet(path)
+    return Replay(table.sparkSession, path, batches=batches)
+
+
 def committed_batches(checkpoint: str) -> list[Path]:
     return sorted(Path(checkpoint, "commits").glob("[0-9]*"))
 
@@ -54,7 +61,7 @@ def run_with_last_batch_twice(replay: Replay, start, checkpoint: str) -> None:
 
 
 def test_the_stage_publishes_a_stream_without_caching_it(spark, messages, output, checkpoint):
-    replay = Replay(messages)
+    replay = replayed(messages)
     replay.stream.createOrReplaceTempView("live")
     views = {"input_view": "live", "output_view": "live_released"}
     result = run_stage(spark, [PEOPLE], KEYS, name="live", template="people", persist=True, **views)
@@ -69,9 +76,21 @@ def test_the_stage_publishes_a_stream_without_caching_it(spark, messages, output
     assert values_of(released, "person") == [hashed(f"p{n % 10}") for n in range(30)]
 
 
+def test_a_table_of_many_files_is_streamed_where_it_lies(
+    spark, messages, tmp_path, output, checkpoint
+):
+    messages.write.partitionBy("person").parquet(f"{tmp_path}/table")
+    replay = Replay(spark, f"{tmp_path}/table", ["person", "id"], batches=2)
+    replay.run(lambda: append_to_folder(replay.stream, output, checkpoint))
+    assert len(committed_batches(checkpoint)) == 2
+    assert f"{tmp_path}/table" in Path(checkpoint, "sources", "0", "0").read_text()
+    streamed = read_folder(spark, output, replay.stream)
+    assert sorted(streamed.collect()) == sorted(replay.table.collect())
+
+
 @pytest.mark.parametrize("forget_after", [None, ("at", "2 days")])
 def test_repeats_are_dropped_across_a_restart(spark, messages, output, checkpoint, forget_after):
-    replay = Replay(messages.withColumn("copy", F.explode(F.lit([1, 2]))).drop("copy"))
+    replay = replayed(messages.union(messages))
     once = deidentify_once(replay.stream, PEOPLE, KEYS, ["id", "person"], forget_after)
     replay.run(lambda: append_to_folder(once, output, checkpoint))
     assert sorted(values_of(read_folder(spark, output, once), "id")) == list(range(30))
@@ -94,7 +113,7 @@ def test_a_failed_call_lets_nothing_through_and_is_made_good(
 
         yield call
 
-    replay = Replay(messages)
+    replay = replayed(messages)
     replay.deliver()
     released = transform_batches(replay.stream, open_flaky_service, batch_size=4)
     with pytest.raises(JobError):
@@ -107,7 +126,7 @@ def test_a_failed_call_lets_nothing_through_and_is_made_good(
 
 
 def test_a_replayed_batch_is_not_counted_twice(spark, messages, output, checkpoint):
-    replay = Replay(messages, batches=2)
+    replay = replayed(messages, batches=2)
     counts = hourly_counts(replay.stream, F.col("at"), {"odd": F.col("id") % 2 == 1})
     run_with_last_batch_twice(replay, lambda: store_counts(counts, output, checkpoint), checkpoint)
     assert StoredTable.open(spark, output).read().drop("hour_start").collect() == [(6, 3)] * 5
@@ -117,7 +136,7 @@ def test_a_replayed_batch_does_not_change_merged_records(spark, messages, output
     changes = messages.selectExpr(
         "*", "id AS update_id", "if(id < 25, 'upsert', 'delete') AS op", "at AS changed_at"
     )
-    replay = Replay(changes, batches=2)
+    replay = replayed(changes, batches=2)
     records = CurrentRecords(Release(spark, output, PEOPLE, KEYS), key="person", parts=2)
     run_with_last_batch_twice(
         replay, lambda: merge_into(replay.stream, records, checkpoint), checkpoint

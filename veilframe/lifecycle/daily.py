@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -10,7 +10,7 @@ from veilframe.errors import StorageError, require
 from veilframe.functions.columns import column
 from veilframe.functions.dates import utc_date
 from veilframe.keys import Keyring
-from veilframe.operators.deidentify import deidentify
+from veilframe.operators.deidentify import kept_rows, released_columns
 from veilframe.plans.template import Template
 from veilframe.sources.files import Files, fresh_path
 
@@ -40,7 +40,9 @@ class DailyFolders:
         """Add what has arrived since the last finished run; return the days that got rows."""
         files = Files(feed.sparkSession, self.root)
         self._claim(files)
-        arrived = deidentify(feed, self.template, self.keys).withColumn(DAY, self._day())
+        released = released_columns(feed, self.template, self.keys)
+        day = F.coalesce(utc_date(released[self.occurred_at]).cast("string"), F.lit("unknown"))
+        arrived = kept_rows(feed, self.template).withColumn(DAY, day)
         if (mark := self._mark(files)) is not None:
             arrived = arrived.where(column(self.received_at) >= F.timestamp_micros(F.lit(mark)))
 
@@ -54,7 +56,8 @@ class DailyFolders:
             return []
 
         new = self._not_yet_stored(files, arrived.dropDuplicates([self.row_id]), extent)
-        days = self._append(files, new.select(*map(column, arrived.columns)))
+        # The rules run last: raw ids shuffle in a fifth of the bytes that their hashes would take.
+        days = self._append(files, new.hint("rebalance", DAY).select(*released.values(), DAY))
         if extent.mark not in (None, mark):
             files.write_text(f"{self.root}/_marks/{extent.mark}", "")
         return days
@@ -64,9 +67,6 @@ class DailyFolders:
         schema = StructType([*feed.schema, StructField(DAY, StringType())])
         return feed.sparkSession.read.schema(schema).parquet(self.root)
 
-    def _day(self) -> Column:
-        return F.coalesce(utc_date(column(self.occurred_at)).cast("string"), F.lit("unknown"))
-
     def _claim(self, files: Files) -> None:
         """Keep one template and one set of keys for the life of the folders."""
         path, signature = f"{self.root}/_made_by", self.template.signature(self.keys)
@@ -98,7 +98,7 @@ class DailyFolders:
         """
         staged = fresh_path(self.root, "_staging")
         try:
-            rows.hint("rebalance", DAY).write.partitionBy(DAY).parquet(staged)
+            rows.write.partitionBy(DAY).parquet(staged)
             folders = [name for name in files.names(staged) if name.startswith(f"{DAY}=")]
             for folder in folders:
                 for name in files.names(f"{staged}/{folder}"):

@@ -12,6 +12,7 @@ from veilframe.functions.rows import canonical_json
 from veilframe.keys import Key
 from veilframe.lifecycle.release import Release, rewrite_parts
 from veilframe.operators.deidentify import kept_rows
+from veilframe.operators.skew import lookup_join
 from veilframe.sources.scratch import materialize
 from veilframe.sources.store import Layout
 
@@ -37,7 +38,7 @@ class SnapshotRelease:
 
     def load(self, snapshot: DataFrame) -> None:
         records = self._fingerprinted(snapshot.dropDuplicates([self.key]))
-        self.release.create(records, Layout(self.key, parts=self.parts))
+        self.release.create(records, Layout(self.key, "key", self.parts))
 
     def refresh(self, snapshot: DataFrame) -> DataFrame:
         """Bring the release in line with a snapshot, rewriting only the parts that differ.
@@ -48,8 +49,7 @@ class SnapshotRelease:
         changes = materialize(self._changes(table.read(), snapshot), "changes")
         touched = table.parts_of(changes)
 
-        # Copies go before the join, so that a flood of them cannot pile up in one task.
-        changed = snapshot.dropDuplicates([self.key]).join(changes, self.key, "semi")
+        changed = lookup_join(snapshot, changes, [self.key], "semi").dropDuplicates([self.key])
         fresh = self.release.deidentify(self._fingerprinted(changed))
         kept = table.read(touched).join(changes, self.key, "anti")
         rewrite_parts(table, kept.unionByName(fresh), touched)

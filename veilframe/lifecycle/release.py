@@ -74,10 +74,12 @@ class Rewrite:
     leftovers: list[str]
 
 
-def rewrite_parts(table: StoredTable, rows: DataFrame, parts: Collection[str] | None) -> Rewrite:
+def rewrite_parts(
+    table: StoredTable, rows: DataFrame, parts: Collection[str] | None, gathered: bool = False
+) -> Rewrite:
     """Replace some parts (None means all) by `rows`, then purge what that superseded."""
     if parts is None or parts:
-        table = table.rewrite(rows, parts)
+        table = table.rewrite(rows, parts, gathered)
     leftovers = table.purge()
     if leftovers:
         log.warning("superseded rows are left for you to delete: %s", ", ".join(leftovers))

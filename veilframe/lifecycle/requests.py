@@ -9,7 +9,7 @@ from veilframe.functions.columns import column, columns
 from veilframe.functions.hashing import keyed_hash
 from veilframe.keys import Key
 from veilframe.lifecycle.release import Release, Rewrite, rewrite_parts
-from veilframe.operators.skew import lookup_join
+from veilframe.operators.skew import fits_broadcast, lookup_join
 from veilframe.sources.scratch import materialize
 
 
@@ -26,7 +26,7 @@ def erase(release: Release, people: DataFrame, person: str) -> Rewrite:
     searched = table.read(table.parts_of(pseudonyms) if by_person else None)
     touched = table.parts_of(lookup_join(searched, pseudonyms, [person], "semi"))
     kept = lookup_join(table.read(touched), pseudonyms, [person], "anti")
-    return rewrite_parts(table, kept, touched)
+    return rewrite_parts(table, kept, touched, gathered=fits_broadcast(pseudonyms))
 
 
 def build_crosswalk(raw: DataFrame, names: Sequence[str], key: Key) -> DataFrame:

@@ -40,13 +40,13 @@ class CurrentRecords:
         as_changes = snapshot.withColumnRenamed(sequence, self.sequence).withColumns(
             {self.at: F.lit(None).cast("timestamp"), self.op: F.lit("upsert")}
         )
-        self.release.store(self._winners(as_changes), Layout(self.key, parts=self.parts))
+        self.release.store(self._winners(as_changes), Layout(self.key, "key", self.parts))
 
     def merge(self, changes: DataFrame) -> Rewrite:
         """Merge raw changes in, rewriting only the parts that hold a changed key."""
         winners = self._winners(changes)
         if not self.release.exists():
-            table = self.release.store(winners, Layout(self.key, parts=self.parts))
+            table = self.release.store(winners, Layout(self.key, "key", self.parts))
             return Rewrite(len(table.folders), table.purge())
 
         table = self.release.open()

@@ -1,202 +1,138 @@
 """Learns what names and addresses look like in free text, and replaces unknown ones too.
 
 Nobody labels anything. Phrases that tables already hold mark their own occurrences in the texts,
-and a classifier learns from those marks. It sees the shape of each word and the everyday words
-around it, but never a rare word itself, so it cannot get by on remembering people.
+and a logistic regression learns from those marks. It sees the shape of each word and the everyday
+words around it, but never a rare word itself, so it cannot get by on remembering people.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import add
 
-from pyspark.ml import Pipeline, PipelineModel
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veilframe.functions.columns import column, columns
+from veilframe.operators import words
 from veilframe.operators.skew import lookup_join
 from veilframe.sources.scratch import materialize
 
-_LETTERS = r"\p{L}\p{M}\p{N}"
-_WORD = rf"[{_LETTERS}]++(?:['’-][{_LETTERS}]++)*+"
-_WORD_OR_GAP = rf"{_WORD}|[^{_LETTERS}]++"
-
-# Where each word and gap lies in the nine pieces around a word.
-_WORDS = {"second_before": 0, "before": 2, "own": 4, "after": 6, "second_after": 8}
-_GAPS = {"before": 3, "after": 5}
-_SHAPED = ("before", "own", "after")
-_FEATURES = [
-    *(f"{place}_word" for place in _WORDS),
-    *(f"{place}_gap" for place in _GAPS),
-    *(f"{place}_shape" for place in _SHAPED),
-    "look",
-]
-
-_VOCABULARY_SIZE = 50_000
-_MIN_USERS_OF_A_WORD = 3
-_DOUBT_FROM_SHARE = 0.2
-_HASHED_FEATURES_PER_WORD = 16
 _NO_KIND = 0
+_DOUBT_FROM_SHARE = 0.2
+_MOST_FEATURES = 2**19
 
 
 @dataclass(frozen=True)
 class NameTagger:
-    """A trained tagger. `model` is None if the texts held no known phrase to learn from."""
+    """A trained tagger: two tables of bounded size, so tagging shuffles only what it finds.
+
+    `weights` gives each feature a score for "no kind" and for each kind, as `intercepts` does. It
+    is None if the texts held no known phrase to learn from.
+    """
 
     kinds: Sequence[str]
     vocabulary: DataFrame
-    model: PipelineModel | None
+    weights: DataFrame | None = None
+    intercepts: Sequence[float] = ()
 
     @classmethod
     def fit(
         cls, notes: DataFrame, known: Mapping[str, DataFrame], *, person: str, text: str
     ) -> "NameTagger":
         """Learn from texts and, per kind such as "name", a one-column table of known phrases."""
-        vocabulary = materialize(_everyday_words(notes, person, text), "vocabulary")
-        contexts = _contexts(notes.select(_pieces(column(text))), vocabulary)
-        examples = _marked(contexts, list(known.values())).groupBy(*_FEATURES, "label").count()
-        examples = _without_doubtful(materialize(examples, "examples"))
+        vocabulary = materialize(words.everyday_words(notes, person, text), "vocabulary")
+        contexts = words.contexts(notes.select(words.pieces(column(text))), vocabulary)
+        examples = materialize(_marked(contexts, list(known.values())), "examples")
         if examples.where(F.col("label") != _NO_KIND).isEmpty():
-            return cls(list(known), vocabulary, None)
-
-        width = _HASHED_FEATURES_PER_WORD * (vocabulary.count() + 256)
-        steps = [
-            FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=width),
-            LogisticRegression(
-                weightCol="weight", regParam=1e-4, standardization=False, maxIter=25
-            ),
-        ]
-        # Damped, so that a flood of copies of one text cannot outvote all others.
-        weighted = examples.withColumn("weight", F.log1p("count"))
-        return cls(list(known), vocabulary, Pipeline(stages=steps).fit(weighted))
+            return cls(list(known), vocabulary)
+        return cls(list(known), vocabulary, *_train(_without_doubtful(examples)))
 
     def redact(self, notes: DataFrame, *, note: str, text: str) -> DataFrame:
         """Replace each find by its kind, such as [NAME], and count them in `names` and so on.
 
         `note` must be unique and never null. All other characters of a text stay as they are.
         """
-        contexts = _contexts(notes.select(column(note), _pieces(column(text))), self.vocabulary)
-        if self.model is None:
-            judged = contexts.withColumn("prediction", F.lit(_NO_KIND))
-        else:
-            judged = self.model.transform(contexts)
-        word = F.struct("at", F.col("prediction").cast("int").alias("kind"), "before_gap")
-        tagged = judged.where(F.col("prediction") != _NO_KIND).groupBy(column(note))
-        found = tagged.agg(F.sort_array(F.collect_list(word)).alias("_words"))
-
-        joined = notes.join(found, note, "left").select("*", _pieces(column(text)), _spans())
+        pieces = words.pieces(column(text))
+        judged = self._classify(words.contexts(notes.select(column(note), pieces), self.vocabulary))
+        tagged = F.sort_array(F.collect_list(F.struct("at", "kind", "before_gap"))).alias("_words")
+        found = judged.where(F.col("kind") != _NO_KIND).groupBy(column(note)).agg(tagged)
+
         tags = F.lit([f"[{kind.upper()}]" for kind in self.kinds])
         counts = {f"{kind}s": _count_spans(n) for n, kind in enumerate(self.kinds, start=1)}
-        results = {text: F.coalesce(_rebuilt(tags), column(text)), **counts}
-        return joined.withColumns(results).select(*columns([*notes.columns, *counts]))
-
-
-def _pieces(text: Column) -> Column:
-    """A text as gap, word, gap, ..., gap, with one space added at each end."""
-    padded = F.concat(F.lit(" "), text, F.lit(" "))
-    return F.regexp_extract_all(padded, F.lit(_WORD_OR_GAP), 0).alias("_pieces")
-
-
-def _folded(word: Column) -> Column:
-    """Upper case, because lowering does not undo it for letters such as ß."""
-    return F.upper(word)
-
-
-def _everyday_words(notes: DataFrame, person: str, text: str) -> DataFrame:
-    """The words without digits that are used most widely, by people and in different texts."""
-    words = F.array_distinct(F.regexp_extract_all(_folded(column(text)), F.lit(_WORD), 0))
-    used = notes.select(
-        F.xxhash64(column(person)).alias("person"),
-        F.xxhash64(column(text)).alias("text"),
-        words.alias("words"),
-    ).select("person", "text", F.explode_outer("words").alias("word"))
-    users = F.least(*(F.approx_count_distinct(name, 0.1) for name in ("person", "text")))
-    spread = used.groupBy("word").agg(users.alias("users"))
-    everyday = spread.where((F.col("users") >= _MIN_USERS_OF_A_WORD) & ~F.col("word").rlike(r"\d"))
-    return everyday.orderBy(F.desc("users"), "word").limit(_VOCABULARY_SIZE).select("word")
-
-
-def _contexts(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """One row of features for each word, except for everyday words in lower case."""
-    padding = F.array_repeat(F.lit(""), 3)
-    padded = texts.withColumn("_pieces", F.concat(padding, "_pieces", padding))
-    count = F.array_size("_pieces") - 8
-    starts = F.when(count > 0, F.sequence(F.lit(1), count, F.lit(2)))
-    windows = F.transform(starts, lambda start: F.slice("_pieces", start, 9))
-    words = padded.select("*", F.posexplode(windows).alias("index", "around")).drop("_pieces")
-
-    around = F.col("around")
-    for place in sorted(_WORDS, key=lambda place: place != "own"):
-        # The vocabulary has a fixed greatest size.
-        entries = F.broadcast(vocabulary.toDF(f"{place}_word"))
-        is_entry = _folded(around[_WORDS[place]]) == F.col(f"{place}_word")
-        words = words.join(entries, is_entry, "left")
-        if place == "own":
-            own = around[_WORDS["own"]]
-            words = words.where(F.isnull("own_word") | (own != F.lower(own)))
-
-    described = words.withColumns(
-        {f"{place}_shape": _shape(around[_WORDS[place]]) for place in _SHAPED}
-        | {f"{place}_gap": _gap_kind(around[index]) for place, index in _GAPS.items()}
-    )
-    return described.withColumns({"at": 2 * F.col("index") + 2, "look": _look()}).fillna(
-        "(rare)", [f"{place}_word" for place in _WORDS]
-    )
-
+        return (
+            notes.join(found, note, "left")
+            .select("*", pieces, _spans())
+            .withColumns({text: F.coalesce(_rebuilt(tags), column(text)), **counts})
+            .select(*columns([*notes.columns, *counts]))
+        )
 
-def _shape(word: Column) -> Column:
-    lower, upper = F.lower(word), F.upper(word)
-    return (
-        F.when(word == "", "none")
-        .when(F.ascii(word).between(48, 57), F.when(F.length(word) > 4, "99999").otherwise("9"))
-        .when(lower == upper, "caseless")
-        .when(word == lower, "lower")
-        .when(word == upper, "upper")
-        .otherwise("capital")
-    )
+    def _classify(self, contexts: DataFrame) -> DataFrame:
+        """Add the best `kind`. Joins score a word several times faster than the ML model would."""
+        if self.weights is None:
+            return contexts.withColumn("kind", F.lit(_NO_KIND))
+        for name in words.FEATURES:
+            weights = F.broadcast(self.weights.toDF(f"{name}_feature", f"{name}_scores"))
+            contexts = contexts.join(weights, _feature(name) == F.col(f"{name}_feature"), "left")
 
+        def score(kind: int, intercept: float) -> Column:
+            terms = (F.expr(f"coalesce({name}_scores[{kind}], 0)") for name in words.FEATURES)
+            return reduce(add, terms, F.lit(intercept))
 
-def _gap_kind(gap: Column) -> Column:
-    """The first character of a gap that is not white space; empty if there is none."""
-    return F.substring(F.trim(gap, F.lit(" \t\r\n")), 1, 1)
+        scores = F.array(*(score(*numbered) for numbered in enumerate(self.intercepts)))
+        best = F.expr("int(array_position(scores, array_max(scores)) - 1)")
+        return contexts.withColumn("scores", scores).withColumn("kind", best)
 
 
-def _look() -> Column:
-    """What a word and the rare words right beside it look like, whatever the sentence."""
-    before, after = (
-        F.expr(f"if({side}_gap = '' AND {side}_word IS NULL, {side}_shape, 'none')")
-        for side in _GAPS
-    )
-    return F.concat_ws(" ", before, "own_word", "own_shape", after)
+def _feature(name: str) -> Column:
+    return F.xxhash64(F.lit(words.FEATURES.index(name)), name)
 
 
 def _marked(contexts: DataFrame, known: Sequence[DataFrame]) -> DataFrame:
-    """Label each word that, with a space and a neighbour, spells part of a known phrase."""
-
-    def pairs_of(label: int, phrases: DataFrame) -> DataFrame:
-        words = F.regexp_extract_all(_folded(F.col("phrase")), F.lit(_WORD), 0)
-        split = phrases.toDF("phrase").select(words.alias("first"))
-        split = split.withColumn("second", F.slice("first", 2, F.array_size("first")))
-        pairs = split.select(F.inline(F.arrays_zip("first", "second"))).dropna()
-        return pairs.select(F.xxhash64("first", "second").alias("pair"), F.lit(label).alias("kind"))
+    """Count words by features and `label`: the kind of known phrase they spell with a neighbour."""
+    listed = (
+        words.word_pairs(phrases).withColumn("kind", F.lit(kind))
+        for kind, phrases in enumerate(known, start=1)
+    )
+    pairs = reduce(DataFrame.union, listed).groupBy("pair").agg(F.min("kind").alias("kind"))
+    pairs = materialize(pairs, "phrases")
 
-    listed = reduce(DataFrame.union, (pairs_of(*item) for item in enumerate(known, start=1)))
-    pairs = materialize(listed.groupBy("pair").agg(F.min("kind").alias("kind")), "phrases")
-    for side, places in {"before": ("before", "own"), "after": ("own", "after")}.items():
-        words = (_folded(F.col("around")[_WORDS[place]]) for place in places)
-        pair = F.when(F.col(f"{side}_gap") == "", F.xxhash64(*words))
-        lookup = pairs.withColumnRenamed("kind", f"{side}_kind")
-        contexts = lookup_join(contexts.withColumn("pair", pair), lookup, ["pair"], "left")
-    return contexts.withColumn("label", F.coalesce("before_kind", "after_kind", F.lit(_NO_KIND)))
+    counted = contexts.groupBy(*words.FEATURES, "before_pair", "after_pair").count()
+    marked = materialize(counted, "contexts")
+    for side in ("before", "after"):
+        lookup = pairs.toDF(f"{side}_pair", f"{side}_kind")
+        marked = lookup_join(marked, lookup, [f"{side}_pair"], "left")
+    label = F.coalesce("before_kind", "after_kind", F.lit(_NO_KIND)).alias("label")
+    return marked.groupBy(*words.FEATURES, label).agg(F.sum("count").alias("count"))
 
 
 def _without_doubtful(examples: DataFrame) -> DataFrame:
     """Leave out unmarked words that look like marked ones: those are the people in no table."""
-    marked_share = F.avg((F.col("label") != _NO_KIND).cast("int")).alias("share")
-    judged = lookup_join(examples, examples.groupBy("look").agg(marked_share), ["look"])
-    return judged.where((F.col("label") != _NO_KIND) | (F.col("share") < _DOUBT_FROM_SHARE))
+    is_marked = F.col("label") != _NO_KIND
+    shares = examples.groupBy("look").agg(F.avg(is_marked.cast("int")).alias("share"))
+    judged = lookup_join(examples, shares, ["look"])
+    return judged.where(is_marked | (F.col("share") < _DOUBT_FROM_SHARE))
+
+
+def _train(examples: DataFrame) -> tuple[DataFrame, list[float]]:
+    terms = F.array(*(_feature(name).cast("string") for name in words.FEATURES))
+    # Counts are damped, so that a flood of copies of one text cannot outvote all others.
+    weighted = examples.select(terms.alias("terms"), "label", F.log1p("count").alias("weight"))
+    weighted = materialize(weighted, "training")
+
+    numbering = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_MOST_FEATURES)
+    numbered = numbering.fit(weighted)
+    model = LogisticRegression(
+        family="multinomial", weightCol="weight", regParam=1e-4, standardization=False, maxIter=25
+    ).fit(numbered.transform(weighted))
+
+    features = pa.array(map(int, numbered.vocabulary), pa.int64())
+    weights = pa.table({"feature": features, "scores": list(model.coefficientMatrix.toArray().T)})
+    stored = materialize(examples.sparkSession.createDataFrame(weights).coalesce(1), "weights")
+    return stored, model.interceptVector.toArray().tolist()
 
 
 def _spans() -> Column:
@@ -224,11 +160,10 @@ def _rebuilt(tags: Column) -> Column:
     """The text with its finds replaced, in time linear in its length; null if it has none."""
 
     def between(first: Column, last: Column) -> Column:
-        return F.array_join(F.slice("_pieces", first + 1, last - first - 1), "")
+        return F.array_join(F.slice(words.PIECES, first + 1, last - first - 1), "")
 
     def up_to(span: Column) -> Column:
         return F.when(span.opens, F.concat(between(span.last_at, span.at), tags[span.kind - 1]))
 
-    rest = between(F.try_element_at("_spans", F.lit(-1)).at, F.array_size("_pieces") + 1)
-    padded = F.concat(F.array_join(F.transform("_spans", up_to), ""), rest)
-    return F.regexp_extract(padded, r"(?s)\A (.*) \z", 1)
+    rest = between(F.try_element_at("_spans", F.lit(-1)).at, F.array_size(words.PIECES) + 1)
+    return words.unpadded(F.concat(F.array_join(F.transform("_spans", up_to), ""), rest))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from veilframe.functions.columns import columns
 from veilframe.operators.skew import find_hot_keys
+from veilframe.session import shuffle_partitions
 from veilframe.sources.scratch import materialize
 
 _RANGE = "_range"
@@ -26,7 +27,8 @@ class OrderedGroups:
     key: Sequence[str]
     order: Sequence[str]
     ordinary: DataFrame
-    hot: DataFrame | None
+    hot: DataFrame | None = None
+    ranges: int = 0
 
     @classmethod
     def of(
@@ -39,16 +41,14 @@ class OrderedGroups:
         """Group rows. `like` is a table with the same keys that is cheaper to sample."""
         hot_keys = find_hot_keys(rows if like is None else like, key)
         if not hot_keys:
-            return cls(key, order, rows, None)
+            return cls(key, order, rows)
         # Both halves read the rows, and cutting ranges reads them once more.
         rows = materialize(rows, "groups")
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        ranges = rows.where(hot_keys.holds(key)).repartitionByRange(
-            max(tasks, hot_keys.pieces), *columns([*key, *order])
-        )
+        ranges = max(shuffle_partitions(rows.sparkSession), hot_keys.pieces)
+        cut = rows.where(hot_keys.holds(key)).repartitionByRange(ranges, *columns([*key, *order]))
         # Ranges come from a sample, so they are written down before anything depends on them.
-        hot = materialize(ranges.withColumn(_RANGE, F.spark_partition_id()), "ranges")
-        return cls(key, order, rows.where(~hot_keys.holds(key)), hot)
+        hot = materialize(cut.withColumn(_RANGE, F.spark_partition_id()), "ranges")
+        return cls(key, order, rows.where(~hot_keys.holds(key)), hot, ranges)
 
     def rows(self) -> DataFrame:
         if self.hot is None:
@@ -110,5 +110,7 @@ class OrderedGroups:
         in_range = within(Window.partitionBy(*key, _RANGE).orderBy(*order))
         # One row per hot key and range: both are limited in number, so this can be broadcast.
         hot = self.hot.join(F.broadcast(carried), [*self.key, _RANGE])
+        # Rows of one key compress so well that Spark would merge the ranges if left to choose.
+        hot = hot.repartition(self.ranges, *key, _RANGE)
         hot = hot.withColumn(name, combine(in_range, F.col(_CARRIED))).drop(_CARRIED)
         return replace(self, ordinary=ordinary, hot=hot)

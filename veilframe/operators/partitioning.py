@@ -24,6 +24,16 @@ def distribute(
     return table.repartition(*columns(partition_by)) if partition_by else table
 
 
+def use_all_cores(table: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer partitions than there are cores, before costly work per row.
+
+    A few megabytes of compressed text are one partition but minutes of work. Large tables have
+    partitions enough and are left alone.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if 2 * partition_count(table) <= cores else table
+
+
 def partitioning_problems(
     names: Sequence[str] | None, num_partitions: int | None, partition_by: Sequence[str]
 ) -> Iterator[str]:

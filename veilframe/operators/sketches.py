@@ -14,24 +14,24 @@ def sketch_totals(table: DataFrame, values: Mapping[str, Column], bits: int) ->
     A sketch has 2^bits registers and a relative standard error of about 2^(-bits/2). They are
     merged in two steps, because one task could not take those of a million input partitions.
     """
-    partial = table.groupBy(F.spark_partition_id() % _MERGE_TASKS).agg(
-        *(
-            F.struct(F.count(value).alias("count"), F.hll_sketch_agg(value, bits).alias("sketch"))
-            .alias(f"_{position}")
-            for position, value in enumerate(values.values())
-        )
+    names = list(values)
+    merger = (F.spark_partition_id() % _MERGE_TASKS).alias("_merger")
+    named = table.select(merger, *(value.alias(name) for name, value in values.items()))
+    partial = named.groupBy("_merger").agg(
+        *(_total(F.count(name), F.hll_sketch_agg(name, bits)).alias(name) for name in names)
     )
     return partial.agg(
         *(
-            F.struct(
-                F.coalesce(F.sum(f"_{position}.count"), F.lit(0)).alias("count"),
-                F.hll_union_agg(f"_{position}.sketch").alias("sketch"),
-            ).alias(name)
-            for position, name in enumerate(values)
+            _total(F.sum(f"{name}.count"), F.hll_union_agg(f"{name}.sketch")).alias(name)
+            for name in names
         )
     )
 
 
+def _total(count: Column, sketch: Column) -> Column:
+    return F.struct(F.coalesce(count, F.lit(0)).alias("count"), sketch.alias("sketch"))
+
+
 def distinct_estimate(total: Column) -> Column:
     """The distinct count behind a struct of `sketch_totals`, never above its row count."""
     return F.least(F.hll_sketch_estimate(total["sketch"]), total["count"])

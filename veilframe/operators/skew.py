@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veilframe.functions.columns import column, columns
+from veilframe.session import shuffle_partitions
 
 ROWS_PER_TASK_SETTING = "spark.veilframe.rowsPerTask"
 
@@ -70,7 +71,7 @@ def lookup_join(
     """
     key, sampled = list(key), rows if like is None else like
     same_types = all(rows.schema[name].dataType == lookup.schema[name].dataType for name in key)
-    if _fits_broadcast(lookup) or sampled.isStreaming or not (hot := find_hot_keys(sampled, key)):
+    if fits_broadcast(lookup) or sampled.isStreaming or not (hot := find_hot_keys(sampled, key)):
         return rows.join(lookup, key, how)
     if not same_types:
         # Checksums depend on the type, so both sides must agree on it.
@@ -100,12 +101,12 @@ def repeat_rows(table: DataFrame, times: str) -> DataFrame:
     size = F.lit(rows_per_task(table.sparkSession)).cast("long")
     count, one = column(times), F.lit(1).cast("long")
     pieces = table.withColumn("_left", F.explode(F.sequence(count, one, -size))).drop(times)
-    tasks = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(table.sparkSession)
     copies = F.explode(F.sequence(one, F.least(F.col("_left"), size)))
     return pieces.repartition(tasks).withColumn("_copy", copies).drop("_left", "_copy")
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's own size estimate is within its broadcast limit."""
     estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

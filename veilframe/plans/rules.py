@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from veilframe.errors import SettingsError, require
-from veilframe.functions import bands, dates, hashing, text, tokens
+from veilframe.functions import bands, dates, encryption, hashing, text, tokens
 from veilframe.functions.bands import Number
 from veilframe.functions.columns import any_of, column, quoted, within_lists
 from veilframe.functions.json_members import hash_json_members
@@ -184,6 +184,25 @@ class Detokenize(TokenizeFormatted, kind="detokenize"):
         return tokens.detokenize(cells.values, keys[self.key], cells.depth)
 
 
+@dataclass(frozen=True)
+class Encrypt(KeyedRule, kind="encrypt"):
+    """Turn any text into a pseudonym that a key holder can reverse without a crosswalk."""
+
+    accepts = _TEXT
+    purpose = "encrypting"
+
+    def rewrite(self, cells, keys):
+        return cells.map(lambda value: encryption.encrypt(value, keys[self.key]))
+
+
+@dataclass(frozen=True)
+class Decrypt(Encrypt, kind="decrypt"):
+    """Restore what Encrypt made under the same key."""
+
+    def rewrite(self, cells, keys):
+        return cells.map(lambda value: encryption.decrypt(value, keys[self.key]))
+
+
 @dataclass(frozen=True)
 class ShiftDate(KeyedRule, kind="shift_date"):
     """Move a date or time by one secret number of days per value of the `context` column.

@@ -81,6 +81,23 @@ def detokenize_accounts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stored.select("activity_id", token.alias("token"), restored.alias("restored"))
 
 
+def encrypt_and_restore(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store profiles with encrypted e-mail addresses, then restore them from the key alone."""
+
+    def addresses(rule: rules.Rule) -> Template:
+        return Template(rule.kind, {"email": rule, "other_emails": rules.Each(rule)})
+
+    profiles = read_table(spark, sf_dir, "user_profiles")
+    sealed = deidentify(profiles, addresses(rules.Encrypt("cipher")), KEYS)
+    stored = write_table(
+        sealed.select("profile_id", "email", "other_emails"), scratch_path(spark, "encrypted")
+    )
+    return deidentify(stored, addresses(rules.Decrypt("cipher")), KEYS)
+
+
+ENCRYPT_AND_RESTORE_SQL = "SELECT profile_id, email, other_emails FROM user_profiles"
+
+
 def tokenize_phones(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Tokenise phone numbers in place; `shape` shows that their punctuation survives."""
     template = Template("phones", {"phone": rules.TokenizeFormatted("token")})

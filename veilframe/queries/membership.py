@@ -21,6 +21,7 @@ KEYS = keyring(
     token="test-token-key",
     shift="test-shift-key",
     sample="test-sample-key",
+    cipher="test-cipher-key",
 )
 NEXT_KEYS = KEYS | keyring(hash="test-hash-key-2", token="test-token-key-2")
 

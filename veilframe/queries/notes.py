@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from veilframe.operators.deidentify import deidentify
 from veilframe.operators.free_text import find_residual_ids, redact_and_count, redact_own_names
 from veilframe.operators.name_tagger import NameTagger
+from veilframe.operators.partitioning import use_all_cores
 from veilframe.plans.rules import Redact
 from veilframe.plans.template import Template
 from veilframe.queries import duckdb_sql as sql
@@ -15,7 +16,7 @@ from veilframe.sources.tables import read_table
 def redact_free_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Replace e-mail addresses and phone, card and IP numbers in notes, and count them."""
     notes = read_table(spark, sf_dir, "support_notes").select("note_id", "note_text")
-    return redact_and_count(notes, "note_text")
+    return redact_and_count(use_all_cores(notes), "note_text")
 
 
 def _redacted(source: str, kind: str, pattern: str) -> str:
@@ -74,7 +75,7 @@ def redact_unknown_names(spark: SparkSession, sf_dir: str) -> DataFrame:
     E-mail addresses spell out names too, so they are replaced first.
     """
     template = Template("addresses", {"note_text": Redact(["email"])})
-    notes = deidentify(read_table(spark, sf_dir, "support_notes"), template)
+    notes = deidentify(use_all_cores(read_table(spark, sf_dir, "support_notes")), template)
     known = {
         "name": read_table(spark, sf_dir, "users").select("name"),
         "street": read_table(spark, sf_dir, "user_profiles").select("address.street"),

@@ -1,13 +1,15 @@
 """Jobs that measure, and lower, what a release gives away."""
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veilframe.operators import profile
 from veilframe.operators.deidentify import deidentify
-from veilframe.plans.rules import FloorDivide, Keep, KeepPrefix
+from veilframe.operators.discovery import find_details
+from veilframe.plans.rules import FloorDivide, Keep, KeepPrefix, Truncate
 from veilframe.plans.template import Template
 from veilframe.queries import duckdb_sql as sql
 from veilframe.queries.membership import HASHED_MEMBERS, KEYS, PSEUDONYMS, WITHHOLD
@@ -160,6 +162,28 @@ LINKAGE_RISK_SQL = (
 )
 
 
+_TIME_UNITS = ("second", "minute", "hour", "day")
+
+
+def singling_out_by_time(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How coarse activity times must be before one witnessed action stops revealing a person."""
+    details = [Template(unit, {"occurred_at": Truncate(unit)}) for unit in _TIME_UNITS]
+    activity = read_table(spark, sf_dir, "user_activity")
+    return linkage.singling_out(activity, "user_id", ["occurred_at", "kind"], details)
+
+
+SINGLING_OUT_BY_TIME_SQL = "UNION ALL".join(
+    f"""
+SELECT '{unit}' AS detail, count(*) AS events, count(*) FILTER (alone) AS revealing,
+       count(DISTINCT user_id) FILTER (alone) AS exposed, count(DISTINCT user_id) AS people
+FROM (SELECT user_id, count(DISTINCT user_id) OVER (
+                 PARTITION BY {sql.truncated("occurred_at", unit)}, kind) = 1 AS alone
+      FROM user_activity WHERE user_id IS NOT NULL)
+"""
+    for unit in _TIME_UNITS
+)
+
+
 def attribute_inference_risk(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Guess each withheld credit grade from decade, gender and area, as an attacker would."""
     held_out = F.col("profile_id") % 5 == 0
@@ -199,6 +223,15 @@ def approx_identifier_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     return profile.scan_for_identifiers(read_table(spark, sf_dir, "user_activity"))
 
 
+def discover_sensitive_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which text fields, nested ones included, hold contact or card details and need a rule."""
+    findings = (
+        find_details(read_table(spark, sf_dir, name)).select(F.lit(name).alias("table_name"), "*")
+        for name in ("user_profiles", "user_activity", "support_notes")
+    )
+    return reduce(DataFrame.union, findings)
+
+
 def approx_hot_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pseudonyms so frequent that their count gives them away, or overloads a partition."""
     activity = read_table(spark, sf_dir, "user_activity")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from veilframe.errors import ViewExistsError
 from veilframe.operators.batches import OutsideTemplate
 from veilframe.operators.catalogue import attach_tags, describe_columns
-from veilframe.operators.partitioning import output_stats
+from veilframe.operators.partitioning import output_stats, use_all_cores
 from veilframe.plans.stage import run_stage
 from veilframe.plans.template import Template
 from veilframe.queries import duckdb_sql as sql
@@ -202,5 +202,6 @@ def transform_members_in_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
             "batch_rows": stand_ins.request_size,
         }
     )
-    users = read_table(spark, sf_dir, "users").withColumn("batch_rows", F.lit(None).cast("int"))
-    return release_view(users, OutsideTemplate("member_service", service), batch_size=10).view
+    users = use_all_cores(read_table(spark, sf_dir, "users"))
+    sent = users.withColumn("batch_rows", F.lit(None).cast("int"))
+    return release_view(sent, OutsideTemplate("member_service", service), batch_size=10).view

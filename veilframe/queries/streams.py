@@ -27,13 +27,17 @@ from veilframe.queries.membership import (
 )
 from veilframe.sources.scratch import scratch_path
 from veilframe.sources.store import StoredTable
-from veilframe.sources.tables import read_table
+from veilframe.sources.tables import read_table, table_path
 from veilframe.streaming.monitor import hourly_counts, store_counts
 from veilframe.streaming.replay import Replay
 from veilframe.streaming.sinks import append_to_folder, merge_into, read_folder
 from veilframe.streaming.transforms import deidentify_once, enrich_and_suppress
 
 
+def _replay(spark: SparkSession, sf_dir: str, table: str, *names: str) -> Replay:
+    return Replay(spark, table_path(sf_dir, table), names)
+
+
 def _appended(replay: Replay, released: DataFrame, restarts: int = 0) -> DataFrame:
     """What an output folder holds once the whole replay has been appended to it."""
     spark = released.sparkSession
@@ -54,15 +58,15 @@ def deidentify_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
             "amount": AMOUNT_BANDS,
         },
     )
-    replay = Replay(read_table(spark, sf_dir, "user_activity"))
+    replay = _replay(spark, sf_dir, "user_activity")
     return _appended(replay, release_view(replay.stream, template).view)
 
 
 def stream_deduplicate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Release each activity message exactly once, however often and late it is delivered."""
     template = Template("once", {"user_id": HASH, "account_no": HASH, "occurred_at": WHOLE_SECONDS})
-    activity = read_table(spark, sf_dir, "user_activity")
-    replay = Replay(activity.select("activity_id", "user_id", "occurred_at", "kind", "account_no"))
+    kept = ["activity_id", "user_id", "occurred_at", "kind", "account_no"]
+    replay = _replay(spark, sf_dir, "user_activity", *kept)
     return _appended(replay, deidentify_once(replay.stream, template, KEYS, ["activity_id"]))
 
 
@@ -79,10 +83,10 @@ def stream_enrich_and_suppress(spark: SparkSession, sf_dir: str) -> DataFrame:
     bands = deidentify(ages, Template("age_bands", {"age_band": AGE_BANDS}))
     erased = requests_of_kind(spark, sf_dir, "erase")
 
-    activity = read_table(spark, sf_dir, "user_activity").select("activity_id", "user_id", "kind")
-    replay = Replay(activity)
-    enriched = enrich_and_suppress(replay.stream, bands, erased, "user_id", like=activity)
-    released = deidentify(enriched, PSEUDONYMS, KEYS).select(*activity.columns, "age_band")
+    kept = ["activity_id", "user_id", "kind"]
+    replay = _replay(spark, sf_dir, "user_activity", *kept)
+    enriched = enrich_and_suppress(replay.stream, bands, erased, "user_id", like=replay.table)
+    released = deidentify(enriched, PSEUDONYMS, KEYS).select(*kept, "age_band")
     return _appended(replay, released)
 
 
@@ -103,7 +107,7 @@ def stream_transform_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
             "note_text": stand_ins.digits_masked(),
         }
     )
-    replay = Replay(read_table(spark, sf_dir, "support_notes"))
+    replay = _replay(spark, sf_dir, "support_notes")
     result = release_view(replay.stream, OutsideTemplate("note_service", service), batch_size=10)
     return _appended(replay, result.view, restarts=2)
 
@@ -121,7 +125,8 @@ def stream_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     release = Release(spark, scratch_path(spark, "members"), template, KEYS)
     members, checkpoint = CurrentRecords(release, key="user_id"), scratch_path(spark, "checkpoint")
 
-    replay = Replay(read_table(spark, sf_dir, "user_updates").drop("dob", "created", "height"))
+    kept = ["update_id", "op", "changed_at", "user_id", "name", "active", "age"]
+    replay = _replay(spark, sf_dir, "user_updates", *kept)
     replay.run(lambda: merge_into(replay.stream, members, checkpoint))
     return members.read()
 
@@ -138,8 +143,8 @@ WHERE op <> 'delete'
 def stream_rule_monitor(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count, hour by hour, the live activity that has no id or a value that its rule rejects."""
     template = Template("watched", {"user_id": TOKEN, "account_no": TOKEN, "amount": AMOUNT_BANDS})
-    activity = read_table(spark, sf_dir, "user_activity")
-    replay = Replay(activity.select("occurred_at", "received_at", *template.columns))
+    times = ["occurred_at", "received_at"]
+    replay = _replay(spark, sf_dir, "user_activity", *times, *template.columns)
 
     faults = rule_faults(replay.stream, template)
     checks = {
@@ -148,7 +153,7 @@ def stream_rule_monitor(spark: SparkSession, sf_dir: str) -> DataFrame:
         "bad_accounts": faults["account_no"],
         "bad_amounts": faults["amount"],
     }
-    counts = hourly_counts(replay.stream, F.coalesce("occurred_at", "received_at"), checks)
+    counts = hourly_counts(replay.stream, F.coalesce(*times), checks)
     root, checkpoint = scratch_path(spark, "counts"), scratch_path(spark, "checkpoint")
     replay.run(lambda: store_counts(counts, root, checkpoint))
     return StoredTable.open(spark, root).read()

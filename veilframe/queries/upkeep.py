@@ -149,7 +149,7 @@ def erase_on_request(spark: SparkSession, sf_dir: str) -> DataFrame:
     activity = read_table(spark, sf_dir, "user_activity")
     release = _new_release(spark, PSEUDONYMS)
     stored = activity.select("activity_id", "user_id", "received_at", "kind")
-    release.create(stored, Layout("user_id"))
+    release.create(stored, Layout("received_at", by="month"))
     erase(release, requests_of_kind(spark, sf_dir, "erase"), person="user_id")
     return release.read()
 

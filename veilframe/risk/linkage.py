@@ -1,4 +1,4 @@
-"""How many people an outsider could pick out by joining their own list to a release."""
+"""How many people an outsider could pick out of a release with what they already know."""
 
 from collections.abc import Sequence
 
@@ -10,6 +10,30 @@ from veilframe.operators.deidentify import released_columns
 from veilframe.plans.template import Template
 
 
+def singling_out(
+    events: DataFrame, person: str, quasi: Sequence[str], details: Sequence[Template]
+) -> DataFrame:
+    """Per `detail` (a template's name), how often one known event gives a whole history away.
+
+    An event is `revealing` if nobody else has one equal to it in all quasi-identifiers after the
+    template: whoever witnessed it learns the pseudonym. Of all `people`, those with such an event
+    are `exposed`. Rows without a person are left out.
+    """
+    points = _at_each_detail(events.where(column(person).isNotNull()), quasi, details, [person])
+    # A checksum stands in for the person, so that the aggregate works on fixed-width values.
+    who = F.xxhash64(column(person))
+    owners = points.groupBy("detail", *columns(quasi)).agg(
+        F.when(F.min(who) == F.max(who), F.min(who)).alias("_owner"), F.count("*").alias("_rows")
+    )
+    per_owner = owners.groupBy("detail", "_owner").agg(F.sum("_rows").alias("_rows"))
+    totals = per_owner.groupBy("detail").agg(
+        F.sum("_rows").alias("events"),
+        F.sum(F.expr("if(_owner IS NULL, 0, _rows)")).alias("revealing"),
+        F.count("_owner").alias("exposed"),
+    )
+    return totals.withColumn("people", events.agg(F.count_distinct(column(person))).scalar())
+
+
 def linkage_risk(
     released: DataFrame,
     outside: DataFrame,
@@ -26,15 +50,11 @@ def linkage_risk(
     """
 
     def counted(table: DataFrame, by: Sequence[str], count: str) -> DataFrame:
-        versions = []
-        for template in details:
-            results = released_columns(table, template, {})
-            values = (results[name] for name in quasi)
-            versions.append(F.struct(F.lit(template.name).alias("detail"), *values))
-        generalised = table.select(*columns(by), F.inline(F.array(*versions)))
+        generalised = _at_each_detail(table, quasi, details, by)
         return generalised.groupBy(*columns(generalised.columns)).agg(F.count("*").alias(count))
 
     rows, candidates = F.col("_rows"), F.coalesce("_candidates", F.lit(0))
+    expected_hits = F.when(candidates > 0, rows / candidates).otherwise(0)
     return (
         counted(outside, [holder], "_rows")
         .join(counted(released, [], "_candidates"), ["detail", *quasi], "left")
@@ -43,8 +63,18 @@ def linkage_risk(
             F.sum(rows).alias("contacts"),
             F.sum(F.when(candidates > 0, rows).otherwise(0)).alias("matched"),
             F.sum(F.when(candidates == 1, rows).otherwise(0)).alias("singled_out"),
-            (F.sum(F.when(candidates > 0, rows / candidates).otherwise(0)) / F.sum(rows)).alias(
-                "mean_risk"
-            ),
+            (F.sum(expected_hits) / F.sum(rows)).alias("mean_risk"),
         )
     )
+
+
+def _at_each_detail(
+    table: DataFrame, quasi: Sequence[str], details: Sequence[Template], kept: Sequence[str]
+) -> DataFrame:
+    """Each row once per template, with its quasi-identifiers as that template leaves them."""
+    versions = []
+    for template in details:
+        results = released_columns(table, template, {})
+        values = (results[name] for name in quasi)
+        versions.append(F.struct(F.lit(template.name).alias("detail"), *values))
+    return table.select(*columns(kept), F.inline(F.array(*versions)))

@@ -10,8 +10,6 @@ _RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     # The older timestamp encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording the call site of every Column method triples the time to build a wide template.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _REDACTION_SETTING = "spark.sql.redaction.string.regex"
@@ -35,6 +33,11 @@ def hide_keys_in_plans(spark: SparkSession) -> None:
         spark.conf.set(_REDACTION_SETTING, f"(?:{current})|{_BINARY_LITERAL}")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's own idea of how many pieces its data needs."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for the length of a block, except those that the user has chosen."""

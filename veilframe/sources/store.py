@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from veilframe.errors import StorageError
 from veilframe.functions.columns import column
 from veilframe.functions.dates import utc_date
+from veilframe.session import shuffle_partitions
 from veilframe.sources.files import Files, fresh_path
 
 _PART = "_part"
@@ -27,21 +28,34 @@ _WHOLE = "all"
 class Layout:
     """How rows are divided into parts. A change rewrites only the parts that it touches.
 
-    `by="hash"` spreads the values of `column` over `parts` parts, by default as many as the
-    session has shuffle partitions. "day" and "month" follow a timestamp's UTC calendar.
+    "key" (for a unique column) and "hash" (for any other) spread the values of `column` over
+    `parts` parts, by default as many as the session has shuffle partitions. "day" and "month"
+    follow a timestamp's UTC calendar, and suit rows that come roughly in its order.
     """
 
     column: str
-    by: Literal["hash", "day", "month"] = "hash"
+    by: Literal["hash", "key", "day", "month"] = "hash"
     parts: int | None = None
 
+    @property
+    def is_by_time(self) -> bool:
+        return self.by in ("day", "month")
+
     def part(self) -> Column:
         value = column(self.column)
-        if self.by == "hash":
-            return F.pmod(F.xxhash64(value), F.lit(self.parts)).cast("string")
+        if not self.is_by_time:
+            return F.pmod(F.hash(value), F.lit(self.parts)).cast("string")
         start = utc_date(value) if self.by == "day" else F.trunc(utc_date(value), "month")
         return F.coalesce(start.cast("string"), F.lit("unknown"))
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Bring the rows of each part together, so that it gets few files."""
+        if self.by == "key":
+            # Parts use Spark's own shuffle hash, so after grouping by the key this costs nothing.
+            return rows.repartition(self.parts, column(self.column))
+        # Unlike repartitioning, rebalancing splits a hot part over many tasks.
+        return rows if self.is_by_time else rows.hint("rebalance", _PART)
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -67,8 +81,8 @@ class StoredTable:
         spark = rows.sparkSession
         if cls.exists(spark, root):
             raise StorageError(f"there is a table at '{root}' already")
-        if layout and layout.by == "hash" and not layout.parts:
-            layout = replace(layout, parts=int(spark.conf.get("spark.sql.shuffle.partitions")))
+        if layout and not layout.is_by_time and not layout.parts:
+            layout = replace(layout, parts=shuffle_partitions(spark))
         return cls(spark, root, 0, rows.schema.toNullable(), layout, made_by, {}).rewrite(rows)
 
     @classmethod
@@ -95,12 +109,17 @@ class StoredTable:
             return set() if rows.isEmpty() else {_WHOLE}
         return {part for (part,) in rows.select(self.layout.part()).distinct().collect()}
 
-    def rewrite(self, rows: DataFrame, parts: Collection[str] | None = None) -> "StoredTable":
-        """Make `rows` the content of these parts, or of the whole table, in a single step."""
+    def rewrite(
+        self, rows: DataFrame, parts: Collection[str] | None = None, gathered: bool = False
+    ) -> "StoredTable":
+        """Make `rows` the content of these parts, or of the whole table, in a single step.
+
+        `gathered` saves the shuffle for rows that still lie as they were read.
+        """
         files = Files(self.spark, self.root)
         folder = fresh_path(f"{self.root}/data", "rows")
         try:
-            written = self._write(files, rows.to(self.schema), folder)
+            written = self._write(files, rows.to(self.schema), folder, gathered)
             if parts is not None and not written.keys() <= set(parts):
                 raise StorageError("some rows lie outside the parts that are being rewritten")
         except BaseException:
@@ -129,13 +148,14 @@ class StoredTable:
         paths = [f"{self.root}/{folder}" for folder in sorted(superseded)]
         return [path for path in paths if not files.discard(path)]
 
-    def _write(self, files: Files, rows: DataFrame, folder: str) -> dict[str, str]:
+    def _write(self, files: Files, rows: DataFrame, folder: str, gathered: bool) -> dict[str, str]:
         write = folder.rsplit("/", 1)[1]
         if self.layout is None:
             rows.write.parquet(folder)
             return {_WHOLE: f"data/{write}"}
-        # Rebalancing gives each part few files, yet splits a hot part over many tasks.
-        placed = rows.withColumn(_PART, self.layout.part()).hint("rebalance", _PART)
+        placed = rows.withColumn(_PART, self.layout.part())
+        if not gathered:
+            placed = self.layout.gather(placed)
         placed.write.partitionBy(_PART).parquet(folder)
         return _part_folders(files, self.root, write)
 

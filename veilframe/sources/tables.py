@@ -12,9 +12,13 @@ from veilframe.sources.files import Files, staging_path
 _RECEIPT = "_receipt"
 
 
+def table_path(folder: str, name: str) -> str:
+    """A table is stored as the file or folder `<name>.parquet`."""
+    return f"{folder}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table stored as the file or folder `<name>.parquet`."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    return spark.read.parquet(table_path(folder, name))
 
 
 def write_table(

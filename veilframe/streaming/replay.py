@@ -1,54 +1,69 @@
 """Replays a stored table as a file stream, to backfill a streaming job or to rehearse one."""
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from veilframe.functions.columns import columns
 from veilframe.sources.files import Files
 from veilframe.sources.scratch import scratch_path
 from veilframe.streaming.sinks import run_to_end
 
-_DELIVERY = "_delivery"
+_MOST_FILES_PER_CORE = 16
+_ROWS_WORTH_A_FILE = 10_000
 
 
 class Replay:
-    """All rows of a table, unchanged but out of order, as `stream` in about `batches` batches."""
-
-    def __init__(self, table: DataFrame, batches: int = 3):
-        spark = table.sparkSession
-        self._folder = scratch_path(spark, "replay")
-        self._files = Files(spark, self._folder)
-
-        delivery = F.monotonically_increasing_id() % batches
-        staged = f"{self._folder}/staged"
-        table.withColumn(_DELIVERY, delivery).write.partitionBy(_DELIVERY).parquet(staged)
-        self._waiting = [name for name in self._files.names(staged) if name.startswith(_DELIVERY)]
-
-        sizes = [len(self._files.names(f"{staged}/{name}")) for name in self._waiting]
-        self._files.make_folder(f"{self._folder}/inbox")
-        self.stream = (
-            spark.readStream.schema(table.schema)
-            .options(maxFilesPerTrigger=max(sizes, default=1), recursiveFileLookup=True)
-            .parquet(f"{self._folder}/inbox")
-        )
+    """All rows of the Parquet `table` at a path, as `stream` in at least `batches` batches.
+
+    A table of many files is streamed where it lies. A file cannot be split between batches, so a
+    table of fewer files is first copied into smaller ones, which arrive when `deliver` says so.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, names: Sequence[str] = (), batches: int = 3):
+        stored = spark.read.parquet(path)
+        self.table = stored.select(*columns(names or stored.columns))
+        self._copy = scratch_path(spark, "replay")
+        self._files = Files(spark, self._copy)
+        self._waiting: list[str] = []
+
+        cores = spark.sparkContext.defaultParallelism
+        schema, file_count = stored.schema, len(stored.inputFiles())
+        if file_count < batches:
+            self._cut_into_files(batches, cores)
+            schema, file_count, path = self.table.schema, len(self._waiting), f"{self._copy}/inbox"
+
+        self._per_batch = max(1, min(file_count // batches, _MOST_FILES_PER_CORE * cores))
+        reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", self._per_batch)
+        self.stream = reader.parquet(path).select(*columns(self.table.columns))
 
     def deliver(self, batches: int | None = None) -> None:
-        """Let the next batches arrive; by default all that are left."""
-        for name in self._waiting[:batches]:
-            arrived = name.removeprefix(f"{_DELIVERY}=")
-            self._files.move(f"{self._folder}/staged/{name}", f"{self._folder}/inbox/{arrived}")
-        del self._waiting[:batches]
+        """Let the copied files of the next batches arrive; by default all that are left."""
+        due = slice(None if batches is None else batches * self._per_batch)
+        for name in self._waiting[due]:
+            self._files.move(f"{self._copy}/waiting/{name}", f"{self._copy}/inbox/{name}")
+        del self._waiting[due]
 
     def run(self, start: Callable[[], StreamingQuery], restarts: int = 0) -> None:
-        """Run a job over the first batch, stop it, and resume it for the rest.
+        """Run a job until the first delivery is done, stop it, and resume it for the rest.
 
-        The replayed files are a copy of raw data, so they are removed afterwards.
+        A copy holds raw data, so it is removed afterwards.
         """
         try:
             for batches in (1, None):
                 self.deliver(batches)
                 run_to_end(start, restarts)
         finally:
-            self._files.discard(self._folder)
+            self._files.discard(self._copy)
+
+    def _cut_into_files(self, batches: int, cores: int) -> None:
+        """Copy the table without a shuffle, in files small enough to keep every core busy."""
+        per_batch = math.ceil(self.table.count() / batches)
+        pieces = max(1, min(cores, per_batch // _ROWS_WORTH_A_FILE))
+        writer = self.table.write.option("maxRecordsPerFile", math.ceil(per_batch / pieces))
+        writer.parquet(f"{self._copy}/waiting")
+        written = self._files.names(f"{self._copy}/waiting")
+        self._waiting = [name for name in written if name.endswith(".parquet")]
+        self._files.make_folder(f"{self._copy}/inbox")

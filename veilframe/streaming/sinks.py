@@ -18,12 +18,14 @@ from veilframe.sources.tables import empty_like
 
 log = logging.getLogger(__name__)
 
-# State that is never evicted must live on disk, and commit by changes rather than by snapshots.
+# State that is never evicted must live on disk, commit by changes rather than by snapshots,
+# and not pay a lookup per write just to count itself.
 _LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

@@ -6,8 +6,8 @@ from functools import reduce
 from operator import add
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType
@@ -18,8 +18,8 @@ from veilframe.operators.deidentify import kept_rows, released_columns
 from veilframe.plans.template import Template
 
 _STEPS = 16
-_PENALTY = 10.0
-_ITERATIONS = 30
+_PENALTY = 50.0
+_TOLERANCE = 1e-3
 _SCORE_LEVELS = 100_000
 
 
@@ -97,8 +97,8 @@ def _fit(training: DataFrame, numbers: Sequence[Column], label: Column) -> Colum
         for position, its_steps in enumerate(steps)
         for level in range(len(its_steps) + 1)
     ]
-    model = LogisticRegression(
-        weightCol="count", regParam=_PENALTY / rows, standardization=False, maxIter=_ITERATIONS
+    model = GeneralizedLinearRegression(
+        family="binomial", weightCol="count", regParam=_PENALTY / rows, tol=_TOLERANCE
     ).fit(cells.withColumn("features", array_to_vector(F.expr(f"array({', '.join(flags)})"))))
 
     ends = np.cumsum([len(its_steps) + 1 for its_steps in steps])
