@@ -20,6 +20,7 @@ def verdict(left, right) -> tuple:
         ("array(float(0))", "array(-float(0))", False),
         ("string(NULL)", "''", False),
         ("'a'", "'a '", False),
+        ("'a' COLLATE UTF8_LCASE", "'A' COLLATE UTF8_LCASE", False),
         ("timestamp_micros(1)", "timestamp_micros(2)", False),
         ("array(timestamp_micros(1))", "array(timestamp_micros(2))", False),
         ("map('a', 1, 'b', 2)", "map('b', 2, 'a', 1)", True),

@@ -99,6 +99,8 @@ def test_two_members_end_to_end(spark):
         (rules.Replace("x"), "string", [("", "x")]),
         (rules.Replace(0), "decimal(4,2)", [(Decimal("1.5"), 0)]),
         (rules.Nullify(), "map<string,int>", [({"a": 1}, None)]),
+        (rules.Each(TOKEN), "map<int,string>", [({1: "12"}, [(1, token("12"))]), ({}, [])]),
+        (HASH, "string collate UTF8_LCASE", [("Ann", hashed("Ann"))]),
         (rules.KeepPrefix(2), "string", [("🙂é1", "🙂é"), ("9", "9"), ("", "")]),
         (rules.MaskEmail(), "string", [("a@b@c", "***@c"), ("🙂é", "**"), ("@", "@"), ("", "")]),
         (rules.MaskCharacters(2, mask="x"), "string", [("a🙂\ncd", "xxxcd"), ("a", "a")]),
@@ -181,6 +183,15 @@ def test_tokens_and_conditions_work_at_any_depth(spark):
     assert values_of(table.select(fault.alias("fault")), "fault") == [False, False, False, True]
 
 
+def test_unreadable_json_is_a_fault_also_inside_lists(spark):
+    values = [None, [None, "{}"], ["{}", "{"]]
+    rule = rules.Each(rules.HashJsonMembers("hash", ["a"]))
+    assert rewritten(spark, rule, "array<string>", values) == [None, [None, "{}"], ["{}", None]]
+    table = one_column(spark, "array<string>", values)
+    fault = rule_faults(table, Template("t", {"value": rule}))["value"]
+    assert values_of(table.select(fault.alias("fault")), "fault") == [False, False, True]
+
+
 def test_names_types_and_metadata_survive(spark):
     tags = {"private": True, "level": 3, "weights": [0.5, 1.5], "owners": ["a", "b"]}
     inner = StructType([StructField("street", StringType(), metadata={"level": 9})])

@@ -95,6 +95,8 @@ def test_repeats_are_dropped_across_a_restart(spark, messages, output, checkpoin
     replay.run(lambda: append_to_folder(once, output, checkpoint))
     assert sorted(values_of(read_folder(spark, output, once), "id")) == list(range(30))
 
+    assert list(Path(checkpoint).rglob("*.changelog")), "state must be kept on disk"
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
     state = spark.read.format("statestore").load(checkpoint).select("key.person")
     assert set(values_of(state, "person")) == {hashed(f"p{n}") for n in range(10)}
 

@@ -14,7 +14,7 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StringType, StructType
 
 from veilframe.functions.arrow import map_text
 from veilframe.keys import Key
@@ -34,23 +34,41 @@ def hash_json_members(value: Column, members: Sequence[str], key: Key, depth: in
     return map_text(rewrite, value, depth, _RESULT)
 
 
+def is_unreadable_json(value: Column, depth: int = 0) -> Column:
+    """Whether there is a text, and it is not one well-formed JSON object."""
+    return map_text(_unreadable_in_batch, value, depth, BooleanType())
+
+
+def _unreadable_in_batch(texts: pa.Array) -> pa.Array:
+    decoder = _strict_decoder()
+    flags = [text is not None and _parse(text, decoder) is None for text in texts.to_pylist()]
+    return pa.array(flags, pa.bool_())
+
+
 def _rewrite_batch(texts: pa.Array, members: Sequence[str], secret: bytes) -> pa.Array:
-    # Numbers are never needed as values, so they are not converted and may be of any size.
-    decoder = json.JSONDecoder(parse_int=len, parse_float=len, parse_constant=_refuse)
-    encoded = texts.dictionary_encode()
+    decoder, encoded = _strict_decoder(), texts.dictionary_encode()
     results = [_rewrite(text, decoder, members, secret) for text in encoded.dictionary.to_pylist()]
     shape = pa.struct({"document": texts.type, "hashes": pa.list_(texts.type)})
     return pa.array(results, shape).take(encoded.indices)
 
 
-def _rewrite(
-    text: str, decoder: json.JSONDecoder, members: Sequence[str], secret: bytes
-) -> tuple[str, list[str | None]] | None:
+def _strict_decoder() -> json.JSONDecoder:
+    """Numbers are never needed as values, so they are not converted and may be of any size."""
+    return json.JSONDecoder(parse_int=len, parse_float=len, parse_constant=_refuse)
+
+
+def _parse(text: str, decoder: json.JSONDecoder) -> dict | None:
     try:
         parsed = decoder.decode(text)
     except (ValueError, RecursionError):
         return None
-    if not isinstance(parsed, dict):
+    return parsed if isinstance(parsed, dict) else None
+
+
+def _rewrite(
+    text: str, decoder: json.JSONDecoder, members: Sequence[str], secret: bytes
+) -> tuple[str, list[str | None]] | None:
+    if (parsed := _parse(text, decoder)) is None:
         return None
     hashes = {name: _hash(parsed[name], secret) for name in members if name in parsed}
     if hashes:

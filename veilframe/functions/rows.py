@@ -11,6 +11,7 @@ from pyspark.sql.types import (
     DoubleType,
     FloatType,
     MapType,
+    StringType,
     StructType,
     TimestampType,
     VariantType,
@@ -67,11 +68,16 @@ def is_negative_zero(value: Column) -> Column:
 
 
 def identity(value: Column, dtype: DataType) -> list[Column]:
-    """Columns that are all equal only for identical values. Spark itself takes -0.0 for 0.0."""
+    """Columns that are all equal only for identical values.
+
+    Spark itself takes -0.0 for 0.0, and under some collations "a" for "A".
+    """
     if isinstance(dtype, FLOATING):
         return [value, is_negative_zero(value)]
     if isinstance(dtype, NESTED):
         return [as_text(value, dtype)]
+    if isinstance(dtype, StringType) and dtype != StringType():
+        return [F.collate(value, "UTF8_BINARY")]
     return [value]
 
 

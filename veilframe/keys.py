@@ -4,6 +4,7 @@ import hmac
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from pathlib import Path
+from types import MappingProxyType
 
 from veilframe.errors import SettingsError
 
@@ -34,6 +35,8 @@ class Key:
 
 Keyring = Mapping[str, Key]
 
+NO_KEYS: Keyring = MappingProxyType({})
+
 
 def keyring(**secrets: str | bytes) -> dict[str, Key]:
     """Named keys from text (taken as UTF-8) or bytes."""
@@ -48,5 +51,7 @@ def read_keyring(folder: str) -> dict[str, Key]:
 
     A file's bytes are used exactly as they are, a final line break included.
     """
+    if not Path(folder).is_dir():
+        raise SettingsError("keyring", [f"there is no folder '{folder}'"])
     files = (path for path in Path(folder).iterdir() if path.is_file())
     return {path.name: Key(path.read_bytes()) for path in files if not path.name.startswith(".")}

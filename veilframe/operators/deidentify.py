@@ -3,14 +3,13 @@
 from pyspark.sql import Column, DataFrame
 
 from veilframe.functions.columns import column
-from veilframe.functions.rows import NESTED
-from veilframe.keys import Keyring
+from veilframe.keys import NO_KEYS, Keyring
 from veilframe.plans.cells import Cells
 from veilframe.plans.template import Template
 from veilframe.session import hide_keys_in_plans
 
 
-def deidentify(table: DataFrame, template: Template, keys: Keyring = {}) -> DataFrame:
+def deidentify(table: DataFrame, template: Template, keys: Keyring = NO_KEYS) -> DataFrame:
     """The table with the template applied; column names, order, types and metadata stay.
 
     Filters on columns without a rule still reach the scan, and the rules of columns that a
@@ -20,18 +19,20 @@ def deidentify(table: DataFrame, template: Template, keys: Keyring = {}) -> Data
     return kept_rows(table, template).select(*results.values())
 
 
-def released_columns(table: DataFrame, template: Template, keys: Keyring) -> dict[str, Column]:
+def released_columns(
+    table: DataFrame, template: Template, keys: Keyring = NO_KEYS
+) -> dict[str, Column]:
     """The expression for each column of the table, after checking that the template fits."""
     template.check(table, keys)
-    hide_keys_in_plans(table.sparkSession)
-    results = {}
+    if template.keyed_rules():
+        hide_keys_in_plans(table.sparkSession)
+
+    results = {name: column(name) for name in table.columns}
     for field in table.schema.toNullable():
-        rule = template.columns.get(field.name)
-        result = rule.rewrite(Cells.of(field), keys) if rule else column(field.name)
-        if rule and isinstance(field.dataType, NESTED):
-            # The cast changes no value; it gives inner fields their metadata back.
-            result = result.cast(field.dataType)
-        results[field.name] = result.alias(field.name, metadata=field.metadata)
+        if rule := template.columns.get(field.name):
+            # The cast changes no value; it restores collations and the metadata of inner fields.
+            result = rule.rewrite(Cells.of(field), keys).cast(field.dataType)
+            results[field.name] = result.alias(field.name, metadata=field.metadata)
     return results
 
 

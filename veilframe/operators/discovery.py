@@ -4,11 +4,11 @@ from collections.abc import Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 from veilframe.functions.columns import any_of
 from veilframe.functions.text import DETAIL_PATTERNS
-from veilframe.plans.cells import Cells
+from veilframe.plans.cells import Cells, element_type
 from veilframe.plans.rules import Each, Fields, Hash, Redact, Rule
 from veilframe.plans.template import Template
 
@@ -40,7 +40,7 @@ def draft_template(table: DataFrame, key: str) -> Template:
 def _texts(path: str, cells: Cells) -> Iterator[tuple[str, Cells]]:
     if isinstance(cells.dtype, StringType):
         yield path, cells
-    elif isinstance(cells.dtype, ArrayType):
+    elif isinstance(cells.dtype, ArrayType | MapType):
         yield from _texts(f"{path}[]", cells.elements())
     elif isinstance(cells.dtype, StructType):
         for name in cells.dtype.names:
@@ -64,8 +64,8 @@ def _field_rules(prefix: str, schema: StructType, by_path: Mapping[str, Rule]) -
 
 
 def _rule(path: str, dtype: DataType, by_path: Mapping[str, Rule]) -> Rule | None:
-    if isinstance(dtype, ArrayType):
-        element = _rule(f"{path}[]", dtype.elementType, by_path)
+    if isinstance(dtype, ArrayType | MapType):
+        element = _rule(f"{path}[]", element_type(dtype), by_path)
         return element and Each(element)
     if isinstance(dtype, StructType):
         fields = _field_rules(f"{path}.", dtype, by_path)

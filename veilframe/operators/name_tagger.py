@@ -5,11 +5,12 @@ and a logistic regression learns from those marks. It sees the shape of each wor
 words around it, but never a rare word itself, so it cannot get by on remembering people.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import add
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
@@ -21,23 +22,39 @@ from veilframe.operators import words
 from veilframe.operators.skew import lookup_join
 from veilframe.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 _NO_KIND = 0
 _DOUBT_FROM_SHARE = 0.2
 _MOST_FEATURES = 2**19
 
 
 @dataclass(frozen=True)
-class NameTagger:
-    """A trained tagger: two tables of bounded size, so tagging shuffles only what it finds.
+class WordModel:
+    """For each of a limited number of sorted `features`, a score for "no kind" and each kind."""
+
+    features: np.ndarray
+    scores: np.ndarray
+    intercepts: np.ndarray
 
-    `weights` gives each feature a score for "no kind" and for each kind, as `intercepts` does. It
-    is None if the texts held no known phrase to learn from.
-    """
+    def tagged(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        """The words of a batch that are of some kind, with that `kind` for their `features`."""
+        features = batch["features"].flatten().to_numpy().reshape(batch.num_rows, -1)
+        places = self.features.searchsorted(features).clip(max=len(self.features) - 1)
+        is_known = self.features[places] == features
+        totals = np.einsum("wfk,wf->wk", self.scores[places], is_known) + self.intercepts
+        kinds = totals.argmax(axis=1).astype(np.int32)
+        judged = batch.drop_columns("features").append_column("kind", pa.array(kinds))
+        return judged.filter(kinds != _NO_KIND)
+
+
+@dataclass(frozen=True)
+class NameTagger:
+    """A trained tagger. Its size is bounded, so tagging shuffles only the words that it finds."""
 
     kinds: Sequence[str]
     vocabulary: DataFrame
-    weights: DataFrame | None = None
-    intercepts: Sequence[float] = ()
+    model: WordModel
 
     @classmethod
     def fit(
@@ -47,9 +64,7 @@ class NameTagger:
         vocabulary = materialize(words.everyday_words(notes, person, text), "vocabulary")
         contexts = words.contexts(notes.select(words.pieces(column(text))), vocabulary)
         examples = materialize(_marked(contexts, list(known.values())), "examples")
-        if examples.where(F.col("label") != _NO_KIND).isEmpty():
-            return cls(list(known), vocabulary)
-        return cls(list(known), vocabulary, *_train(_without_doubtful(examples)))
+        return cls(list(known), vocabulary, _train(_without_doubtful(examples)))
 
     def redact(self, notes: DataFrame, *, note: str, text: str) -> DataFrame:
         """Replace each find by its kind, such as [NAME], and count them in `names` and so on.
@@ -57,9 +72,10 @@ class NameTagger:
         `note` must be unique and never null. All other characters of a text stay as they are.
         """
         pieces = words.pieces(column(text))
-        judged = self._classify(words.contexts(notes.select(column(note), pieces), self.vocabulary))
-        tagged = F.sort_array(F.collect_list(F.struct("at", "kind", "before_gap"))).alias("_words")
-        found = judged.where(F.col("kind") != _NO_KIND).groupBy(column(note)).agg(tagged)
+        contexts = words.contexts(notes.select(column(note), pieces), self.vocabulary)
+        tagged = self._tag(contexts.select(column(note), "at", "before_gap", _features()))
+        in_order = F.sort_array(F.collect_list(F.struct("at", "kind", "before_gap")))
+        found = tagged.groupBy(column(note)).agg(in_order.alias("_words"))
 
         tags = F.lit([f"[{kind.upper()}]" for kind in self.kinds])
         counts = {f"{kind}s": _count_spans(n) for n, kind in enumerate(self.kinds, start=1)}
@@ -70,25 +86,16 @@ class NameTagger:
             .select(*columns([*notes.columns, *counts]))
         )
 
-    def _classify(self, contexts: DataFrame) -> DataFrame:
-        """Add the best `kind`. Joins score a word several times faster than the ML model would."""
-        if self.weights is None:
-            return contexts.withColumn("kind", F.lit(_NO_KIND))
-        for name in words.FEATURES:
-            weights = F.broadcast(self.weights.toDF(f"{name}_feature", f"{name}_scores"))
-            contexts = contexts.join(weights, _feature(name) == F.col(f"{name}_feature"), "left")
-
-        def score(kind: int, intercept: float) -> Column:
-            terms = (F.expr(f"coalesce({name}_scores[{kind}], 0)") for name in words.FEATURES)
-            return reduce(add, terms, F.lit(intercept))
-
-        scores = F.array(*(score(*numbered) for numbered in enumerate(self.intercepts)))
-        best = F.expr("int(array_position(scores, array_max(scores)) - 1)")
-        return contexts.withColumn("scores", scores).withColumn("kind", best)
+    def _tag(self, candidates: DataFrame) -> DataFrame:
+        """Scores whole Arrow batches, several times faster than the ML model scores rows."""
+        model = self.model
+        schema = candidates.drop("features").withColumn("kind", F.lit(0)).schema
+        return candidates.mapInArrow(lambda batches: map(model.tagged, batches), schema)
 
 
-def _feature(name: str) -> Column:
-    return F.xxhash64(F.lit(words.FEATURES.index(name)), name)
+def _features() -> Column:
+    checksums = (F.xxhash64(F.lit(slot), name) for slot, name in enumerate(words.FEATURES))
+    return F.array(*checksums).alias("features")
 
 
 def _marked(contexts: DataFrame, known: Sequence[DataFrame]) -> DataFrame:
@@ -117,11 +124,14 @@ def _without_doubtful(examples: DataFrame) -> DataFrame:
     return judged.where(is_marked | (F.col("share") < _DOUBT_FROM_SHARE))
 
 
-def _train(examples: DataFrame) -> tuple[DataFrame, list[float]]:
-    terms = F.array(*(_feature(name).cast("string") for name in words.FEATURES))
+def _train(examples: DataFrame) -> WordModel:
+    terms = _features().cast("array<string>")
     # Counts are damped, so that a flood of copies of one text cannot outvote all others.
     weighted = examples.select(terms.alias("terms"), "label", F.log1p("count").alias("weight"))
     weighted = materialize(weighted, "training")
+    if weighted.where(F.col("label") != _NO_KIND).isEmpty():
+        log.warning("the texts hold no known phrase to learn from, so nothing will be tagged")
+        return WordModel(np.zeros(1, np.int64), np.zeros((1, 1)), np.zeros(1))
 
     numbering = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_MOST_FEATURES)
     numbered = numbering.fit(weighted)
@@ -129,10 +139,10 @@ def _train(examples: DataFrame) -> tuple[DataFrame, list[float]]:
         family="multinomial", weightCol="weight", regParam=1e-4, standardization=False, maxIter=25
     ).fit(numbered.transform(weighted))
 
-    features = pa.array(map(int, numbered.vocabulary), pa.int64())
-    weights = pa.table({"feature": features, "scores": list(model.coefficientMatrix.toArray().T)})
-    stored = materialize(examples.sparkSession.createDataFrame(weights).coalesce(1), "weights")
-    return stored, model.interceptVector.toArray().tolist()
+    features = np.array([*map(int, numbered.vocabulary)])
+    order = features.argsort()
+    scores = model.coefficientMatrix.toArray().T
+    return WordModel(features[order], scores[order], model.interceptVector.toArray())
 
 
 def _spans() -> Column:

@@ -120,7 +120,7 @@ def _shape(word: Column) -> Column:
 
 def _gap_kind(gap: Column) -> Column:
     """The first character of a gap that is not white space; empty if there is none."""
-    return F.when(gap == " ", "").otherwise(F.substring(F.ltrim(gap, F.lit(" \t\r\n")), 1, 1))
+    return F.when(gap == " ", "").otherwise(F.substring(F.btrim(gap, F.lit(" \t\r\n")), 1, 1))
 
 
 def _look() -> Column:

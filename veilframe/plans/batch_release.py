@@ -119,13 +119,7 @@ def check_release(
 ) -> tuple[list[ReadyJob], Link | None]:
     """Read a settings file and report every problem of every job together. No rows are read."""
     subject = f"settings file '{settings_file}'"
-    try:
-        settings = json.loads(Files(spark, settings_file).read_text(settings_file))
-    except json.JSONDecodeError as error:
-        raise SettingsError(subject, [f"line {error.lineno}: {error.msg}"]) from None
-    if not isinstance(settings, Mapping):
-        raise SettingsError(subject, ["it must hold a JSON object"])
-
+    settings = _read_settings(spark, settings_file, subject)
     problems = list(setting_problems(ReleaseSettings, settings))
     usable = usable_settings(ReleaseSettings, settings)
     if usable.get("jobs") == []:
@@ -185,6 +179,19 @@ def describe_release(tables: Mapping[str, DataFrame], link: Link | None) -> Data
     return summaries.select(F.inline("tables"))
 
 
+def _read_settings(spark: SparkSession, path: str, subject: str) -> Mapping[str, Any]:
+    files = Files(spark, path)
+    if not files.exists(path):
+        raise SettingsError(subject, ["it does not exist"])
+    try:
+        settings = json.loads(files.read_text(path))
+    except json.JSONDecodeError as error:
+        raise SettingsError(subject, [f"line {error.lineno}: {error.msg}"]) from None
+    if not isinstance(settings, Mapping):
+        raise SettingsError(subject, ["it must hold a JSON object"])
+    return settings
+
+
 def _write(item: ReadyJob, path: str, keys: Keyring) -> DataFrame:
     job = item.job
     with reported_as(describe_job({"name": job.name, "source": job.source, "target": path})):

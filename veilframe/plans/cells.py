@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField
+from pyspark.sql.types import ArrayType, DataType, MapType, StructField
 
 from veilframe.functions.columns import column, within_lists
 
@@ -38,5 +38,10 @@ class Cells:
         return Cells(self.map(lambda value: value[name]), self.dtype[name].dataType, self.depth)
 
     def elements(self) -> "Cells":
-        """The elements of list values."""
-        return Cells(self.values, self.dtype.elementType, self.depth + 1)
+        """The elements of lists, or the values of maps."""
+        lists = self.map(F.map_values) if isinstance(self.dtype, MapType) else self.values
+        return Cells(lists, element_type(self.dtype), self.depth + 1)
+
+
+def element_type(dtype: ArrayType | MapType) -> DataType:
+    return dtype.valueType if isinstance(dtype, MapType) else dtype.elementType

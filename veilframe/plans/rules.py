@@ -20,9 +20,9 @@ from veilframe.errors import SettingsError, require
 from veilframe.functions import bands, dates, encryption, hashing, text, tokens
 from veilframe.functions.bands import Number
 from veilframe.functions.columns import any_of, column, quoted, within_lists
-from veilframe.functions.json_members import hash_json_members
+from veilframe.functions.json_members import hash_json_members, is_unreadable_json
 from veilframe.keys import Keyring
-from veilframe.plans.cells import Cells
+from veilframe.plans.cells import Cells, element_type
 from veilframe.plans.settings import below, located, setting_problems
 from veilframe.sources.tables import empty_like
 
@@ -147,6 +147,10 @@ class HashJsonMembers(KeyedRule, kind="hash_json_members"):
         results = hash_json_members(cells.values, self.members, keys[self.key], cells.depth)
         return within_lists(lambda result: result["document"], cells.depth, results)
 
+    def rejects(self, cells):
+        unreadable = is_unreadable_json(cells.values, cells.depth)
+        return Cells(unreadable, T.BooleanType(), cells.depth).any(lambda flag: flag)
+
 
 @dataclass(frozen=True)
 class TokenizeDigits(KeyedRule, kind="tokenize_digits"):
@@ -428,19 +432,22 @@ class Fields(Rule, kind="fields"):
 
 @dataclass(frozen=True)
 class Each(Rule, kind="each"):
-    """Apply a rule to every element of a list; length, order and repeats stay."""
+    """Apply a rule to every element of a list or value of a map. Order, repeats and keys stay."""
 
-    accepts = (T.ArrayType,)
+    accepts = (T.ArrayType, T.MapType)
     element: Rule
 
     def rewrite(self, cells, keys):
-        return self.element.rewrite(cells.elements(), keys)
+        rewritten = self.element.rewrite(cells.elements(), keys)
+        if isinstance(cells.dtype, T.MapType):
+            return within_lists(F.map_from_arrays, cells.depth, cells.map(F.map_keys), rewritten)
+        return rewritten
 
     def rejects(self, cells):
         return self.element.rejects(cells.elements())
 
     def _misfits(self, dtype, table):
-        return self.element.misfits(dtype.elementType, table)
+        return self.element.misfits(element_type(dtype), table)
 
 
 def rule_from_settings(settings: Any) -> Rule:

@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from veilframe.errors import JobError, ViewExistsError, require
-from veilframe.keys import Keyring
+from veilframe.keys import NO_KEYS, Keyring
 from veilframe.operators.batches import OutsideTemplate, transform_batches
 from veilframe.operators.deidentify import deidentify
 from veilframe.operators.partitioning import distribute, partition_count, partitioning_problems
@@ -63,22 +63,24 @@ class StageResult:
     def statistics(self) -> dict[str, int]:
         """Column, partition and, if persisted, row counts; nothing for a stream.
 
-        They are worked out on demand, because finding a partition count that the settings
-        left to Spark runs the shuffles in the view's plan.
+        They are worked out on demand, because counting the partitions of a view that is not
+        cached runs the shuffles in its plan, unless the settings fix their number.
         """
         if self.view.isStreaming:
             return {}
-        counts = {
-            "output_columns": len(self.view.columns),
-            "num_partitions": self.settings.num_partitions or partition_count(self.view),
-        }
-        return counts if self.records is None else counts | {"records": self.records}
+        columns, chosen = len(self.view.columns), self.settings.num_partitions
+        if self.records is None:
+            partitions = chosen or partition_count(self.view)
+            return {"output_columns": columns, "num_partitions": partitions}
+        # Spark plans no partitions at all for a cached view that it knows to be empty.
+        partitions = partition_count(self.view) if self.records else chosen or 0
+        return {"output_columns": columns, "num_partitions": partitions, "records": self.records}
 
 
 def run_stage(
     spark: SparkSession,
     templates: Iterable[Template | OutsideTemplate],
-    keys: Keyring = {},
+    keys: Keyring = NO_KEYS,
     /,
     **settings: Any,
 ) -> StageResult:

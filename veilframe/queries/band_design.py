@@ -1,25 +1,18 @@
 """Jobs that help choose a template's bands."""
 
-import json
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veilframe.plans.rules import Bucket
 from veilframe.plans.template import Template
 from veilframe.queries import duckdb_sql as sql
-from veilframe.queries.membership import AGE_BANDS, HEIGHT_BANDS, WHOLE_YEARS
-from veilframe.sources.files import Files
-from veilframe.sources.scratch import scratch_path
+from veilframe.queries.membership import AGE_BANDS, HEIGHT_BANDS, KEYS, WHOLE_YEARS, report
 from veilframe.sources.tables import literal_rows, read_table
 from veilframe.tuning import band_reports
 from veilframe.tuning.adaptive_bands import adaptive_bands
 from veilframe.tuning.learned_bands import as_rule, learn_bands
 from veilframe.tuning.utility import check_utility
 
-log = logging.getLogger(__name__)
-
 CURRENT_BANDS = Template("current_bands", {"age": AGE_BANDS, "height": HEIGHT_BANDS})
 
 
@@ -76,9 +69,7 @@ def learned_height_bands(spark: SparkSession, sf_dir: str) -> DataFrame:
     bands = learn_bands(users, "height", bands=6)
     if bands:
         template = Template("learned", {"height": as_rule(bands, users.schema["height"].dataType)})
-        path = f"{scratch_path(spark, 'templates')}/{template.name}.json"
-        Files(spark, path).write_text(path, json.dumps(template.to_settings(), indent=2))
-        log.info("saved the learned bands as %s", path)
+        report(spark, "learned-template", template.to_settings())
     return literal_rows(
         spark,
         ((n, b.lowest, b.highest, b.centre, b.records) for n, b in enumerate(bands, start=1)),
@@ -97,6 +88,6 @@ def model_utility_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Predict who is active from raw and from banded members, to see what the bands cost."""
     users = read_table(spark, sf_dir, "users").withColumn("held_out", F.expr("row_id % 5 = 0"))
     template = Template("for_analysts", {**CURRENT_BANDS.columns, "created": WHOLE_YEARS})
-    utility = check_utility(users, template, {}, list(template.columns), "active", "held_out")
-    log.info("held-out area under the ROC curve: %s", dict(utility.quality.collect()))
+    utility = check_utility(users, template, KEYS, list(template.columns), "active", "held_out")
+    report(spark, "held-out-auc", dict(utility.quality.collect()))
     return utility.scores.select("row_id", "held_out", "raw_score", "released_score")

@@ -1,7 +1,5 @@
 """Jobs that check one copy of a table against another."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,12 +8,10 @@ from veilframe.operators import compare
 from veilframe.plans.rules import Bucket
 from veilframe.plans.template import Template
 from veilframe.queries import duckdb_sql as sql
-from veilframe.queries.membership import HASHED_LEDGER, release_view
+from veilframe.queries.membership import HASHED_LEDGER, release_view, report
 from veilframe.sources.scratch import scratch_path
 from veilframe.sources.tables import read_table, write_table
 
-log = logging.getLogger(__name__)
-
 
 def _ledgers(spark: SparkSession, sf_dir: str) -> list[DataFrame]:
     """The ledger and its later copy."""
@@ -89,9 +85,9 @@ def deidentify_and_compare(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     compared = ["record_id", "date_datum", "integer_datum", "string_datum", "timestamp_datum"]
     views = [release_view(raw, template).view.select(compared) for raw in _ledgers(spark, sf_dir)]
-    report = compare.write_diff(*views, scratch_path(spark, "diff"), sides=("expected", "actual"))
-    log.info("results equal: %s; unmatched rows: %s", report.is_equal, report.unmatched)
-    return report.rows
+    diff = compare.write_diff(*views, scratch_path(spark, "diff"), sides=("expected", "actual"))
+    report(spark, "acceptance", {"is_equal": diff.is_equal, "unmatched": diff.unmatched})
+    return diff.rows
 
 
 DEIDENTIFY_AND_COMPARE_SQL = f"""

@@ -1,5 +1,8 @@
 """The keys, rules and small steps that the membership jobs share."""
 
+import json
+import logging
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +14,13 @@ from veilframe.operators.skew import latest
 from veilframe.plans.rules import Bucket, Hash, Nullify, ShiftDate, TokenizeDigits, Truncate
 from veilframe.plans.stage import StageResult, run_stage
 from veilframe.plans.template import Template
+from veilframe.sources.files import Files
+from veilframe.sources.scratch import scratch_path
 from veilframe.sources.tables import read_table
 from veilframe.sources.views import publish, unused_view_name
 
+log = logging.getLogger(__name__)
+
 # Sample keys, published so that results can be reproduced. They protect nothing.
 KEYS = keyring(
     hash="test-hash-key",
@@ -77,6 +84,13 @@ def release_view(
     )
 
 
+def report(spark: SparkSession, name: str, content: Mapping[str, Any]) -> None:
+    """Log what a job found besides its rows, and keep it as a JSON file."""
+    path = f"{scratch_path(spark, name)}.json"
+    Files(spark, path).write_text(path, json.dumps(content, indent=2))
+    log.info("%s: %s (saved as %s)", name, content, path)
+
+
 def current_members(users: DataFrame, *names: str) -> DataFrame:
     """`user_id` and the named columns of each member's last loaded row."""
     known = users.select("user_id", "row_id", *names).where("user_id IS NOT NULL")

@@ -1,6 +1,5 @@
 """Jobs that measure, and lower, what a release gives away."""
 
-import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,14 +11,12 @@ from veilframe.operators.discovery import find_details
 from veilframe.plans.rules import FloorDivide, Keep, KeepPrefix, Truncate
 from veilframe.plans.template import Template
 from veilframe.queries import duckdb_sql as sql
-from veilframe.queries.membership import HASHED_MEMBERS, KEYS, PSEUDONYMS, WITHHOLD
+from veilframe.queries.membership import HASHED_MEMBERS, KEYS, PSEUDONYMS, WITHHOLD, report
 from veilframe.risk import anonymity, linkage
 from veilframe.risk.inference import infer_attribute
 from veilframe.sources.scratch import scratch_path
 from veilframe.sources.tables import read_table, write_table
 
-log = logging.getLogger(__name__)
-
 GENERALISED = Template("generalised", {"birth_year": FloorDivide(10), "postcode": KeepPrefix(2)})
 QUASI_IDENTIFIERS = ["decade", "gender", "area"]
 
@@ -189,7 +186,7 @@ def attribute_inference_risk(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = F.col("profile_id") % 5 == 0
     profiles = _generalised_profiles(spark, sf_dir).withColumn("held_out", held_out)
     attack = infer_attribute(profiles, QUASI_IDENTIFIERS, "credit_grade", "held_out")
-    log.info("accuracy of guessing credit grades: %s", attack.accuracy.first().asDict())
+    report(spark, "held-out-accuracy", attack.accuracy.first().asDict())
     return attack.guesses.select("profile_id", "held_out", "guess", "confidence")
 
 

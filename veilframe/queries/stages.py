@@ -27,6 +27,7 @@ from veilframe.queries.membership import (
     WITHHOLD,
     named_view,
     release_view,
+    report,
 )
 from veilframe.sources.tables import read_table
 from veilframe.sources.views import read_view
@@ -39,7 +40,7 @@ MEMBERS = Template("members", {**HASHED_MEMBERS.columns, "user_id": TOKEN, "dob"
 def deidentify_stage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the member list with tokens, hashes, shifted birthdays and bands."""
     result = release_view(read_table(spark, sf_dir, "users"), MEMBERS)
-    log.info("published %s: %s", result.settings.output_view, result.statistics())
+    report(spark, "stage-statistics", result.statistics())
     return result.view
 
 

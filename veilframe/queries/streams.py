@@ -80,14 +80,15 @@ FROM user_activity
 def stream_enrich_and_suppress(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Release live activity with each member's age band, withholding those who asked to go."""
     ages = current_members(read_table(spark, sf_dir, "users"), "age").toDF("user_id", "age_band")
-    bands = deidentify(ages, Template("age_bands", {"age_band": AGE_BANDS}))
-    erased = requests_of_kind(spark, sf_dir, "erase")
+    bands = deidentify(ages, Template("bands", {"user_id": HASH, "age_band": AGE_BANDS}), KEYS)
+    erased = deidentify(requests_of_kind(spark, sf_dir, "erase"), PSEUDONYMS, KEYS)
 
+    # All three sides meet on pseudonyms, so the stored lookup holds no raw id.
     kept = ["activity_id", "user_id", "kind"]
     replay = _replay(spark, sf_dir, "user_activity", *kept)
-    enriched = enrich_and_suppress(replay.stream, bands, erased, "user_id", like=replay.table)
-    released = deidentify(enriched, PSEUDONYMS, KEYS).select(*kept, "age_band")
-    return _appended(replay, released)
+    live, past = (deidentify(raw, PSEUDONYMS, KEYS) for raw in (replay.stream, replay.table))
+    released = enrich_and_suppress(live, bands, erased, "user_id", like=past)
+    return _appended(replay, released.select(*kept, "age_band"))
 
 
 STREAM_ENRICH_AND_SUPPRESS_SQL = f"""

@@ -110,7 +110,7 @@ def search_generalisations(
 
     def at_chosen_level(name: str) -> Column:
         options = [Template(name, {name: rule}) for rule in levels[name]]
-        values = F.array(*(released_columns(table, option, {})[name] for option in options))
+        values = F.array(*(released_columns(table, option)[name] for option in options))
         return values[column(f"{name}_level")].alias(name)
 
     finest = table.groupBy(*columns(levels)).agg(F.count("*").alias("_rows"))

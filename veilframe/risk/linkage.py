@@ -74,7 +74,7 @@ def _at_each_detail(
     """Each row once per template, with its quasi-identifiers as that template leaves them."""
     versions = []
     for template in details:
-        results = released_columns(table, template, {})
+        results = released_columns(table, template)
         values = (results[name] for name in quasi)
         versions.append(F.struct(F.lit(template.name).alias("detail"), *values))
     return table.select(*columns(kept), F.inline(F.array(*versions)))

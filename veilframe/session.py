@@ -12,13 +12,17 @@ _RECOMMENDED = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _REDACTION_SETTING = "spark.sql.redaction.string.regex"
 _BINARY_LITERAL = "(?:0x|X')[0-9A-F]{2,}"
 
 
-def build_session(name: str = "veilframe", settings: Mapping[str, str] = {}) -> SparkSession:
+def build_session(
+    name: str = "veilframe", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session with the recommended settings. Results do not depend on any of them."""
-    builder = SparkSession.builder.appName(name).config(map={**_RECOMMENDED, **settings})
+    builder = SparkSession.builder.appName(name).config(map={**_RECOMMENDED, **(settings or {})})
     spark = builder.getOrCreate()
     hide_keys_in_plans(spark)
     return spark
@@ -33,9 +37,20 @@ def hide_keys_in_plans(spark: SparkSession) -> None:
         spark.conf.set(_REDACTION_SETTING, f"(?:{current})|{_BINARY_LITERAL}")
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's own idea of how many pieces its data needs."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Into how many pieces to cut data where Spark will not adapt the number by itself.
+
+    Unless the user has chosen, that follows the cores. A cluster may still be growing, so there
+    it is never under Spark's default.
+    """
+    default, cores = int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism
+    if spark.conf.get(SHUFFLE_PARTITIONS, None):
+        return default
+    return cores if is_local(spark) else max(cores, default)
 
 
 @contextmanager

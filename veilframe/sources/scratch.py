@@ -7,6 +7,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from veilframe.errors import SettingsError
+from veilframe.session import is_local
 from veilframe.sources.files import fresh_path
 
 _SETTING = "spark.checkpoint.dir"
@@ -30,7 +31,7 @@ def materialize(table: DataFrame, label: str = "step") -> DataFrame:
 def _shared_folder(spark: SparkSession) -> str:
     if folder := spark.conf.get(_SETTING, None) or spark.sparkContext.getCheckpointDir():
         return folder
-    if spark.sparkContext.master.startswith("local"):
+    if is_local(spark):
         return f"file:{Path(_local_folder().name).as_posix()}"
     raise SettingsError("session", [f"'{_SETTING}' must name a folder shared by the cluster"])
 

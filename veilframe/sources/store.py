@@ -19,6 +19,7 @@ from veilframe.functions.columns import column
 from veilframe.functions.dates import utc_date
 from veilframe.session import shuffle_partitions
 from veilframe.sources.files import Files, fresh_path
+from veilframe.sources.tables import empty_table
 
 _PART = "_part"
 _WHOLE = "all"
@@ -101,6 +102,8 @@ class StoredTable:
         """The rows of all parts, or of some."""
         wanted = self.folders.keys() if parts is None else self.folders.keys() & parts
         paths = [f"{self.root}/{self.folders[part]}" for part in sorted(wanted)]
+        if not paths:
+            return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def parts_of(self, rows: DataFrame) -> set[str]:

@@ -5,6 +5,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from veilframe.errors import StorageError
 from veilframe.sources.files import Files, staging_path
@@ -57,6 +58,11 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str
     return spark.range(1, numPartitions=1).select(F.inline(listed))
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """The limit lets Catalyst see that there are no rows, so no task is run for them."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def empty_like(table: DataFrame) -> DataFrame:
     """A batch table without rows that has the columns of a table or stream."""
-    return table.sparkSession.createDataFrame([], table.schema).limit(0)
+    return empty_table(table.sparkSession, table.schema)

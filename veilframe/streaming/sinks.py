@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from veilframe.errors import JobError
 from veilframe.lifecycle.upsert import CurrentRecords
-from veilframe.session import unless_set
+from veilframe.session import SHUFFLE_PARTITIONS, shuffle_partitions, unless_set
 from veilframe.sources.tables import empty_like
 
 log = logging.getLogger(__name__)
@@ -35,7 +35,7 @@ def append_to_folder(
     """Append a stream to Parquet files, exactly once."""
     writer = stream.writeStream.format("parquet").option("path", folder)
     with unless_set(stream.sparkSession, _LARGE_STATE):
-        return _start(writer, checkpoint, every)
+        return _start(stream.sparkSession, writer, checkpoint, every)
 
 
 def for_each_batch(
@@ -46,7 +46,7 @@ def for_each_batch(
 ) -> StreamingQuery:
     """Hand the new or updated rows of each batch to `store`, which must be safe to repeat."""
     writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: store(batch))
-    return _start(writer, checkpoint, every)
+    return _start(stream.sparkSession, writer, checkpoint, every)
 
 
 def merge_into(
@@ -79,6 +79,10 @@ def run_to_end(start: Callable[[], StreamingQuery], restarts: int = 0) -> None:
             query.stop()
 
 
-def _start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None
+) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    # The first start fixes the number of state partitions for the life of the checkpoint.
+    with unless_set(spark, {SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}):
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()

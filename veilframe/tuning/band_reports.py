@@ -47,7 +47,7 @@ def change_impact(table: DataFrame, old: Template, new: Template, k: int) -> Dat
     """
     sides = {}
     for side, template in {"old": old, "new": new}.items():
-        results = released_columns(table, template, {})
+        results = released_columns(table, template)
         sides[side] = {f"{side}_{name}": results[name] for name in template.columns}
 
     bands = [result.alias(name) for side in sides.values() for name, result in side.items()]

@@ -1,5 +1,6 @@
 """What a template costs an analyst: the same prediction, learned before and after it."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -81,34 +82,38 @@ def _fit(training: DataFrame, numbers: Sequence[Column], label: Column) -> Colum
     Steps lie at quantiles, so wild and missing values need no cleaning. Rows on the same steps
     are counted first, so the table is read twice however long the solver takes.
     """
-    fractions = [step / _STEPS for step in range(1, _STEPS + 1)]
-    quantiles = (F.percentile_approx(number, fractions, 1000) for number in numbers)
-    rows, trues, *found = training.agg(F.count("*"), F.count_if(label), *quantiles).first()
-    if trues in (0, rows):
+    fractions = [step / _STEPS for step in range(_STEPS + 1)]
+    spreads = (F.struct(F.count(n), F.percentile_approx(n, fractions, 1000)) for n in numbers)
+    rows, trues, *found = training.agg(F.count("*"), F.count_if(label), *spreads).first()
+
+    # Missing numbers lie below a first step of their own. A step that every row has climbed would
+    # make the regression singular.
+    steps = [
+        ([-math.inf] if 0 < filled < rows else []) + sorted(set(quantiles or ()))[1:]
+        for filled, quantiles in found
+    ]
+    if not any(steps) or trues in (0, rows):
         return F.lit((trues + 0.5) / (rows + 1))
-    steps = [sorted(set(values or ())) for values in found]
 
-    # Level 0 is a missing number, and level n + 1 one that has climbed n steps.
-    levels = [_level(number, its_steps) for number, its_steps in zip(numbers, steps)]
+    levels = [_steps_climbed(number, its_steps) for number, its_steps in zip(numbers, steps)]
     named = [level.alias(f"level_{position}") for position, level in enumerate(levels)]
     cells = training.groupBy(*named, label.cast("double").alias("label")).count()
     flags = [
-        f"double(level_{position} > {level})"
+        f"double(level_{position} > {step})"
         for position, its_steps in enumerate(steps)
-        for level in range(len(its_steps) + 1)
+        for step in range(len(its_steps))
     ]
     model = GeneralizedLinearRegression(
         family="binomial", weightCol="count", regParam=_PENALTY / rows, tol=_TOLERANCE
     ).fit(cells.withColumn("features", array_to_vector(F.expr(f"array({', '.join(flags)})"))))
 
-    ends = np.cumsum([len(its_steps) + 1 for its_steps in steps])
-    rises = np.split(model.coefficients.toArray(), ends[:-1])
+    rises = np.split(model.coefficients.toArray(), np.cumsum([*map(len, steps)])[:-1])
     effects = [F.lit([0.0, *rise.cumsum().tolist()])[level] for rise, level in zip(rises, levels)]
     return 1 / (1 + F.exp(-reduce(add, effects, F.lit(model.intercept))))
 
 
-def _level(number: Column, steps: Sequence[float]) -> Column:
+def _steps_climbed(number: Column, steps: Sequence[float]) -> Column:
     level = F.when(number.isNull(), 0)
-    for position, step in enumerate(steps, start=1):
-        level = level.when(number < step, position)
-    return level.otherwise(len(steps) + 1)
+    for climbed, step in enumerate(steps):
+        level = level.when(number < step, climbed)
+    return level.otherwise(len(steps))
