@@ -375,8 +375,9 @@ def test_learned_bands(spark, folder):
     assert error <= 1.07 * least_squared_error(heights, 6)
 
 
-def test_both_utility_models_beat_the_age_band_baseline(spark):
-    folder = data_folder("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_both_utility_models_beat_the_age_band_baseline(spark, scale):
+    folder = data_folder(scale)
     users = {row["row_id"]: row for row in source_rows(folder, "users")}
     scores = rows_of(band_design.model_utility_check(spark, folder))
     scored = [row | users[row["row_id"]] for row in scores]
@@ -396,8 +397,9 @@ def test_both_utility_models_beat_the_age_band_baseline(spark):
         assert area_under_curve([row[score] for row in testing], labels) >= baseline
 
 
-def test_guessed_grades_beat_the_decade_baseline(spark):
-    folder = data_folder("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_guessed_grades_beat_the_decade_baseline(spark, scale):
+    folder = data_folder(scale)
     profiles = {row["profile_id"]: row for row in source_rows(folder, "user_profiles")}
     guessed = rows_of(risks.attribute_inference_risk(spark, folder))
     assert len(guessed) == len(profiles)

@@ -124,9 +124,14 @@ def _gap_kind(gap: Column) -> Column:
 
 
 def _look() -> Column:
-    """What a word and the rare words right beside it look like, whatever the sentence."""
-    before, after = (
-        F.expr(f"if({side}_gap = '' AND {side}_word IS NULL, {side}_shape, 'none')")
-        for side in _GAPS
-    )
-    return F.concat_ws(" ", before, "own_word", "own_shape", after)
+    """What a word and its conspicuous neighbours look like, whatever the sentence or script."""
+
+    def outline(place: str) -> Column:
+        shape = F.col(f"{place}_shape")
+        return F.when(shape.isin("upper", "caseless"), "capital").otherwise(shape)
+
+    def neighbour(side: str) -> Column:
+        stands_out = F.expr(f"{side}_gap = '' AND ({side}_word IS NULL OR {side}_shape != 'lower')")
+        return F.when(stands_out, outline(side)).otherwise("none")
+
+    return F.concat_ws(" ", neighbour("before"), "own_word", outline("own"), neighbour("after"))

@@ -7,8 +7,8 @@ from functools import reduce
 from operator import add
 
 import numpy as np
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType
@@ -19,8 +19,8 @@ from veilframe.operators.deidentify import kept_rows, released_columns
 from veilframe.plans.template import Template
 
 _STEPS = 16
-_PENALTY = 50.0
-_TOLERANCE = 1e-3
+_PENALTY = 10.0
+_ITERATIONS = 30
 _SCORE_LEVELS = 100_000
 
 
@@ -86,8 +86,7 @@ def _fit(training: DataFrame, numbers: Sequence[Column], label: Column) -> Colum
     spreads = (F.struct(F.count(n), F.percentile_approx(n, fractions, 1000)) for n in numbers)
     rows, trues, *found = training.agg(F.count("*"), F.count_if(label), *spreads).first()
 
-    # Missing numbers lie below a first step of their own. A step that every row has climbed would
-    # make the regression singular.
+    # Missing numbers lie below a first step of their own. The least number needs none.
     steps = [
         ([-math.inf] if 0 < filled < rows else []) + sorted(set(quantiles or ()))[1:]
         for filled, quantiles in found
@@ -103,8 +102,8 @@ def _fit(training: DataFrame, numbers: Sequence[Column], label: Column) -> Colum
         for position, its_steps in enumerate(steps)
         for step in range(len(its_steps))
     ]
-    model = GeneralizedLinearRegression(
-        family="binomial", weightCol="count", regParam=_PENALTY / rows, tol=_TOLERANCE
+    model = LogisticRegression(
+        weightCol="count", regParam=_PENALTY / rows, standardization=False, maxIter=_ITERATIONS
     ).fit(cells.withColumn("features", array_to_vector(F.expr(f"array({', '.join(flags)})"))))
 
     rises = np.split(model.coefficients.toArray(), np.cumsum([*map(len, steps)])[:-1])
