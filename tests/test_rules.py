@@ -1,6 +1,7 @@
 """Rules and templates. Every name, number and key here is made up."""
 
 import json
+import re
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
@@ -226,6 +227,16 @@ def test_plans_do_not_show_keys(spark):
         assert not any(pad.hex()[:16] in shown for key in KEYS.values() for pad in padded_keys(key))
 
 
+def test_physical_plans_hold_no_key_even_without_redaction(spark):
+    keys = KEYS | keyring(cipher="test-cipher-key")
+    columns = {"id": HASH, "text": rules.Encrypt("cipher"), "list": rules.Each(HASH)}
+    table = spark.range(3).selectExpr("id", "string(id) AS text", "array(string(id)) AS list")
+    released = deidentify(table, Template("t", columns), keys)
+    with settings(spark, {"spark.sql.redaction.string.regex": "nothing to redact"}):
+        shown = plan_of(released)
+    assert "sha2" in shown and not re.search("[0-9A-F]{20}", shown)
+
+
 def test_all_misfits_are_reported_together(spark):
     table = spark.createDataFrame([], "a int, b tinyint, c date, d struct<x:int>, e string")
     template = Template(

@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from veilframe.functions.columns import text_where
-from veilframe.functions.hashing import keyed_digest
+from veilframe.functions.hashing import keyed_digest, secret_literal
 from veilframe.keys import Key
 
 _NONCE_BYTES = 12
@@ -16,15 +16,15 @@ _NONCE_BYTES = 12
 def encrypt(value: Column, key: Key) -> Column:
     """Base64 of the nonce, the encrypted text and its tag. The text's length shows."""
     nonce = F.substring(keyed_digest(value, key.derive("nonces")), 1, _NONCE_BYTES)
-    sealed = F.aes_encrypt(value, _cipher_key(key), F.lit("GCM"), iv=nonce)
+    sealed = F.aes_encrypt(value, _cipher_key(key, value), F.lit("GCM"), iv=nonce)
     return text_where(value.isNotNull(), F.replace(F.base64(sealed), F.lit("\r\n")))
 
 
 def decrypt(value: Column, key: Key) -> Column:
     """The original text; null if the value was not made by `encrypt` under this key."""
     sealed = F.try_to_binary(value, F.lit("base64"))
-    return F.try_aes_decrypt(sealed, _cipher_key(key), F.lit("GCM")).cast("string")
+    return F.try_aes_decrypt(sealed, _cipher_key(key, value), F.lit("GCM")).cast("string")
 
 
-def _cipher_key(key: Key) -> Column:
-    return F.lit(key.derive("encryption").secret)
+def _cipher_key(key: Key, value: Column) -> Column:
+    return secret_literal(key.derive("encryption").secret, value)

@@ -25,10 +25,19 @@ def padded_keys(key: Key) -> tuple[bytes, bytes]:
     return bytes(byte ^ _INNER_PAD for byte in block), bytes(byte ^ _OUTER_PAD for byte in block)
 
 
+def secret_literal(secret: bytes, beside: Column) -> Column:
+    """Constant bytes that physical plans do not print, for use on the text or bytes `beside`.
+
+    Spark copies plan nodes to its event log without redacting them. It prints bytes in full, but
+    not bytes inside a list, and an index that looks at the row keeps it from unwrapping the list.
+    """
+    return F.get(F.array(F.lit(secret)), F.least(F.octet_length(beside), F.lit(0)))
+
+
 def _hex_digest(value: Column, key: Key) -> Column:
-    inner_key, outer_key = padded_keys(key)
-    inner = F.sha2(F.concat(F.lit(inner_key), value.cast("binary")), 256)
-    return F.sha2(F.concat(F.lit(outer_key), F.unhex(inner)), 256)
+    inner_key, outer_key = (secret_literal(block, value) for block in padded_keys(key))
+    inner = F.sha2(F.concat(inner_key, value.cast("binary")), 256)
+    return F.sha2(F.concat(outer_key, F.unhex(inner)), 256)
 
 
 def keyed_digest(value: Column, key: Key) -> Column:

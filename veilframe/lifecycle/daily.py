@@ -56,7 +56,7 @@ class DailyFolders:
             return []
 
         new = self._not_yet_stored(files, arrived.dropDuplicates([self.row_id]), extent)
-        # The rules run last: raw ids shuffle in a fifth of the bytes that their hashes would take.
+        # The rules run last, because raw ids are much shorter to shuffle than their hashes.
         days = self._append(files, new.hint("rebalance", DAY).select(*released.values(), DAY))
         if extent.mark not in (None, mark):
             files.write_text(f"{self.root}/_marks/{extent.mark}", "")

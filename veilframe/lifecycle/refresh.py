@@ -60,7 +60,8 @@ class SnapshotRelease:
 
     def _fingerprinted(self, raw: DataFrame) -> DataFrame:
         key = self.fingerprint_key.derive("row fingerprints")
-        return raw.withColumn(_FINGERPRINT, keyed_digest(canonical_json(raw.schema), key))
+        spelled = raw.withColumn(_FINGERPRINT, canonical_json(raw.schema))
+        return spelled.withColumn(_FINGERPRINT, keyed_digest(F.col(_FINGERPRINT), key))
 
     def _changes(self, stored: DataFrame, snapshot: DataFrame) -> DataFrame:
         """Only keys and fingerprints are shuffled, however wide the records are."""

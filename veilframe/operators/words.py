@@ -80,7 +80,7 @@ def contexts(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
         # The vocabulary is limited in the number and the length of its words.
         entries = F.broadcast(vocabulary.toDF(f"{place}_word"))
         rows = rows.join(entries, _folded(word[place]) == F.col(f"{place}_word"), "left")
-    rows = rows.where(F.isnull("own_word") | (word["own"] != F.lower(word["own"])))
+    rows = rows.where(F.isnull("own_word") | ~_is_lower(word["own"]))
 
     rows = rows.withColumns(
         {f"{place}_shape": _shape(word[place]) for place in _SHAPED}
@@ -107,31 +107,29 @@ def _words_of(text: Column) -> Column:
 
 
 def _shape(word: Column) -> Column:
-    lower, upper = F.lower(word), F.upper(word)
+    """Words in capitals or without case count as capitalised, so scripts learn from each other."""
     return (
         F.when(word == "", "none")
         .when(F.ascii(word).between(48, 57), F.when(F.length(word) > 4, "99999").otherwise("9"))
-        .when(lower == upper, "caseless")
-        .when(word == lower, "lower")
-        .when(word == upper, "upper")
+        .when(_is_lower(word), "lower")
         .otherwise("capital")
     )
 
 
+def _is_lower(word: Column) -> Column:
+    return (word == F.lower(word)) & (word != F.upper(word))
+
+
 def _gap_kind(gap: Column) -> Column:
     """The first character of a gap that is not white space; empty if there is none."""
     return F.when(gap == " ", "").otherwise(F.substring(F.btrim(gap, F.lit(" \t\r\n")), 1, 1))
 
 
 def _look() -> Column:
-    """What a word and its conspicuous neighbours look like, whatever the sentence or script."""
-
-    def outline(place: str) -> Column:
-        shape = F.col(f"{place}_shape")
-        return F.when(shape.isin("upper", "caseless"), "capital").otherwise(shape)
+    """What a word and its conspicuous neighbours look like, whatever the sentence."""
 
     def neighbour(side: str) -> Column:
         stands_out = F.expr(f"{side}_gap = '' AND ({side}_word IS NULL OR {side}_shape != 'lower')")
-        return F.when(stands_out, outline(side)).otherwise("none")
+        return F.when(stands_out, F.col(f"{side}_shape")).otherwise("none")
 
-    return F.concat_ws(" ", neighbour("before"), "own_word", outline("own"), neighbour("after"))
+    return F.concat_ws(" ", neighbour("before"), "own_word", "own_shape", neighbour("after"))

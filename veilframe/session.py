@@ -29,7 +29,7 @@ def build_session(
 
 
 def hide_keys_in_plans(spark: SparkSession) -> None:
-    """Blank binary literals, which is how hash keys enter a plan, in explain() and event logs."""
+    """Blank binary literals where Spark prints logical plans, in which keys are still plain."""
     current = spark.conf.get(_REDACTION_SETTING)
     if not current:
         spark.conf.set(_REDACTION_SETTING, _BINARY_LITERAL)

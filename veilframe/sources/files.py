@@ -69,10 +69,13 @@ class Files:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.move(staged, path)
+        try:
+            self.move(staged, path)
+        finally:
+            self.discard(staged)
 
     def discard(self, folder: str) -> bool:
-        """Remove a folder that this run made, or one directly inside it. Say whether it did."""
+        """Remove what this run made, or a folder directly inside it. Say whether it is gone."""
         if not _made_in_this_run & {folder, posixpath.dirname(folder)} or folder.endswith(".."):
             return False
         self._system.delete(self._path(folder), True)

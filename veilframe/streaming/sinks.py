@@ -71,7 +71,7 @@ def run_to_end(start: Callable[[], StreamingQuery], restarts: int = 0) -> None:
             query.awaitTermination()
             return
         except StreamingQueryException:
-            # Spark's message holds the plan, and with it the hash keys.
+            # Spark's message holds the logical plan, and with it the hash keys.
             if not left:
                 raise JobError(f"stream {query.id} failed; see Spark's log for the cause") from None
             log.warning("stream %s failed and is restarted from its checkpoint", query.id)

@@ -1,7 +1,10 @@
 """Steps between a raw stream and its sink."""
 
 from collections.abc import Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from veilframe.functions.columns import column
@@ -25,12 +28,21 @@ def deidentify_once(
     ids. It keeps all of them, which is the price of never dropping a late first delivery. A feed
     with a known worst delay can bound it with `forget_after=(time column, "30 days")`.
     """
-    released = deidentify(stream, template, keys)
+    # Spark sends all copies of a message to one task, so a flood of them is thinned out first.
+    thin = partial(_first_copies, list(message_id))
+    thinned = stream.mapInArrow(lambda batches: map(thin, batches), stream.schema)
+    released = deidentify(thinned, template, keys)
     if forget_after is None:
         return released.dropDuplicates(list(message_id))
     return released.withWatermark(*forget_after).dropDuplicatesWithinWatermark(list(message_id))
 
 
+def _first_copies(message_id: list[str], batch: pa.RecordBatch) -> pa.RecordBatch:
+    ids = pa.table(batch.select(message_id)).append_column("_row", [np.arange(batch.num_rows)])
+    firsts = ids.group_by(message_id, use_threads=False).aggregate([("_row", "min")])
+    return batch.take(firsts["_row_min"].combine_chunks())
+
+
 def enrich_and_suppress(
     stream: DataFrame,
     attributes: DataFrame,
