@@ -1,20 +1,19 @@
 """Every ready-made job that has a SQL statement beside it returns exactly what that gives."""
 
-import importlib
-import pkgutil
+import inspect
 
 import pytest
 
 from tests.support import assert_matches_sql
-from veilframe import queries
+from veilframe.queries import ready_made_jobs
 
 
 def jobs_with_sql():
-    for found in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        module = importlib.import_module(found.name)
+    jobs = ready_made_jobs()
+    for module in dict.fromkeys(map(inspect.getmodule, jobs.values())):
         for name, statement in vars(module).items():
             if name.endswith("_SQL") and not name.startswith("_"):
-                job = getattr(module, name.removesuffix("_SQL").lower())
+                job = jobs[name.removesuffix("_SQL").lower()]
                 yield pytest.param(job, statement, id=job.__name__)
 
 

@@ -198,7 +198,7 @@ def test_daily_loads_take_late_rows_and_double_nothing(spark, tmp_path):
     assert folders.load(feed(*first, *later)) == ["2024-01-03", "unknown"]
     assert folders.load(feed(*first, *later, *first)) == []
 
-    stored = folders.read(feed()).orderBy("id")
+    stored = folders.read(spark).orderBy("id")
     assert values_of(stored, "person") == [hashed(f"p{n}") for n in range(1, 7)]
     assert [day[-2:] for day in values_of(stored, "folder_day")] == "01 02 02 01 wn 03".split()
     assert old_files <= set(tmp_path.rglob("*.parquet"))

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from tests.support import hashed, values_of
+from tests.support import data_folder, hashed, values_of
 from veilframe.cli import FAILED, TABLES_DIFFER, main
 
 HASH = {"rule": "hash", "key": "people"}
@@ -99,6 +99,15 @@ def test_tables_need_not_link(run):
     assert [json.loads(line)["records"] for line in printed.out.splitlines()] == [2, 4]
 
 
+def test_ready_made_jobs_are_listed_and_run(spark, tmp_path, capsys):
+    assert main(["jobs"]) == 0
+    assert "erase_on_request: Store hashed activity" in capsys.readouterr().out
+    folders = ["--input", data_folder("sf0.001"), "--output", f"{tmp_path}/bands"]
+    assert main(["job", "bucket_float", *folders]) == 0
+    assert spark.read.parquet(f"{tmp_path}/bands").columns == ["row_id", "height"]
+    assert main(["job", "no_such_job", *folders]) == FAILED
+
+
 def test_compare_tells_by_its_exit_code(spark, tmp_path, capsys):
     for name, size in {"short": 3, "long": 5}.items():
         spark.range(size).write.parquet(f"{tmp_path}/{name}")

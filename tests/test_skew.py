@@ -32,7 +32,7 @@ def largest_partition(table) -> int:
 
 def test_only_heavy_keys_are_hot(spark, skewed):
     hot = find_hot_keys(skewed, ["key"])
-    assert {row.key for row in skewed.where(hot.holds(["key"])).collect()} == {7, None}
+    assert {row.key for row in skewed.where(hot.is_hot).collect()} == {7, None}
     assert not find_hot_keys(spark.range(1000), ["id"])
 
 

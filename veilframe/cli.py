@@ -1,4 +1,4 @@
-"""The command line: check or run a settings file, or compare two tables."""
+"""The command line: check or run a settings file, compare two tables, or run a ready-made job."""
 
 import argparse
 import json
@@ -6,13 +6,13 @@ import logging
 import sys
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
-
-from veilframe.errors import VeilframeError
-from veilframe.keys import read_keyring
+from veilframe.errors import SettingsError, VeilframeError
+from veilframe.keys import NO_KEYS, Keyring, read_keyring
 from veilframe.operators.compare import compare_tables, write_diff
 from veilframe.plans.batch_release import check_release, run_release
+from veilframe.queries import ready_made_jobs
 from veilframe.session import build_session
+from veilframe.sources.tables import write_table
 
 TABLES_DIFFER = 1
 FAILED = 2
@@ -21,28 +21,30 @@ FAILED = 2
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("veilframe").setLevel(logging.INFO)
     try:
-        return options.command(build_session(), options)
+        return options.command(options)
     except VeilframeError as error:
         print(error, file=sys.stderr)
         return FAILED
 
 
-def _check(spark: SparkSession, options: argparse.Namespace) -> int:
-    jobs, _ = check_release(spark, options.settings, options.input, _keys(options))
+def _check(options: argparse.Namespace) -> int:
+    jobs, _ = check_release(build_session(), options.settings, options.input, _keys(options))
     print(f"{len(jobs)} jobs are ready to run")
     return 0
 
 
-def _release(spark: SparkSession, options: argparse.Namespace) -> int:
-    manifest = run_release(spark, options.settings, options.input, options.output, _keys(options))
+def _release(options: argparse.Namespace) -> int:
+    spark, keys = build_session(), _keys(options)
+    manifest = run_release(spark, options.settings, options.input, options.output, keys)
     for table in manifest.collect():
         print(json.dumps(table.asDict()))
     return 0
 
 
-def _compare(spark: SparkSession, options: argparse.Namespace) -> int:
-    left, right = spark.read.parquet(options.left), spark.read.parquet(options.right)
+def _compare(options: argparse.Namespace) -> int:
+    left, right = map(build_session().read.parquet, [options.left, options.right])
     if options.differences:
         only_left, only_right = write_diff(left, right, options.differences).unmatched.values()
     else:
@@ -51,8 +53,26 @@ def _compare(spark: SparkSession, options: argparse.Namespace) -> int:
     return TABLES_DIFFER if only_left or only_right else 0
 
 
-def _keys(options: argparse.Namespace) -> dict:
-    return read_keyring(options.keys) if options.keys else {}
+def _list_jobs(options: argparse.Namespace) -> int:
+    jobs = ready_made_jobs().items()
+    print("\n".join(f"{name}: {job.__doc__.splitlines()[0]}" for name, job in jobs))
+    return 0
+
+
+def _run_job(options: argparse.Namespace) -> int:
+    job = ready_made_jobs().get(options.name)
+    if job is None:
+        raise SettingsError(f"job '{options.name}'", ["'jobs' lists the names that exist"])
+    result = job(build_session(), options.input)
+    if options.output:
+        write_table(result, options.output)
+    else:
+        result.show()
+    return 0
+
+
+def _keys(options: argparse.Namespace) -> Keyring:
+    return read_keyring(options.keys) if options.keys else NO_KEYS
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -76,4 +96,12 @@ def _parser() -> argparse.ArgumentParser:
     compare.add_argument("right", help="Parquet table")
     compare.add_argument("--differences", help="new folder for the unmatched rows")
     compare.set_defaults(command=_compare)
+
+    commands.add_parser("jobs", help="list the ready-made jobs").set_defaults(command=_list_jobs)
+
+    job = commands.add_parser("job", help="run a ready-made job under its sample keys")
+    job.add_argument("name")
+    job.add_argument("--input", required=True, help="folder that holds the membership tables")
+    job.add_argument("--output", help="new folder for the result; without it, some rows are shown")
+    job.set_defaults(command=_run_job)
     return parser

@@ -1,10 +1,11 @@
 """Incremental loading of a feed into plain, de-identified Parquet folders, one per day."""
 
+import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from veilframe.errors import StorageError, require
 from veilframe.functions.columns import column
@@ -16,6 +17,8 @@ from veilframe.sources.files import Files, fresh_path
 
 DAY = "folder_day"
 
+_CLAIM = "_made_by.json"
+
 
 @dataclass(frozen=True)
 class DailyFolders:
@@ -39,7 +42,7 @@ class DailyFolders:
     def load(self, feed: DataFrame) -> list[str]:
         """Add what has arrived since the last finished run; return the days that got rows."""
         files = Files(feed.sparkSession, self.root)
-        self._claim(files)
+        self._claim(files, feed.schema.toNullable())
         released = released_columns(feed, self.template, self.keys)
         day = F.coalesce(utc_date(released[self.occurred_at]).cast("string"), F.lit("unknown"))
         arrived = kept_rows(feed, self.template).withColumn(DAY, day)
@@ -62,18 +65,20 @@ class DailyFolders:
             files.write_text(f"{self.root}/_marks/{extent.mark}", "")
         return days
 
-    def read(self, feed: DataFrame) -> DataFrame:
+    def read(self, spark: SparkSession) -> DataFrame:
         """All stored rows, with the feed's columns and DAY."""
-        schema = StructType([*feed.schema, StructField(DAY, StringType())])
-        return feed.sparkSession.read.schema(schema).parquet(self.root)
-
-    def _claim(self, files: Files) -> None:
-        """Keep one template and one set of keys for the life of the folders."""
-        path, signature = f"{self.root}/_made_by", self.template.signature(self.keys)
+        claim = json.loads(Files(spark, self.root).read_text(f"{self.root}/{_CLAIM}"))
+        schema = StructType.fromJson(claim["schema"]).add(DAY, "string")
+        return spark.read.schema(schema).parquet(self.root)
+
+    def _claim(self, files: Files, schema: StructType) -> None:
+        """Keep one schema, template and set of keys for the life of the folders."""
+        path = f"{self.root}/{_CLAIM}"
+        claim = {"schema": schema.jsonValue(), "made_by": self.template.signature(self.keys)}
         if not files.exists(path):
-            files.write_text(path, signature)
-        elif files.read_text(path) != signature:
-            raise StorageError(f"another template or key made the folders at '{self.root}'")
+            files.write_text(path, json.dumps(claim))
+        elif json.loads(files.read_text(path)) != claim:
+            raise StorageError(f"another schema, template or key made the folders at '{self.root}'")
 
     def _mark(self, files: Files) -> int | None:
         """The last arrival time, in microseconds, that a finished run has seen."""

@@ -45,10 +45,10 @@ class OrderedGroups:
         # Both halves read the rows, and cutting ranges reads them once more.
         rows = materialize(rows, "groups")
         ranges = max(shuffle_partitions(rows.sparkSession), hot_keys.pieces)
-        cut = rows.where(hot_keys.holds(key)).repartitionByRange(ranges, *columns([*key, *order]))
+        cut = rows.where(hot_keys.is_hot).repartitionByRange(ranges, *columns([*key, *order]))
         # Ranges come from a sample, so they are written down before anything depends on them.
         hot = materialize(cut.withColumn(_RANGE, F.spark_partition_id()), "ranges")
-        return cls(key, order, rows.where(~hot_keys.holds(key)), hot, ranges)
+        return cls(key, order, rows.where(~hot_keys.is_hot), hot, ranges)
 
     def rows(self) -> DataFrame:
         if self.hot is None:

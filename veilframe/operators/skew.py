@@ -7,6 +7,7 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from veilframe.functions.columns import column, columns
 from veilframe.session import shuffle_partitions
@@ -29,17 +30,18 @@ def rows_per_task(spark: SparkSession) -> int:
 class HotKeys:
     """Keys with too many rows for one task, known by checksum so that no plan holds a value."""
 
-    checksums: Sequence[int] = ()
-    pieces: int = 1
+    key: StructType
+    checksums: Sequence[int]
+    pieces: int
 
-    def __bool__(self) -> bool:
-        return bool(self.checksums)
+    @property
+    def is_hot(self) -> Column:
+        """Whether a row has a hot key, in any table with the key's columns."""
+        values = (column(field.name).try_cast(field.dataType) for field in self.key)
+        return F.xxhash64(*values).isin(*self.checksums)
 
-    def holds(self, key: Sequence[str]) -> Column:
-        return F.xxhash64(*columns(key)).isin(*self.checksums)
 
-
-def find_hot_keys(table: DataFrame, key: Sequence[str]) -> HotKeys:
+def find_hot_keys(table: DataFrame, key: Sequence[str]) -> HotKeys | None:
     """Find hot keys in a sample of the key columns, and into how many pieces to cut the largest.
 
     The answer only steers where rows go. A key that it leaves out is handled like any other, and
@@ -51,9 +53,10 @@ def find_hot_keys(table: DataFrame, key: Sequence[str]) -> HotKeys:
     hot = counts.where(F.col("count") > allowed * fraction).orderBy(F.desc("count"))
     found = hot.limit(_MOST_HOT_KEYS).collect()
     if not found:
-        return HotKeys()
+        return None
     pieces = math.ceil(found[0]["count"] / (allowed * fraction))
-    return HotKeys([checksum for checksum, _ in found], min(pieces, _MOST_PIECES))
+    schema = table.select(*columns(key)).schema.toNullable()
+    return HotKeys(schema, [checksum for checksum, _ in found], min(pieces, _MOST_PIECES))
 
 
 def lookup_join(
@@ -70,17 +73,12 @@ def lookup_join(
     cannot be sampled, so for a stream pass a batch table that it resembles as `like`.
     """
     key, sampled = list(key), rows if like is None else like
-    same_types = all(rows.schema[name].dataType == lookup.schema[name].dataType for name in key)
     if fits_broadcast(lookup) or sampled.isStreaming or not (hot := find_hot_keys(sampled, key)):
         return rows.join(lookup, key, how)
-    if not same_types:
-        # Checksums depend on the type, so both sides must agree on it.
-        types = rows.schema.toNullable()
-        lookup = lookup.withColumns({n: column(n).try_cast(types[n].dataType) for n in key})
 
     # The input partition salts exact copies of a row too, and is the same when a task is retried.
-    salt = F.when(hot.holds(key), F.spark_partition_id() % hot.pieces).otherwise(0)
-    last_salt = F.when(hot.holds(key), hot.pieces - 1).otherwise(0)
+    salt = F.when(hot.is_hot, F.spark_partition_id() % hot.pieces).otherwise(0)
+    last_salt = F.when(hot.is_hot, hot.pieces - 1).otherwise(0)
     repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
     return rows.withColumn(_SALT, salt).join(repeated, [*key, _SALT], how).drop(_SALT)
 

@@ -4,3 +4,25 @@ Each takes a session and the folder that holds the tables, and returns a DataFra
 writes goes to a new folder under `spark.checkpoint.dir`. Where SQL can state a job's result, a
 DuckDB statement beside it does, and the tests compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Job = Callable[[SparkSession, str], DataFrame]
+
+
+def ready_made_jobs() -> dict[str, Job]:
+    """Every public function of (spark, sf_dir) in this package, by name."""
+    found = pkgutil.iter_modules(__path__, prefix=f"{__name__}.")
+    modules = (importlib.import_module(module.name) for module in found)
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_")
+        and list(inspect.signature(function).parameters) == ["spark", "sf_dir"]
+    }

@@ -140,7 +140,7 @@ def deidentify_daily_folders(spark: SparkSession, sf_dir: str) -> DataFrame:
     folders.load(activity)
 
     is_late = utc_date(F.col("received_at")) > utc_date(F.col("occurred_at"))
-    per_person = folders.read(activity).groupBy(DAY, "user_id").agg(
+    per_person = folders.read(spark).groupBy(DAY, "user_id").agg(
         F.count("*").alias("records"), F.count_if(is_late).alias("late_records")
     )
     return per_person.groupBy(DAY).agg(
