@@ -14,7 +14,7 @@ from veilframe import SettingsError, StorageError, Template, keyring, rules
 from veilframe.lifecycle.daily import DailyFolders
 from veilframe.lifecycle.refresh import SnapshotRelease
 from veilframe.lifecycle.release import Release
-from veilframe.lifecycle.requests import erase
+from veilframe.lifecycle.requests import erase, find_requested_rows
 from veilframe.lifecycle.retention import RetainedTable
 from veilframe.lifecycle.rotation import rotate_key
 from veilframe.lifecycle.upsert import CurrentRecords
@@ -99,6 +99,28 @@ def test_a_wrong_key_is_refused_instead_of_erasing_nobody(spark, release, visits
         erase(replace(release, keys=OTHER_KEYS), people(spark, "p1"), "person")
 
 
+def test_ids_of_another_type_are_refused_instead_of_erasing_nobody(spark, release, visits):
+    release.create(visits)
+    with pytest.raises(SettingsError, match="typed as in the release"):
+        erase(release, spark.range(3).toDF("person"), "person")
+
+
+def test_requests_reach_rows_that_are_still_raw(spark, release, visits):
+    stored = RetainedTable(release, at="at", period="month")
+    stored.load(visits)
+    stored.expire(utc(2024, 11, 1))
+    asked = people(spark, "p1").withColumn("asked_at", F.lit(utc(2024, 11, 10)))
+    times = {"stored_at": "at", "requested_at": "asked_at"}
+    found = find_requested_rows(release, asked, ["id"], person="person", **times)
+    assert sorted(values_of(found, "id")) == list(range(1, 41, 6))
+
+    erase(release, asked, "person")
+    assert release.read().count() == 75
+    assert not in_any_file(release.root, "person") & {"p1", hashed("p1")}
+    with pytest.raises(SettingsError, match="raw rows"):
+        rotate_key(release, OTHER_KEYS, asked, "person")
+
+
 def test_rotation_is_all_or_nothing_and_repeatable(spark, release, visits):
     release.create(visits, Layout("person"))
     members, before = people(spark, "p0", "p0", "p1"), set(values_of(release.read(), "person"))
@@ -153,6 +175,15 @@ def test_merges_ignore_order_repeats_and_stops(spark, release):
     assert in_any_file(release.root, "age") == {2, 9, None}
 
 
+def test_column_metadata_survives_merges(spark, release):
+    changes = spark.createDataFrame([(1, "upsert", utc(2024, 1, 1), "a", 20)], CHANGES)
+    tagged = changes.withMetadata("person", {"level": 9}).withMetadata("age", {"level": 4})
+    records = CurrentRecords(release, key="person", parts=1)
+    records.merge(tagged)
+    records.merge(changes)
+    assert [field.metadata for field in records.read().schema] == [{"level": 9}, {"level": 4}, {}]
+
+
 def test_a_withheld_change_displaces_the_older_record(spark, release):
     adults = replace(release, template=replace(PEOPLE, keep_rows="age >= 18"))
     records = CurrentRecords(adults, key="person", parts=1)

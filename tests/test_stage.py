@@ -2,7 +2,7 @@
 
 import traceback
 import uuid
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from pathlib import Path
 
 import pyarrow as pa
@@ -155,6 +155,16 @@ def test_a_stage_sends_one_row_a_call_by_default(spark, job, tmp_path):
     assert events(tmp_path) == ["1"] * 40 + ["closed"] * 2 + ["opened"] * 2
 
 
+def test_a_transformer_cannot_hide_a_failure(people):
+    @contextmanager
+    def forgiving():
+        with suppress(ConnectionError):
+            yield refuse
+
+    with pytest.raises(PythonException, match="swallowed a failure"):
+        transform_batches(people, forgiving).collect()
+
+
 def refuse(request):
     raise ConnectionError(f"could not send {request.to_pylist()}")
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from veilframe.errors import require
+from veilframe.errors import SettingsError
 from veilframe.functions.columns import column
 from veilframe.functions.hashing import keyed_digest
 from veilframe.functions.rows import canonical_json
@@ -34,7 +34,7 @@ class SnapshotRelease:
 
     def __post_init__(self):
         if self.key in self.release.template.columns:
-            require("snapshot release", [f"key column '{self.key}' must not have a rule"])
+            raise SettingsError("snapshot release", [f"column '{self.key}' must not have a rule"])
 
     def load(self, snapshot: DataFrame) -> None:
         records = self._fingerprinted(snapshot.dropDuplicates([self.key]))

@@ -5,8 +5,9 @@ from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from veilframe.errors import StorageError
+from veilframe.errors import SettingsError, StorageError
 from veilframe.functions.columns import column
 from veilframe.keys import Keyring
 from veilframe.operators.deidentify import deidentify
@@ -15,6 +16,9 @@ from veilframe.sources.store import Layout, StoredTable
 
 log = logging.getLogger(__name__)
 
+# In a release whose rows stay raw for a while, this column marks those that no longer are.
+DONE = "deidentified"
+
 
 @dataclass(frozen=True)
 class Release:
@@ -56,10 +60,19 @@ class Release:
     def deidentify(self, raw: DataFrame) -> DataFrame:
         return deidentify(raw, self.template, self.keys)
 
-    def pseudonymise(self, table: DataFrame, person: str) -> DataFrame:
-        """Another table with its `person` column as the release spells it, less the nulls."""
+    def as_stored(self, people: DataFrame, person: str) -> tuple[DataFrame, list[str]]:
+        """A table of raw ids spelled as the release holds them, and the columns to join it on."""
+        stored = {field.name: field.dataType.simpleString() for field in self.open().schema}
+        if dict(people.dtypes).get(person) != stored.get(person) or person not in stored:
+            # Another type gives other pseudonyms, which would quietly match nothing.
+            raise SettingsError("request", [f"column '{person}' must be typed as in the release"])
+
         rule = Template(self.template.name, self.template.only([person]).columns)
-        return deidentify(table, rule, self.keys).where(column(person).isNotNull())
+        spelled, key = deidentify(people, rule, self.keys), [person]
+        if DONE in stored:
+            raw = people.withColumn(DONE, F.lit(False))
+            spelled, key = spelled.withColumn(DONE, F.lit(True)).union(raw), [person, DONE]
+        return spelled.where(column(person).isNotNull()), key
 
 
 @dataclass(frozen=True)

@@ -19,14 +19,18 @@ def erase(release: Release, people: DataFrame, person: str) -> Rewrite:
     The erasure is complete only once the result's `leftovers` are deleted too.
     """
     table = release.open()
-    pseudonyms = release.pseudonymise(people.select(column(person)), person).distinct()
-    pseudonyms = materialize(pseudonyms, "erasures")
-
-    by_person = table.layout is not None and table.layout.column == person
-    searched = table.read(table.parts_of(pseudonyms) if by_person else None)
-    touched = table.parts_of(lookup_join(searched, pseudonyms, [person], "semi"))
-    kept = lookup_join(table.read(touched), pseudonyms, [person], "anti")
-    return rewrite_parts(table, kept, touched, gathered=fits_broadcast(pseudonyms))
+    spelled, key = release.as_stored(people.select(column(person)), person)
+    erased = spelled.distinct().persist()
+    try:
+        # Counting fills the cache, so that Spark knows whether the list is small.
+        erased.count()
+        by_person = table.layout is not None and table.layout.column == person
+        searched = table.read(table.parts_of(erased) if by_person else None)
+        touched = table.parts_of(lookup_join(searched, erased, key, "semi"))
+        kept = lookup_join(table.read(touched), erased, key, "anti")
+        return rewrite_parts(table, kept, touched, gathered=fits_broadcast(erased))
+    finally:
+        erased.unpersist()
 
 
 def build_crosswalk(raw: DataFrame, names: Sequence[str], key: Key) -> DataFrame:
@@ -59,9 +63,9 @@ def find_requested_rows(
     Copies of a stored row count once. They go before the rows meet the requests, so that a person
     with many copies and many requests does not multiply the two.
     """
-    asked = release.pseudonymise(requests, person)
-    stored = release.read().select(*columns(dict.fromkeys([person, stored_at, *shown])))
-    theirs = lookup_join(stored, asked.select(column(person)).distinct(), [person], "semi")
-    found = lookup_join(materialize(theirs.distinct(), "requested"), asked, [person])
+    asked, key = release.as_stored(requests, person)
+    stored = release.read().select(*columns(dict.fromkeys([*key, stored_at, *shown])))
+    theirs = lookup_join(stored, asked.select(*columns(key)).distinct(), key, "semi")
+    found = lookup_join(materialize(theirs.distinct(), "requested"), asked, key)
     in_time = found.where(column(stored_at) <= column(requested_at))
     return in_time.select(*columns([*requests.columns, *shown]))

@@ -7,14 +7,12 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from veilframe.errors import require
+from veilframe.errors import SettingsError
 from veilframe.functions.columns import column
-from veilframe.lifecycle.release import Release, Rewrite, rewrite_parts
+from veilframe.lifecycle.release import DONE, Release, Rewrite, rewrite_parts
 from veilframe.operators.deidentify import released_columns
 from veilframe.sources.store import Layout
 
-DONE = "deidentified"
-
 
 @dataclass(frozen=True)
 class RetainedTable:
@@ -29,7 +27,7 @@ class RetainedTable:
 
     def __post_init__(self):
         if self.at in self.release.template.columns:
-            require("retention", [f"column '{self.at}' must not have a rule"])
+            raise SettingsError("retention", [f"column '{self.at}' must not have a rule"])
 
     def load(self, raw: DataFrame) -> None:
         self.release.template.check(raw, self.release.keys)
@@ -38,7 +36,7 @@ class RetainedTable:
     def expire(self, cutoff: datetime) -> Rewrite:
         """De-identify the rows before the cutoff that are still raw, and those without a time."""
         if cutoff.tzinfo is None:
-            require("retention", ["the cutoff needs a time zone"])
+            raise SettingsError("retention", ["the cutoff needs a time zone"])
         table, template = self.release.open(), self.release.template
         due = ~F.col(DONE) & (column(self.at).isNull() | (column(self.at) < cutoff))
         touched = table.parts_of(table.read().where(due))

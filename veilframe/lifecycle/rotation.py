@@ -6,10 +6,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from veilframe.errors import require
+from veilframe.errors import SettingsError, require
 from veilframe.functions.columns import column
 from veilframe.keys import Keyring
-from veilframe.lifecycle.release import Release, Rewrite, rewrite_parts
+from veilframe.lifecycle.release import DONE, Release, Rewrite, rewrite_parts
 from veilframe.operators.deidentify import released_columns
 from veilframe.operators.skew import lookup_join
 from veilframe.sources.store import StoredTable
@@ -27,6 +27,8 @@ def rotate_key(
     rotated = replace(release, keys=new_keys)
     require("key rotation", _stranded_columns(release, new_keys, person))
     table = StoredTable.open(release.spark, release.root)
+    if DONE in table.schema.names:
+        raise SettingsError("key rotation", ["a release that holds raw rows cannot be rotated"])
     if table.made_by == rotated.signature:
         return Rewrite(0, table.purge())
 

@@ -51,11 +51,13 @@ def _transform_partition(
                 starts = range(0, batch.num_rows, batch_size)
                 replies = [_call(transformer, batch.slice(at, batch_size)) for at in starts]
                 yield pa.concat_batches(replies)
+            return
     except TransformerError:
         raise
     except Exception as error:
         # A client's message may quote the request, so only its type goes on to the logs.
         raise TransformerError(f"the transformer failed with {type(error).__name__}") from None
+    raise TransformerError("the transformer swallowed a failure, and with it some rows")
 
 
 def _call(transformer: Transformer, request: pa.RecordBatch) -> pa.RecordBatch:

@@ -14,6 +14,7 @@ from veilframe.keys import Key, Keyring
 from veilframe.operators.deidentify import kept_rows, released_columns
 from veilframe.operators.sketches import distinct_estimate, sketch_totals
 from veilframe.plans.template import Template
+from veilframe.sources.tables import literal_rows
 
 
 def release_profile(
@@ -28,44 +29,36 @@ def release_profile(
     pairs, observations = [], []
     for position, name in enumerate(names):
         dtype = table.schema[name].dataType
-        pairs += [column(name).alias(f"raw_{position}"), results[name].alias(f"new_{position}")]
-        before, after = (_comparable(F.col(f"{side}_{position}"), dtype) for side in ("raw", "new"))
+        before, after = f"raw_{position}", f"new_{position}"
+        pairs += [_comparable(column(name), dtype).alias(before)]
+        pairs += [_comparable(results[name], dtype).alias(after)]
         observations += [
-            _observation(position, False, before, unchanged=before == after),
-            _observation(position, True, after, unchanged=F.lit(False)),
+            _observation(position, before, is_after=False, unchanged=f"{before} = {after}"),
+            _observation(position, after, is_after=True, unchanged="false"),
         ]
 
-    is_null = F.col("value").isNull()
-    sides = (
+    # All columns and both sides go through one grouping, as (position, value) pairs.
+    figures = (
         kept_rows(table, template)
         .select(*pairs)
         .select(F.inline(F.array(*observations)))
-        .groupBy("position", "is_after", "value")
-        .agg(F.count("*").alias("rows"), F.count_if("unchanged").alias("unchanged"))
-        .groupBy("position", "is_after")
+        .groupBy("position", "value")
         .agg(
-            F.sum(F.when(is_null, F.col("rows"))).alias("nulls"),
-            F.count("value").alias("values"),
-            F.sum("unchanged").alias("unchanged"),
+            F.expr("count_if(NOT is_after) AS before"),
+            F.expr("count_if(is_after) AS after"),
+            F.expr("count_if(unchanged) AS unchanged"),
         )
-    )
-
-    def summary(position: int, name: str) -> Column:
-        def figure(measure: str, is_after: bool) -> Column:
-            chosen = (F.col("position") == position) & (F.col("is_after") == is_after)
-            return F.coalesce(F.max(F.when(chosen, F.col(measure))), F.lit(0))
-
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            figure("nulls", False).alias("nulls_before"),
-            figure("nulls", True).alias("nulls_after"),
-            figure("values", False).alias("distinct_before"),
-            figure("values", True).alias("distinct_after"),
-            figure("unchanged", False).alias("unchanged"),
+        .groupBy("position")
+        .agg(
+            F.expr("sum(before) FILTER (WHERE value IS NULL) AS nulls_before"),
+            F.expr("sum(after) FILTER (WHERE value IS NULL) AS nulls_after"),
+            F.expr("count(value) FILTER (WHERE before > 0) AS distinct_before"),
+            F.expr("count(value) FILTER (WHERE after > 0) AS distinct_after"),
+            F.expr("sum(unchanged) AS unchanged"),
         )
-
-    summaries = F.array(*(summary(*numbered) for numbered in enumerate(names)))
-    return sides.agg(summaries.alias("columns")).select(F.inline("columns"))
+    )
+    listed = literal_rows(table.sparkSession, enumerate(names), "position int, column_name string")
+    return listed.join(figures, "position", "left").drop("position").fillna(0)
 
 
 def scan_for_identifiers(table: DataFrame) -> DataFrame:
@@ -122,10 +115,8 @@ def _comparable(value: Column, dtype: DataType) -> Column:
     return as_text(value + F.lit(0).cast(dtype) if isinstance(dtype, FLOATING) else value, dtype)
 
 
-def _observation(position: int, is_after: bool, value: Column, unchanged: Column) -> Column:
-    return F.struct(
-        F.lit(position).alias("position"),
-        F.lit(is_after).alias("is_after"),
-        value.alias("value"),
-        unchanged.alias("unchanged"),
+def _observation(position: int, value: str, is_after: bool, unchanged: str) -> Column:
+    return F.expr(
+        f"struct({position} AS position, {value} AS value, {is_after} AS is_after, "
+        f"{unchanged} AS unchanged)"
     )

@@ -28,10 +28,10 @@ class Cells:
 
     def any(self, test: Callable[[Column], Column]) -> Column:
         """Whether some non-null value of the row passes the test."""
-        passed = self.map(lambda value: value.isNotNull() & test(value))
+        passed = self.map(lambda value: F.when(F.isnotnull(value), test(value)))
         for depth in reversed(range(self.depth)):
             passed = within_lists(lambda flags: F.array_contains(flags, True), depth, passed)
-        return F.coalesce(passed, F.lit(False))
+        return F.ifnull(passed, F.lit(False))
 
     def field(self, name: str) -> "Cells":
         """One field of struct values."""

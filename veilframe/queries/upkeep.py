@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veilframe.lifecycle.refresh import SnapshotRelease
-from veilframe.lifecycle.release import Release
+from veilframe.lifecycle.release import DONE, Release
 from veilframe.lifecycle.requests import build_crosswalk, erase, find_requested_rows, restore
-from veilframe.lifecycle.retention import DONE, RetainedTable
+from veilframe.lifecycle.retention import RetainedTable
 from veilframe.lifecycle.rotation import rotate_key
 from veilframe.lifecycle.upsert import CurrentRecords
 from veilframe.operators.deidentify import deidentify

@@ -10,6 +10,8 @@ _RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     # The older timestamp encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording its call site makes every Column method cost eleven calls to the JVM, not one.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from veilframe.errors import require
+from veilframe.errors import SettingsError
 from veilframe.functions.columns import column
 
 # RFC 4180: quotes are doubled, a backslash means nothing, and quoted fields may span lines.
@@ -50,7 +50,8 @@ class TextField:
 
     def __post_init__(self):
         if self._family not in _FORMS:
-            require(f"field '{self.name}'", [f"its type must be one of {', '.join(_FORMS)}"])
+            problem = f"its type must be one of {', '.join(_FORMS)}"
+            raise SettingsError(f"field '{self.name}'", [problem])
 
     @property
     def text(self) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from veilframe.errors import StorageError
+from veilframe.errors import SettingsError, StorageError
 from veilframe.functions.columns import column
 from veilframe.functions.dates import utc_date
 from veilframe.session import shuffle_partitions
@@ -38,6 +38,10 @@ class Layout:
     by: Literal["hash", "key", "day", "month"] = "hash"
     parts: int | None = None
 
+    def __post_init__(self):
+        if self.by not in ("hash", "key", "day", "month"):
+            raise SettingsError("layout", ["'by' must be one of hash, key, day, month"])
+
     @property
     def is_by_time(self) -> bool:
         return self.by in ("day", "month")
@@ -110,7 +114,8 @@ class StoredTable:
         """The parts in which these rows lie, or would lie."""
         if self.layout is None:
             return set() if rows.isEmpty() else {_WHOLE}
-        return {part for (part,) in rows.select(self.layout.part()).distinct().collect()}
+        typed = rows.to(StructType([self.schema[self.layout.column]]))
+        return {part for (part,) in typed.select(self.layout.part()).distinct().collect()}
 
     def rewrite(
         self, rows: DataFrame, parts: Collection[str] | None = None, gathered: bool = False
