@@ -175,6 +175,17 @@ def test_merges_ignore_order_repeats_and_stops(spark, release):
     assert in_any_file(release.root, "age") == {2, 9, None}
 
 
+def test_frequent_merges_can_defer_the_rewrite(spark, release):
+    records = CurrentRecords(release, key="person", parts=1, rewrite_every=3)
+    steps = [("upsert", 5, [5]), ("upsert", 4, [5]), ("delete", 6, []), ("upsert", 7, [7])]
+    ages_in_files = []
+    for op, day, current in steps:
+        records.merge(spark.createDataFrame([(day, op, utc(2024, 1, day), "a", day)], CHANGES))
+        assert values_of(records.read(), "age") == current
+        ages_in_files.append(in_any_file(release.root, "age"))
+    assert ages_in_files == [{5}, {5, 4}, {5, 4, None}, {7}]
+
+
 def test_column_metadata_survives_merges(spark, release):
     changes = spark.createDataFrame([(1, "upsert", utc(2024, 1, 1), "a", 20)], CHANGES)
     tagged = changes.withMetadata("person", {"level": 9}).withMetadata("age", {"level": 4})

@@ -61,19 +61,20 @@ def problems_of(action) -> list[str]:
 
 
 def test_two_members_end_to_end(spark):
+    joined = [utc(2021, 1, 15, 11, 32, 0), utc(2020, 3, 5, 22, 54, 12)]
     members = spark.createDataFrame(
         [
-            ("11111", "John Doe", date(1994, 7, 12), utc(2021, 1, 15, 11, 32), True, 32, 183.5),
-            ("22222", "Alice Smith", date(1982, 3, 7), utc(2020, 3, 5, 22, 54), False, 12, 174.7),
+            ("11111", "John Doe", date(1994, 7, 12), joined[0], True, 32, 183.5),
+            ("22222", "Alice Smith", date(1982, 3, 7), joined[1], False, 12, 174.7),
         ],
         "user_id string, name string, dob date, created timestamp, active boolean, age int, "
         "height float",
     )
     first, second = (list(row.values()) for row in rows_of(deidentify(members, MEMBERS, KEYS)))
     assert first[:2] == [token("11111"), "pe8ViRgEiZyD6UG0Bw8HP08KeH36SvN3FMa0+bX7CW8="]
-    assert first[2:] == [date(1994, 5, 25), utc(2021, 1, 15, 11, 32), True, 4, 2.0]
+    assert first[2:] == [date(1994, 5, 25), joined[0], True, 4, 2.0]
     assert second[:2] == [token("22222"), "Rm0Z1l79jzW4rQ9SEAJE9XMslL0idHcDT6L8l4CqRnc="]
-    assert second[2:] == [date(1982, 1, 15), utc(2020, 3, 5, 22, 54), False, 1, 1.0]
+    assert second[2:] == [date(1982, 1, 15), joined[1], False, 1, 1.0]
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])

@@ -22,6 +22,10 @@ class CurrentRecords:
     A change carries the whole new record, or is a delete if its `op` is exactly "delete". A
     deleted key keeps a marker without values, so a late, older change cannot bring it back. That
     makes the table independent of the order and repetition of changes.
+
+    Small, frequent batches touch most parts of a large table. With `rewrite_every=n`, a merge only
+    adds its changes beside a part's records and every nth one rewrites the part, for an nth of the
+    cost. In between, `read` picks the winners and superseded values stay in the files.
     """
 
     release: Release
@@ -30,6 +34,7 @@ class CurrentRecords:
     sequence: str = "update_id"
     op: str = "op"
     parts: int | None = None
+    rewrite_every: int = 1
 
     def __post_init__(self):
         ruled = {self.at, self.sequence, self.op} & self.release.template.columns.keys()
@@ -50,6 +55,11 @@ class CurrentRecords:
             return Rewrite(len(table.folders), table.purge())
 
         table = self.release.open()
+        if self.rewrite_every > 1:
+            table = table.append(winners)
+            due = {part for part, held in table.folders.items() if len(held) > self.rewrite_every}
+            return rewrite_parts(table, self._latest(table.read(due)), due)
+
         winners = winners.persist()
         try:
             touched = table.parts_of(winners)
@@ -60,7 +70,10 @@ class CurrentRecords:
 
     def read(self) -> DataFrame:
         """The records that are not deleted."""
-        return self.release.read().where(~F.col(_DELETED)).drop(_DELETED, self.sequence)
+        table = self.release.open()
+        is_settled = all(len(held) == 1 for held in table.folders.values())
+        records = table.read() if is_settled else self._latest(table.read())
+        return records.where(~F.col(_DELETED)).drop(_DELETED, self.sequence)
 
     def _winners(self, changes: DataFrame) -> DataFrame:
         """The last change per pseudonym. Raw values are gone before anything is shuffled."""

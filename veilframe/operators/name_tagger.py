@@ -26,6 +26,7 @@ log = logging.getLogger(__name__)
 
 _NO_KIND = 0
 _DOUBT_FROM_SHARE = 0.2
+_FEATURES_PER_WORD = len(words.FEATURES)
 _MOST_FEATURES = 2**19
 
 
@@ -39,7 +40,7 @@ class WordModel:
 
     def tagged(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """The words of a batch that are of some kind, with that `kind` for their `features`."""
-        features = batch["features"].flatten().to_numpy().reshape(batch.num_rows, -1)
+        features = batch["features"].flatten().to_numpy().reshape(-1, _FEATURES_PER_WORD)
         places = self.features.searchsorted(features).clip(max=len(self.features) - 1)
         is_known = self.features[places] == features
         totals = np.einsum("wfk,wf->wk", self.scores[places], is_known) + self.intercepts
@@ -50,7 +51,7 @@ class WordModel:
 
 @dataclass(frozen=True)
 class NameTagger:
-    """A trained tagger. Its size is bounded, so tagging shuffles only the words that it finds."""
+    """A trained tagger. Its size is bounded, so it travels to the texts with the tasks."""
 
     kinds: Sequence[str]
     vocabulary: DataFrame

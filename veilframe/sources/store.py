@@ -1,12 +1,12 @@
 """Parquet tables whose parts can be rewritten without readers ever seeing half a change.
 
 New rows always go to a new folder under `data/`. A numbered file under `versions/` then lists the
-folder of every part, and the highest number is the table. One job at a time may write.
+folders of every part, and the highest number is the table. One job at a time may write.
 """
 
 import json
 from bisect import bisect_left
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Literal
 
@@ -72,7 +72,7 @@ class StoredTable:
     schema: StructType
     layout: Layout | None
     made_by: str | None
-    folders: Mapping[str, str]
+    folders: Mapping[str, Sequence[str]]
 
     @classmethod
     def exists(cls, spark: SparkSession, root: str) -> bool:
@@ -105,7 +105,7 @@ class StoredTable:
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The rows of all parts, or of some."""
         wanted = self.folders.keys() if parts is None else self.folders.keys() & parts
-        paths = [f"{self.root}/{self.folders[part]}" for part in sorted(wanted)]
+        paths = [f"{self.root}/{name}" for part in sorted(wanted) for name in self.folders[part]]
         if not paths:
             return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
@@ -124,19 +124,18 @@ class StoredTable:
 
         `gathered` saves the shuffle for rows that still lie as they were read.
         """
-        files = Files(self.spark, self.root)
-        folder = fresh_path(f"{self.root}/data", "rows")
-        try:
-            written = self._write(files, rows.to(self.schema), folder, gathered)
-            if parts is not None and not written.keys() <= set(parts):
-                raise StorageError("some rows lie outside the parts that are being rewritten")
-        except BaseException:
-            files.discard(folder)
-            raise
-        kept = {} if parts is None else {p: f for p, f in self.folders.items() if p not in parts}
-        successor = replace(self, version=self.version + 1, folders=kept | written)
-        files.write_text(_version_file(self.root, successor.version), successor._to_json())
-        return successor
+        written = {part: [folder] for part, folder in self._write(rows, gathered).items()}
+        if parts is None:
+            return self._commit(written)
+        if not written.keys() <= set(parts):
+            raise StorageError("some rows lie outside the parts that are being rewritten")
+        return self._commit({p: f for p, f in self.folders.items() if p not in parts} | written)
+
+    def append(self, rows: DataFrame) -> "StoredTable":
+        """Add rows in a single step, as one more folder in each part that gets any."""
+        written = self._write(rows, gathered=False).items()
+        grown = {part: [*self.folders.get(part, ()), folder] for part, folder in written}
+        return self._commit({**self.folders, **grown})
 
     def purge(self) -> list[str]:
         """Remove superseded rows that this run wrote. Return the folders of those it did not.
@@ -145,7 +144,8 @@ class StoredTable:
         operator to delete. Readers of older versions must have finished.
         """
         files = Files(self.spark, self.root)
-        in_use = set(StoredTable.open(self.spark, self.root).folders.values())
+        current = StoredTable.open(self.spark, self.root)
+        in_use = {folder for folders in current.folders.values() for folder in folders}
         writes_in_use = {folder.split("/")[1] for folder in in_use}
         superseded = []
         for write in files.names(f"{self.root}/data"):
@@ -156,25 +156,33 @@ class StoredTable:
         paths = [f"{self.root}/{folder}" for folder in sorted(superseded)]
         return [path for path in paths if not files.discard(path)]
 
-    def _write(self, files: Files, rows: DataFrame, folder: str, gathered: bool) -> dict[str, str]:
-        write = folder.rsplit("/", 1)[1]
-        if self.layout is None:
-            rows.write.parquet(folder)
-            return {_WHOLE: f"data/{write}"}
-        placed = rows.withColumn(_PART, self.layout.part())
-        if not gathered:
-            placed = self.layout.gather(placed)
-        placed.write.partitionBy(_PART).parquet(folder)
-        return _part_folders(files, self.root, write)
-
-    def _to_json(self) -> str:
+    def _write(self, rows: DataFrame, gathered: bool) -> dict[str, str]:
+        """Write rows that no version lists yet; return the folder of each part."""
+        files, path = Files(self.spark, self.root), fresh_path(f"{self.root}/data", "rows")
+        rows, write = rows.to(self.schema), path.rsplit("/", 1)[1]
+        try:
+            if self.layout is None:
+                rows.write.parquet(path)
+                return {_WHOLE: f"data/{write}"}
+            placed = rows.withColumn(_PART, self.layout.part())
+            placed = placed if gathered else self.layout.gather(placed)
+            placed.write.partitionBy(_PART).parquet(path)
+            return _part_folders(files, self.root, write)
+        except BaseException:
+            files.discard(path)
+            raise
+
+    def _commit(self, folders: Mapping[str, Sequence[str]]) -> "StoredTable":
+        """Publish the next version. This fails if another writer has done so since this one."""
         saved = {
             "schema": self.schema.jsonValue(),
             "layout": self.layout and vars(self.layout),
             "made_by": self.made_by,
-            "folders": self.folders,
+            "folders": folders,
         }
-        return json.dumps(saved, indent=1)
+        path = _version_file(self.root, self.version + 1)
+        Files(self.spark, self.root).write_text(path, json.dumps(saved, indent=1))
+        return replace(self, version=self.version + 1, folders=folders)
 
 
 def _version_file(root: str, version: int) -> str:
