@@ -67,7 +67,7 @@ def test_rewriting_some_parts_leaves_the_others_alone(spark, tmp_path):
     second = first.rewrite(first.read(touched).where("id != 7"), touched)
 
     assert ids(StoredTable.open(spark, str(tmp_path)).read()) == [n for n in range(40) if n != 7]
-    assert {part for part, _ in first.folders.items() - second.folders.items()} == touched
+    assert {part for part, was in first.folders.items() if second.folders[part] != was} == touched
     assert ids(first.read()) == list(range(40))
     assert second.purge() == []
     assert len(list(tmp_path.glob("data/*/_part=*"))) == 4
