@@ -144,7 +144,9 @@ def siphash(word: int, key: bytes) -> int:
 def _kind(dtype: pa.DataType) -> str:
     if pa.types.is_timestamp(dtype):
         return "instant" if dtype.tz else "clock"
-    return type(dtype).__name__ if pa.types.is_nested(dtype) else str(dtype)
+    if pa.types.is_nested(dtype):
+        return type(dtype).__name__
+    return str(dtype).removeprefix("large_")
 
 
 def _sort_key(value) -> str:

@@ -11,7 +11,7 @@ from functools import partial, reduce
 from itertools import count
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,13 +87,13 @@ def _allowed_cuts(cells: DataFrame, groups: DataFrame, axes: Sequence[str], k: i
 def _finish_in_tasks(cells: DataFrame, axes: Sequence[str], k: int) -> DataFrame:
     finish = partial(_finish_group, axes, k)
     groups = cells.select("path", *axes, "rows").groupBy("path")
-    return groups.applyInArrow(lambda group: finish(group), _describe(cells, axes).schema)
+    return groups.applyInPandas(lambda group: finish(group), _describe(cells, axes).schema)
 
 
-def _finish_group(axes: Sequence[str], k: int, group: pa.Table) -> pa.Table:
+def _finish_group(axes: Sequence[str], k: int, group: pd.DataFrame) -> pd.DataFrame:
     values = {axis: group[axis].to_numpy() for axis in axes}
     rows = group["rows"].to_numpy()
-    pending, paths, members = [(group["path"][0].as_py(), np.arange(len(rows)))], [], []
+    pending, paths, members = [(group["path"].iloc[0], np.arange(len(rows)))], [], []
     while pending:
         path, cells = pending.pop()
         tries = (_cut(values[axis][cells], rows[cells], k) for axis in _in_turn(axes, len(path)))
@@ -110,8 +110,7 @@ def _finish_group(axes: Sequence[str], k: int, group: pa.Table) -> pa.Table:
         for axis in axes
         for end, extreme in zip(_EXTREMES, (np.minimum, np.maximum))
     }
-    named = pa.array(paths, group["path"].type)
-    return pa.table({"path": named, **ranges, "records": np.add.reduceat(rows[order], starts)})
+    return pd.DataFrame({"path": paths, **ranges, "records": np.add.reduceat(rows[order], starts)})
 
 
 def _cut(values: np.ndarray, rows: np.ndarray, k: int) -> np.ndarray | None:
