@@ -4,8 +4,9 @@ import json
 
 import pytest
 
-from tests.support import data_folder, hashed, values_of
+from tests.support import data_folder, hashed, source_rows, values_of
 from veilframe.cli import FAILED, TABLES_DIFFER, main
+from veilframe.queries.membership import SAMPLE_KEYS
 
 HASH = {"rule": "hash", "key": "people"}
 VISITS = {"source": "visits.csv", "format": "csv", "schema": "id string, minutes int"}
@@ -108,6 +109,21 @@ def test_ready_made_jobs_are_listed_and_run(spark, tmp_path, capsys):
     assert main(["job", "no_such_job", *folders]) == FAILED
 
 
+def test_ready_made_jobs_take_a_full_set_of_own_keys(spark, tmp_path, capsys):
+    folder, keys = data_folder("sf0.001"), tmp_path / "keys"
+    command = ["job", "view_scan", "--input", folder, "--output", f"{tmp_path}/out"]
+    keys.mkdir()
+    assert main([*command, "--keys", str(keys)]) == FAILED
+    assert "there is no key 'hash'" in capsys.readouterr().err
+
+    for name in SAMPLE_KEYS:
+        (keys / name).write_text(f"own {name}")
+    assert main([*command, "--keys", str(keys)]) == 0
+    asked = {row["user_id"] for row in source_rows(folder, "privacy_requests")}
+    released = values_of(spark.read.parquet(f"{tmp_path}/out"), "user_id")
+    assert set(released) == {hashed(person, "own hash") for person in asked}
+
+
 def test_compare_tells_by_its_exit_code(spark, tmp_path, capsys):
     for name, size in {"short": 3, "long": 5}.items():
         spark.range(size).write.parquet(f"{tmp_path}/{name}")

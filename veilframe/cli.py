@@ -11,7 +11,8 @@ from veilframe.keys import NO_KEYS, Keyring, read_keyring
 from veilframe.operators.compare import compare_tables, write_diff
 from veilframe.plans.batch_release import check_release, run_release
 from veilframe.queries import ready_made_jobs
-from veilframe.session import build_session
+from veilframe.queries.membership import KEYS_SETTING
+from veilframe.session import build_session, unless_set
 from veilframe.sources.tables import write_table
 
 TABLES_DIFFER = 1
@@ -63,7 +64,9 @@ def _run_job(options: argparse.Namespace) -> int:
     job = ready_made_jobs().get(options.name)
     if job is None:
         raise SettingsError(f"job '{options.name}'", ["'jobs' lists the names that exist"])
-    result = job(build_session(), options.input)
+    spark = build_session()
+    with unless_set(spark, {KEYS_SETTING: options.keys} if options.keys else {}):
+        result = job(spark, options.input)
     if options.output:
         write_table(result, options.output)
     else:
@@ -99,9 +102,10 @@ def _parser() -> argparse.ArgumentParser:
 
     commands.add_parser("jobs", help="list the ready-made jobs").set_defaults(command=_list_jobs)
 
-    job = commands.add_parser("job", help="run a ready-made job under its sample keys")
+    job = commands.add_parser("job", help="run a ready-made job")
     job.add_argument("name")
     job.add_argument("--input", required=True, help="folder that holds the membership tables")
     job.add_argument("--output", help="new folder for the result; without it, some rows are shown")
+    job.add_argument("--keys", help="local folder with one file per key; default: sample keys")
     job.set_defaults(command=_run_job)
     return parser

@@ -71,11 +71,13 @@ class ReadyJob:
     """A job whose source and template were found."""
 
     job: TableJob
+    source_path: str
     source: DataFrame
     template: Template
 
     def receipt(self, keys: Keyring) -> str:
-        return f"{self.job.source} {self.template.signature(keys)}"
+        """What is left with the written table, so that a later run can tell who made it."""
+        return f"{self.source_path} {self.template.signature(keys)}"
 
 
 def run_release(
@@ -87,31 +89,16 @@ def run_release(
     and keys made them, and the others are written.
     """
     ready, link = check_release(spark, settings_file, input_folder, keys)
-    files = Files(spark, output_folder)
-    paths = {item.job.name: f"{output_folder}/{item.job.name}" for item in ready}
-    finished = {name for name, path in paths.items() if files.exists(path)}
-    require(
-        f"output folder '{output_folder}'",
-        (
-            f"table '{item.job.name}' exists, but other settings or keys made it"
-            for item in ready
-            if item.job.name in finished
-            and read_receipt(spark, paths[item.job.name]) != item.receipt(keys)
-        ),
-    )
-    manifest = f"{output_folder}/{MANIFEST}"
-    if files.exists(manifest):
-        require(
-            f"output folder '{output_folder}'",
-            (f"its release is complete without table '{name}'" for name in paths.keys() - finished),
-        )
-        return spark.read.parquet(manifest)
+    present = set(Files(spark, output_folder).names(output_folder))
+    require(f"output folder '{output_folder}'", _clashes(ready, output_folder, present, keys))
+    if MANIFEST in present:
+        return spark.read.parquet(f"{output_folder}/{MANIFEST}")
 
-    written = {
-        name: spark.read.parquet(path) if name in finished else _write(item, path, keys)
-        for item, (name, path) in zip(ready, paths.items())
-    }
-    return write_table(describe_release(written, link), manifest)
+    written = {}
+    for item in ready:
+        name, path = item.job.name, f"{output_folder}/{item.job.name}"
+        written[name] = spark.read.parquet(path) if name in present else _write(item, path, keys)
+    return write_table(describe_release(written, link), f"{output_folder}/{MANIFEST}")
 
 
 def check_release(
@@ -192,6 +179,18 @@ def _read_settings(spark: SparkSession, path: str, subject: str) -> Mapping[str,
     return settings
 
 
+def _clashes(
+    ready: Sequence[ReadyJob], folder: str, present: set[str], keys: Keyring
+) -> Iterator[str]:
+    """Why what an earlier run left in the output folder cannot be continued."""
+    for item in ready:
+        name, spark = item.job.name, item.source.sparkSession
+        if name in present and read_receipt(spark, f"{folder}/{name}") != item.receipt(keys):
+            yield f"table '{name}' exists, but other settings or keys made it"
+        if name not in present and MANIFEST in present:
+            yield f"its release is complete without table '{name}'"
+
+
 def _write(item: ReadyJob, path: str, keys: Keyring) -> DataFrame:
     job = item.job
     with reported_as(describe_job({"name": job.name, "source": job.source, "target": path})):
@@ -214,12 +213,12 @@ def _prepare(
     template = templates.get(job.template)
     if template is None and "template" in usable:
         problems.append(f"there is no template '{job.template}'")
-    source = None
+    source, path = None, f"{input_folder.rstrip('/')}/{job.source}"
     if job.schema is None and job.format in ("json", "csv"):
         problems.append(f"format '{job.format}' needs a 'schema'")
     elif "source" in usable:
         try:
-            source = _open_source(spark, job, input_folder)
+            source = _open_source(spark, job, path)
         except PySparkException as error:
             problems.append(f"source '{job.source}' cannot be read ({error.getCondition()})")
 
@@ -228,13 +227,13 @@ def _prepare(
     if source is None or template is None:
         return None, problems
     problems += located(f"template '{template.name}'", template.problems(source, keys))
-    return ReadyJob(job, source, template), problems
+    return ReadyJob(job, path, source, template), problems
 
 
-def _open_source(spark: SparkSession, job: TableJob, input_folder: str) -> DataFrame:
+def _open_source(spark: SparkSession, job: TableJob, path: str) -> DataFrame:
     # Unless told otherwise, a text line that does not fit fails the job instead of turning null.
     reader = spark.read.format(job.format).options(**{"mode": "FAILFAST", **job.options})
-    return reader.load(f"{input_folder}/{job.source}", schema=job.schema)
+    return reader.load(path, schema=job.schema)
 
 
 def _name_problems(name: Any, names: Counter) -> Iterator[str]:

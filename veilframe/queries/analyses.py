@@ -12,10 +12,10 @@ from veilframe.queries import duckdb_sql as sql
 from veilframe.queries.membership import (
     AGE_BANDS,
     HASH,
-    KEYS,
     SHIFT,
     TOKEN,
     current_members,
+    job_keys,
     release_view,
 )
 from veilframe.sources.tables import read_table
@@ -97,8 +97,9 @@ def partner_match(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The contacts shared with each outside firm, found by exchanging hashes, not addresses."""
     profiles = read_table(spark, sf_dir, "user_profiles")
     contacts = read_table(spark, sf_dir, "partner_contacts")
-    ours = hashed_addresses(profiles, "email", KEYS["hash"], count="profiles")
-    theirs = hashed_addresses(contacts, "email", KEYS["hash"], by=["partner"], count="contacts")
+    key = job_keys(spark)["hash"]
+    ours = hashed_addresses(profiles, "email", key, count="profiles")
+    theirs = hashed_addresses(contacts, "email", key, by=["partner"], count="contacts")
     return theirs.join(ours, "email_hash").select("partner", "email_hash", "contacts", "profiles")
 
 
@@ -119,7 +120,7 @@ def linked_person_pseudonyms(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One pseudonym for all profiles that a chain of shared addresses or phones ties together."""
     identifiers = [normalise_email(F.col("email")), normalise_phone(F.col("phone"))]
     profiles = read_table(spark, sf_dir, "user_profiles")
-    return linked_pseudonyms(profiles, "profile_id", identifiers, KEYS["hash"])
+    return linked_pseudonyms(profiles, "profile_id", identifiers, job_keys(spark)["hash"])
 
 
 LINKED_PERSON_PSEUDONYMS_SQL = f"""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from veilframe.plans.rules import Bucket
 from veilframe.plans.template import Template
 from veilframe.queries import duckdb_sql as sql
-from veilframe.queries.membership import AGE_BANDS, HEIGHT_BANDS, KEYS, WHOLE_YEARS, report
+from veilframe.queries.membership import AGE_BANDS, HEIGHT_BANDS, WHOLE_YEARS, job_keys, report
 from veilframe.sources.tables import literal_rows, read_table
 from veilframe.tuning import band_reports
 from veilframe.tuning.adaptive_bands import adaptive_bands
@@ -88,6 +88,7 @@ def model_utility_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Predict who is active from raw and from banded members, to see what the bands cost."""
     users = read_table(spark, sf_dir, "users").withColumn("held_out", F.expr("row_id % 5 = 0"))
     template = Template("for_analysts", {**CURRENT_BANDS.columns, "created": WHOLE_YEARS})
-    utility = check_utility(users, template, KEYS, list(template.columns), "active", "held_out")
+    features = list(template.columns)
+    utility = check_utility(users, template, job_keys(spark), features, "active", "held_out")
     report(spark, "held-out-auc", dict(utility.quality.collect()))
     return utility.scores.select("row_id", "held_out", "raw_score", "released_score")

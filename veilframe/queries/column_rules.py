@@ -15,13 +15,13 @@ from veilframe.queries import duckdb_sql as sql
 from veilframe.queries.membership import (
     HASH,
     HASHED_MEMBERS,
-    KEYS,
-    NEXT_KEYS,
     SHIFT,
     TOKEN,
     WHOLE_SECONDS,
     WHOLE_YEARS,
     WITHHOLD,
+    job_keys,
+    next_keys,
 )
 from veilframe.sources.scratch import scratch_path
 from veilframe.sources.tables import read_table, write_table
@@ -29,7 +29,7 @@ from veilframe.sources.tables import read_table, write_table
 
 def deidentify_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply a whole template to the member list directly, without views."""
-    return deidentify(read_table(spark, sf_dir, "users"), HASHED_MEMBERS, KEYS)
+    return deidentify(read_table(spark, sf_dir, "users"), HASHED_MEMBERS, job_keys(spark))
 
 
 DEIDENTIFY_TABLE_SQL = f"""
@@ -46,7 +46,7 @@ def hash_identifiers(spark: SparkSession, sf_dir: str) -> DataFrame:
     template = Template(
         "digests", {"user_id": HASH, "ip_address": HASH, "payload": rules.Hash("long_hash")}
     )
-    return deidentify(activity, template, KEYS).selectExpr(
+    return deidentify(activity, template, job_keys(spark)).selectExpr(
         "activity_id", "user_id AS user_hash", "ip_address AS ip_hash", "payload AS payload_hash"
     )
 
@@ -65,8 +65,8 @@ def tokenize_accounts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return activity.groupBy(account).agg(F.count("*").alias("records")).withColumns(
         {
             "valid": is_digit_string(account),
-            "token": tokenize_digits(account, KEYS["token"]),
-            "other_token": tokenize_digits(account, NEXT_KEYS["token"]),
+            "token": tokenize_digits(account, job_keys(spark)["token"]),
+            "other_token": tokenize_digits(account, next_keys(spark)["token"]),
         }
     )
 
@@ -74,10 +74,10 @@ def tokenize_accounts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def detokenize_accounts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store activity with tokens for account numbers, then restore them from the key alone."""
     activity = read_table(spark, sf_dir, "user_activity").select("activity_id", "account_no")
-    tokenised = deidentify(activity, Template("accounts", {"account_no": TOKEN}), KEYS)
+    tokenised = deidentify(activity, Template("accounts", {"account_no": TOKEN}), job_keys(spark))
     stored = write_table(tokenised, scratch_path(spark, "tokenised"))
     token = F.col("account_no")
-    restored = detokenize(token, KEYS["token"])
+    restored = detokenize(token, job_keys(spark)["token"])
     return stored.select("activity_id", token.alias("token"), restored.alias("restored"))
 
 
@@ -88,11 +88,11 @@ def encrypt_and_restore(spark: SparkSession, sf_dir: str) -> DataFrame:
         return Template(rule.kind, {"email": rule, "other_emails": rules.Each(rule)})
 
     profiles = read_table(spark, sf_dir, "user_profiles")
-    sealed = deidentify(profiles, addresses(rules.Encrypt("cipher")), KEYS)
+    sealed = deidentify(profiles, addresses(rules.Encrypt("cipher")), job_keys(spark))
     stored = write_table(
         sealed.select("profile_id", "email", "other_emails"), scratch_path(spark, "encrypted")
     )
-    return deidentify(stored, addresses(rules.Decrypt("cipher")), KEYS)
+    return deidentify(stored, addresses(rules.Decrypt("cipher")), job_keys(spark))
 
 
 ENCRYPT_AND_RESTORE_SQL = "SELECT profile_id, email, other_emails FROM user_profiles"
@@ -101,7 +101,7 @@ ENCRYPT_AND_RESTORE_SQL = "SELECT profile_id, email, other_emails FROM user_prof
 def tokenize_phones(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Tokenise phone numbers in place; `shape` shows that their punctuation survives."""
     template = Template("phones", {"phone": rules.TokenizeFormatted("token")})
-    released = deidentify(read_table(spark, sf_dir, "user_profiles"), template, KEYS)
+    released = deidentify(read_table(spark, sf_dir, "user_profiles"), template, job_keys(spark))
     shape = mask_digits(F.col("phone"), mask="9")
     return released.select("profile_id", F.col("phone").alias("token"), shape.alias("shape"))
 
@@ -109,7 +109,7 @@ def tokenize_phones(spark: SparkSession, sf_dir: str) -> DataFrame:
 def date_shift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Move each person's dates by one secret offset; `days_apart` shows that gaps survive."""
     template = Template("shifted", {"dob": SHIFT, "created": SHIFT, "changed_at": SHIFT})
-    released = deidentify(read_table(spark, sf_dir, "user_updates"), template, KEYS)
+    released = deidentify(read_table(spark, sf_dir, "user_updates"), template, job_keys(spark))
     days_apart = F.datediff(utc_date(F.col("changed_at")), "dob")
     return released.select("update_id", *template.columns, days_apart.alias("days_apart"))
 
@@ -179,7 +179,7 @@ SELECT row_id, {sql.band("height", "FLOAT", [0, 152.4, 167.6, 182.9, 300])} AS h
 def typed_passthrough(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hash contact details; structs, lists and bytes without a rule come through untouched."""
     template = Template("contacts", {"user_id": HASH, "email": HASH, "phone": HASH})
-    return deidentify(read_table(spark, sf_dir, "user_profiles"), template, KEYS)
+    return deidentify(read_table(spark, sf_dir, "user_profiles"), template, job_keys(spark))
 
 
 TYPED_PASSTHROUGH_SQL = f"""
@@ -228,7 +228,7 @@ def deidentify_conditional(spark: SparkSession, sf_dir: str) -> DataFrame:
         },
         keep_rows="age >= 13",
     )
-    released = deidentify(read_table(spark, sf_dir, "users"), template, KEYS)
+    released = deidentify(read_table(spark, sf_dir, "users"), template, job_keys(spark))
     return released.select("row_id", *template.columns)
 
 
@@ -245,7 +245,8 @@ def deidentify_by_tags(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ledger as a reader with clearance 4 may see it, going by the catalogue's tags."""
     catalogue = read_table(spark, sf_dir, "column_tags")
     ledger = attach_tags(read_table(spark, sf_dir, "typed_records"), "typed_records", catalogue)
-    return deidentify(ledger, template_for_clearance(ledger.schema, clearance=4, key="hash"), KEYS)
+    template = template_for_clearance(ledger.schema, clearance=4, key="hash")
+    return deidentify(ledger, template, job_keys(spark))
 
 
 def _if_cleared(name: str, is_text: bool = False) -> str:
@@ -280,7 +281,7 @@ def deidentify_nested_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
             "cards": rules.Each(rules.Fields({"card_no": HASH, "expires": WHOLE_YEARS})),
         },
     )
-    released = deidentify(read_table(spark, sf_dir, "user_profiles"), template, KEYS)
+    released = deidentify(read_table(spark, sf_dir, "user_profiles"), template, job_keys(spark))
     return released.select("profile_id", *template.columns)
 
 
@@ -299,7 +300,7 @@ FROM user_profiles p
 
 def deidentify_json_payload(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hash `email` and `name` inside JSON payloads, and withhold payloads that are unreadable."""
-    result = hash_json_members(F.col("payload"), ["email", "name"], KEYS["hash"])
+    result = hash_json_members(F.col("payload"), ["email", "name"], job_keys(spark)["hash"])
     status = (
         F.when(F.isnull("payload"), "missing")
         .when(F.isnull("result.document"), "invalid")
@@ -320,7 +321,7 @@ def deidentify_wider_types(spark: SparkSession, sf_dir: str) -> DataFrame:
         "events",
         {"user_id": HASH, "ts": WHOLE_SECONDS, "value": rules.Bucket([0, 10, 50, 100, 500])},
     )
-    return deidentify(read_table(spark, sf_dir, "events"), template, KEYS)
+    return deidentify(read_table(spark, sf_dir, "events"), template, job_keys(spark))
 
 
 DEIDENTIFY_WIDER_TYPES_SQL = f"""

@@ -20,10 +20,10 @@ from veilframe.queries.membership import (
     HASH,
     HASHED_ACTIVITY,
     HASHED_MEMBERS,
-    KEYS,
     SHIFT,
     TOKEN,
     WITHHOLD,
+    job_keys,
 )
 from veilframe.sources.delimited import TextField, read_delimited, write_delimited
 from veilframe.sources.scratch import scratch_path
@@ -47,7 +47,8 @@ IMPORT_FIELDS = [
 def deidentify_linked_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Release members, updates and activity from one settings file; return the manifest."""
     settings_file = f"file:{RELEASE_SETTINGS.resolve().as_posix()}"
-    return run_release(spark, settings_file, sf_dir, scratch_path(spark, "release"), KEYS)
+    output_folder = scratch_path(spark, "release")
+    return run_release(spark, settings_file, sf_dir, output_folder, job_keys(spark))
 
 
 def _manifest_row(table: str, column_count: int) -> str:
@@ -69,7 +70,7 @@ def import_member_files(spark: SparkSession, files: str, output_folder: str) ->
     labels = ["file_name", "line_id"]
     lines = read_delimited(spark, files, IMPORT_FIELDS)
     typed = type_strictly(lines, IMPORT_FIELDS, labels, faults="bad_fields")
-    released = deidentify(typed, HASHED_MEMBERS, KEYS)
+    released = deidentify(typed, HASHED_MEMBERS, job_keys(spark))
     return write_outputs(released, output_folder, labels, faults="bad_fields").together()
 
 
@@ -126,14 +127,15 @@ def deidentify_with_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     labels = ["activity_id"]
     activity = read_table(spark, sf_dir, "user_activity").select(*labels, *template.columns)
-    screened = deidentify_strictly(activity, template, KEYS, labels)
+    screened = deidentify_strictly(activity, template, job_keys(spark), labels)
     return write_outputs(screened, scratch_path(spark, "activity"), labels).together()
 
 
 def deidentify_daily_folders(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load activity into daily folders in three runs, as it arrived, and describe each folder."""
     activity = read_table(spark, sf_dir, "user_activity")
-    folders = DailyFolders(scratch_path(spark, "daily"), HASHED_ACTIVITY, KEYS, "activity_id")
+    root = scratch_path(spark, "daily")
+    folders = DailyFolders(root, HASHED_ACTIVITY, job_keys(spark), row_id="activity_id")
     arrival = F.unix_micros("received_at")
     for cut in activity.agg(F.percentile_approx(arrival, [1 / 3, 2 / 3], 100)).first()[0] or ():
         folders.load(activity.where(F.col("received_at") < F.timestamp_micros(F.lit(cut))))
@@ -166,11 +168,11 @@ def sample_people(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write a de-identified test set of a tenth of the people; count each one's rows in it."""
     template = Template("test_set", {**HASHED_ACTIVITY.columns, "name": HASH, "dob": WITHHOLD})
     counts = {"users": "user_rows", "user_updates": "update_rows", "user_activity": "activity_rows"}
-    folder = scratch_path(spark, "test-set")
+    folder, keys = scratch_path(spark, "test-set"), job_keys(spark)
 
     def written(name: str) -> DataFrame:
-        chosen = sample_by_person(read_table(spark, sf_dir, name), "user_id", KEYS["sample"], 26)
-        released = deidentify(chosen, template.only(chosen.columns), KEYS)
+        chosen = sample_by_person(read_table(spark, sf_dir, name), "user_id", keys["sample"], 26)
+        released = deidentify(chosen, template.only(chosen.columns), keys)
         return write_table(released, f"{folder}/{name}").select("user_id", F.lit(name).alias("of"))
 
     rows = reduce(DataFrame.union, map(written, counts))

@@ -8,7 +8,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veilframe.keys import keyring
+from veilframe.errors import require
+from veilframe.keys import Keyring, keyring, read_keyring
 from veilframe.operators.batches import OutsideTemplate
 from veilframe.operators.skew import latest
 from veilframe.plans.rules import Bucket, Hash, Nullify, ShiftDate, TokenizeDigits, Truncate
@@ -21,16 +22,19 @@ from veilframe.sources.views import publish, unused_view_name
 
 log = logging.getLogger(__name__)
 
+KEYS_SETTING = "spark.veilframe.keysFolder"
+
 # Sample keys, published so that results can be reproduced. They protect nothing.
-KEYS = keyring(
+SAMPLE_KEYS = keyring(
     hash="test-hash-key",
+    next_hash="test-hash-key-2",
     long_hash="test-hash-key" * 6,
     token="test-token-key",
+    next_token="test-token-key-2",
     shift="test-shift-key",
     sample="test-sample-key",
     cipher="test-cipher-key",
 )
-NEXT_KEYS = KEYS | keyring(hash="test-hash-key-2", token="test-token-key-2")
 
 HASH = Hash("hash")
 TOKEN = TokenizeDigits("token")
@@ -61,6 +65,22 @@ HASHED_MEMBERS = Template(
 HASHED_LEDGER = Template("hashed_ledger", {"string_datum": HASH, "timestamp_datum": WHOLE_SECONDS})
 
 
+def job_keys(spark: SparkSession) -> Keyring:
+    """The keys in the folder that KEYS_SETTING names; without one, the sample keys."""
+    folder = spark.conf.get(KEYS_SETTING, None)
+    if not folder:
+        return SAMPLE_KEYS
+    keys = read_keyring(folder)
+    require("keyring", (f"there is no key '{name}'" for name in SAMPLE_KEYS if name not in keys))
+    return keys
+
+
+def next_keys(spark: SparkSession) -> Keyring:
+    """The keys as they will be after the next change of the hash and token keys."""
+    keys = job_keys(spark)
+    return {**keys, "hash": keys["next_hash"], "token": keys["next_token"]}
+
+
 def named_view(table: DataFrame, label: str) -> str:
     """Publish a table under a new name, and return the name."""
     name = unused_view_name(label)
@@ -75,7 +95,7 @@ def release_view(
     return run_stage(
         table.sparkSession,
         [template],
-        KEYS,
+        job_keys(table.sparkSession),
         name=f"release {template.name}",
         input_view=named_view(table, "raw"),
         output_view=unused_view_name(template.name),

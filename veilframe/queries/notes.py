@@ -9,7 +9,7 @@ from veilframe.operators.partitioning import use_all_cores
 from veilframe.plans.rules import Redact
 from veilframe.plans.template import Template
 from veilframe.queries import duckdb_sql as sql
-from veilframe.queries.membership import KEYS, current_members
+from veilframe.queries.membership import current_members, job_keys
 from veilframe.sources.tables import read_table
 
 
@@ -39,7 +39,7 @@ def redact_known_names(spark: SparkSession, sf_dir: str) -> DataFrame:
     notes = read_table(spark, sf_dir, "support_notes")
     members = current_members(read_table(spark, sf_dir, "users"), "name")
     redacted = redact_own_names(
-        notes, members, KEYS["hash"], person="user_id", text="note_text", name="name"
+        notes, members, job_keys(spark)["hash"], person="user_id", text="note_text", name="name"
     )
     return redacted.select("note_id", "note_text", "replaced")
 

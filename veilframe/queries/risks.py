@@ -11,7 +11,7 @@ from veilframe.operators.discovery import find_details
 from veilframe.plans.rules import FloorDivide, Keep, KeepPrefix, Truncate
 from veilframe.plans.template import Template
 from veilframe.queries import duckdb_sql as sql
-from veilframe.queries.membership import HASHED_MEMBERS, KEYS, PSEUDONYMS, WITHHOLD, report
+from veilframe.queries.membership import HASHED_MEMBERS, PSEUDONYMS, WITHHOLD, job_keys, report
 from veilframe.risk import anonymity, linkage
 from veilframe.risk.inference import infer_attribute
 from veilframe.sources.scratch import scratch_path
@@ -78,7 +78,7 @@ def suppress_small_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write generalised profiles, blanked wherever fewer than five people look alike."""
     profiles = _generalised_profiles(spark, sf_dir)
     safe = anonymity.suppress_small_classes(profiles, QUASI_IDENTIFIERS, person="user_id", k=5)
-    released = deidentify(safe, PSEUDONYMS, KEYS).select(
+    released = deidentify(safe, PSEUDONYMS, job_keys(spark)).select(
         "profile_id", "user_id", "suppressed", *QUASI_IDENTIFIERS, "credit_grade"
     )
     return write_table(released, scratch_path(spark, "profiles"))
@@ -193,7 +193,7 @@ def attribute_inference_risk(spark: SparkSession, sf_dir: str) -> DataFrame:
 def release_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What the member template loses, merges and lets through, column by column."""
     users = read_table(spark, sf_dir, "users").drop("row_id")
-    return profile.release_profile(users, HASHED_MEMBERS, KEYS, users.columns)
+    return profile.release_profile(users, HASHED_MEMBERS, job_keys(spark), users.columns)
 
 
 RELEASE_PROFILE_SQL = "UNION ALL".join(
@@ -233,7 +233,7 @@ def approx_hot_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pseudonyms so frequent that their count gives them away, or overloads a partition."""
     activity = read_table(spark, sf_dir, "user_activity")
     names = ["user_id", "account_no", "ip_address"]
-    frequent = profile.frequent_pseudonyms(activity, names, KEYS["hash"], min_share=0.01)
+    frequent = profile.frequent_pseudonyms(activity, names, job_keys(spark)["hash"], min_share=0.01)
     return frequent.withColumnRenamed("share", "share_estimate")
 
 

@@ -18,14 +18,14 @@ from veilframe.queries.membership import (
     HASHED_ACTIVITY,
     HASHED_LEDGER,
     HASHED_MEMBERS,
-    KEYS,
-    NEXT_KEYS,
     PSEUDONYMS,
     SHIFT,
     TOKEN,
     WHOLE_SECONDS,
     WITHHOLD,
+    job_keys,
     named_view,
+    next_keys,
     release_view,
     report,
 )
@@ -114,10 +114,9 @@ def view_publish_replace(spark: SparkSession, sf_dir: str) -> DataFrame:
         Template("names", {"name": HASH}),
         Template("identifiers", {"user_id": HASH, "dob": WITHHOLD}),
     ]
+    in_place = {"input_view": view, "output_view": view}
     for name in (template.name for template in templates):
-        run_stage(
-            spark, templates, KEYS, name=name, input_view=view, output_view=view, template=name
-        )
+        run_stage(spark, templates, job_keys(spark), name=name, template=name, **in_place)
     return read_view(spark, view)
 
 
@@ -133,7 +132,7 @@ def view_publish_immutable(spark: SparkSession, sf_dir: str) -> DataFrame:
     template = HASHED_MEMBERS.only(["user_id", "name"])
     first = release_view(read_table(spark, sf_dir, "users"), template, immutable_views=True)
     try:
-        run_stage(spark, [template], NEXT_KEYS, **vars(first.settings))
+        run_stage(spark, [template], next_keys(spark), **vars(first.settings))
         refused = False
     except ViewExistsError as error:
         log.info("%s", error)
@@ -197,8 +196,8 @@ def transform_members_in_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Send members through an outside service ten at a time; it notes each call's `batch_rows`."""
     service = stand_ins.column_service(
         {
-            "user_id": stand_ins.hashed(KEYS["hash"]),
-            "name": stand_ins.hashed(KEYS["hash"]),
+            "user_id": stand_ins.hashed(job_keys(spark)["hash"]),
+            "name": stand_ins.hashed(job_keys(spark)["hash"]),
             "created": stand_ins.whole_seconds,
             "batch_rows": stand_ins.request_size,
         }

@@ -17,11 +17,11 @@ from veilframe.queries.membership import (
     HASH,
     HASHED_ACTIVITY,
     HASHED_MEMBERS,
-    KEYS,
     PSEUDONYMS,
     TOKEN,
     WHOLE_SECONDS,
     current_members,
+    job_keys,
     release_view,
     requests_of_kind,
 )
@@ -67,7 +67,8 @@ def stream_deduplicate(spark: SparkSession, sf_dir: str) -> DataFrame:
     template = Template("once", {"user_id": HASH, "account_no": HASH, "occurred_at": WHOLE_SECONDS})
     kept = ["activity_id", "user_id", "occurred_at", "kind", "account_no"]
     replay = _replay(spark, sf_dir, "user_activity", *kept)
-    return _appended(replay, deidentify_once(replay.stream, template, KEYS, ["activity_id"]))
+    released = deidentify_once(replay.stream, template, job_keys(spark), ["activity_id"])
+    return _appended(replay, released)
 
 
 STREAM_DEDUPLICATE_SQL = f"""
@@ -79,14 +80,15 @@ FROM user_activity
 
 def stream_enrich_and_suppress(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Release live activity with each member's age band, withholding those who asked to go."""
+    keys = job_keys(spark)
     ages = current_members(read_table(spark, sf_dir, "users"), "age").toDF("user_id", "age_band")
-    bands = deidentify(ages, Template("bands", {"user_id": HASH, "age_band": AGE_BANDS}), KEYS)
-    erased = deidentify(requests_of_kind(spark, sf_dir, "erase"), PSEUDONYMS, KEYS)
+    bands = deidentify(ages, Template("bands", {"user_id": HASH, "age_band": AGE_BANDS}), keys)
+    erased = deidentify(requests_of_kind(spark, sf_dir, "erase"), PSEUDONYMS, keys)
 
     # All three sides meet on pseudonyms, so the stored lookup holds no raw id.
     kept = ["activity_id", "user_id", "kind"]
     replay = _replay(spark, sf_dir, "user_activity", *kept)
-    live, past = (deidentify(raw, PSEUDONYMS, KEYS) for raw in (replay.stream, replay.table))
+    live, past = (deidentify(raw, PSEUDONYMS, keys) for raw in (replay.stream, replay.table))
     released = enrich_and_suppress(live, bands, erased, "user_id", like=past)
     return _appended(replay, released.select(*kept, "age_band"))
 
@@ -103,7 +105,7 @@ def stream_transform_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Send live notes through an outside service ten at a time, restarting if a call fails."""
     service = stand_ins.column_service(
         {
-            "user_id": stand_ins.hashed(KEYS["hash"]),
+            "user_id": stand_ins.hashed(job_keys(spark)["hash"]),
             "written_at": stand_ins.whole_seconds,
             "note_text": stand_ins.digits_masked(),
         }
@@ -123,7 +125,7 @@ FROM support_notes
 def stream_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep a de-identified member table current from the live change feed."""
     template = HASHED_MEMBERS.only(["user_id", "name", "age"])
-    release = Release(spark, scratch_path(spark, "members"), template, KEYS)
+    release = Release(spark, scratch_path(spark, "members"), template, job_keys(spark))
     members, checkpoint = CurrentRecords(release, key="user_id"), scratch_path(spark, "checkpoint")
 
     kept = ["update_id", "op", "changed_at", "user_id", "name", "active", "age"]

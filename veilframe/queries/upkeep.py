@@ -19,10 +19,10 @@ from veilframe.queries.membership import (
     HASHED_ACTIVITY,
     HASHED_LEDGER,
     HASHED_MEMBERS,
-    KEYS,
-    NEXT_KEYS,
     PSEUDONYMS,
     WITHHOLD,
+    job_keys,
+    next_keys,
     requests_of_kind,
 )
 from veilframe.sources.scratch import scratch_path
@@ -31,7 +31,7 @@ from veilframe.sources.tables import read_table, write_table
 
 
 def _new_release(spark: SparkSession, template: Template) -> Release:
-    return Release(spark, scratch_path(spark, template.name), template, KEYS)
+    return Release(spark, scratch_path(spark, template.name), template, job_keys(spark))
 
 
 def deidentify_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -59,7 +59,8 @@ FROM (SELECT user_id, name, dob, active, age, changed_at FROM winners WHERE op <
 
 def refresh_from_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Refresh the stored ledger from a later snapshot; give each record's outcome and values."""
-    ledger = SnapshotRelease(_new_release(spark, HASHED_LEDGER), "record_id", KEYS["hash"])
+    release = _new_release(spark, HASHED_LEDGER)
+    ledger = SnapshotRelease(release, key="record_id", fingerprint_key=release.keys["hash"])
     ledger.load(read_table(spark, sf_dir, "typed_records"))
     changes = ledger.refresh(read_table(spark, sf_dir, "typed_records_altered"))
     outcome = F.coalesce("outcome", F.lit("unchanged")).alias("outcome")
@@ -90,7 +91,7 @@ def deidentified_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write each member's history, with a new version only when a released value changes."""
     template = HASHED_MEMBERS.only(["user_id", "name", "age"])
     history = version_history(
-        deidentify(read_table(spark, sf_dir, "user_updates"), template, KEYS),
+        deidentify(read_table(spark, sf_dir, "user_updates"), template, job_keys(spark)),
         person="user_id",
         at="changed_at",
         sequence="update_id",
@@ -168,7 +169,7 @@ def reidentify_on_request(spark: SparkSession, sf_dir: str) -> DataFrame:
     release = _new_release(spark, template)
     release.create(activity)
     crosswalk = write_table(
-        build_crosswalk(activity, ["user_id", "account_no"], KEYS["hash"]),
+        build_crosswalk(activity, ["user_id", "account_no"], job_keys(spark)["hash"]),
         scratch_path(spark, "crosswalk"),
     )
 
@@ -198,8 +199,8 @@ def rotate_hash_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     activity = read_table(spark, sf_dir, "user_activity")
     release = _new_release(spark, PSEUDONYMS)
     release.create(activity.select("activity_id", "user_id", "kind"))
-    rotate_key(release, NEXT_KEYS, read_table(spark, sf_dir, "users"), person="user_id")
-    return Release(spark, release.root, PSEUDONYMS, NEXT_KEYS).read()
+    rotate_key(release, next_keys(spark), read_table(spark, sf_dir, "users"), person="user_id")
+    return Release(spark, release.root, PSEUDONYMS, next_keys(spark)).read()
 
 
 ROTATE_HASH_KEY_SQL = f"""
