@@ -2,8 +2,8 @@ import re
 from pathlib import Path
 
 
-def test_the_quick_start_runs(spark):
+def test_the_examples_run(spark, tmp_path):
     readme = Path(__file__).parents[1] / "README.md"
-    (example,) = re.findall(r"```python\n(.*?)```", readme.read_text(), re.DOTALL)
-    exec(example, {})
+    examples = re.findall(r"```python\n(.*?)```", readme.read_text(), re.DOTALL)
+    exec("\n".join(examples), {"folder": str(tmp_path)})
     spark.catalog.uncacheTable("released_members")
