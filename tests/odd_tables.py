@@ -55,7 +55,7 @@ SENTENCES = [
     *("İRIS şEN, İRIS ŞEN", "KAY 🙂 \u212aay 🙂"),
     *("a@b.c_d@e.f, x@y, @z.org, a.@b..c", "+1234567 +1 2345678"),
     *("+" + "1" * 40, "0099-1111 22223333", "1234.5.6.7890 1.2.3", f"id{HOT_ID}/{HOT_ID}0"),
-    *("00020 000000007 000000007", "\r\n", "z" * 20_000, "a@" + "b." * 5000 + "c"),
+    *("1.2.3.4", "00020 000000007 000000007", "\r\n", "z" * 20_000, "a@" + "b." * 5000 + "c"),
 ]
 TEXTS = [None, "", " ", "null", "a,b", "A,b", 'q"\\', "line\nbreak", "\x00\x1f🙂"]
 DOUBLES = [NAN, INFINITY, -INFINITY, -0.0, 0.0, 1e7, 5e-324, 0.1 + 0.2]

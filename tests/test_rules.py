@@ -23,6 +23,7 @@ from tests.support import (
 from veilframe import SettingsError, Template, deidentify, keyring, rules
 from veilframe.functions.hashing import padded_keys
 from veilframe.operators.discovery import draft_template
+from veilframe.operators.free_text import redact_and_count
 from veilframe.operators.quarantine import rule_faults
 from veilframe.sources.tables import read_table
 
@@ -309,6 +310,17 @@ def test_all_problems_of_template_settings_are_reported_together():
         assert mistake in found
 
 
+def test_the_shortest_details_are_counted(spark):
+    shortest = ["a@b.c", "+12345678", "0099111122223333", "1.2.3.4"]
+    counted = redact_and_count(one_column(spark, "string", shortest), "value").drop("user_id")
+    assert counted.collect() == [
+        ("[EMAIL]", 1, 0, 0, 0),
+        ("[PHONE]", 0, 1, 0, 0),
+        ("[CARD]", 0, 0, 1, 0),
+        ("[IP]", 0, 0, 0, 1),
+    ]
+
+
 def test_a_drafted_template_reaches_nested_details(spark):
     table = spark.sql(
         "SELECT 1 AS id, 'plain' AS kind, 'write to a@b.example' AS note, "

@@ -24,11 +24,24 @@ DETAIL_PATTERNS: dict[DetailKind, str] = {
     "ip": r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}",
 }
 
+# A character that every detail of a kind holds, and the length of its shortest form. Checking
+# these first spares most texts the pattern.
+_SIGNS = {"email": ("@", 5), "phone": ("+", 9), "card": ("", 16), "ip": (".", 7)}
+
+
+def has_detail(text: Column, kind: DetailKind) -> Column:
+    return _may_hold(text, kind) & text.rlike(DETAIL_PATTERNS[kind])
+
 
 def count_details(text: Column, kind: DetailKind) -> Column:
     """How many details of one kind a text holds; 0 for null."""
     found = F.regexp_count(text, F.lit(DETAIL_PATTERNS[kind]))
-    return F.when(text.contains("@") if kind == "email" else text.isNotNull(), found).otherwise(0)
+    return F.when(_may_hold(text, kind), found).otherwise(0)
+
+
+def _may_hold(text: Column, kind: DetailKind) -> Column:
+    sign, shortest = _SIGNS[kind]
+    return (F.octet_length(text) >= shortest) & text.contains(sign)
 
 
 def redact_details(text: Column, kinds: Sequence[DetailKind] = tuple(DETAIL_PATTERNS)) -> Column:
@@ -65,7 +78,7 @@ def mask_email(value: Column, mask: str = "*") -> Column:
 def ascii_lower(value: Column) -> Column:
     """Lower A to Z only, so the result is the same in every system and locale."""
     by_letter = F.translate(value, string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(F.octet_length(value) == F.length(value), F.lower(value)).otherwise(by_letter)
+    return F.when(value.rlike("[A-Z]"), by_letter).otherwise(value)
 
 
 def normalise_email(value: Column) -> Column:

@@ -110,7 +110,7 @@ def group_checksums(table: DataFrame, group: Column) -> DataFrame:
     sums = [F.pmod(F.sum(half), F.lit(Decimal(2**64))) for half in halves]
     digits = [F.lpad(F.conv(total.cast("string"), 10, 16), 16, "0") for total in sums]
     return table.groupBy(group.alias("group")).agg(
-        F.count("*").alias("rows"), F.lower(F.concat(*digits)).alias("checksum")
+        F.count("*").alias("rows"), F.concat(*digits).alias("checksum")
     )
 
 

@@ -1,13 +1,14 @@
 """Finds where a table holds contact and card details, and drafts a template for them."""
 
 from collections.abc import Iterator, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 from veilframe.functions.columns import any_of
-from veilframe.functions.text import DETAIL_PATTERNS
+from veilframe.functions.text import DETAIL_PATTERNS, has_detail
 from veilframe.plans.cells import Cells, element_type
 from veilframe.plans.rules import Each, Fields, Hash, Redact, Rule
 from veilframe.plans.template import Template
@@ -48,12 +49,9 @@ def _texts(path: str, cells: Cells) -> Iterator[tuple[str, Cells]]:
 
 
 def _finding(path: str, cells: Cells) -> Column:
-    def rows_matching(pattern: str) -> Column:
-        return F.count_if(cells.any(lambda text: text.rlike(pattern)))
-
-    filled = F.count_if(cells.any(lambda text: F.lit(True)))
-    details = [rows_matching(pattern) for pattern in DETAIL_PATTERNS.values()]
-    whole = rows_matching(_ONLY_A_DETAIL)
+    filled = F.count_if(cells.any(F.isnotnull))
+    details = [F.count_if(cells.any(partial(has_detail, kind=kind))) for kind in DETAIL_PATTERNS]
+    whole = F.count_if(cells.any(lambda text: text.rlike(_ONLY_A_DETAIL)))
     suggestion = F.when(2 * whole > filled, "hash").when(any_of(n > 0 for n in details), "redact")
     return F.struct(F.lit(path), filled, *details, whole, suggestion)
 
