@@ -1,16 +1,18 @@
 """Learned bands, adaptive bands, models and the name tagger on data whose answer is known."""
 
 import random
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import area_under_curve, least_squared_error, median_partition
-from tests.support import rows_of, values_of
+from tests.support import data_folder, rows_of, values_of
 from veilframe import Template, deidentify, rules
 from veilframe.operators.name_tagger import NameTagger
 from veilframe.risk.inference import infer_attribute
+from veilframe.sources.tables import read_table
 from veilframe.tuning.adaptive_bands import adaptive_bands
 from veilframe.tuning.learned_bands import as_rule, learn_bands
 from veilframe.tuning.utility import check_utility
@@ -102,6 +104,22 @@ def test_unseen_values_get_the_commonest_grade_and_no_training_gives_no_guess(sp
     assert untrained.guesses.select("guess", "confidence").collect() == [(None, None)]
 
 
+def test_the_tagger_finds_members_withheld_from_its_list(spark):
+    folder = data_folder("sf0.01")
+    notes = read_table(spark, folder, "support_notes")
+    half = read_table(spark, folder, "users").select("name").where("hash(name) % 2 = 0")
+    tagger = NameTagger.fit(notes, {"name": half}, person="user_id", text="note_text")
+    both = notes.withColumn("raw", F.col("note_text"))
+
+    listed, mention = set(values_of(half, "name")), "(?:Spoke with|A relative,) (.+?)(?: about|,)"
+    gone = [
+        not any(word in row["note_text"] for word in name.split())
+        for row in rows_of(tagger.redact(both, note="note_id", text="note_text"))
+        for name in set(re.findall(mention, row["raw"] or "")) - listed
+    ]
+    assert len(gone) > 50 and np.mean(gone) >= 0.95
+
+
 def test_the_tagger_finds_people_and_streets_that_it_never_saw(spark):
     # Notes, names and streets made up for the test.
     draw = random.Random(5)

@@ -25,7 +25,7 @@ from veilframe.sources.scratch import materialize
 log = logging.getLogger(__name__)
 
 _NO_KIND = 0
-_DOUBT_FROM_SHARE = 0.2
+_DOUBT_FROM_SHARE = 0.1
 _FEATURES_PER_WORD = len(words.FEATURES)
 _MOST_FEATURES = 2**19
 
@@ -62,10 +62,12 @@ class NameTagger:
         cls, notes: DataFrame, known: Mapping[str, DataFrame], *, person: str, text: str
     ) -> "NameTagger":
         """Learn from texts and, per kind such as "name", a one-column table of known phrases."""
-        vocabulary = materialize(words.everyday_words(notes, person, text), "vocabulary")
+        vocabulary = words.everyday_words(notes, person, text)
         contexts = words.contexts(notes.select(words.pieces(column(text))), vocabulary)
-        examples = materialize(_marked(contexts, list(known.values())), "examples")
-        return cls(list(known), vocabulary, _train(_without_doubtful(examples)))
+        phrases = list(known.values())
+        examples = materialize(_marked(contexts, phrases), "examples")
+        model = _train(_without_doubtful(examples, vocabulary, phrases))
+        return cls(list(known), vocabulary, model)
 
     def redact(self, notes: DataFrame, *, note: str, text: str) -> DataFrame:
         """Replace each find by its kind, such as [NAME], and count them in `names` and so on.
@@ -117,12 +119,23 @@ def _marked(contexts: DataFrame, known: Sequence[DataFrame]) -> DataFrame:
     return marked.groupBy(*words.FEATURES, label).agg(F.sum("count").alias("count"))
 
 
-def _without_doubtful(examples: DataFrame) -> DataFrame:
-    """Leave out unmarked words that look like marked ones: those are the people in no table."""
+def _without_doubtful(
+    examples: DataFrame, vocabulary: DataFrame, known: Sequence[DataFrame]
+) -> DataFrame:
+    """Leave out unmarked words that look like marked ones: those are the people in no table.
+
+    An everyday word that no known phrase holds is above doubt, whatever it looks like.
+    """
+    in_phrases = reduce(DataFrame.union, map(words.phrase_words, known))
+    personal = in_phrases.join(F.broadcast(vocabulary), "word", "semi").distinct()
+    harmless = vocabulary.join(personal, "word", "anti").toDF("harmless")
+
     is_marked = F.col("label") != _NO_KIND
     shares = examples.groupBy("look").agg(F.avg(is_marked.cast("int")).alias("share"))
-    judged = lookup_join(examples, shares, ["look"])
-    return judged.where(is_marked | (F.col("share") < _DOUBT_FROM_SHARE))
+    # There are only as many looks as combinations of three shapes.
+    judged = examples.join(F.broadcast(shares), "look")
+    judged = judged.join(F.broadcast(harmless), F.expr("own_word = harmless"), "left")
+    return judged.where(is_marked | F.isnotnull("harmless") | (F.col("share") < _DOUBT_FROM_SHARE))
 
 
 def _train(examples: DataFrame) -> WordModel:

@@ -1,9 +1,12 @@
 """Free text as words in their surroundings: the features that the name tagger learns from."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veilframe.functions.columns import column
+from veilframe.sources.scratch import materialize
 
 _LETTERS = r"\p{L}\p{M}\p{N}"
 _WORD = rf"[{_LETTERS}]++(?:['’-][{_LETTERS}]++)*+"
@@ -24,6 +27,7 @@ FEATURES = [
     *(f"{place}_gap" for place in _GAPS),
     *(f"{place}_shape" for place in _SHAPED),
     "look",
+    "word_and_look",
 ]
 
 
@@ -51,7 +55,15 @@ def everyday_words(notes: DataFrame, person: str, text: str) -> DataFrame:
     spread = used.groupBy("word").agg(users.alias("users"))
     is_plain = F.col("word").rlike(rf"\A\D{{1,{_LONGEST_EVERYDAY_WORD}}}\z")
     everyday = spread.where(F.when(F.col("users") >= _MIN_USERS_OF_A_WORD, is_plain))
-    return everyday.orderBy(F.desc("users"), "word").limit(_VOCABULARY_SIZE).select("word")
+    top = materialize(everyday.orderBy(F.desc("users"), "word").limit(_VOCABULARY_SIZE), "words")
+    # The bar rises with the amount of text, or in a large table most names would clear it.
+    bar = math.sqrt(top.agg(F.max("users")).first()[0] or 0) / 2
+    return top.where(F.col("users") >= bar).select("word")
+
+
+def phrase_words(phrases: DataFrame) -> DataFrame:
+    """Every `word` in a one-column table of phrases."""
+    return phrases.toDF("phrase").select(F.explode(_words_of(F.col("phrase"))).alias("word"))
 
 
 def word_pairs(phrases: DataFrame) -> DataFrame:
@@ -87,10 +99,10 @@ def contexts(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
         | {f"{side}_gap": _gap_kind(F.col("around")[index]) for side, index in _GAPS.items()}
     )
     before, own, after = (_folded(word[place]) for place in _SHAPED)
-    return rows.withColumns(
+    return rows.withColumn("look", _look()).withColumns(
         {
             "at": 2 * F.col("index") + 2,
-            "look": _look(),
+            "word_and_look": F.concat_ws(" ", "own_word", "look"),
             "before_pair": F.when(F.col("before_gap") == "", F.xxhash64(before, own)),
             "after_pair": F.when(F.col("after_gap") == "", F.xxhash64(own, after)),
         }
@@ -132,4 +144,4 @@ def _look() -> Column:
         stands_out = F.expr(f"{side}_gap = '' AND ({side}_word IS NULL OR {side}_shape != 'lower')")
         return F.when(stands_out, F.col(f"{side}_shape")).otherwise("none")
 
-    return F.concat_ws(" ", neighbour("before"), "own_word", "own_shape", neighbour("after"))
+    return F.concat_ws(" ", neighbour("before"), "own_shape", neighbour("after"))
