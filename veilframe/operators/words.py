@@ -54,11 +54,13 @@ def everyday_words(notes: DataFrame, person: str, text: str) -> DataFrame:
     users = F.least(*(F.approx_count_distinct(name, 0.1) for name in ("person", "text")))
     spread = used.groupBy("word").agg(users.alias("users"))
     is_plain = F.col("word").rlike(rf"\A\D{{1,{_LONGEST_EVERYDAY_WORD}}}\z")
-    everyday = spread.where(F.when(F.col("users") >= _MIN_USERS_OF_A_WORD, is_plain))
-    top = materialize(everyday.orderBy(F.desc("users"), "word").limit(_VOCABULARY_SIZE), "words")
+    shared = spread.where(F.when(F.col("users") >= _MIN_USERS_OF_A_WORD, is_plain))
+    shared = materialize(shared, "words")
+
     # The bar rises with the amount of text, or in a large table most names would clear it.
-    bar = math.sqrt(top.agg(F.max("users")).first()[0] or 0) / 2
-    return top.where(F.col("users") >= bar).select("word")
+    bar = math.sqrt(shared.agg(F.max("users")).first()[0] or 0) / 2
+    everyday = shared.where(F.col("users") >= bar).orderBy(F.desc("users"), "word")
+    return materialize(everyday.limit(_VOCABULARY_SIZE).select("word"), "vocabulary")
 
 
 def phrase_words(phrases: DataFrame) -> DataFrame:
