@@ -11,6 +11,7 @@ from veilframe.lifecycle.daily import DAY, DailyFolders
 from veilframe.operators.deidentify import deidentify
 from veilframe.operators.export import rows_to_json, stringify
 from veilframe.operators.linking import sample_by_person
+from veilframe.operators.partitioning import use_all_cores
 from veilframe.operators.quarantine import deidentify_strictly, type_strictly, write_outputs
 from veilframe.plans.batch_release import run_release
 from veilframe.plans.template import Template
@@ -77,7 +78,7 @@ def import_member_files(spark: SparkSession, files: str, output_folder: str) ->
 def deidentify_text_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the import table as delimited files, and release those through the quarantine."""
     files = scratch_path(spark, "member-files")
-    imports = read_table(spark, sf_dir, "user_imports")
+    imports = use_all_cores(read_table(spark, sf_dir, "user_imports"))
     write_delimited(imports.select(*(field.name for field in IMPORT_FIELDS)), files)
     return import_member_files(spark, files, scratch_path(spark, "members")).drop("file_name")
 
