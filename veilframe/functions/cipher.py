@@ -5,8 +5,7 @@ Stegers, "Format-Preserving Encryption", 2009) whose keyed function is SipHash-2
 Bernstein, 2012). This is pseudonymisation, not certified encryption: it is not NIST FF1, and
 short inputs have few possible tokens.
 
-The same network over Spark's sha2 takes six times as long, and would put a key that can restore
-raw values into the query plan.
+It runs in numpy because the same network over Spark's built-in sha2 takes over five times as long.
 """
 
 import numpy as np
