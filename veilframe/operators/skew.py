@@ -104,8 +104,12 @@ def repeat_rows(table: DataFrame, times: str) -> DataFrame:
     return pieces.repartition(tasks).withColumn("_copy", copies).drop("_left", "_copy")
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's own estimate of a table's size: that of its files for a scan, huge if unknown."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's own size estimate is within its broadcast limit."""
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(estimate)) <= limit
+    return estimated_bytes(table) <= limit

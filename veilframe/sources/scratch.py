@@ -1,6 +1,9 @@
 """Scratch space that every executor can reach and that outlives any of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 
@@ -8,26 +11,50 @@ from pyspark.sql import DataFrame, SparkSession
 
 from veilframe.errors import SettingsError
 from veilframe.session import is_local
-from veilframe.sources.files import fresh_path
+from veilframe.sources.files import Files, fresh_path
 
 _SETTING = "spark.checkpoint.dir"
 
+# For each open `intermediates` block, outermost first, the paths that end with it.
+_blocks: ContextVar[tuple[list[str], ...]] = ContextVar("blocks", default=())
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path inside the shared folder that `spark.checkpoint.dir` names."""
-    return fresh_path(_shared_folder(spark), label)
 
+def scratch_path(spark: SparkSession, label: str, keep: bool = False) -> str:
+    """A new path inside the shared folder that `spark.checkpoint.dir` names.
 
-def materialize(table: DataFrame, label: str = "step") -> DataFrame:
-    """Write an intermediate table once and read it back.
+    It is removed when the innermost `intermediates` block ends, or with `keep` the one around it.
+    """
+    path = fresh_path(_shared_folder(spark), label)
+    if blocks := _blocks.get()[: -1 if keep else None]:
+        blocks[-1].append(path)
+    return path
+
+
+def materialize(
+    table: DataFrame, label: str = "step", keep: bool = False, compression: str | None = None
+) -> DataFrame:
+    """Write an intermediate table to a `scratch_path` once and read it back.
 
     This cuts its lineage in a way that survives lost executors, and tells Spark its real size.
     """
-    path = scratch_path(table.sparkSession, label)
-    table.write.parquet(path)
+    path = scratch_path(table.sparkSession, label, keep)
+    table.write.parquet(path, compression=compression)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
+@contextmanager
+def intermediates(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that are made inside the block when it ends, well or badly."""
+    paths: list[str] = []
+    token = _blocks.set((*_blocks.get(), paths))
+    try:
+        yield
+    finally:
+        _blocks.reset(token)
+        for path in paths:
+            Files(spark, path).discard(path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     if folder := spark.conf.get(_SETTING, None) or spark.sparkContext.getCheckpointDir():
         return folder
