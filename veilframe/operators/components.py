@@ -55,8 +55,8 @@ def _contract(stars: DataFrame, leaders: DataFrame) -> DataFrame:
 def _local_stars(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
     """Ranges of distinct edges are of even size, even if most of them meet in one node."""
     ranks = [F.xxhash64(end, F.lit(seed)).alias(f"rank_{end}") for end in "ab"]
-    shares = edges.repartitionByRange(tasks, "a", "b").select("a", "b", *ranks)
-    return shares.mapInArrow(_stars_of_share, "node long, component long")
+    shares = edges.repartitionByRange(tasks, "a", "b") if tasks > 1 else edges.coalesce(1)
+    return shares.select("a", "b", *ranks).mapInArrow(_stars_of_share, "node long, component long")
 
 
 def _stars_of_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
