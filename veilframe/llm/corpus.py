@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veilframe.llm.texts import slices
+from veilframe.llm.texts import slices, whole_groups
 from veilframe.session import unless_set
 from veilframe.sources.scratch import intermediates
 
@@ -53,6 +53,20 @@ def map_slices(
     return table.mapInArrow(map_slice, schema)
 
 
+def map_groups(
+    table: DataFrame, key: str, function: Callable[[pa.RecordBatch], dict], schema: str
+) -> DataFrame:
+    """Apply a function to batches of whole groups, sorted by an integer `key`.
+
+    Unlike `applyInArrow`, one call takes many small groups. The caller bounds a group's size.
+    """
+
+    def map_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch(function(rows)) for rows in whole_groups(batches, key))
+
+    return table.repartition(key).sortWithinPartitions(key).mapInArrow(map_group, schema)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Compute a value once per row, where Spark would repeat it for each element of a lambda."""
     return F.transform(F.array(value), body)[0]

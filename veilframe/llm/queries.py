@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from veilframe.llm.decontamination import find_contamination
 from veilframe.llm.mixing import Mix, cycled_weights, plan_mix
+from veilframe.llm.near_duplicates import Similarity, find_near_duplicates
 from veilframe.llm.quality_classifier import fit_quality_classifier
 from veilframe.llm.quality_rules import fit_ngram_model
+from veilframe.llm.repeated_bytes import remove_repeated_bytes
+from veilframe.llm.sentence_spans import remove_repeated_spans
+from veilframe.llm.similar_lines import remove_similar_lines
 from veilframe.llm.token_files import read_token_files, write_token_files
 from veilframe.llm.toxicity import ToxicityModel, fit_toxicity
 from veilframe.operators.partitioning import use_all_cores
@@ -28,12 +32,38 @@ def benchmark_overlaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     return find_contamination(_documents(spark, sf_dir), read_table(spark, sf_dir, "benchmark"))
 
 
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Give every document the least id that it reaches through documents 85% alike."""
+    return find_near_duplicates(_documents(spark, sf_dir), Similarity(threshold=0.85))
+
+
+def without_similar_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Return every document without the lines that resemble an earlier line."""
+    return remove_similar_lines(_documents(spark, sf_dir))
+
+
+def without_repeated_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Return every document without the runs of sentences that have occurred before."""
+    return remove_repeated_spans(_documents(spark, sf_dir))
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Say how many words the training mix takes from every document."""
     docs = _documents(spark, sf_dir)
     return planned_mix(docs).report(docs)
 
 
+def repeated_byte_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Describe what is left of every document without the 100-byte strings seen before."""
+    return remove_repeated_bytes(_documents(spark, sf_dir), min_length=100).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every document for toxicity, with a third of the labels held out."""
     docs = _documents(spark, sf_dir)
@@ -74,7 +104,7 @@ def stored_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
     The vocabulary lies in `tokenizer_dir`, by default the folder that TOKENIZER_DIR names.
     """
     spark, folder = docs.sparkSession, tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    path = scratch_path(spark, "token-files")
+    path = scratch_path(spark, "token-files", keep=True)
     write_token_files(docs, path, os.path.join(folder, TOKENIZER_FILE), END_ID)
     stored = read_token_files(spark, path)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -89,10 +89,28 @@ def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterat
     """Cut batches into runs of whole rows with about `size` bytes of `text`."""
     for batch in batches:
         before = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
-        for start, end in pairwise([*np.flatnonzero(changes(before // size)), len(batch)]):
+        for start, end in group_bounds(before // size):
             yield batch.slice(start, end - start)
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Cut batches that are sorted by `key` into small runs, but never inside a group."""
+    held: list[pa.RecordBatch] = []
+    for rows in slices(batches, SLICE_BYTES // 4):
+        last_group = np.flatnonzero(changes(rows[key].to_numpy()))[-1]
+        if last_group or held and held[-1][key][-1] != rows[key][0]:
+            yield pa.concat_batches([*held, rows.slice(0, last_group)])
+            held = []
+        held.append(rows.slice(last_group))
+    if held:
+        yield pa.concat_batches(held)
+
+
+def group_bounds(keys: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The start and end of each run of equal keys."""
+    return pairwise([*np.flatnonzero(changes(keys)).tolist(), len(keys)])
+
+
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     """Where groups of these sizes start, and where the last ends: [2, 3] gives [0, 2, 5]."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
