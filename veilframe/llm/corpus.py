@@ -28,11 +28,12 @@ _STEP_SETTINGS = {
 def keyed(docs: DataFrame) -> DataFrame:
     """`doc_id`, a non-null `text`, the `KEY` columns, and the whole input `row` as a struct."""
     doc_id, text = F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit(""))
+    checksum = F.shiftrightunsigned(F.hash(text), 1)
     return docs.select(
         doc_id.alias("doc_id"),
         text.alias("text"),
         F.coalesce(doc_id, F.lit(_LAST_ID)).alias("doc"),
-        F.hash(text, doc_id.isNull()).alias("version"),
+        F.when(doc_id.isNull(), checksum).otherwise(-1 - checksum).alias("version"),
         F.struct("*").alias("row"),
     )
 
