@@ -32,7 +32,7 @@ from veilframe.llm.training import FOLDS, Calibration, labelled_texts
 from veilframe.sources.scratch import materialize
 
 _WORD_BYTES = (string.ascii_lowercase + string.digits).encode() + bytes(range(0x80, 0x100))
-_STEM_BYTES = (4, 6)
+_STEM_BYTES = (6, 4)
 _CONTEXT_WORDS = 3
 
 # The prior weighs this share of the training words.
@@ -63,30 +63,37 @@ class Lexicon:
     other: float
 
     @classmethod
-    def of(cls, terms: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> "Lexicon":
-        """From each term's clean and toxic counts, and the same two counts of all words."""
+    def of(cls, lineages: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> "Lexicon":
+        """From each term's clean and toxic counts, and the same two counts of all words.
+
+        A row of `lineages` is a term followed by its ever shorter stems, padded in front with -1.
+        A stem is judged on the words that no longer term has accounted for.
+        """
+        terms, levels = lineages.max(axis=1), (lineages < 0).sum(axis=1)
         if not totals.all():
             return cls(terms[:0], np.zeros(0), -1.0)
-        seen, lifted = counts.sum(axis=1, keepdims=True), totals * [1, _MIN_LIFT]
-        expected = np.maximum(seen, 1) * lifted / lifted.sum()
-        evidence = (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=1)
-        shares = (counts + _PRIOR_SHARE * seen) / (totals + _PRIOR_SHARE * totals.sum())
-        chosen = (counts[:, 1] > expected[:, 1]) & (evidence >= _MIN_EVIDENCE)
-
-        # Stems overlap their words, so the kind of term that covers most stands for all.
-        kinds = [chosen & (terms >> 56 == kind) for kind in (0, *_STEM_BYTES)]
-        listed = np.max([counts[kind].sum(axis=0) for kind in kinds], axis=0)
-        clean_rest, toxic_rest = (totals - listed + 1) / (totals + 1)
+        order, counts, chosen = np.argsort(terms), counts.copy(), np.zeros(len(terms), bool)
+        for level in range(lineages.shape[1]):
+            found = (levels == level) & _is_telling(counts, totals)
+            chosen |= found
+            for stems in lineages[found, level + 1 :].T:
+                nearest = order[np.searchsorted(terms[order][:-1], stems)]
+                np.subtract.at(counts, nearest, counts[found] * (terms[nearest] == stems)[:, None])
+
+        order = order[chosen[order]]
+        prior = _PRIOR_SHARE * counts[order].sum(axis=1, keepdims=True)
+        clean, toxic = ((counts[order] + prior) / (totals + _PRIOR_SHARE * totals.sum())).T
+        clean_rest, toxic_rest = (totals - counts[order].sum(axis=0) + 1) / (totals + 1)
         other = min(np.log(toxic_rest / clean_rest), -1e-3)
-        return cls(terms[chosen], np.log(shares[chosen, 1] / shares[chosen, 0]), float(other))
+        return cls(terms[order], np.log(toxic / clean), float(other))
 
     def segments(self, column: pa.Array) -> Segments:
         texts, starts, terms = _terms(column)
         scores = np.zeros(len(starts))
-        for term in terms if len(self.terms) else []:
+        for term in reversed(terms) if len(self.terms) else []:
             nearest = np.searchsorted(self.terms[:-1], term)
             listed = np.flatnonzero(self.terms.take(nearest) == term)
-            scores[listed] = np.maximum(scores[listed], self.log_odds[nearest[listed]])
+            scores[listed] = self.log_odds[nearest[listed]]
 
         n_words, hits = texts.count(starts), np.flatnonzero(scores)
         owners = texts.owners(starts[hits])
@@ -214,13 +221,22 @@ def maximal_segments(
     return [(segment.first, segment.last, segment.after - segment.before) for segment in found]
 
 
+def _is_telling(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """A likelihood-ratio test of whether terms exceed the least lift that is of interest."""
+    lifted = totals * [1, _MIN_LIFT]
+    expected = np.maximum(counts.sum(axis=1, keepdims=True), 1) * lifted / lifted.sum()
+    evidence = (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=1)
+    return (counts[:, 1] > expected[:, 1]) & (evidence >= _MIN_EVIDENCE)
+
+
 def _terms(column: pa.Array) -> tuple[Texts, np.ndarray, list[np.ndarray]]:
-    """The words' starts, and their hashes and stems. A term's top byte is its stem size, or 0."""
+    """The words' starts, and their hashes and stems as numbers: the longer, the greater."""
     texts = Texts.of(pc.utf8_lower(column))
     starts, ends = texts.runs(texts.is_any_of(_WORD_BYTES))
     heads = texts.heads(starts, ends - starts).view(np.int64)
     stems = [heads & (1 << 8 * size) - 1 | size << 56 for size in _STEM_BYTES]
-    return texts, starts, [(texts.hashes(starts, ends) >> 8).view(np.int64), *stems]
+    words = (texts.hashes(starts, ends) >> 2).view(np.int64) | 1 << 62
+    return texts, starts, [words, *stems]
 
 
 def _uses(rows: pa.RecordBatch) -> dict:
@@ -243,7 +259,7 @@ def _uses(rows: pa.RecordBatch) -> dict:
 
 
 def _count_terms(sample: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The terms that lean toxic, their counts by fold and label, and the totals of all words.
+    """Lineages of the terms that lean toxic, their counts by fold and label, and the totals.
 
     A word counts once per context, so copies of a document or a line add no evidence.
     """
@@ -259,11 +275,10 @@ def _count_terms(sample: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     totals = np.array([count or 0 for count in words.agg(summed).first()[0]]).reshape(FOLDS, 2)
     clean, toxic = (sum(F.col("counts")[number] for number in cells[label::2]) for label in (0, 1))
     all_clean, all_toxic = map(float, totals.sum(axis=0))
-    terms = words.select(F.explode(F.array(*kinds)).alias("term"), "counts").groupBy("term")
-    leaning = terms.agg(summed).where((toxic > 1) & (toxic * all_clean > clean * all_toxic))
-    found = leaning.toArrow().sort_by("term")
+    terms = words.rollup(*reversed(kinds)).agg(summed).fillna(-1)
+    found = terms.where((toxic > 1) & (toxic * all_clean > clean * all_toxic)).toArrow()
     by_cell = pc.list_flatten(found["counts"]).to_numpy().reshape(-1, FOLDS, 2)
-    return found["term"].to_numpy(), by_cell, totals
+    return np.column_stack([found[kind].to_numpy() for kind in kinds]), by_cell, totals
 
 
 def _cross_validate(sample: DataFrame, lexicons: list[Lexicon]) -> tuple[Segments, np.ndarray]:
