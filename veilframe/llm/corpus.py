@@ -73,6 +73,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def once(value: Column) -> Column:
+    """Compute a value before a later explode, where generated code would repeat it for each row."""
+    return let(value, lambda computed: computed)
+
+
 @contextmanager
 def steps(spark: SparkSession) -> Iterator[None]:
     """A block of steps whose shuffle files and intermediate tables do not outlast their use."""

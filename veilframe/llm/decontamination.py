@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veilframe.errors import require
-from veilframe.llm.corpus import KEY, keyed, let, steps, without
+from veilframe.llm.corpus import KEY, keyed, let, once, steps, without
 from veilframe.sources.scratch import materialize
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -97,7 +97,8 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> Data
             items, item_seeds = items.hint("merge"), item_seeds.hint("merge")
 
         texts = keyed(docs).select(*KEY, "text")
-        hits = _seeds(texts.withColumn("words", _words()), KEY, seeds).join(item_seeds, "seed")
+        split = texts.select("doc", once(F.col("version")).alias("version"), _words().alias("words"))
+        hits = _seeds(split, KEY, seeds).join(item_seeds, "seed")
         shift = (F.col("place") - F.col("item_place")).alias("shift")
         aligned = hits.select(*KEY, "item", shift).distinct().join(items, "item")
         alignment = F.struct("item", "shift", F.size("words").alias("length"))
