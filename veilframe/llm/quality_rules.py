@@ -30,6 +30,7 @@ _FIBONACCI = np.uint32(0x9E3779B1)
 _SCALE = 100.0
 _PENALTY = 1e-3
 _ITERATIONS = 30
+_SUREST_MARGIN = 8.0
 
 # Fewer rows of either label than this say too little about probabilities to correct them.
 _MIN_CALIBRATION_ROWS = 5
@@ -46,10 +47,11 @@ class Thresholds:
 
 @dataclass(frozen=True)
 class NgramQualityModel:
-    """One weight per hash bucket, and the curve from their sum to a probability."""
+    """One weight per hash bucket, an intercept, and the curve from their sum to a probability."""
 
     weights: np.ndarray
-    calibration: Calibration
+    intercept: float
+    calibration: Calibration = Calibration(slope=1.0)
 
     def apply_rules(self, docs: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
         """Judge every row on its own, whatever its id. Words lie between ASCII white space.
@@ -88,11 +90,13 @@ class NgramQualityModel:
         return {"doc_id": rows["doc_id"], **measured.base_counts(), "score": score}
 
     def _margins(self, measured: Measured) -> np.ndarray:
+        """Log-odds, held within bounds so that blatant texts do not flatten the curve."""
         size = len(measured.texts)
-        return sum(
+        log_odds = self.intercept + sum(
             np.bincount(owners, self.weights.take(buckets), size) * _unit(owners, size)
             for owners, buckets in _hashed_ngrams(measured)
         )
+        return _SUREST_MARGIN * np.tanh(log_odds / _SUREST_MARGIN)
 
 
 def fit_ngram_model(
@@ -109,15 +113,15 @@ def fit_ngram_model(
         if fitting.select("label").distinct().count() < 2:
             known = sample.select("label").toArrow()["label"].to_numpy()
             constant = Calibration.fit(np.zeros(len(known)), known)
-            return NgramQualityModel(np.zeros(1 << _BITS), constant)
+            return NgramQualityModel(np.zeros(1 << _BITS), 0.0, constant)
 
         schema = StructType().add("label", "integer").add("features", VectorUDT())
         cores = docs.sparkSession.sparkContext.defaultParallelism
         regression = LogisticRegression(
             maxIter=_ITERATIONS, regParam=_PENALTY, standardization=False
         ).fit(map_slices(fitting.coalesce(cores), _vectors, schema))
-        as_fitted = Calibration(1.0, regression.intercept)
-        return NgramQualityModel(regression.coefficients.toArray(), as_fitted).calibrated(unseen)
+        model = NgramQualityModel(regression.coefficients.toArray(), regression.intercept)
+        return model.calibrated(unseen)
 
 
 def _hashed_ngrams(measured: Measured) -> Iterator[tuple[np.ndarray, np.ndarray]]:
