@@ -35,6 +35,11 @@ def text_where(condition: Column, costly_text: Column) -> Column:
     return F.when(condition, F.coalesce(costly_text, F.lit("")))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Compute a value once per row, where Spark would repeat it for each use inside a lambda."""
+    return F.transform(F.array(value), body)[0]
+
+
 def within_lists(function: Callable[..., Column], depth: int, *values: Column) -> Column:
     """Apply a function of one or two values to the elements `depth` lists deep."""
     if depth == 0:
