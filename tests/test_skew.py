@@ -10,7 +10,7 @@ from tests.brute_force import components
 from tests.support import assert_same_rows, plan_of, rows_of, settings
 from veilframe.operators.components import connected_components
 from veilframe.operators.ordered import OrderedGroups
-from veilframe.operators.skew import find_hot_keys, latest, lookup_join, repeat_rows
+from veilframe.operators.skew import PIECES, find_hot_keys, latest, lookup_join, repeat_rows
 
 pytestmark = pytest.mark.usefixtures("as_if_huge")
 
@@ -32,7 +32,7 @@ def largest_partition(table) -> int:
 
 def test_only_heavy_keys_are_hot(spark, skewed):
     hot = find_hot_keys(skewed, ["key"])
-    assert {row.key for row in skewed.where(hot.is_hot).collect()} == {7, None}
+    assert dict(hot.mark(skewed).dropna(subset=PIECES).drop("value").collect()) == {7: 16, None: 8}
     assert not find_hot_keys(spark.range(1000), ["id"])
 
 
@@ -51,6 +51,21 @@ def test_salting_spreads_even_exact_copies(spark, skewed):
         assert largest_partition(lookup_join(skewed, lookup, ["key"], "left")) < 250
 
 
+def test_a_key_inside_one_partition_is_spread_too(spark):
+    rows = spark.range(2000, numPartitions=1).selectExpr("7L AS key", "id")
+    with settings(spark, EXACT_PARTITIONS):
+        assert largest_partition(lookup_join(rows, spark.range(500).toDF("key"), ["key"])) < 400
+
+
+@pytest.mark.parametrize("broadcast_rows", [10_000, 10])
+def test_any_number_of_hot_keys_is_split(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("veilframe.operators.skew._BROADCAST_ROWS", broadcast_rows)
+    rows = spark.range(2500 * 50).selectExpr("id % 2500 AS key")
+    marked = find_hot_keys(rows, ["key"]).mark(rows)
+    assert marked.select(PIECES).distinct().collect() == [(2,)]
+    assert ("Broadcast" in plan_of(marked)) == (broadcast_rows > 2500)
+
+
 def test_a_small_lookup_is_broadcast_without_sampling(spark, skewed):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
         plan = plan_of(lookup_join(skewed, spark.range(5).toDF("key"), ["key"], "left"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from veilframe.functions.columns import columns
-from veilframe.operators.skew import find_hot_keys
+from veilframe.operators.skew import PIECES, broadcast_if_few, find_hot_keys
 from veilframe.session import shuffle_partitions
 from veilframe.sources.scratch import materialize
 
@@ -43,12 +43,12 @@ class OrderedGroups:
         if not hot_keys:
             return cls(key, order, rows)
         # Both halves read the rows, and cutting ranges reads them once more.
-        rows = materialize(rows, "groups")
+        rows, is_hot = materialize(hot_keys.mark(rows), "groups"), F.isnotnull(PIECES)
         ranges = max(shuffle_partitions(rows.sparkSession), hot_keys.pieces)
-        cut = rows.where(hot_keys.is_hot).repartitionByRange(ranges, *columns([*key, *order]))
+        cut = rows.where(is_hot).drop(PIECES).repartitionByRange(ranges, *columns([*key, *order]))
         # Ranges come from a sample, so they are written down before anything depends on them.
         hot = materialize(cut.withColumn(_RANGE, F.spark_partition_id()), "ranges")
-        return cls(key, order, rows.where(~hot_keys.is_hot), hot, ranges)
+        return cls(key, order, rows.where(~is_hot).drop(PIECES), hot, ranges)
 
     def rows(self) -> DataFrame:
         if self.hot is None:
@@ -108,8 +108,8 @@ class OrderedGroups:
         carried = self.hot.groupBy(*key, _RANGE).agg(summary.alias(_CARRIED))
         carried = carried.withColumn(_CARRIED, across(F.col(_CARRIED), ranges))
         in_range = within(Window.partitionBy(*key, _RANGE).orderBy(*order))
-        # One row per hot key and range: both are limited in number, so this can be broadcast.
-        hot = self.hot.join(F.broadcast(carried), [*self.key, _RANGE])
+        # A row ends at a cut or at the end of a key, and there are fewer hot keys than ranges.
+        hot = self.hot.join(broadcast_if_few(carried, 2 * self.ranges), [*self.key, _RANGE])
         # Rows of one key compress so well that Spark would merge the ranges if left to choose.
         hot = hot.repartition(self.ranges, *key, _RANGE)
         hot = hot.withColumn(name, combine(in_range, F.col(_CARRIED))).drop(_CARRIED)

@@ -1,23 +1,24 @@
 """Joins and reductions that stay balanced when one key holds a large share of the rows."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import AtomicType, StructType, VariantType
 
 from veilframe.functions.columns import column, columns
 from veilframe.session import shuffle_partitions
+from veilframe.sources.scratch import materialize
 
 ROWS_PER_TASK_SETTING = "spark.veilframe.rowsPerTask"
+PIECES = "_hot_pieces"
 
 _DEFAULT_ROWS_PER_TASK = 500_000
 _SAMPLED_PER_TASK = 200
-_MOST_HOT_KEYS = 2_000
-_MOST_PIECES = 10_000
+_BROADCAST_ROWS = 2_000_000
+_CHECKSUM = "_hot_checksum"
 _SALT = "_salt"
 
 
@@ -26,37 +27,42 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(_DEFAULT_ROWS_PER_TASK)))
 
 
+def broadcast_if_few(table: DataFrame, rows: int) -> DataFrame:
+    """Broadcast a table of a few numbers a row if `rows` bounds it low enough, else shuffle it."""
+    return F.broadcast(table) if rows <= _BROADCAST_ROWS else table.hint("merge")
+
+
 @dataclass(frozen=True)
 class HotKeys:
-    """Keys with too many rows for one task, known by checksum so that no plan holds a value."""
+    """All `count` keys with too many rows for one task, which together need `pieces` tasks.
+
+    They are kept as a table of checksums, so that no plan holds a value.
+    """
 
     key: StructType
-    checksums: Sequence[int]
+    table: DataFrame
+    count: int
     pieces: int
 
-    @property
-    def is_hot(self) -> Column:
-        """Whether a row has a hot key, in any table with the key's columns."""
+    def mark(self, rows: DataFrame) -> DataFrame:
+        """Add to any table with the key's columns the PIECES of its key; null unless that is hot."""
         values = (column(field.name).try_cast(field.dataType) for field in self.key)
-        return F.xxhash64(*values).isin(*self.checksums)
+        listed = broadcast_if_few(self.table, self.count)
+        return rows.join(listed, F.xxhash64(*values) == F.col(_CHECKSUM), "left").drop(_CHECKSUM)
 
 
 def find_hot_keys(table: DataFrame, key: Sequence[str]) -> HotKeys | None:
-    """Find hot keys in a sample of the key columns, and into how many pieces to cut the largest.
-
-    The answer only steers where rows go. A key that it leaves out is handled like any other, and
-    holds either few rows or under a two-thousandth of the table.
-    """
+    """Find the hot keys in a sample of the key columns. The answer only steers where rows go."""
     allowed = rows_per_task(table.sparkSession)
     fraction = min(1.0, _SAMPLED_PER_TASK / allowed)
-    counts = table.sample(fraction, seed=0).groupBy(F.xxhash64(*columns(key))).count()
-    hot = counts.where(F.col("count") > allowed * fraction).orderBy(F.desc("count"))
-    found = hot.limit(_MOST_HOT_KEYS).collect()
-    if not found:
+    sampled = table.sample(fraction, seed=0).groupBy(F.xxhash64(*columns(key)).alias(_CHECKSUM))
+    pieces = F.ceil(F.count("*") / (allowed * fraction)).cast("int")
+    hot = sampled.agg(pieces.alias(PIECES)).where(F.col(PIECES) > 1)
+    count, total = hot.agg(F.count("*"), F.sum(PIECES)).first()
+    if not count:
         return None
-    pieces = math.ceil(found[0]["count"] / (allowed * fraction))
     schema = table.select(*columns(key)).schema.toNullable()
-    return HotKeys(schema, [checksum for checksum, _ in found], min(pieces, _MOST_PIECES))
+    return HotKeys(schema, materialize(hot, "hot-keys"), count, total)
 
 
 def lookup_join(
@@ -69,18 +75,25 @@ def lookup_join(
     """Join skewed rows to a lookup table of any size, with the result of a plain join.
 
     A lookup under Spark's broadcast limit is left for Spark to broadcast. Otherwise the rows of
-    each hot key are salted over many tasks, and only that key's lookup rows are repeated. A stream
-    cannot be sampled, so for a stream pass a batch table that it resembles as `like`.
+    each hot key are salted over as many tasks as it needs, and only that key's lookup rows are
+    repeated. `like` is a table with the same keys as `rows` that is cheaper to sample.
     """
     key, sampled = list(key), rows if like is None else like
     if fits_broadcast(lookup) or sampled.isStreaming or not (hot := find_hot_keys(sampled, key)):
         return rows.join(lookup, key, how)
 
-    # The input partition salts exact copies of a row too, and is the same when a task is retried.
-    salt = F.when(hot.is_hot, F.spark_partition_id() % hot.pieces).otherwise(0)
-    last_salt = F.when(hot.is_hot, hot.pieces - 1).otherwise(0)
-    repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
-    return rows.withColumn(_SALT, salt).join(repeated, [*key, _SALT], how).drop(_SALT)
+    # The values spread a key that lies in one partition, and the partition spreads exact copies.
+    # Both are the same when a task is retried.
+    values = [
+        column(field.name)
+        for field in rows.schema
+        if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
+    ]
+    salt = F.coalesce(F.pmod(F.hash(F.spark_partition_id(), *values), PIECES), F.lit(0))
+    salts = F.explode(F.sequence(F.lit(0), F.coalesce(PIECES, F.lit(1)) - 1))
+    salted = hot.mark(rows).withColumn(_SALT, salt).drop(PIECES)
+    repeated = hot.mark(lookup).withColumn(_SALT, salts).drop(PIECES)
+    return salted.join(repeated, [*key, _SALT], how).drop(_SALT)
 
 
 def latest(table: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
