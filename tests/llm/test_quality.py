@@ -6,10 +6,11 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.corpora import Writer, labels_of, odd_documents, table_of
 from tests.support import assert_same_rows, rows_of
+from veilframe.functions.logistic import sigmoid
 from veilframe.llm.boosting import Boosting, Forest
 from veilframe.llm.quality_classifier import document_statistics, fit_quality_classifier
 from veilframe.llm.quality_rules import fit_ngram_model
-from veilframe.llm.training import Calibration, labelled_texts, sigmoid
+from veilframe.llm.training import Calibration, labelled_texts
 
 
 def mixed_quality(seed: int, count: int) -> list:

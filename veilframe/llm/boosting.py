@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from veilframe.llm.training import sigmoid
+from veilframe.functions.logistic import sigmoid
 
 
 @dataclass(frozen=True)

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from veilframe.functions.columns import let
 from veilframe.llm.texts import slices, whole_groups
 from veilframe.session import unless_set
 from veilframe.sources.scratch import intermediates
@@ -22,6 +23,8 @@ _STEP_SETTINGS = {
     # Each step ends in a written table, so nothing reads its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    # Those tables hold hashes and texts, for which a dictionary is only built to be thrown away.
+    "parquet.enable.dictionary": "false",
 }
 
 
@@ -68,11 +71,6 @@ def map_groups(
     return table.repartition(key).sortWithinPartitions(key).mapInArrow(map_group, schema)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Compute a value once per row, where Spark would repeat it for each element of a lambda."""
-    return F.transform(F.array(value), body)[0]
-
-
 def once(value: Column) -> Column:
     """Compute a value before a later explode, where generated code would repeat it for each row."""
     return let(value, lambda computed: computed)

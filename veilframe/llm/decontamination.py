@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veilframe.errors import require
-from veilframe.llm.corpus import KEY, keyed, let, once, steps, without
+from veilframe.functions.columns import let
+from veilframe.llm.corpus import KEY, keyed, once, steps, without
 from veilframe.sources.scratch import materialize
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"

@@ -5,20 +5,19 @@ frequencies of their word and character n-grams, hashed into a fixed number of w
 is linear in those frequencies, so scoring is one table lookup per n-gram and builds no vectors.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from veilframe.functions.logistic import fit_logistic
 from veilframe.llm.corpus import keyed, map_slices, steps
 from veilframe.llm.text_statistics import BASE_COUNTS, Measured
-from veilframe.llm.texts import Texts, changes, ngrams, offsets_of
+from veilframe.llm.texts import Texts, changes, ngrams, slices
 from veilframe.llm.training import Calibration, labelled_texts
 from veilframe.sources.scratch import materialize
 
@@ -30,6 +29,7 @@ _FIBONACCI = np.uint32(0x9E3779B1)
 _SCALE = 100.0
 _PENALTY = 1e-3
 _ITERATIONS = 30
+_BYTES_PER_SHARD = 4 << 20
 _SUREST_MARGIN = 8.0
 
 # Fewer rows of either label than this say too little about probabilities to correct them.
@@ -104,24 +104,25 @@ def fit_ngram_model(
 ) -> NgramQualityModel:
     """Learn from at most `max_training_rows` documents whose `label` is 1 (good) or 0.
 
-    Four fifths fit the weights and the rest calibrate them. Without examples of both kinds,
-    every text gets the share of good labels, smoothed towards one half.
+    Four fifths fit the weights: tasks fit shards of a few megabytes, and their weights are averaged
+    (Mann et al., 2009). The rest calibrate them. Without examples of both kinds, every text gets
+    the share of good labels, smoothed towards one half.
     """
+    weights = np.zeros((1 << _BITS) + 1)
     with steps(docs.sparkSession):
         sample = materialize(labelled_texts(docs, labels, max_training_rows, seed), "sample")
         fitting, unseen = sample.where("fold > 0"), sample.where("fold = 0")
-        if fitting.select("label").distinct().count() < 2:
+        kinds, size = fitting.agg(F.count_distinct("label"), F.sum(F.octet_length("text"))).first()
+        if kinds < 2:
             known = sample.select("label").toArrow()["label"].to_numpy()
-            constant = Calibration.fit(np.zeros(len(known)), known)
-            return NgramQualityModel(np.zeros(1 << _BITS), 0.0, constant)
+            return NgramQualityModel(weights[:-1], 0.0, Calibration.fit(np.zeros(len(known)), known))
 
-        schema = StructType().add("label", "integer").add("features", VectorUDT())
-        cores = docs.sparkSession.sparkContext.defaultParallelism
-        regression = LogisticRegression(
-            maxIter=_ITERATIONS, regParam=_PENALTY, standardization=False
-        ).fit(map_slices(fitting.coalesce(cores), _vectors, schema))
-        model = NgramQualityModel(regression.coefficients.toArray(), regression.intercept)
-        return model.calibrated(unseen)
+        shards = math.ceil((size + 1) / _BYTES_PER_SHARD)
+        sharded = fitting.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(shards)))
+        fitted = sharded.groupBy("shard").applyInArrow(_fit_shard, "place long, weight double")
+        places, totals = fitted.groupBy("place").sum("weight").toArrow()
+        weights[places.to_numpy()] = totals.to_numpy() / shards
+        return NgramQualityModel(weights[:-1], float(weights[-1])).calibrated(unseen)
 
 
 def _hashed_ngrams(measured: Measured) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -147,19 +148,23 @@ def _unit(owners: np.ndarray, size: int) -> np.ndarray:
     return _SCALE / np.maximum(np.diff(np.searchsorted(owners, np.arange(size + 1))), 1)
 
 
-def _vectors(rows: pa.RecordBatch) -> dict:
-    """The frequencies as Spark ML's sparse vectors, in their stored form."""
-    size, kinds = len(rows), list(_hashed_ngrams(Measured(Texts.of(rows["text"]))))
+def _fit_shard(shard: pa.Table) -> pa.Table:
+    """The weights that are not zero, and in the last place the intercept."""
+    shard, parts, before = shard.sort_by("doc_id"), [], 0
+    for rows in slices(shard.to_batches()):
+        owners, *cells = _frequencies(rows["text"])
+        parts.append((owners + before, *cells))
+        before += len(rows)
+    matrix, labels = map(np.concatenate, zip(*parts)), shard["label"].to_numpy()
+    weights = fit_logistic(*matrix, labels, 1 << _BITS, _PENALTY, _ITERATIONS)
+    return pa.table({"place": np.flatnonzero(weights), "weight": weights[weights != 0]})
+
+
+def _frequencies(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, bucket and value of every frequency that is not zero."""
+    kinds = list(_hashed_ngrams(Measured(Texts.of(column))))
     cells = np.concatenate([owners << _BITS | buckets for owners, buckets in kinds])
-    units = np.concatenate([_unit(owners, size)[owners] for owners, _ in kinds])
+    units = np.concatenate([_unit(owners, len(column))[owners] for owners, _ in kinds])
     order = np.argsort(cells)
     firsts = np.flatnonzero(changes(cells[order]))
-    owners, buckets = np.divmod(cells[order[firsts]], 1 << _BITS)
-    bounds = offsets_of(np.bincount(owners, minlength=size)).astype(np.int32)
-    fields = {
-        "type": np.zeros(size, np.int8),
-        "size": np.full(size, 1 << _BITS, np.int32),
-        "indices": pa.ListArray.from_arrays(bounds, buckets.astype(np.int32)),
-        "values": pa.ListArray.from_arrays(bounds, np.add.reduceat(units[order], firsts)),
-    }
-    return {"label": rows["label"], "features": pa.record_batch(fields).to_struct_array()}
+    return *np.divmod(cells[order[firsts]], 1 << _BITS), np.add.reduceat(units[order], firsts)

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veilframe.errors import require
-from veilframe.llm.corpus import KEY, keyed, let, steps
+from veilframe.functions.columns import let
+from veilframe.llm.corpus import KEY, keyed, steps
 from veilframe.operators.skew import estimated_bytes, lookup_join
 from veilframe.session import unless_set
 from veilframe.sources.scratch import materialize

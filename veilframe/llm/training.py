@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from veilframe.errors import require
+from veilframe.functions.logistic import sigmoid
 from veilframe.llm.corpus import keyed
 from veilframe.plans.settings import below
 
@@ -36,10 +37,6 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, max_rows: int, seed: int)
     return sample.groupBy("doc_id", "label", fold).agg(F.max("text").alias("text"))
 
 
-def sigmoid(margins: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -margins))
-
-
 @dataclass(frozen=True)
 class Calibration:
     """A logistic curve from a model's margin to the probability of label 1 (Platt, 1999)."""
