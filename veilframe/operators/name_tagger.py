@@ -2,192 +2,181 @@
 
 Nobody labels anything. Phrases that tables already hold mark their own occurrences in the texts,
 and a logistic regression learns from those marks. It sees the shape of each word and the everyday
-words around it, but never a rare word itself, so it cannot get by on remembering people.
+words around it, but never a rare word itself, so it cannot get by on remembering people. In doubt
+it errs towards privacy: a capitalised brand that hardly anybody mentions is taken for a name.
 """
 
-import logging
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from veilframe.functions.columns import column, columns
+from veilframe.functions.logistic import fit_logistic
 from veilframe.operators import words
-from veilframe.operators.skew import lookup_join
-from veilframe.sources.scratch import materialize
+from veilframe.operators.word_features import BUCKETS_PER_SLOT, LOWER, NUMBER, SLOTS, Words
+from veilframe.operators.words import FACTS, PIECES
+from veilframe.sources.scratch import intermediates, materialize
 
-log = logging.getLogger(__name__)
+EVERYDAY_SHARE = 0.02
 
-_NO_KIND = 0
-_DOUBT_FROM_SHARE = 0.1
-_FEATURES_PER_WORD = len(words.FEATURES)
-_MOST_FEATURES = 2**19
-
-
-@dataclass(frozen=True)
-class WordModel:
-    """For each of a limited number of sorted `features`, a score for "no kind" and each kind."""
-
-    features: np.ndarray
-    scores: np.ndarray
-    intercepts: np.ndarray
-
-    def tagged(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        """The words of a batch that are of some kind, with that `kind` for their `features`."""
-        features = batch["features"].flatten().to_numpy().reshape(-1, _FEATURES_PER_WORD)
-        places = self.features.searchsorted(features).clip(max=len(self.features) - 1)
-        is_known = self.features[places] == features
-        totals = np.einsum("wfk,wf->wk", self.scores[places], is_known) + self.intercepts
-        kinds = totals.argmax(axis=1).astype(np.int32)
-        judged = batch.drop_columns("features").append_column("kind", pa.array(kinds))
-        return judged.filter(kinds != _NO_KIND)
+_FEATURES = SLOTS * BUCKETS_PER_SLOT
+_NOTES_AT_ONCE = 2_000
+_EXAMPLES_PER_SHARD = 25_000
+_PENALTY = 1e-5
+_ITERATIONS = 60
+_DOUBT = 1.0
 
 
 @dataclass(frozen=True)
 class NameTagger:
-    """A trained tagger. Its size is bounded, so it travels to the texts with the tasks."""
+    """The `lexicon` as a table, and per feature a score for being a find and for each kind."""
 
     kinds: Sequence[str]
-    vocabulary: DataFrame
-    model: WordModel
+    lexicon: DataFrame
+    scores: np.ndarray
 
     @classmethod
     def fit(
-        cls, notes: DataFrame, known: Mapping[str, DataFrame], *, person: str, text: str
+        cls,
+        notes: DataFrame,
+        known: Mapping[str, DataFrame],
+        *,
+        person: str,
+        text: str,
+        everyday_share: float = EVERYDAY_SHARE,
     ) -> "NameTagger":
-        """Learn from texts and, per kind such as "name", a one-column table of known phrases."""
-        vocabulary = words.everyday_words(notes, person, text)
-        contexts = words.contexts(notes.select(words.pieces(column(text))), vocabulary)
-        phrases = list(known.values())
-        examples = materialize(_marked(contexts, phrases), "examples")
-        model = _train(_without_doubtful(examples, vocabulary, phrases))
-        return cls(list(known), vocabulary, model)
-
-    def redact(self, notes: DataFrame, *, note: str, text: str) -> DataFrame:
-        """Replace each find by its kind, such as [NAME], and count them in `names` and so on.
+        """Learn from all texts and, per kind such as "name", a one-column table of known phrases.
 
-        `note` must be unique and never null. All other characters of a text stay as they are.
+        A word is an everyday one if it is in the notes of `everyday_share` of the people.
         """
-        pieces = words.pieces(column(text))
-        contexts = words.contexts(notes.select(column(note), pieces), self.vocabulary)
-        tagged = self._tag(contexts.select(column(note), "at", "before_gap", _features()))
-        in_order = F.sort_array(F.collect_list(F.struct("at", "kind", "before_gap")))
-        found = tagged.groupBy(column(note)).agg(in_order.alias("_words"))
-
-        tags = F.lit([f"[{kind.upper()}]" for kind in self.kinds])
-        counts = {f"{kind}s": _count_spans(n) for n, kind in enumerate(self.kinds, start=1)}
-        return (
-            notes.join(found, note, "left")
-            .select("*", pieces, _spans())
-            .withColumns({text: F.coalesce(_rebuilt(tags), column(text)), **counts})
-            .select(*columns([*notes.columns, *counts]))
-        )
-
-    def _tag(self, candidates: DataFrame) -> DataFrame:
-        """Scores whole Arrow batches, several times faster than the ML model scores rows."""
-        model = self.model
-        schema = candidates.drop("features").withColumn("kind", F.lit(0)).schema
-        return candidates.mapInArrow(lambda batches: map(model.tagged, batches), schema)
-
-
-def _features() -> Column:
-    checksums = (F.xxhash64(F.lit(slot), name) for slot, name in enumerate(words.FEATURES))
-    return F.array(*checksums).alias("features")
-
-
-def _marked(contexts: DataFrame, known: Sequence[DataFrame]) -> DataFrame:
-    """Count words by features and `label`: the kind of known phrase they spell with a neighbour."""
-    listed = (
-        words.word_pairs(phrases).withColumn("kind", F.lit(kind))
-        for kind, phrases in enumerate(known, start=1)
-    )
-    pairs = reduce(DataFrame.union, listed).groupBy("pair").agg(F.min("kind").alias("kind"))
-    pairs = materialize(pairs, "phrases")
+        return _fit(notes, known, person, text, everyday_share)[0]
+
+    def redact(self, notes: DataFrame, *, text: str) -> DataFrame:
+        """Replace each find by its kind, such as [NAME], and count them in `names` and so on.
 
-    counted = contexts.groupBy(*words.FEATURES, "before_pair", "after_pair").count()
-    marked = materialize(counted, "contexts")
-    for side in ("before", "after"):
-        lookup = pairs.toDF(f"{side}_pair", f"{side}_kind")
-        marked = lookup_join(marked, lookup, [f"{side}_pair"], "left")
-    label = F.coalesce("before_kind", "after_kind", F.lit(_NO_KIND)).alias("label")
-    return marked.groupBy(*words.FEATURES, label).agg(F.sum("count").alias("count"))
+        Known phrases are always found, in any case, unless one is just an everyday word. A find
+        takes the conspicuous words next to it along. All other characters stay as they are.
+        """
+        return _redacted(self, words.with_facts(words.split(notes, text), self.lexicon), text)
 
 
-def _without_doubtful(
-    examples: DataFrame, vocabulary: DataFrame, known: Sequence[DataFrame]
+def redact_names(
+    notes: DataFrame, known: Mapping[str, DataFrame], *, person: str, text: str
 ) -> DataFrame:
-    """Leave out unmarked words that look like marked ones: those are the people in no table.
-
-    An everyday word that no known phrase holds is above doubt, whatever it looks like.
-    """
-    in_phrases = reduce(DataFrame.union, map(words.phrase_words, known))
-    personal = in_phrases.join(F.broadcast(vocabulary), "word", "semi").distinct()
-    harmless = vocabulary.join(personal, "word", "anti").toDF("harmless")
+    """Fit a tagger and apply it to the same notes, which are split and looked up only once."""
+    with intermediates(notes.sparkSession):
+        tagger, looked_up = _fit(notes, known, person, text, EVERYDAY_SHARE)
+        return materialize(_redacted(tagger, looked_up, text), "redacted", keep=True)
 
-    is_marked = F.col("label") != _NO_KIND
-    shares = examples.groupBy("look").agg(F.avg(is_marked.cast("int")).alias("share"))
-    # There are only as many looks as combinations of three shapes.
-    judged = examples.join(F.broadcast(shares), "look")
-    judged = judged.join(F.broadcast(harmless), F.expr("own_word = harmless"), "left")
-    return judged.where(is_marked | F.isnotnull("harmless") | (F.col("share") < _DOUBT_FROM_SHARE))
 
+def _fit(
+    notes: DataFrame, known: Mapping[str, DataFrame], person: str, text: str, share: float
+) -> tuple[NameTagger, DataFrame]:
+    split = words.split(notes, text)
+    lexicon = words.lexicon(split, list(known.values()), person, share)
+    looked_up = materialize(words.with_facts(split, lexicon), "notes")
 
-def _train(examples: DataFrame) -> WordModel:
-    terms = _features().cast("array<string>")
+    schema = "features array<int>, label long, count long"
+    examples = looked_up.select(PIECES, FACTS).mapInArrow(_examples, schema)
     # Counts are damped, so that a flood of copies of one text cannot outvote all others.
-    weighted = examples.select(terms.alias("terms"), "label", F.log1p("count").alias("weight"))
-    weighted = materialize(weighted, "training")
-    if weighted.where(F.col("label") != _NO_KIND).isEmpty():
-        log.warning("the texts hold no known phrase to learn from, so nothing will be tagged")
-        return WordModel(np.zeros(1, np.int64), np.zeros((1, 1)), np.zeros(1))
+    examples = examples.groupBy("features", "label").agg(F.log1p(F.sum("count")).alias("weight"))
+    scores = _train(materialize(examples, "examples"), len(known))
+    return NameTagger(list(known), lexicon, scores), looked_up
 
-    numbering = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_MOST_FEATURES)
-    numbered = numbering.fit(weighted)
-    model = LogisticRegression(
-        family="multinomial", weightCol="weight", regParam=1e-4, standardization=False, maxIter=25
-    ).fit(numbered.transform(weighted))
 
-    features = np.array([*map(int, numbered.vocabulary)])
-    order = features.argsort()
-    scores = model.coefficientMatrix.toArray().T
-    return WordModel(features[order], scores[order], model.interceptVector.toArray())
-
-
-def _spans() -> Column:
-    """For each tagged word: where it and the one before it lie, and if it `opens` a new find."""
-
-    def span(word: Column, index: Column) -> Column:
-        last = F.get("_words", index - 1)
-        continues = (last.at == word.at - 2) & (last.kind == word.kind) & (word.before_gap == "")
-        return F.struct(
-            word.at.alias("at"),
-            word.kind.alias("kind"),
-            F.coalesce(last.at, F.lit(0)).alias("last_at"),
-            (~continues.eqNullSafe(True)).alias("opens"),
-        )
-
-    return F.transform("_words", span).alias("_spans")
-
-
-def _count_spans(kind: int) -> Column:
-    opened = F.filter("_spans", lambda span: span.opens & (span.kind == kind))
-    return F.coalesce(F.array_size(opened), F.lit(0))
-
-
-def _rebuilt(tags: Column) -> Column:
-    """The text with its finds replaced, in time linear in its length; null if it has none."""
-
-    def between(first: Column, last: Column) -> Column:
-        return F.array_join(F.slice(words.PIECES, first + 1, last - first - 1), "")
-
-    def up_to(span: Column) -> Column:
-        return F.when(span.opens, F.concat(between(span.last_at, span.at), tags[span.kind - 1]))
-
-    rest = between(F.try_element_at("_spans", F.lit(-1)).at, F.array_size(words.PIECES) + 1)
-    return words.unpadded(F.concat(F.array_join(F.transform("_spans", up_to), ""), rest))
+def _train(examples: DataFrame, kinds: int) -> np.ndarray:
+    """Tasks fit random shards of all examples, and their scores are averaged."""
+    shards = math.ceil((examples.count() + 1) / _EXAMPLES_PER_SHARD)
+    sharded = examples.withColumn("shard", F.pmod(F.hash("features"), F.lit(shards)))
+    fitted = sharded.groupBy("shard").applyInArrow(
+        lambda shard: _fit_shard(shard, kinds), "place long, score double"
+    )
+    places, totals = fitted.groupBy("place").sum("score").toArrow()
+    scores = np.zeros(_FEATURES * (kinds + 1), np.float32)
+    scores[places.to_numpy()] = totals.to_numpy() / shards
+    return scores.reshape(_FEATURES, kinds + 1)
+
+
+def _fit_shard(shard: pa.Table, kinds: int) -> pa.Table:
+    """One regression tells finds from other words, and one per kind tells the finds apart."""
+    features = pc.list_flatten(shard["features"]).to_numpy()
+    used, columns = np.unique(features, return_inverse=True)
+    matrix = np.arange(len(features)) // SLOTS, columns, np.ones(len(features))
+    labels, weights = shard["label"].to_numpy(), shard["weight"].to_numpy()
+    questions = [(labels > 0, weights)]
+    questions += [(labels == kind + 1, weights * (labels > 0)) for kind in range(kinds)]
+    fitted = np.column_stack(
+        [fit_logistic(*matrix, yes, len(used), _PENALTY, _ITERATIONS, on) for yes, on in questions]
+    )
+    # Every word has one feature per slot, so the intercept can be shared out between them.
+    scores = fitted[:-1] + fitted[-1] / SLOTS
+    places = used[:, None] * (kinds + 1) + np.arange(kinds + 1)
+    return pa.table({"place": places.ravel(), "score": scores.ravel()})
+
+
+def _redacted(tagger: NameTagger, looked_up: DataFrame, text: str) -> DataFrame:
+    counts = {f"{kind}s": F.lit(0) for kind in tagger.kinds}
+    schema = looked_up.drop(PIECES, FACTS).withColumns(counts).schema.toNullable()
+    redact = partial(_redact, tagger.kinds, tagger.scores, text)
+    return looked_up.mapInArrow(lambda batches: map(redact, _in_portions(batches)), schema)
+
+
+def _in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch.slice(n, _NOTES_AT_ONCE) for n in range(0, len(batch), _NOTES_AT_ONCE))
+
+
+def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for notes in _in_portions(batches):
+        features, labels = map(np.concatenate, zip(*Words.of(notes).examples()))
+        table = pa.table([*features.T, labels], [*map(str, range(SLOTS)), "label"])
+        *slots, label, count = table.group_by(table.column_names).aggregate([([], "count_all")])
+        bounds = np.arange(len(label) + 1, dtype=np.int32) * SLOTS
+        listed = pa.ListArray.from_arrays(bounds, np.column_stack(slots).ravel())
+        yield from pa.table({"features": listed, "label": label, "count": count}).to_batches()
+
+
+def _redact(
+    kinds: Sequence[str], scores: np.ndarray, text: str, notes: pa.RecordBatch
+) -> pa.RecordBatch:
+    """Score every word, widen the finds to whole phrases, and put the notes together again."""
+    found = Words.of(notes)
+    margins = scores[found.features()].sum(axis=1)
+    # Surroundings in which no name was ever seen must not excuse a word that looks like one.
+    by_looks = scores[found.features(in_context=False), 0].sum(axis=1)
+    # A lower-case word looks like any other, so there the surroundings must add to the case.
+    guessed_lower = (found.shape == LOWER) & (margins[:, 0] > np.maximum(by_looks, 0) + _DOUBT)
+    guessed_other = (found.shape != LOWER) & (np.maximum(margins[:, 0], by_looks) > 0)
+    is_hit = (found.kind > 0) | guessed_lower | guessed_other
+    rest_of_name = found.following(guessed_lower & (found.kind == 0))
+    phrase = found.runs(is_hit | found.stands_out | rest_of_name)
+
+    # A phrase's words vote on its kind, and known ones outvote the rest. Numbers alone are no find.
+    votes = np.zeros((len(phrase), len(kinds) + 1))
+    np.add.at(votes, phrase, margins)
+    votes[phrase, found.kind] = np.inf
+    is_find = np.isin(phrase, phrase[(found.kind > 0) | is_hit & (found.shape < NUMBER)])
+    kind = is_find * (votes[:, 1:].argmax(axis=1)[phrase] + 1)
+    opens = (kind > 0) & (np.diff(phrase, prepend=-1) > 0)
+
+    pieces, sizes = notes[PIECES].flatten(), notes[PIECES].value_lengths()
+    tags = pa.array(["", *(f"[{name.upper()}]" for name in kinds)], pieces.type)
+    chosen, rest = np.arange(len(pieces)) + len(tags), found.place[(kind > 0) & ~opens]
+    chosen[np.append(rest, rest - 1)] = 0
+    chosen[found.place[opens]] = kind[opens]
+    bounds = np.append(0, np.cumsum(sizes)).astype(np.int32)
+    rebuilt = pa.ListArray.from_arrays(bounds, pa.concat_arrays([tags, pieces]).take(chosen))
+    texts = pc.utf8_slice_codeunits(pc.binary_join(rebuilt, tags[0]), 1, -1)
+
+    results = {name: notes[name] for name in notes.schema.names if name not in (PIECES, FACTS)}
+    results[text] = pc.if_else(notes[text].is_valid(), texts, None)
+    for number, name in enumerate(kinds, start=1):
+        own = found.note[opens & (kind == number)]
+        results[f"{name}s"] = np.bincount(own, minlength=len(notes)).astype(np.int32)
+    return pa.record_batch(results)

@@ -1,149 +1,87 @@
-"""Free text as words in their surroundings: the features that the name tagger learns from."""
+"""Free text as words, and what the corpus and the known phrases say about each of them."""
 
-import math
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veilframe.functions.columns import column
+from veilframe.operators.skew import lookup_join
 from veilframe.sources.scratch import materialize
 
 _LETTERS = r"\p{L}\p{M}\p{N}"
 _WORD = rf"[{_LETTERS}]++(?:['’-][{_LETTERS}]++)*+"
 _WORD_OR_GAP = rf"{_WORD}|[^{_LETTERS}]++"
 
-# Where each word and gap lies among the nine pieces around a word.
-_WORDS = {"own": 4, "before": 2, "after": 6, "second_before": 0, "second_after": 8}
-_GAPS = {"before": 3, "after": 5}
-_SHAPED = ("before", "own", "after")
-
-_VOCABULARY_SIZE = 50_000
-_LONGEST_EVERYDAY_WORD = 40
-_MIN_USERS_OF_A_WORD = 3
+# However few people there are, fewer than this do not make a word an everyday one.
+_MIN_WRITERS = 3
 
 PIECES = "_pieces"
-FEATURES = [
-    *(f"{place}_word" for place in _WORDS),
-    *(f"{place}_gap" for place in _GAPS),
-    *(f"{place}_shape" for place in _SHAPED),
-    "look",
-    "word_and_look",
-]
-
-
-def pieces(text: Column) -> Column:
-    """A text as gap, word, gap, ..., gap, with one space added at each end."""
-    padded = F.concat(F.lit(" "), text, F.lit(" "))
-    return F.regexp_extract_all(padded, F.lit(_WORD_OR_GAP), 0).alias(PIECES)
-
-
-def unpadded(joined_pieces: Column) -> Column:
-    return F.regexp_extract(joined_pieces, r"(?s)\A (.*) \z", 1)
-
-
-def everyday_words(notes: DataFrame, person: str, text: str) -> DataFrame:
-    """The words without digits that are used most widely, by people and in different texts."""
-    words = F.array_distinct(_words_of(column(text)))
-    source = F.struct(
-        F.xxhash64(column(person)).alias("person"), F.xxhash64(column(text)).alias("text")
-    )
-    # Repeated inside the list, or generated code would hash the whole text again for every word.
-    uses = F.arrays_zip("word", F.array_repeat(source, F.array_size("word")).alias("source"))
-    used = notes.withColumn("word", words).select(F.inline(uses)).select("word", "source.*")
-
-    users = F.least(*(F.approx_count_distinct(name, 0.1) for name in ("person", "text")))
-    spread = used.groupBy("word").agg(users.alias("users"))
-    is_plain = F.col("word").rlike(rf"\A\D{{1,{_LONGEST_EVERYDAY_WORD}}}\z")
-    shared = spread.where(F.when(F.col("users") >= _MIN_USERS_OF_A_WORD, is_plain))
-    shared = materialize(shared, "words")
-
-    # The bar rises with the amount of text, or in a large table most names would clear it.
-    bar = math.sqrt(shared.agg(F.max("users")).first()[0] or 0) / 2
-    everyday = shared.where(F.col("users") >= bar).orderBy(F.desc("users"), "word")
-    return materialize(everyday.limit(_VOCABULARY_SIZE).select("word"), "vocabulary")
+FACTS = "_facts"
 
+_TERMS = "_terms"
+_ROW = "_row"
 
-def phrase_words(phrases: DataFrame) -> DataFrame:
-    """Every `word` in a one-column table of phrases."""
-    return phrases.toDF("phrase").select(F.explode(_words_of(F.col("phrase"))).alias("word"))
 
+def split(notes: DataFrame, text: str) -> DataFrame:
+    """Store the notes with their PIECES: gap, word, ..., gap, with a space added at each end."""
+    cut = _with_terms(notes, column(text))
+    return materialize(cut.withColumn(_ROW, F.monotonically_increasing_id()), "words")
 
-def word_pairs(phrases: DataFrame) -> DataFrame:
-    """The checksum `pair` of every two successive words in a one-column table of phrases."""
-    split = phrases.toDF("phrase").select(_words_of(F.col("phrase")).alias("first"))
-    split = split.withColumn("second", F.slice("first", 2, F.array_size("first")))
-    pairs = split.select(F.inline(F.arrays_zip("first", "second"))).dropna()
-    return pairs.select(F.xxhash64("first", "second").alias("pair"))
 
+def lexicon(notes: DataFrame, known: Sequence[DataFrame], person: str, share: float) -> DataFrame:
+    """What is known of each `term`, the checksum of a word or of two neighbours, in `split` notes.
 
-def contexts(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """A row for each word in PIECES, except for everyday words in lower case.
-
-    It holds the FEATURES, in which a rare word is null, the word's place `at` among the pieces,
-    and the `before_pair` and `after_pair` that it forms across white space.
+    A word is `everyday` if this `share` of the people use it, in as many different texts. Kinds of
+    phrase count from 1: `part` is the kind of a known phrase that holds the word, and `kind` that
+    of one which holds the pair, or is the word alone.
     """
-    padding = F.array_repeat(F.lit(""), 3)
-    padded = texts.withColumn(PIECES, F.concat(padding, PIECES, padding))
-    last_start = F.array_size(PIECES) - 8
-    starts = F.when(last_start > 0, F.sequence(F.lit(1), last_start, F.lit(2)))
-    windows = F.transform(starts, lambda start: F.slice(PIECES, start, 9))
-    rows = padded.select("*", F.posexplode(windows).alias("index", "around")).drop(PIECES)
-
-    word = {place: F.col("around")[index] for place, index in _WORDS.items()}
-    for place in _WORDS:
-        # The vocabulary is limited in the number and the length of its words.
-        entries = F.broadcast(vocabulary.toDF(f"{place}_word"))
-        rows = rows.join(entries, _folded(word[place]) == F.col(f"{place}_word"), "left")
-    rows = rows.where(F.isnull("own_word") | ~_is_lower(word["own"]))
-
-    rows = rows.withColumns(
-        {f"{place}_shape": _shape(word[place]) for place in _SHAPED}
-        | {f"{side}_gap": _gap_kind(F.col("around")[index]) for side, index in _GAPS.items()}
-    )
-    before, own, after = (_folded(word[place]) for place in _SHAPED)
-    return rows.withColumn("look", _look()).withColumns(
-        {
-            "at": 2 * F.col("index") + 2,
-            "word_and_look": F.concat_ws(" ", "own_word", "look"),
-            "before_pair": F.when(F.col("before_gap") == "", F.xxhash64(before, own)),
-            "after_pair": F.when(F.col("after_gap") == "", F.xxhash64(own, after)),
-        }
-    )
-
-
-def _folded(text: Column) -> Column:
-    """Upper case, because lowering does not undo it for letters such as ß."""
-    return F.upper(text)
-
-
-def _words_of(text: Column) -> Column:
-    return F.regexp_extract_all(_folded(text), F.lit(_WORD), 0)
-
-
-def _shape(word: Column) -> Column:
-    """Words in capitals or without case count as capitalised, so scripts learn from each other."""
-    return (
-        F.when(word == "", "none")
-        .when(F.ascii(word).between(48, 57), F.when(F.length(word) > 4, "99999").otherwise("9"))
-        .when(_is_lower(word), "lower")
-        .otherwise("capital")
+    writer, content = F.xxhash64(column(person)).alias("writer"), F.xxhash64(_TERMS).alias("text")
+    words = F.array_distinct(F.filter(_TERMS, lambda _, place: place % 2 == 1)).alias("words")
+    uses = notes.select(writer, content, words).withColumn("term", F.explode_outer("words"))
+    writers = F.least(*(F.approx_count_distinct(name, 0.1) for name in ("writer", "text")))
+    needed = max(_MIN_WRITERS, share * notes.agg(F.approx_count_distinct(writer)).first()[0])
+    everyday = uses.groupBy("term").agg((writers >= needed).alias("everyday")).where("everyday")
+
+    listed = (_phrase_terms(phrases, kind) for kind, phrases in enumerate(known, start=1))
+    terms = reduce(lambda one, other: one.unionByName(other, True), listed, everyday)
+    merged = terms.dropna(subset="term").groupBy("term").agg(
+        F.ifnull(F.max("everyday"), F.lit(False)).alias("everyday"),
+        *(F.ifnull(F.min(name), F.lit(0)).alias(name) for name in ("part", "kind")),
     )
+    return materialize(merged, "lexicon")
 
 
-def _is_lower(word: Column) -> Column:
-    return (word == F.lower(word)) & (word != F.upper(word))
+def with_facts(notes: DataFrame, terms: DataFrame) -> DataFrame:
+    """Give `split` notes their FACTS: the rows of a `lexicon` for each `place` among the pieces."""
+    placed = notes.select(_ROW, F.posexplode(_TERMS).alias("place", "term")).dropna()
+    fact = F.struct("place", "term", "everyday", "part", "kind")
+    found = lookup_join(placed, terms, ["term"]).groupBy(_ROW)
+    found = found.agg(F.collect_list(fact).alias(FACTS))
+    return notes.drop(_TERMS).join(found, _ROW, "left").drop(_ROW)
 
 
-def _gap_kind(gap: Column) -> Column:
-    """The first character of a gap that is not white space; empty if there is none."""
-    return F.when(gap == " ", "").otherwise(F.substring(F.btrim(gap, F.lit(" \t\r\n")), 1, 1))
+def _with_terms(table: DataFrame, text: Column) -> DataFrame:
+    """Add the PIECES and a term for each: a word's own, and for a gap that of the pair at it."""
+    pieces = F.col(PIECES)
 
+    def term(piece: Column, place: Column) -> Column:
+        # Upper case, because lowering does not undo it for letters such as ß.
+        before, after = (F.upper(F.get(pieces, place + step)) for step in (-1, 1))
+        pair = F.xxhash64(before, F.btrim(piece, F.lit(" \t\r\n")), after)
+        is_inner = place.between(1, F.array_size(pieces) - 2)
+        return F.when(place % 2 == 1, F.xxhash64(F.upper(piece))).when(is_inner, pair)
 
-def _look() -> Column:
-    """What a word and its conspicuous neighbours look like, whatever the sentence."""
+    padded = F.concat(F.lit(" "), F.ifnull(text, F.lit("")), F.lit(" "))
+    cut = table.withColumn(PIECES, F.regexp_extract_all(padded, F.lit(_WORD_OR_GAP), 0))
+    return cut.withColumn(_TERMS, F.transform(pieces, term))
 
-    def neighbour(side: str) -> Column:
-        stands_out = F.expr(f"{side}_gap = '' AND ({side}_word IS NULL OR {side}_shape != 'lower')")
-        return F.when(stands_out, F.col(f"{side}_shape")).otherwise("none")
 
-    return F.concat_ws(" ", neighbour("before"), "own_shape", neighbour("after"))
+def _phrase_terms(phrases: DataFrame, kind: int) -> DataFrame:
+    cut = _with_terms(phrases.toDF("phrase"), F.col("phrase"))
+    alone = (F.array_size(PIECES) == 3).alias("alone")
+    terms = cut.select(alone, F.posexplode_outer(_TERMS).alias("place", "term"))
+    is_word = F.col("place") % 2 == 1
+    whole = F.when(~is_word | F.col("alone"), kind).alias("kind")
+    return terms.select("term", F.when(is_word, kind).alias("part"), whole)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from veilframe.operators.deidentify import deidentify
 from veilframe.operators.free_text import find_residual_ids, redact_and_count, redact_own_names
-from veilframe.operators.name_tagger import NameTagger
+from veilframe.operators.name_tagger import redact_names
 from veilframe.operators.partitioning import use_all_cores
 from veilframe.plans.rules import Redact
 from veilframe.plans.template import Template
@@ -75,13 +75,13 @@ def redact_unknown_names(spark: SparkSession, sf_dir: str) -> DataFrame:
     E-mail addresses spell out names too, so they are replaced first.
     """
     template = Template("addresses", {"note_text": Redact(["email"])})
-    notes = deidentify(use_all_cores(read_table(spark, sf_dir, "support_notes")), template)
+    notes = read_table(spark, sf_dir, "support_notes").select("note_id", "user_id", "note_text")
     known = {
         "name": read_table(spark, sf_dir, "users").select("name"),
         "street": read_table(spark, sf_dir, "user_profiles").select("address.street"),
     }
-    tagger = NameTagger.fit(notes, known, person="user_id", text="note_text")
-    return tagger.redact(notes.select("note_id", "note_text"), note="note_id", text="note_text")
+    notes = deidentify(use_all_cores(notes), template)
+    return redact_names(notes, known, person="user_id", text="note_text").drop("user_id")
 
 
 def residual_identifier_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
