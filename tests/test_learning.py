@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from tests.brute_force import area_under_curve, least_squared_error, median_partition
 from tests.support import data_folder, rows_of, values_of
 from veilframe import Template, deidentify, rules
+from veilframe.operators import words
 from veilframe.operators.name_tagger import NameTagger
 from veilframe.risk.inference import infer_attribute
 from veilframe.sources.tables import read_table
+from veilframe.tuning import adaptive_bands as bands_module
 from veilframe.tuning.adaptive_bands import adaptive_bands
 from veilframe.tuning.learned_bands import as_rule, learn_bands
 from veilframe.tuning.utility import check_utility
@@ -52,6 +54,19 @@ def test_groups_too_large_for_a_task_are_cut_exactly(spark, as_if_huge, k):
     assert sorted(map(tuple, actual)) == median_partition(points, k)
 
 
+def test_the_top_cuts_leave_several_groups_for_tasks(spark, monkeypatch):
+    groups, finish = [], bands_module._finish_in_tasks
+
+    def finish_and_note(cells, *settings):
+        groups.extend(values_of(cells.select("path").distinct(), "path"))
+        return finish(cells, *settings)
+
+    monkeypatch.setattr(bands_module, "_finish_in_tasks", finish_and_note)
+    actual = adaptive_bands(spark.range(64), ["id"], k=4).collect()
+    assert sorted(map(tuple, actual)) == median_partition([(n,) for n in range(64)], 4)
+    assert sorted(groups) == ["LL", "LR", "RL", "RR"]
+
+
 @pytest.fixture
 def members(spark):
     """Being active and the grade follow age, up to noise; `noise` tells nothing."""
@@ -104,17 +119,87 @@ def test_unseen_values_get_the_commonest_grade_and_no_training_gives_no_guess(sp
     assert untrained.guesses.select("guess", "confidence").collect() == [(None, None)]
 
 
-def test_the_tagger_finds_members_withheld_from_its_list(spark):
-    folder = data_folder("sf0.01")
-    notes = read_table(spark, folder, "support_notes")
-    half = read_table(spark, folder, "users").select("name").where("hash(name) % 2 = 0")
-    tagger = NameTagger.fit(notes, {"name": half}, person="user_id", text="note_text")
+@pytest.fixture(scope="module")
+def notes(spark):
+    return read_table(spark, data_folder("sf0.01"), "support_notes")
+
+
+@pytest.fixture(scope="module")
+def half(spark):
+    names = read_table(spark, data_folder("sf0.01"), "users").select("name")
+    return names.where("hash(name) % 2 = 0")
+
+
+@pytest.fixture(scope="module")
+def tagger(spark, notes, half):
+    streets = read_table(spark, data_folder("sf0.01"), "user_profiles").select("address.street")
+    known = {"name": half, "street": streets}
+    return NameTagger.fit(notes, known, person="user_id", text="note_text")
+
+
+def redacted(tagger, texts) -> list[str]:
+    table = tagger.lexicon.sparkSession.createDataFrame(enumerate(texts), "id long, text string")
+    return values_of(tagger.redact(table, text="text").orderBy("id"), "text")
+
+
+# Sentences, names and streets made up for the tests; none of them is in the sample tables.
+NEW_SENTENCES = [
+    "The parcel was collected by {} at noon.",
+    "We wrote to {}, who has not replied.",
+    "Refund approved for {} after review.",
+    "According to {} the invoice is wrong.",
+]
+NEW_NAMES = [
+    "Imogen Thackeray",
+    "Ottoline",
+    "Jan Willem Oudekerk",
+    "NGOZI EZE",
+    "Ирина Волкова",
+    "佐藤花子",
+]
+
+
+def test_new_names_and_streets_are_replaced_whole_in_new_sentences(tagger):
+    tags = dict.fromkeys(NEW_NAMES, "[NAME]") | {"7 Foxglove Lane": "[STREET]"}
+    cases = [(sentence, phrase) for sentence in NEW_SENTENCES for phrase in tags]
+    actual = redacted(tagger, [sentence.format(phrase) for sentence, phrase in cases])
+    assert actual == [sentence.format(tags[phrase]) for sentence, phrase in cases]
+
+
+def test_lower_case_names_are_found_by_their_surroundings(tagger):
+    sentences = ["spoke with {} about a late fee.", "a relative, {}, rang on their behalf."]
+    cases = [(sentence, name.lower()) for sentence in sentences for name in NEW_NAMES]
+    actual = redacted(tagger, [sentence.format(name) for sentence, name in cases])
+    assert actual == [sentence.format("[NAME]") for sentence, _ in cases]
+
+
+def test_known_names_are_always_replaced_whole(tagger, half):
+    names = values_of(half.where("name RLIKE '^[A-Za-z]+,? [A-Za-z]+$'"), "name")
+    texts = [f"queue 5 | {recase(name)} | 12" for name in names for recase in (str, str.lower)]
+    assert set(redacted(tagger, texts)) == {"queue 5 | [NAME] | 12"}
+
+
+def test_new_sentences_without_people_stay(tagger):
+    harmless = ["the courier", "our branch", "a colleague", "desk 4"]
+    texts = [sentence.format(words) for sentence in NEW_SENTENCES for words in harmless]
+    texts += ["Nothing happened. Maybe later!", "Order 5512 shipped in 3 boxes.", "Thanks."]
+    assert redacted(tagger, texts) == texts
+
+
+def test_any_number_of_words_of_any_length_can_be_everyday(spark):
+    text = " ".join([*(f"w{number}" for number in range(60_000)), "long" * 50])
+    table = spark.createDataFrame([(n, f"{text} own{n}") for n in range(4)], "id long, text string")
+    lexicon = words.lexicon(words.split(table, "text"), [table.select("text").limit(0)], "id", 0.5)
+    assert lexicon.where("everyday").count() == 60_001
+
+
+def test_the_tagger_finds_members_withheld_from_its_list(notes, half, tagger):
     both = notes.withColumn("raw", F.col("note_text"))
 
     listed, mention = set(values_of(half, "name")), "(?:Spoke with|A relative,) (.+?)(?: about|,)"
     gone = [
         not any(word in row["note_text"] for word in name.split())
-        for row in rows_of(tagger.redact(both, note="note_id", text="note_text"))
+        for row in rows_of(tagger.redact(both, text="note_text"))
         for name in set(re.findall(mention, row["raw"] or "")) - listed
     ]
     assert len(gone) > 50 and np.mean(gone) >= 0.95
@@ -152,5 +237,5 @@ def test_the_tagger_finds_people_and_streets_that_it_never_saw(spark):
     cases = [(sentence, mentions()) for sentence in [*sentences, stranger] * 10]
     cases.append(((sentences[0] + " ") * 3000, mentions()))
     unseen = table([sentence.format(**facts) for sentence, facts in cases] + untouched)
-    actual = values_of(tagger.redact(unseen, note="id", text="text").orderBy("id"), "text")
+    actual = values_of(tagger.redact(unseen, text="text").orderBy("id"), "text")
     assert actual == [sentence.format(**facts | tags) for sentence, facts in cases] + untouched

@@ -1,9 +1,9 @@
 """Joint ranges that are as narrow as the data allows while each still hides k rows.
 
 This is median partitioning (LeFevre, DeWitt and Ramakrishnan, "Mondrian Multidimensional
-K-Anonymity", 2006) on cells: the distinct value combinations with their row counts. Groups with
-too many cells for one task are cut by Spark jobs, one depth at a time. Each group that is small
-enough is then finished inside a task.
+K-Anonymity", 2006) on cells: the distinct value combinations with their row counts. Spark jobs make
+the top cuts, one depth at a time, and go on while a group has too many cells for one task. The
+subtrees below are then finished in tasks, side by side.
 """
 
 from collections.abc import Sequence
@@ -23,6 +23,7 @@ from veilframe.plans.settings import below
 from veilframe.sources.scratch import materialize
 
 _EXTREMES = ("min", "max")
+_TOP_DEPTHS = 2
 
 
 def adaptive_bands(table: DataFrame, names: Sequence[str], k: int) -> DataFrame:
@@ -40,7 +41,8 @@ def adaptive_bands(table: DataFrame, names: Sequence[str], k: int) -> DataFrame:
     for depth in count():
         cells = materialize(cells, "cells")
         sizes = cells.groupBy("path").agg(F.count("*").alias("cells"), F.sum("rows").alias("total"))
-        large = sizes.where(F.col("cells") > rows_per_task(table.sparkSession)).drop("cells")
+        task_cells = rows_per_task(table.sparkSession) if depth >= _TOP_DEPTHS else 0
+        large = sizes.where(F.col("cells") > task_cells).drop("cells")
         if large.isEmpty():
             finished.append(_finish_in_tasks(cells, axes, k))
             break
@@ -48,7 +50,8 @@ def adaptive_bands(table: DataFrame, names: Sequence[str], k: int) -> DataFrame:
         marked = lookup_join(cells, cuts, ["path"], "left")
         goes_left = F.coalesce(*(F.col(a) <= F.col(f"{a}_cut") for a in _in_turn(axes, depth)))
 
-        finished.append(_finish_in_tasks(marked.where("total IS NULL"), axes, k))
+        if task_cells:
+            finished.append(_finish_in_tasks(marked.where("total IS NULL"), axes, k))
         finished.append(_describe(marked.where(F.isnotnull("total") & goes_left.isNull()), axes))
         path = F.concat("path", F.when(goes_left, "L").otherwise("R"))
         cells = marked.where(goes_left.isNotNull()).select(path.alias("path"), *axes, "rows")

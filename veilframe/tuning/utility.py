@@ -1,7 +1,7 @@
 """What a template costs an analyst: the same prediction, learned before and after it."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
@@ -17,6 +17,7 @@ from veilframe.functions.columns import column, columns
 from veilframe.keys import Keyring
 from veilframe.operators.deidentify import kept_rows, released_columns
 from veilframe.plans.template import Template
+from veilframe.sources.scratch import materialize
 
 _STEPS = 16
 _PENALTY = 10.0
@@ -49,10 +50,11 @@ def check_utility(
     released = released_columns(table, template, keys)
     training = rows.where(~column(held_out) & column(label).isNotNull())
 
-    scores = {}
-    for model, source in {"raw_score": column, "released_score": released.get}.items():
-        numbers = [_as_number(source(name), table.schema[name].dataType) for name in features]
-        scores[model] = _fit(training, numbers, column(label))
+    models = {
+        model: [_as_number(source(name), table.schema[name].dataType) for name in features]
+        for model, source in {"raw_score": column, "released_score": released.get}.items()
+    }
+    scores = _fit_all(training, models, column(label))
     scored = rows.withColumns(scores)
     return Utility(scored, area_under_roc(scored.where(column(held_out)), list(scores), label))
 
@@ -76,29 +78,47 @@ def _as_number(value: Column, dtype: DataType) -> Column:
     return F.nanvl(number, F.lit(None))
 
 
-def _fit(training: DataFrame, numbers: Sequence[Column], label: Column) -> Column:
-    """Logistic regression on a step function of each number; gives the probability of true.
+def _fit_all(
+    training: DataFrame, models: Mapping[str, Sequence[Column]], label: Column
+) -> dict[str, Column]:
+    """Per model, a logistic regression on step functions of its numbers: the chance of true.
 
     Steps lie at quantiles, so wild and missing values need no cleaning. Rows on the same steps
-    are counted first, so the table is read twice however long the solver takes.
+    are counted first, so the table is read twice, however many models and solver steps there are.
     """
     fractions = [step / _STEPS for step in range(_STEPS + 1)]
-    spreads = (F.struct(F.count(n), F.percentile_approx(n, fractions, 1000)) for n in numbers)
+    spreads = (
+        F.array(*(F.struct(F.count(n), F.percentile_approx(n, fractions, 1000)) for n in numbers))
+        for numbers in models.values()
+    )
     rows, trues, *found = training.agg(F.count("*"), F.count_if(label), *spreads).first()
 
-    # Missing numbers lie below a first step of their own. The least number needs none.
-    steps = [
-        ([-math.inf] if 0 < filled < rows else []) + sorted(set(quantiles or ()))[1:]
-        for filled, quantiles in found
-    ]
-    if not any(steps) or trues in (0, rows):
-        return F.lit((trues + 0.5) / (rows + 1))
-
-    levels = [_steps_climbed(number, its_steps) for number, its_steps in zip(numbers, steps)]
-    named = [level.alias(f"level_{position}") for position, level in enumerate(levels)]
-    cells = training.groupBy(*named, label.cast("double").alias("label")).count()
+    steps, levels = {}, {}
+    for (model, numbers), spread in zip(models.items(), found):
+        # Missing numbers lie below a first step of their own. The least number needs none.
+        steps[model] = [
+            ([-math.inf] if 0 < filled < rows else []) + sorted(set(quantiles or ()))[1:]
+            for filled, quantiles in spread
+        ]
+        levels[model] = list(map(_steps_climbed, numbers, steps[model]))
+    each = (part for model in models for part in (F.lit(model), F.array(*levels[model])))
+    listed = F.explode(F.create_map(*each)).alias("model", "levels")
+    cells = training.select(listed, label.cast("double").alias("label"))
+    cells = materialize(cells.groupBy("model", "levels", "label").count(), "cells")
+
+    scores = dict.fromkeys(models, F.lit((trues + 0.5) / (rows + 1)))
+    for model in models:
+        if any(steps[model]) and 0 < trues < rows:
+            own = cells.where(F.col("model") == model)
+            scores[model] = _fit(own, steps[model], levels[model], rows)
+    return scores
+
+
+def _fit(
+    cells: DataFrame, steps: Sequence[Sequence[float]], levels: Sequence[Column], rows: int
+) -> Column:
     flags = [
-        f"double(level_{position} > {step})"
+        f"double(levels[{position}] > {step})"
         for position, its_steps in enumerate(steps)
         for step in range(len(its_steps))
     ]
