@@ -9,13 +9,17 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
 from io import StringIO
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from veilframe.sources.files import Files
+
 
 def data_folder(name: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
@@ -74,6 +78,25 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    pass
+
+
+@contextmanager
+def stopped_at(method: str, call: int = 1):
+    """Stop the job inside the block at one of its file operations."""
+    calls, original = count(1), getattr(Files, method)
+
+    def stopping(*arguments):
+        if next(calls) == call:
+            raise Stopped
+        return original(*arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Files, method, stopping)
+        yield
+
+
 def utc(*parts: int) -> datetime:
     return datetime(*parts, tzinfo=timezone.utc)
 

@@ -1,16 +1,17 @@
 """Stored releases under reruns and stops. Keys, ids and names are made up."""
 
-from contextlib import contextmanager
+import shutil
+import subprocess
+import sys
 from dataclasses import replace
-from itertools import count
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import hashed, utc, values_of
-from veilframe import SettingsError, StorageError, Template, keyring, rules
+from tests.support import hashed, settings, stopped_at, utc, values_of
+from veilframe import LeftoversError, SettingsError, StorageError, Template, keyring, rules
 from veilframe.lifecycle.daily import DailyFolders
 from veilframe.lifecycle.refresh import SnapshotRelease
 from veilframe.lifecycle.release import Release
@@ -19,7 +20,7 @@ from veilframe.lifecycle.retention import RetainedTable
 from veilframe.lifecycle.rotation import rotate_key
 from veilframe.lifecycle.upsert import CurrentRecords
 from veilframe.sources import files
-from veilframe.sources.store import Layout
+from veilframe.sources.store import BYTES_PER_PART_SETTING, Layout
 
 KEYS, OTHER_KEYS = keyring(hash="test-hash-key"), keyring(hash="other-key")
 HASH = rules.Hash("hash")
@@ -27,25 +28,6 @@ PEOPLE = Template("people", {"person": HASH})
 CHANGES = "update_id long, op string, changed_at timestamp, person string, age int"
 
 
-class Stopped(Exception):
-    pass
-
-
-@contextmanager
-def stopped_at(method: str, call: int = 1):
-    """Stop the job inside the block at one of its file operations."""
-    calls, original = count(1), getattr(files.Files, method)
-
-    def stopping(*arguments):
-        if next(calls) == call:
-            raise Stopped
-        return original(*arguments)
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(files.Files, method, stopping)
-        yield
-
-
 def in_any_file(root, name: str) -> set:
     tables = (pq.ParquetFile(path).read([name]) for path in Path(root).rglob("*.parquet"))
     return {value for table in tables for value in table[name].to_pylist()}
@@ -84,13 +66,42 @@ def test_erased_rows_are_in_no_file_also_after_a_stop(spark, release, visits, la
     assert in_any_file(release.root, "person") == {None, *map(hashed, ["p0", "p2", "p3", "p4"])}
 
 
-def test_files_of_earlier_runs_are_reported_not_removed(spark, release, visits, monkeypatch):
-    release.create(visits, Layout("person"))
-    monkeypatch.setattr(files, "_made_in_this_run", set())
-    (leftover,) = erase(release, people(spark, "p1"), "person").leftovers
-    assert hashed("p1") in in_any_file(leftover, "person")
-    assert hashed("p1") not in values_of(release.read(), "person")
-    assert erase(release, people(spark, "p1"), "person").leftovers == [leftover]
+EARLIER_RUN = """
+import sys
+from veilframe import Template, build_session, keyring, rules
+from veilframe.lifecycle.release import Release
+from veilframe.lifecycle.retention import RetainedTable
+
+folder, spark = sys.argv[1], build_session(settings={"spark.master": "local[1]"})
+template, keys = Template("people", {"person": rules.Hash("hash")}), keyring(hash="test-hash-key")
+visits = spark.read.parquet(f"{folder}/visits")
+for name in ("erased", "rotated"):
+    Release(spark, f"{folder}/{name}", template, keys).create(visits)
+RetainedTable(Release(spark, f"{folder}/expired", template, keys), "at", "month").load(visits)
+"""
+
+
+def test_jobs_fail_until_the_files_of_another_process_are_gone(spark, visits, tmp_path):
+    visits.write.parquet(f"{tmp_path}/visits")
+    command, root = [sys.executable, "-c", EARLIER_RUN, tmp_path], Path(__file__).parents[1]
+    subprocess.run(command, cwd=root, check=True, timeout=300, capture_output=True)
+
+    asked = people(spark, "p1")
+    jobs = {
+        "erased": (lambda release: erase(release, asked, "person"), hashed("p1")),
+        "rotated": (lambda release: rotate_key(release, OTHER_KEYS, asked, "person"), hashed("p1")),
+        "expired": (lambda release: RetainedTable(release, "at").expire(utc(2025, 1, 1)), "p1"),
+    }
+    for name, (job, old_value) in jobs.items():
+        release = Release(spark, f"{tmp_path}/{name}", PEOPLE, KEYS)
+        for _ in range(2):
+            with pytest.raises(LeftoversError, match=f"{name}/data") as raised:
+                job(release)
+            assert old_value in in_any_file(release.root, "person")
+        for folder in raised.value.folders:
+            shutil.rmtree(folder)
+        assert job(release).parts == 0
+        assert old_value not in in_any_file(release.root, "person")
 
 
 def test_a_wrong_key_is_refused_instead_of_erasing_nobody(spark, release, visits):
@@ -186,6 +197,25 @@ def test_frequent_merges_can_defer_the_rewrite(spark, release):
     assert ages_in_files == [{5}, {5, 4}, {5, 4, None}, {7}]
 
 
+def test_parts_follow_the_data_and_a_small_merge_touches_few(spark, release):
+    def changes(first, last):
+        return spark.range(first, last).selectExpr(
+            "id AS update_id", "'upsert' AS op", "now() AS changed_at", "string(id) AS person"
+        )
+
+    records = CurrentRecords(release, key="person")
+    with settings(spark, {BYTES_PER_PART_SETTING: "40000"}):
+        records.merge(changes(0, 10))
+        assert release.open().layout.parts == 1
+        for first, last in [(10, 4000), (0, 1)]:
+            records.merge(changes(first, last))
+        before = set(Path(release.root).rglob("*.parquet"))
+        assert len(before) > 8 and all(path.stat().st_size < 40_000 for path in before)
+        assert records.merge(changes(1, 2)).parts == 1
+    assert len(before - set(Path(release.root).rglob("*.parquet"))) == 1
+    assert records.read().count() == 4000
+
+
 def test_column_metadata_survives_merges(spark, release):
     changes = spark.createDataFrame([(1, "upsert", utc(2024, 1, 1), "a", 20)], CHANGES)
     tagged = changes.withMetadata("person", {"level": 9}).withMetadata("age", {"level": 4})
@@ -246,3 +276,20 @@ def test_daily_loads_take_late_rows_and_double_nothing(spark, tmp_path):
     assert old_files <= set(tmp_path.rglob("*.parquet"))
     with pytest.raises(StorageError):
         replace(folders, keys=OTHER_KEYS).load(feed(*later))
+
+
+def test_a_day_out_of_turn_is_loaded_with_one_move_for_all_its_files(spark, tmp_path, monkeypatch):
+    at = "timestamp_seconds(id % 3 * 86400)"
+    feed = spark.range(30).selectExpr(
+        "id", "string(id) AS person", f"{at} AS occurred_at", f"{at} AS received_at"
+    )
+    folders = DailyFolders(str(tmp_path), PEOPLE, KEYS, "id")
+    folders.load(feed.where("id % 3 != 1"))
+
+    targets, move = [], files.Files.move
+    monkeypatch.setattr(files.Files, "move", lambda *call: (targets.append(call[2]), move(*call)))
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        assert folders.load(feed) == ["1970-01-02"]
+    assert len(list(tmp_path.glob("folder_day=1970-01-02/*/*.parquet"))) == 10
+    assert sum("folder_day" in target for target in targets) == 1
+    assert sorted(values_of(spark.read.parquet(str(tmp_path)), "id")) == list(range(30))

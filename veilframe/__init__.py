@@ -6,6 +6,7 @@ from pyspark import cloudpickle
 
 from veilframe.errors import (
     JobError,
+    LeftoversError,
     SettingsError,
     StorageError,
     TransformerError,
@@ -29,6 +30,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 __all__ = [
     "JobError",
     "Key",
+    "LeftoversError",
     "OutsideTemplate",
     "SettingsError",
     "StorageError",

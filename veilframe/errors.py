@@ -35,6 +35,18 @@ class StorageError(VeilframeError):
     """A stored table or folder is not in the state that a job needs."""
 
 
+class LeftoversError(StorageError):
+    """A table is up to date, but `folders` that an earlier run wrote still hold what had to go."""
+
+    def __init__(self, folders: Iterable[str]):
+        self.folders = list(folders)
+        super().__init__(self.folders)
+
+    def __str__(self) -> str:
+        advice = "superseded rows are still on storage; delete these folders and run the job again:"
+        return "\n  - ".join([advice, *self.folders])
+
+
 def require(subject: str, problems: Iterable[str]) -> None:
     """Raise one SettingsError that lists all problems, if there are any."""
     if found := list(problems):

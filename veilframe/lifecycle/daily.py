@@ -1,9 +1,10 @@
 """Incremental loading of a feed into plain, de-identified Parquet folders, one per day."""
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,18 +15,22 @@ from veilframe.keys import Keyring
 from veilframe.operators.deidentify import kept_rows, released_columns
 from veilframe.plans.template import Template
 from veilframe.sources.files import Files, fresh_path
+from veilframe.sources.tables import empty_table
 
 DAY = "folder_day"
 
 _CLAIM = "_made_by.json"
+_LOADED = "_loaded"
+_RUN = "load_run"
 
 
 @dataclass(frozen=True)
 class DailyFolders:
     """Each `row_id` is stored once, in the folder of its `occurred_at`'s UTC day.
 
-    The feed must grow in order of `received_at`, and rows with one `row_id` must be copies. A run
-    only ever adds files, so a late row joins an old folder without rewriting it.
+    Rows with one `row_id` must be copies. A run takes the days of arrival, by `received_at`, whose
+    rows no finished run has seen in just that form, so a day that comes out of turn is loaded too.
+    It adds one subfolder to each day, so a late row joins an old folder without rewriting it.
     """
 
     root: str
@@ -40,36 +45,43 @@ class DailyFolders:
         require("daily load", (f"column '{name}' must not have a rule" for name in sorted(ruled)))
 
     def load(self, feed: DataFrame) -> list[str]:
-        """Add what has arrived since the last finished run; return the days that got rows."""
+        """Add the rows that are not stored yet; return the days that got any."""
         files = Files(feed.sparkSession, self.root)
         self._claim(files, feed.schema.toNullable())
         released = released_columns(feed, self.template, self.keys)
-        day = F.coalesce(utc_date(released[self.occurred_at]).cast("string"), F.lit("unknown"))
-        arrived = kept_rows(feed, self.template).withColumn(DAY, day)
-        if (mark := self._mark(files)) is not None:
-            arrived = arrived.where(column(self.received_at) >= F.timestamp_micros(F.lit(mark)))
-
-        extent = arrived.agg(
-            F.collect_set(DAY).alias("days"),
-            F.min(column(self.row_id)).alias("least_id"),
-            F.max(column(self.row_id)).alias("greatest_id"),
-            F.max(F.unix_micros(column(self.received_at))).alias("mark"),
-        ).first()
-        if not extent.days:
+        day = _day_of(released[self.occurred_at])
+        rows, row_id = kept_rows(feed, self.template).withColumn(DAY, day), column(self.row_id)
+
+        arrival = _day_of(column(self.received_at))
+        checksum = F.sum(F.xxhash64(row_id).cast("decimal(20)"))
+        summaries = rows.groupBy(arrival.alias("day")).agg(
+            F.concat_ws(" ", F.count("*"), checksum).alias("content"),
+            F.collect_set(DAY).alias("folders"),
+            F.min(row_id).alias("least_id"),
+            F.max(row_id).alias("greatest_id"),
+        )
+        runs, loaded = self._loaded(files)
+        due = [one for one in summaries.collect() if loaded.get(one.day) != one.content]
+        if not due:
             return []
 
-        new = self._not_yet_stored(files, arrived.dropDuplicates([self.row_id]), extent)
+        # The range of ids lets the scans of both the feed and the stored rows skip most files.
+        ends = [end for summary in due for end in (summary.least_id, summary.greatest_id)]
+        in_range = row_id.between(min(ends), max(ends))
+        arrived = rows.where(in_range & arrival.isin(*(summary.day for summary in due)))
+        stored = self._stored_ids(files, feed, due).where(in_range)
+        new = arrived.dropDuplicates([self.row_id]).join(stored, self.row_id, "anti")
         # The rules run last, because raw ids are much shorter to shuffle than their hashes.
         days = self._append(files, new.hint("rebalance", DAY).select(*released.values(), DAY))
-        if extent.mark not in (None, mark):
-            files.write_text(f"{self.root}/_marks/{extent.mark}", "")
+        loaded |= {summary.day: summary.content for summary in due}
+        files.write_text(f"{self.root}/{_LOADED}/{runs + 1:010d}.json", json.dumps(loaded))
         return days
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All stored rows, with the feed's columns and DAY."""
         claim = json.loads(Files(spark, self.root).read_text(f"{self.root}/{_CLAIM}"))
         schema = StructType.fromJson(claim["schema"]).add(DAY, "string")
-        return spark.read.schema(schema).parquet(self.root)
+        return spark.read.schema(schema.add(_RUN, "string")).parquet(self.root).drop(_RUN)
 
     def _claim(self, files: Files, schema: StructType) -> None:
         """Keep one schema, template and set of keys for the life of the folders."""
@@ -80,34 +92,40 @@ class DailyFolders:
         elif json.loads(files.read_text(path)) != claim:
             raise StorageError(f"another schema, template or key made the folders at '{self.root}'")
 
-    def _mark(self, files: Files) -> int | None:
-        """The last arrival time, in microseconds, that a finished run has seen."""
-        names = files.names(f"{self.root}/_marks")
-        return max((int(name) for name in names if name.lstrip("-").isdigit()), default=None)
-
-    def _not_yet_stored(self, files: Files, rows: DataFrame, extent: Row) -> DataFrame:
-        """Drop redeliveries and what a stopped run left, reading only ids that could clash."""
-        folders = {f"{DAY}={day}" for day in extent.days} & set(files.names(self.root))
-        if not folders:
-            return rows
-        ids = rows.sparkSession.read.schema(StructType([rows.schema[self.row_id]]))
-        stored = ids.parquet(*(f"{self.root}/{folder}" for folder in sorted(folders)))
-        in_range = column(self.row_id).between(extent.least_id, extent.greatest_id)
-        return rows.join(stored.where(in_range), self.row_id, "anti")
+    def _loaded(self, files: Files) -> tuple[int, dict[str, str]]:
+        """The number of finished runs, and the content of each day of arrival as they saw it."""
+        folder = f"{self.root}/{_LOADED}"
+        records = [name for name in files.names(folder) if name[0].isdigit()]
+        if not records:
+            return 0, {}
+        return len(records), json.loads(files.read_text(f"{folder}/{records[-1]}"))
+
+    def _stored_ids(self, files: Files, feed: DataFrame, due: Sequence[Row]) -> DataFrame:
+        """The ids in the folders that are due: earlier deliveries, and what a stopped run left."""
+        spark, schema = feed.sparkSession, StructType([feed.schema[self.row_id]])
+        folders = {f"{DAY}={day}" for summary in due for day in summary.folders}
+        paths = [f"{self.root}/{name}" for name in files.names(self.root) if name in folders]
+        if not paths:
+            return empty_table(spark, schema)
+        return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
     def _append(self, files: Files, rows: DataFrame) -> list[str]:
-        """Stage the files, then move them in.
+        """Stage the files, then move each day's folder in with one call.
 
         Appending in place would also commit whatever tasks a killed run had finished, and so
-        double their rows.
+        double their rows for any reader of the folders.
         """
         staged = fresh_path(self.root, "_staging")
         try:
             rows.write.partitionBy(DAY).parquet(staged)
             folders = [name for name in files.names(staged) if name.startswith(f"{DAY}=")]
+            subfolder = f"{_RUN}={staged.rpartition('-')[2]}"
             for folder in folders:
-                for name in files.names(f"{staged}/{folder}"):
-                    files.move(f"{staged}/{folder}/{name}", f"{self.root}/{folder}/{name}")
+                files.move(f"{staged}/{folder}", f"{self.root}/{folder}/{subfolder}")
         finally:
             files.discard(staged)
         return [folder.removeprefix(f"{DAY}=") for folder in folders]
+
+
+def _day_of(time: Column) -> Column:
+    return F.coalesce(utc_date(time).cast("string"), F.lit("unknown"))

@@ -45,7 +45,7 @@ class SnapshotRelease:
 
         Returns each changed key with its `outcome`: "inserted", "updated" or "deleted".
         """
-        table = self.release.open()
+        table = self.release.open().split_if_outgrown()
         changes = materialize(self._changes(table.read(), snapshot), "changes")
         touched = table.parts_of(changes)
 

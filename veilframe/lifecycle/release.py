@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veilframe.errors import SettingsError, StorageError
+from veilframe.errors import LeftoversError, SettingsError, StorageError
 from veilframe.functions.columns import column
 from veilframe.keys import Keyring
 from veilframe.operators.deidentify import deidentify
@@ -86,6 +86,12 @@ class Rewrite:
     parts: int
     leftovers: list[str]
 
+    def without_leftovers(self) -> "Rewrite":
+        """For jobs whose purpose is that old values are gone: fail for as long as any are not."""
+        if self.leftovers:
+            raise LeftoversError(self.leftovers)
+        return self
+
 
 def rewrite_parts(
     table: StoredTable, rows: DataFrame, parts: Collection[str] | None, gathered: bool = False

@@ -16,7 +16,8 @@ from veilframe.sources.scratch import materialize
 def erase(release: Release, people: DataFrame, person: str) -> Rewrite:
     """Delete all stored rows of the people whose raw ids are in `people`.
 
-    The erasure is complete only once the result's `leftovers` are deleted too.
+    Files that an earlier run wrote leave the table at once, but only the operator may delete them.
+    Until that is done, this raises a LeftoversError that lists their folders.
     """
     table = release.open()
     spelled, key = release.as_stored(people.select(column(person)), person)
@@ -28,7 +29,8 @@ def erase(release: Release, people: DataFrame, person: str) -> Rewrite:
         searched = table.read(table.parts_of(erased) if by_person else None)
         touched = table.parts_of(lookup_join(searched, erased, key, "semi"))
         kept = lookup_join(table.read(touched), erased, key, "anti")
-        return rewrite_parts(table, kept, touched, gathered=fits_broadcast(erased))
+        outcome = rewrite_parts(table, kept, touched, gathered=fits_broadcast(erased))
+        return outcome.without_leftovers()
     finally:
         erased.unpersist()
 

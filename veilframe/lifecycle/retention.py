@@ -34,7 +34,10 @@ class RetainedTable:
         self.release.store(raw.withColumn(DONE, F.lit(False)), Layout(self.at, self.period))
 
     def expire(self, cutoff: datetime) -> Rewrite:
-        """De-identify the rows before the cutoff that are still raw, and those without a time."""
+        """De-identify the rows before the cutoff that are still raw, and those without a time.
+
+        Raises a LeftoversError for as long as files of an earlier run keep their raw values.
+        """
         if cutoff.tzinfo is None:
             raise SettingsError("retention", ["the cutoff needs a time zone"])
         table, template = self.release.open(), self.release.template
@@ -46,4 +49,5 @@ class RetainedTable:
         treated = {
             name: F.when(due, results[name]).otherwise(column(name)) for name in template.columns
         }
-        return rewrite_parts(table, rows.withColumns(treated | {DONE: F.col(DONE) | due}), touched)
+        expired = rows.withColumns(treated | {DONE: F.col(DONE) | due})
+        return rewrite_parts(table, expired, touched).without_leftovers()

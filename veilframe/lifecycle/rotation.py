@@ -23,6 +23,7 @@ def rotate_key(
     The `status` column tells what happened to a row: "rotated"; "unknown" if nobody in `people`
     has its pseudonym, which becomes null; or "missing" if it had none. The whole table changes in
     one step, so readers never see both keys, and repeating a finished rotation changes nothing.
+    It raises a LeftoversError for as long as files of an earlier run keep the old pseudonyms.
     """
     rotated = replace(release, keys=new_keys)
     require("key rotation", _stranded_columns(release, new_keys, person))
@@ -30,7 +31,7 @@ def rotate_key(
     if DONE in table.schema.names:
         raise SettingsError("key rotation", ["a release that holds raw rows cannot be rotated"])
     if table.made_by == rotated.signature:
-        return Rewrite(0, table.purge())
+        return Rewrite(0, table.purge()).without_leftovers()
 
     ids = people.select(column(person)).distinct()
     rule = replace(release.template.only([person]), keep_rows=None)
@@ -44,7 +45,8 @@ def rotate_key(
     )
     rows = joined.withColumns({person: F.col("_new"), status: outcome})
     schema = table.read().withColumn(status, F.lit(None).cast("string")).schema
-    return rewrite_parts(replace(table, schema=schema, made_by=rotated.signature), rows, None)
+    respelled = replace(table, schema=schema, made_by=rotated.signature)
+    return rewrite_parts(respelled, rows, None).without_leftovers()
 
 
 def _stranded_columns(release: Release, new_keys: Keyring, person: str) -> Iterator[str]:

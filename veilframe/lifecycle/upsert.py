@@ -25,7 +25,8 @@ class CurrentRecords:
 
     Small, frequent batches touch most parts of a large table. With `rewrite_every=n`, a merge only
     adds its changes beside a part's records and every nth one rewrites the part, for an nth of the
-    cost. In between, `read` picks the winners and superseded values stay in the files.
+    cost. In between, `read` picks the winners and superseded values stay in the files. Unless it
+    is set, a direct `merge` rewrites at once and a stream defers. Parts split as the table grows.
     """
 
     release: Release
@@ -34,7 +35,7 @@ class CurrentRecords:
     sequence: str = "update_id"
     op: str = "op"
     parts: int | None = None
-    rewrite_every: int = 1
+    rewrite_every: int | None = None
 
     def __post_init__(self):
         ruled = {self.at, self.sequence, self.op} & self.release.template.columns.keys()
@@ -54,8 +55,8 @@ class CurrentRecords:
             table = self.release.store(winners, Layout(self.key, "key", self.parts))
             return Rewrite(len(table.folders), table.purge())
 
-        table = self.release.open()
-        if self.rewrite_every > 1:
+        table = self.release.open().split_if_outgrown(self._latest)
+        if (self.rewrite_every or 1) > 1:
             table = table.append(winners)
             due = {part for part, held in table.folders.items() if len(held) > self.rewrite_every}
             return rewrite_parts(table, self._latest(table.read(due)), due)

@@ -24,7 +24,7 @@ def scratch_path(spark: SparkSession, label: str, keep: bool = False) -> str:
 
     It is removed when the innermost `intermediates` block ends, or with `keep` the one around it.
     """
-    path = fresh_path(_shared_folder(spark), label)
+    path = fresh_path(shared_folder(spark), label)
     if blocks := _blocks.get()[: -1 if keep else None]:
         blocks[-1].append(path)
     return path
@@ -55,7 +55,7 @@ def intermediates(spark: SparkSession) -> Iterator[None]:
             Files(spark, path).discard(path)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
     if folder := spark.conf.get(_SETTING, None) or spark.sparkContext.getCheckpointDir():
         return folder
     if is_local(spark):

@@ -5,8 +5,9 @@ folders of every part, and the highest number is the table. One job at a time ma
 """
 
 import json
+import math
 from bisect import bisect_left
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Literal
 
@@ -17,10 +18,16 @@ from pyspark.sql.types import StructType
 from veilframe.errors import SettingsError, StorageError
 from veilframe.functions.columns import column
 from veilframe.functions.dates import utc_date
+from veilframe.operators.skew import estimated_bytes
 from veilframe.session import shuffle_partitions
 from veilframe.sources.files import Files, fresh_path
 from veilframe.sources.tables import empty_table
 
+BYTES_PER_PART_SETTING = "spark.veilframe.bytesPerPart"
+
+_DEFAULT_BYTES_PER_PART = 256 << 20
+_BYTES_WORTH_A_CORE = 256 << 10
+_UNKNOWN_BYTES = 1 << 48
 _PART = "_part"
 _WHOLE = "all"
 
@@ -30,7 +37,7 @@ class Layout:
     """How rows are divided into parts. A change rewrites only the parts that it touches.
 
     "key" (for a unique column) and "hash" (for any other) spread the values of `column` over
-    `parts` parts, by default as many as the session has shuffle partitions. "day" and "month"
+    `parts` parts, by default as many as the size of the first rows asks for. "day" and "month"
     follow a timestamp's UTC calendar, and suit rows that come roughly in its order.
     """
 
@@ -87,7 +94,7 @@ class StoredTable:
         if cls.exists(spark, root):
             raise StorageError(f"there is a table at '{root}' already")
         if layout and not layout.is_by_time and not layout.parts:
-            layout = replace(layout, parts=shuffle_partitions(spark))
+            layout = replace(layout, parts=_first_parts(rows))
         return cls(spark, root, 0, rows.schema.toNullable(), layout, made_by, {}).rewrite(rows)
 
     @classmethod
@@ -137,6 +144,23 @@ class StoredTable:
         grown = {part: [*self.folders.get(part, ()), folder] for part, folder in written}
         return self._commit({**self.folders, **grown})
 
+    def split_if_outgrown(
+        self, settle: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> "StoredTable":
+        """Cut the parts of a "key" layout to half the size limit or less, once they are over it.
+
+        Unique keys fill all parts alike, so one is measured for all. The number of parts at least
+        doubles, so over its life a table is rewritten about twice for this. Its rows pass `settle`.
+        """
+        if not self.folders or self.layout is None or self.layout.by != "key":
+            return self
+        files, limit = Files(self.spark, self.root), _bytes_per_part(self.spark)
+        size = sum(files.size(f"{self.root}/{name}") for name in self.folders[min(self.folders)])
+        if size <= limit:
+            return self
+        finer = replace(self.layout, parts=self.layout.parts * math.ceil(2 * size / limit))
+        return replace(self, layout=finer).rewrite(settle(self.read()))
+
     def purge(self) -> list[str]:
         """Remove superseded rows that this run wrote. Return the folders of those it did not.
 
@@ -185,6 +209,19 @@ class StoredTable:
         return replace(self, version=self.version + 1, folders=folders)
 
 
+def _bytes_per_part(spark: SparkSession) -> int:
+    return int(spark.conf.get(BYTES_PER_PART_SETTING, str(_DEFAULT_BYTES_PER_PART)))
+
+
+def _first_parts(rows: DataFrame) -> int:
+    """Enough parts to leave each room to grow, and for a modest table to keep the cores busy."""
+    spark, size = rows.sparkSession, estimated_bytes(rows)
+    if size >= _UNKNOWN_BYTES:
+        return shuffle_partitions(spark)
+    cores = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_CORE + 1)
+    return max(cores, math.ceil(2 * size / _bytes_per_part(spark)))
+
+
 def _version_file(root: str, version: int) -> str:
     return f"{root}/versions/{version:010d}.json"
 

@@ -23,16 +23,23 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def write_table(
-    table: DataFrame, path: str, folders_by: Sequence[str] = (), receipt: str | None = None
+    table: DataFrame,
+    path: str,
+    folders_by: Sequence[str] = (),
+    receipt: str | None = None,
+    resume: bool = False,
 ) -> DataFrame:
     """Write a new table and return it as read back.
 
     It is staged beside `path` and then renamed, so a stopped run leaves nothing under that name.
-    A `receipt` is a note that appears together with the rows.
+    A `receipt` is a note that appears together with the rows. A table that exists already is an
+    error, or with `resume` is taken for the finished work of an earlier try.
     """
     spark = table.sparkSession
     files = Files(spark, path)
     if files.exists(path):
+        if resume:
+            return spark.read.schema(table.schema).parquet(path)
         raise StorageError(f"'{path}' exists already")
     staged = staging_path(path)
     try:

@@ -1,6 +1,8 @@
 """Named views, through which jobs hand tables and streams to each other."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -38,3 +40,14 @@ def persist_view(
 def unused_view_name(label: str) -> str:
     """A view name that no other job of the session uses."""
     return f"{label}_{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def passing_view(table: DataFrame, label: str) -> Iterator[str]:
+    """A name for a table that lasts as long as the block. Views made from it stay usable."""
+    name = unused_view_name(label)
+    publish(table, name)
+    try:
+        yield name
+    finally:
+        table.sparkSession.catalog.dropTempView(name)
