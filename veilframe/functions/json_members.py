@@ -1,26 +1,49 @@
 """Hashing of named members inside JSON text.
 
-Spark's JSON readers accept text after the closing brace, and they either respell long numbers
-or refuse repeated names. That would leak or damage data here, so a strict parser runs on Arrow
-batches and the members that stay are copied as they were written.
+Spark's JSON readers accept text after the closing brace, and they either respell long numbers or
+refuse repeated names. That would leak or damage data here. So patterns settle the texts that are
+no objects, and the plain objects without a named member. A strict parser takes the rest apart
+once, in Arrow batches, and copies the members that stay as they were written. Spark then hashes.
 """
 
-import base64
-import hmac
 import json
 import re
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import starmap
 
 import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql.types import ArrayType, BooleanType, StringType, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, StringType, StructType
 
 from veilframe.functions.arrow import map_text
+from veilframe.functions.columns import any_of, let, within_lists
+from veilframe.functions.hashing import keyed_hash
 from veilframe.keys import Key
 
-_RESULT = StructType().add("document", StringType()).add("hashes", ArrayType(StringType()))
-_PUNCTUATION = re.compile(r"[\s,:]*")
+# The tokens of JSON (RFC 8259), in a form that both Java and Python read.
+_SPACE = r"[ \t\n\r]*+"
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
+_SCALAR = rf"(?:{_STRING}|{_NUMBER}|true|false|null)"
+_NAME = rf"({_STRING}){_SPACE}:{_SPACE}"
+
+_OBJECT_START = rf"\A{_SPACE}\{{{_SPACE}"
+_AFTER_MEMBER = rf'{_SPACE}(?:,{_SPACE}(?=")|(?=\}}))'
+_FLAT_OBJECT = rf"{_OBJECT_START}(?:{_NAME}{_SCALAR}{_AFTER_MEMBER})*+\}}{_SPACE}\z"
+
+_match_start, _match_name = re.compile(_OBJECT_START).match, re.compile(_NAME).match
+_match_after_member = re.compile(_AFTER_MEMBER).match
+_match_opening = re.compile(rf"{_SCALAR}|\[{_SPACE}]|\{{{_SPACE}}}|([\[{{]){_SPACE}").match
+_match_closing = re.compile(rf"{_SPACE}([,\]}}]){_SPACE}").match
+
+_PARTS = (
+    StructType()
+    .add("others", StringType())
+    .add("present", ArrayType(BooleanType()))
+    .add("values", ArrayType(BinaryType()))
+)
 
 
 def hash_json_members(value: Column, members: Sequence[str], key: Key, depth: int = 0) -> Column:
@@ -28,70 +51,114 @@ def hash_json_members(value: Column, members: Sequence[str], key: Key, depth: in
 
     A named member that holds a string gets its keyed hash and any other gets null; `hashes`
     repeats the new values in the order of `members`. Both fields are null unless the text is
-    one well-formed object, since nobody can tell what an unreadable document holds.
+    one well-formed object, of any depth, since nobody can tell what an unreadable document holds.
     """
-    rewrite = partial(_rewrite_batch, members=tuple(members), secret=key.secret)
-    return map_text(rewrite, value, depth, _RESULT)
+
+    def rewritten(text: Column, parts: Column) -> Column:
+        hashes = F.transform(parts["values"], lambda raw: keyed_hash(raw, key))
+        untouched = F.when(parts.isNull() & text.rlike(_OBJECT_START), text)
+        known = F.struct(parts.alias("parts"), hashes.alias("hashes"), untouched.alias("untouched"))
+        return let(known, partial(_put_together, members))
+
+    return within_lists(rewritten, depth, value, _taken_apart(value, members, depth))
 
 
 def is_unreadable_json(value: Column, depth: int = 0) -> Column:
     """Whether there is a text, and it is not one well-formed JSON object."""
-    return map_text(_unreadable_in_batch, value, depth, BooleanType())
 
+    def unreadable(text: Column, parts: Column) -> Column:
+        refused = parts.isNotNull() & parts["others"].isNull()
+        return text.isNotNull() & (refused | ~text.rlike(_OBJECT_START))
 
-def _unreadable_in_batch(texts: pa.Array) -> pa.Array:
-    decoder = _strict_decoder()
-    flags = [text is not None and _parse(text, decoder) is None for text in texts.to_pylist()]
-    return pa.array(flags, pa.bool_())
+    return within_lists(unreadable, depth, value, _taken_apart(value, (), depth))
 
 
-def _rewrite_batch(texts: pa.Array, members: Sequence[str], secret: bytes) -> pa.Array:
-    decoder, encoded = _strict_decoder(), texts.dictionary_encode()
-    results = [_rewrite(text, decoder, members, secret) for text in encoded.dictionary.to_pylist()]
-    shape = pa.struct({"document": texts.type, "hashes": pa.list_(texts.type)})
-    return pa.array(results, shape).take(encoded.indices)
+def _taken_apart(value: Column, members: Sequence[str], depth: int) -> Column:
+    """The _PARTS of each text, with null fields if it is malformed; null if patterns settle it."""
+
+    def unsettled(text: Column) -> Column:
+        signs = ["\\", *(json.dumps(name, ensure_ascii=False) for name in members)]
+        needs_parser = any_of(map(text.contains, signs)) | ~text.rlike(_FLAT_OBJECT)
+        return F.when(text.rlike(_OBJECT_START) & needs_parser, text)
 
+    split = partial(_split_batch, members=tuple(members))
+    return map_text(split, within_lists(unsettled, depth, value), depth, _PARTS)
 
-def _strict_decoder() -> json.JSONDecoder:
-    """Numbers are never needed as values, so they are not converted and may be of any size."""
-    return json.JSONDecoder(parse_int=len, parse_float=len, parse_constant=_refuse)
+
+def _put_together(members: Sequence[str], known: Column) -> Column:
+    others, hashes = known["parts"]["others"], known["hashes"]
+
+    def member(number: int, name: str) -> Column:
+        value = F.ifnull(F.concat(F.lit('"'), hashes[number], F.lit('"')), F.lit("null"))
+        label = F.lit(f"{json.dumps(name)}:")
+        return F.when(known["parts"]["present"][number], F.concat(label, value))
+
+    inside = F.concat_ws(",", F.when(others != "", others), *starmap(member, enumerate(members)))
+    document = F.when(others.isNotNull(), F.concat(F.lit("{"), inside, F.lit("}")))
+    document = document.otherwise(known["untouched"])
+    return F.struct(document.alias("document"), hashes.alias("hashes"))
+
+
+def _split_batch(texts: pa.Array, members: Sequence[str]) -> pa.Array:
+    # Numbers are never needed as values, so they are not converted and may be of any size.
+    decoder = json.JSONDecoder(parse_int=len, parse_float=len, parse_constant=_refuse)
+    encoded = texts.dictionary_encode()
+    results = [_split(text, decoder, members) for text in encoded.dictionary.to_pylist()]
+    values = pa.list_(pa.binary() if texts.type == pa.string() else pa.large_binary())
+    shape = pa.struct({"others": texts.type, "present": pa.list_(pa.bool_()), "values": values})
+    return pa.array(results, shape).take(encoded.indices)
 
 
-def _parse(text: str, decoder: json.JSONDecoder) -> dict | None:
+def _split(text: str, decoder: json.JSONDecoder, members: Sequence[str]) -> tuple:
+    others, named = [], {}
     try:
-        parsed = decoder.decode(text)
-    except (ValueError, RecursionError):
-        return None
-    return parsed if isinstance(parsed, dict) else None
-
-
-def _rewrite(
-    text: str, decoder: json.JSONDecoder, members: Sequence[str], secret: bytes
-) -> tuple[str, list[str | None]] | None:
-    if (parsed := _parse(text, decoder)) is None:
-        return None
-    hashes = {name: _hash(parsed[name], secret) for name in members if name in parsed}
-    if hashes:
-        kept = [source for name, source in _members(text, decoder) if name not in hashes]
-        text = "{" + ",".join([*kept, json.dumps(hashes)[1:]])
-    return text, [hashes.get(name) for name in members]
-
-
-def _members(text: str, decoder: json.JSONDecoder) -> Iterator[tuple[str, str]]:
-    """The name and source text of each member of a well-formed object."""
-    end = text.index("{") + 1
-    while text[start := _PUNCTUATION.match(text, end).end()] != "}":
-        name, end = decoder.raw_decode(text, start)
-        _, end = decoder.raw_decode(text, _PUNCTUATION.match(text, end).end())
-        yield name, text[start:end]
-
-
-def _hash(value: object, secret: bytes) -> str | None:
-    if not isinstance(value, str):
-        return None
-    digest = hmac.digest(secret, value.encode(errors="surrogatepass"), "sha256")
-    return base64.b64encode(digest).decode()
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
+        for name, value, source in _members(text, decoder):
+            if name in members:
+                is_text = isinstance(value, str)
+                named[name] = value.encode(errors="surrogatepass") if is_text else None
+            else:
+                others.append(source)
+    except ValueError:
+        return None, None, None
+    return ",".join(others), [name in named for name in members], list(map(named.get, members))
+
+
+def _members(text: str, decoder: json.JSONDecoder) -> Iterator[tuple[str, object, str]]:
+    """The name, value and source text of each member; a ValueError if the object is malformed."""
+    start = _match_start(text).end()
+    while label := _match_name(text, start):
+        try:
+            value, end = decoder.raw_decode(text, label.end())
+        except RecursionError:
+            value, end = None, _end_of_nested(text, label.end())
+        name = decoder.decode(label[1]) if "\\" in label[1] else label[1][1:-1]
+        yield name, value, text[start:end]
+        start = _required(_match_after_member(text, end)).end()
+    if text[start:].rstrip(" \t\n\r") != "}":
+        _refuse("the end")
+
+
+def _end_of_nested(text: str, position: int) -> int:
+    """Check one value with a stack of the brackets to close, so that no depth is too great."""
+    closers = []
+    while True:
+        token = _required(_match_opening(text, position))
+        if token[1]:
+            closers.append("]" if token[1] == "[" else "}")
+        else:
+            while closers and (token := _required(_match_closing(text, token.end())))[1] != ",":
+                if token[1] != closers.pop():
+                    _refuse("a bracket")
+        if not closers:
+            return token.end()
+        if closers[-1] == "}":
+            token = _required(_match_name(text, token.end()))
+        position = token.end()
+
+
+def _required(token: re.Match | None) -> re.Match:
+    return token or _refuse("a token")
+
+
+def _refuse(what: str) -> None:
+    raise ValueError(f"{what} is not JSON")
