@@ -49,6 +49,10 @@ def partition_count(table: DataFrame) -> int:
     return table.rdd.getNumPartitions()
 
 
+def has_shuffle(table: DataFrame) -> bool:
+    return "Exchange" in table._jdf.queryExecution().executedPlan().toString()
+
+
 def output_stats(table: DataFrame, *more: Column, num_partitions: int | None = None) -> DataFrame:
     """One row of `output_columns`, `num_partitions`, `records` and any further aggregates."""
     return table.agg(

@@ -7,13 +7,16 @@
     }
 
 Each job writes the table `<name>` in the output folder, and `manifest` is written last.
+Templates whose rules live in a service are only listed by name, under "outside_templates", and
+the caller supplies the `service` that applies them.
 """
 
 import json
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 from typing import Any, Literal
 
 from pyspark.errors import PySparkException
@@ -23,29 +26,38 @@ from pyspark.sql import functions as F
 from veilframe.errors import SettingsError, require
 from veilframe.functions.columns import column
 from veilframe.keys import Keyring
-from veilframe.operators.deidentify import deidentify
-from veilframe.operators.partitioning import distribute, partitioning_problems
-from veilframe.plans.settings import located, setting_problems, usable_settings
-from veilframe.plans.stage import describe_job, reported_as
+from veilframe.operators.batches import OutsideTemplate, Transformer
+from veilframe.operators.partitioning import partitioning_problems
+from veilframe.plans.settings import below, located, setting_problems, usable_settings
+from veilframe.plans.stage import describe_job, reported_as, run_stage
 from veilframe.plans.template import Template, read_template, shared_key_problems
 from veilframe.sources.files import Files
 from veilframe.sources.tables import read_receipt, write_table
+from veilframe.sources.views import passing_view, unused_view_name
 
 MANIFEST = "manifest"
 
+# Opens a client that applies the outside template of the given name.
+Service = Callable[[str], AbstractContextManager[Transformer]]
+
 
 @dataclass(frozen=True)
 class ReleaseSettings:
     """The top level of a settings file."""
 
-    templates: Mapping[str, Mapping[str, Any]]
     jobs: Sequence[Mapping[str, Any]]
+    templates: Mapping[str, Mapping[str, Any]] = field(default_factory=dict)
+    outside_templates: Sequence[str] = ()
     link: Mapping[str, Any] | None = None
 
 
 @dataclass(frozen=True)
 class TableJob:
-    """One entry of `jobs`. `source` lies in the input folder, and `schema` is in DDL form."""
+    """One entry of `jobs`. `source` lies in the input folder, and `schema` is in DDL form.
+
+    The settings from `num_partitions` on are those of `run_stage`. The result stays published
+    only if the job names an `output_view`.
+    """
 
     name: str
     source: str
@@ -56,6 +68,9 @@ class TableJob:
     options: Mapping[str, str] = field(default_factory=dict)
     num_partitions: int | None = None
     partition_by: Sequence[str] = ()
+    batch_size: int = 1
+    persist: bool = False
+    output_view: str | None = None
 
 
 @dataclass(frozen=True)
@@ -73,36 +88,60 @@ class ReadyJob:
     job: TableJob
     source_path: str
     source: DataFrame
-    template: Template
+    template: Template | OutsideTemplate
 
-    def receipt(self, keys: Keyring) -> str:
+    def origin(self, keys: Keyring) -> str:
         """What is left with the written table, so that a later run can tell who made it."""
-        return f"{self.source_path} {self.template.signature(keys)}"
+        is_local = isinstance(self.template, Template)
+        rules = self.template.signature(keys) if is_local else self.job.template
+        return f"{self.source_path} {rules}"
+
+
+@dataclass(frozen=True)
+class WrittenTable:
+    """A job's table as read back, and the job's own report of its settings and statistics."""
+
+    rows: DataFrame
+    report: Mapping[str, Any]
 
 
 def run_release(
-    spark: SparkSession, settings_file: str, input_folder: str, output_folder: str, keys: Keyring
+    spark: SparkSession,
+    settings_file: str,
+    input_folder: str,
+    output_folder: str,
+    keys: Keyring,
+    service: Service | None = None,
 ) -> DataFrame:
-    """Check all jobs, write their tables, and return the manifest of what was written.
+    """Check all jobs, write their tables, and return the manifest of what was written."""
+    ready, link = check_release(spark, settings_file, input_folder, keys, service)
+    tables = {name: table.rows for name, table in run_jobs(ready, output_folder, keys).items()}
+    return write_table(describe_release(tables, link), f"{output_folder}/{MANIFEST}", resume=True)
+
+
+def run_jobs(ready: Sequence[ReadyJob], folder: str, keys: Keyring) -> dict[str, WrittenTable]:
+    """Write the tables of checked jobs, and return them by name.
 
     After a stop, run it again: finished tables are kept, provided that the same source, template
     and keys made them, and the others are written.
     """
-    ready, link = check_release(spark, settings_file, input_folder, keys)
-    present = set(Files(spark, output_folder).names(output_folder))
-    require(f"output folder '{output_folder}'", _clashes(ready, output_folder, present, keys))
-    if MANIFEST in present:
-        return spark.read.parquet(f"{output_folder}/{MANIFEST}")
-
+    spark = ready[0].source.sparkSession
+    present = set(Files(spark, folder).names(folder))
+    require(f"output folder '{folder}'", _clashes(ready, folder, present, keys))
     written = {}
     for item in ready:
-        name, path = item.job.name, f"{output_folder}/{item.job.name}"
-        written[name] = spark.read.parquet(path) if name in present else _write(item, path, keys)
-    return write_table(describe_release(written, link), f"{output_folder}/{MANIFEST}")
+        name, path = item.job.name, f"{folder}/{item.job.name}"
+        rows = spark.read.parquet(path) if name in present else _write(item, path, keys)
+        written[name] = WrittenTable(rows, json.loads(_receipt(spark, path)[1] or "{}"))
+    return written
 
 
 def check_release(
-    spark: SparkSession, settings_file: str, input_folder: str, keys: Keyring
+    spark: SparkSession,
+    settings_file: str,
+    input_folder: str,
+    keys: Keyring,
+    service: Service | None = None,
 ) -> tuple[list[ReadyJob], Link | None]:
     """Read a settings file and report every problem of every job together. No rows are read."""
     subject = f"settings file '{settings_file}'"
@@ -117,6 +156,10 @@ def check_release(
         templates[name], found = read_template(name, described)
         problems += located(f"template '{name}'", found)
     problems += shared_key_problems(templates.values(), keys)
+    for name in usable.get("outside_templates", ()):
+        if name in templates or service is None:
+            problems.append(f"outside template '{name}' needs a name of its own and a service")
+        templates[name] = OutsideTemplate(name, service and partial(service, name))
 
     ready = []
     names = Counter(str(job.get("name")) for job in usable.get("jobs", ()))
@@ -185,25 +228,40 @@ def _clashes(
     """Why what an earlier run left in the output folder cannot be continued."""
     for item in ready:
         name, spark = item.job.name, item.source.sparkSession
-        if name in present and read_receipt(spark, f"{folder}/{name}") != item.receipt(keys):
+        if name in present and _receipt(spark, f"{folder}/{name}")[0] != item.origin(keys):
             yield f"table '{name}' exists, but other settings or keys made it"
         if name not in present and MANIFEST in present:
             yield f"its release is complete without table '{name}'"
 
 
 def _write(item: ReadyJob, path: str, keys: Keyring) -> DataFrame:
-    job = item.job
-    with reported_as(describe_job({"name": job.name, "source": job.source, "target": path})):
-        released = deidentify(item.source, item.template, keys)
-        placed = distribute(released, job.num_partitions, job.partition_by)
-        return write_table(placed, path, receipt=item.receipt(keys))
+    job, spark = item.job, item.source.sparkSession
+    passed_on = "name description template num_partitions partition_by batch_size persist".split()
+    settings = {name: getattr(job, name) for name in passed_on}
+    view = job.output_view or unused_view_name("released")
+    try:
+        with passing_view(item.source, "raw") as raw:
+            views = {"input_view": raw, "output_view": view}
+            done = run_stage(spark, [item.template], keys, **views, **settings)
+        with reported_as(describe_job({"name": job.name, "source": job.source, "target": path})):
+            receipt = f"{item.origin(keys)}\n{json.dumps(done.report())}"
+            return write_table(done.view, path, receipt=receipt)
+    finally:
+        if not job.output_view:
+            spark.catalog.dropTempView(view)
+
+
+def _receipt(spark: SparkSession, path: str) -> tuple[str, str]:
+    """A written table's origin, and its job's report as JSON."""
+    origin, _, report = (read_receipt(spark, path) or "").partition("\n")
+    return origin, report
 
 
 def _prepare(
     spark: SparkSession,
     described: Mapping[str, Any],
     input_folder: str,
-    templates: Mapping[str, Template],
+    templates: Mapping[str, Template | OutsideTemplate],
     keys: Keyring,
 ) -> tuple[ReadyJob | None, list[str]]:
     problems = list(setting_problems(TableJob, described))
@@ -224,9 +282,11 @@ def _prepare(
 
     names = None if source is None else source.columns
     problems += partitioning_problems(names, job.num_partitions, job.partition_by)
+    problems += below(1, batch_size=job.batch_size)
     if source is None or template is None:
         return None, problems
-    problems += located(f"template '{template.name}'", template.problems(source, keys))
+    if isinstance(template, Template):
+        problems += located(f"template '{template.name}'", template.problems(source, keys))
     return ReadyJob(job, path, source, template), problems
 
 
@@ -248,7 +308,12 @@ def _name_problems(name: Any, names: Counter) -> Iterator[str]:
 def _link_problems(link: Link, ready: Sequence[ReadyJob], names: Counter) -> Iterator[str]:
     if link.table not in names:
         yield f"there is no job '{link.table}'"
-    rules = {item.job.name: item.template.columns.get(link.column) for item in ready}
+    # What a service does to the column cannot be seen from here, so all of its jobs count as alike.
+    rules = {item.job.name: "outside" for item in ready} | {
+        item.job.name: item.template.columns.get(link.column)
+        for item in ready
+        if isinstance(item.template, Template)
+    }
     for item in ready:
         if link.column not in item.source.columns:
             yield f"table '{item.job.name}' has no column '{link.column}'"

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import Any, Literal
 
 from py4j.protocol import Py4JError
@@ -15,7 +15,12 @@ from veilframe.errors import JobError, ViewExistsError, require
 from veilframe.keys import NO_KEYS, Keyring
 from veilframe.operators.batches import OutsideTemplate, transform_batches
 from veilframe.operators.deidentify import deidentify
-from veilframe.operators.partitioning import distribute, partition_count, partitioning_problems
+from veilframe.operators.partitioning import (
+    distribute,
+    has_shuffle,
+    partition_count,
+    partitioning_problems,
+)
 from veilframe.plans.settings import below, located, setting_problems, usable_settings
 from veilframe.plans.template import Template
 from veilframe.sources.views import persist_view, publish, read_view
@@ -76,6 +81,13 @@ class StageResult:
         partitions = partition_count(self.view) if self.records else chosen or 0
         return {"output_columns": columns, "num_partitions": partitions, "records": self.records}
 
+    def report(self) -> dict[str, Any]:
+        """The settings, and the statistics that cost no further work. It holds no key or cell."""
+        is_counted = self.records is not None or self.settings.num_partitions
+        is_free = self.view.isStreaming or is_counted or not has_shuffle(self.view)
+        statistics = self.statistics() if is_free else {"output_columns": len(self.view.columns)}
+        return asdict(self.settings) | statistics
+
 
 def run_stage(
     spark: SparkSession,
@@ -88,7 +100,8 @@ def run_stage(
 
     The keywords are the fields of StageSettings. All problems with them, with the view and with
     the template are reported in one error before any data is read. Partitioning sees the
-    de-identified values. A streaming view gives a streaming view, which is never cached.
+    de-identified values. A streaming view gives a streaming view, which is never cached. The
+    job's `report` is logged.
     """
     by_name = {template.name: template for template in templates}
     usable = usable_settings(StageSettings, settings)
@@ -99,7 +112,8 @@ def run_stage(
     stage = StageSettings(**settings)
     with reported_as(job):
         result = _execute(spark, stage, by_name[stage.template], keys)
-    log.info("%s published %d columns", job, len(result.view.columns))
+    if log.isEnabledFor(logging.INFO):
+        log.info("job '%s' is done: %s", stage.name, result.report())
     return result
 
 
