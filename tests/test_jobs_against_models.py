@@ -11,6 +11,7 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.brute_force import area_under_curve, least_squared_error, median_partition
 from tests.support import (
@@ -25,6 +26,7 @@ from tests.support import (
     token,
     whole_seconds,
 )
+from veilframe.functions.json_members import hash_json_members
 from veilframe.queries import (
     band_design,
     column_rules,
@@ -35,6 +37,7 @@ from veilframe.queries import (
     stages,
     streams,
 )
+from veilframe.queries.membership import SAMPLE_KEYS
 
 AGES, HEIGHTS = [0, 13, 18, 30, 50, 130], [0, 180, 300]
 AMOUNTS = [-100_000, 0, 10, 100, 1000, 100_000]
@@ -177,6 +180,27 @@ def test_json_payloads(spark, folder):
         assert all(row[name] == (expected or {}).get(name) for name in ("email", "name"))
 
 
+def test_json_of_any_depth(spark):
+    deep = '[{"k" : [1, {}, ' * 17_000 + '"x"' + "]}]" * 17_000
+    # All but the first are damaged on purpose.
+    values = [deep, deep[:-1], deep[:-1] + "}", deep.replace('"x"', ""), deep.replace('"x"', "1 2")]
+    rows = [(n, f'{{"deep":{value},"name":"Ann"}}') for n, value in enumerate(values)]
+    result = hash_json_members(F.col("text"), ["name"], SAMPLE_KEYS["hash"])["document"]
+    table = spark.createDataFrame(rows, "id long, text string").withColumn("text", result)
+    expected = [f'{{"deep":{deep},"name":"{hashed("Ann")}"}}', None, None, None, None]
+    assert values_of(table.orderBy("id"), "text") == expected
+
+
+def test_addresses_are_stored_encrypted_and_come_back(spark, folder):
+    restored = rows_of(column_rules.encrypt_and_restore(spark, folder))
+    for row in restored:
+        stored = [row.pop("stored_email"), *(row.pop("stored_other_emails") or ())]
+        for sealed, raw in zip(stored, [row["email"], *(row["other_emails"] or ())], strict=True):
+            assert sealed is raw is None or sealed != raw and "@" not in sealed
+    profiles = source_rows(folder, "user_profiles")
+    assert_same_rows(restored, [{name: row[name] for name in restored[0]} for row in profiles])
+
+
 def test_row_fingerprints(spark, folder):
     def spelled(value):
         if isinstance(value, datetime):

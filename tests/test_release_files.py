@@ -1,13 +1,21 @@
 """Releases from a settings file, through the command line. Keys and people are made up."""
 
 import json
+import re
+from contextlib import contextmanager
 
+import pyarrow as pa
 import pytest
 
-from tests.support import data_folder, hashed, source_rows, values_of
+from tests.support import data_folder, hashed, settings, source_rows, values_of
+from veilframe import JobError, SettingsError, run_release
 from veilframe.cli import FAILED, TABLES_DIFFER, main
+from veilframe.lifecycle.upsert import CurrentRecords
 from veilframe.queries.membership import SAMPLE_KEYS
 
+MAY_SET_ANYTHING = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
+RAW_VIEW = re.compile("raw_[0-9a-f]{12}")
+
 HASH = {"rule": "hash", "key": "people"}
 VISITS = {"source": "visits.csv", "format": "csv", "schema": "id string, minutes int"}
 SETTINGS = {
@@ -104,8 +112,11 @@ def test_ready_made_jobs_are_listed_and_run(spark, tmp_path, capsys):
     assert main(["jobs"]) == 0
     assert "erase_on_request: Store hashed activity" in capsys.readouterr().out
     folders = ["--input", data_folder("sf0.001"), "--output", f"{tmp_path}/bands"]
+    with pytest.raises(SystemExit):
+        main(["job", "bucket_float", *folders])
+    folders.append("--sample-keys")
     assert main(["job", "bucket_float", *folders]) == 0
-    assert spark.read.parquet(f"{tmp_path}/bands").columns == ["row_id", "height"]
+    assert spark.read.parquet(f"{tmp_path}/bands/result").columns == ["row_id", "height"]
     assert main(["job", "no_such_job", *folders]) == FAILED
 
 
@@ -120,10 +131,61 @@ def test_ready_made_jobs_take_a_full_set_of_own_keys(spark, tmp_path, capsys):
         (keys / name).write_text(f"own {name}")
     assert main([*command, "--keys", str(keys)]) == 0
     asked = {row["user_id"] for row in source_rows(folder, "privacy_requests")}
-    released = values_of(spark.read.parquet(f"{tmp_path}/out"), "user_id")
+    released = values_of(spark.read.parquet(f"{tmp_path}/out/result"), "user_id")
     assert set(released) == {hashed(person, "own hash") for person in asked}
 
 
+def test_a_stopped_job_resumes_in_its_folder_and_leaves_nothing_raw(spark, tmp_path):
+    def stop(*_, **__):
+        raise JobError("stopped")
+
+    scratch = f"{tmp_path}/scratch"
+    options = ["--input", data_folder("sf0.001"), "--output", f"{tmp_path}/out", "--sample-keys"]
+    with settings(spark, MAY_SET_ANYTHING), settings(spark, {"spark.checkpoint.dir": scratch}):
+        for step, code in [("merge", FAILED), ("load", 0)]:
+            with pytest.MonkeyPatch.context() as patch:
+                patch.setattr(CurrentRecords, step, stop)
+                assert main(["job", "deidentify_upsert", *options]) == code
+        assert {path.name for path in tmp_path.glob("out/[a-z]*")} == {"hashed_members", "result"}
+        assert main(["job", "deidentify_text_files", *options]) == FAILED
+
+        for job in ("deidentify_text_files", "deidentify_stage"):
+            assert main(["job", job, *options, "--output", f"{tmp_path}/{job}"]) == 0
+    assert list((tmp_path / "scratch").iterdir()) == []
+    assert not [view for view in spark.sql("SHOW VIEWS").collect() if RAW_VIEW.match(view.viewName)]
+
+
+def test_jobs_of_a_file_go_through_an_outside_service_and_report(spark, tmp_path, caplog):
+    @contextmanager
+    def service(template):
+        def call(request):
+            assert template != "broken"
+            replies = [f"{template} {len(request)}"] * len(request)
+            return request.set_column(0, "id", pa.array(replies))
+
+        yield call
+
+    def release(template, supplied=service, **more):
+        job = {"name": "people", "source": "people", "template": template, "batch_size": 10} | more
+        path = tmp_path / f"{template}.json"
+        path.write_text(json.dumps({"outside_templates": [template], "jobs": [job]}))
+        run_release(spark, str(path), str(tmp_path), f"{tmp_path}/out", {}, supplied)
+
+    spark.range(25, numPartitions=1).selectExpr("string(id)").write.parquet(f"{tmp_path}/people")
+    with pytest.raises(SettingsError, match="(?s)a service.*job 1 'people': 'batch_size'"):
+        release("remote", supplied=None, batch_size=0)
+    with pytest.raises(JobError):
+        release("broken")
+    assert not list(tmp_path.glob("out/*"))
+
+    with caplog.at_level("INFO", logger="veilframe"):
+        release("remote", persist=True, num_partitions=2)
+    sent = values_of(spark.read.parquet(f"{tmp_path}/out/people"), "id")
+    assert sorted(sent) == ["remote 10"] * 20 + ["remote 5"] * 5
+    figures = {"batch_size": 10, "output_columns": 1, "num_partitions": 2, "records": 25}
+    assert all(f"'{name}': {value}" in caplog.text for name, value in figures.items())
+
+
 def test_compare_tells_by_its_exit_code(spark, tmp_path, capsys):
     for name, size in {"short": 3, "long": 5}.items():
         spark.range(size).write.parquet(f"{tmp_path}/{name}")

@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import hashed, values_of
+from tests.support import hashed, plan_of, values_of
 from veilframe import JobError, Template, keyring, rules, run_stage, transform_batches
 from veilframe.lifecycle.release import Release
 from veilframe.lifecycle.upsert import CurrentRecords
@@ -15,8 +15,14 @@ from veilframe.sources.scratch import scratch_path
 from veilframe.sources.store import StoredTable
 from veilframe.streaming.monitor import hourly_counts, store_counts
 from veilframe.streaming.replay import Replay
-from veilframe.streaming.sinks import append_to_folder, merge_into, read_folder, run_to_end
-from veilframe.streaming.transforms import deidentify_once
+from veilframe.streaming.sinks import (
+    append_batches,
+    append_to_folder,
+    merge_into,
+    read_folder,
+    run_to_end,
+)
+from veilframe.streaming.transforms import Enrichment, deidentify_once
 
 KEYS = keyring(hash="test-hash-key")
 PEOPLE = Template("people", {"person": rules.Hash("hash")})
@@ -76,22 +82,41 @@ def test_the_stage_publishes_a_stream_without_caching_it(spark, messages, output
     assert values_of(released, "person") == [hashed(f"p{n % 10}") for n in range(30)]
 
 
-def test_a_table_of_many_files_is_streamed_where_it_lies(
-    spark, messages, tmp_path, output, checkpoint
-):
+def test_many_files_stop_midway_and_resume(spark, messages, tmp_path, output, checkpoint):
     messages.write.partitionBy("person").parquet(f"{tmp_path}/table")
-    replay = Replay(spark, f"{tmp_path}/table", ["person", "id"], batches=2)
-    replay.run(lambda: append_to_folder(replay.stream, output, checkpoint))
-    assert len(committed_batches(checkpoint)) == 2
-    assert f"{tmp_path}/table" in Path(checkpoint, "sources", "0", "0").read_text()
-    streamed = read_folder(spark, output, replay.stream)
-    assert sorted(streamed.collect()) == sorted(replay.table.collect())
-
-
-@pytest.mark.parametrize("forget_after", [None, ("at", "2 days")])
-def test_repeats_are_dropped_across_a_restart(spark, messages, output, checkpoint, forget_after):
-    replay = replayed(messages.union(messages))
-    once = deidentify_once(replay.stream, PEOPLE, KEYS, ["id", "person"], forget_after)
+
+    def replay_until(starts: int) -> Replay:
+        replay = Replay(spark, f"{tmp_path}/table", ["person", "id"], state=f"{tmp_path}/state")
+        allowed = [lambda: append_to_folder(replay.stream, output, checkpoint)] * starts
+        replay.run(lambda: allowed.pop()())
+        return replay
+
+    with pytest.raises(IndexError):
+        replay_until(starts=1)
+    assert spark.read.parquet(output).count() == 10
+    for starts in (2, 0):
+        replay = replay_until(starts)
+        streamed = read_folder(spark, output, replay.stream)
+        assert sorted(streamed.collect()) == sorted(replay.table.collect())
+
+
+def test_batches_are_enriched_once_without_moving_the_lookup(
+    spark, as_if_huge, messages, output, checkpoint
+):
+    ages = spark.range(1, 500).selectExpr("concat('p', id) AS person", "id AS age")
+    enrich, replay = Enrichment.of(ages, ages.where("age > 2"), "person"), replayed(messages, 2)
+    assert "Exchange hashpartitioning" not in plan_of(enrich.entries_for(messages))
+    run_with_last_batch_twice(
+        replay, lambda: append_batches(replay.stream, enrich, output, checkpoint), checkpoint
+    )
+    stored = spark.read.parquet(output).select("id", "age").collect()
+    assert sorted(stored) == [(n, n % 10 or None) for n in range(30) if n % 10 < 3]
+
+
+@pytest.mark.parametrize("options", [{}, {"forget_after": ("at", "2 days"), "thin_floods": True}])
+def test_repeats_are_dropped_across_a_restart(spark, messages, output, checkpoint, options):
+    replay = replayed(messages.union(messages).union(messages.where("id > 0")))
+    once = deidentify_once(replay.stream, PEOPLE, KEYS, ["id", "person"], **options)
     replay.run(lambda: append_to_folder(once, output, checkpoint))
     assert sorted(values_of(read_folder(spark, output, once), "id")) == list(range(30))
 
@@ -145,3 +170,4 @@ def test_a_replayed_batch_does_not_change_merged_records(spark, messages, output
     )
     current = dict(records.read().select("person", "id").collect())
     assert current == {hashed(f"p{n}"): 20 + n for n in range(5)}
+    assert len(list(Path(output, "data").iterdir())) == 3, "each batch only adds files"

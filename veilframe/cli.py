@@ -6,18 +6,24 @@ import logging
 import sys
 from collections.abc import Sequence
 
-from veilframe.errors import SettingsError, VeilframeError
+from pyspark.sql import SparkSession
+
+from veilframe.errors import SettingsError, StorageError, VeilframeError
 from veilframe.keys import NO_KEYS, Keyring, read_keyring
 from veilframe.operators.compare import compare_tables, write_diff
 from veilframe.plans.batch_release import check_release, run_release
 from veilframe.queries import ready_made_jobs
-from veilframe.queries.membership import KEYS_SETTING
+from veilframe.queries.membership import KEYS_SETTING, OUTPUT_SETTING, job_keys
 from veilframe.session import build_session, unless_set
+from veilframe.sources.files import Files
+from veilframe.sources.scratch import intermediates
 from veilframe.sources.tables import write_table
 
 TABLES_DIFFER = 1
 FAILED = 2
 
+RESULT = "result"
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
@@ -65,15 +71,28 @@ def _run_job(options: argparse.Namespace) -> int:
     if job is None:
         raise SettingsError(f"job '{options.name}'", ["'jobs' lists the names that exist"])
     spark = build_session()
-    with unless_set(spark, {KEYS_SETTING: options.keys} if options.keys else {}):
-        result = job(spark, options.input)
-    if options.output:
-        write_table(result, options.output)
-    else:
-        result.show()
+    folders = {KEYS_SETTING: options.keys, OUTPUT_SETTING: options.output}
+    chosen = {name: folder for name, folder in folders.items() if folder}
+    with unless_set(spark, chosen), intermediates(spark):
+        if not options.output:
+            job(spark, options.input).show()
+        elif not _claim_output(spark, options):
+            write_table(job(spark, options.input), f"{options.output}/{RESULT}")
     return 0
 
 
+def _claim_output(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Keep a folder for one job, input and set of keys. Say whether that job is finished."""
+    files, path = Files(spark, options.output), f"{options.output}/_job.json"
+    keys = {name: key.check_value for name, key in job_keys(spark).items()}
+    claim = {"job": options.name, "input": options.input, "keys": keys}
+    if not files.names(options.output):
+        files.write_text(path, json.dumps(claim))
+    elif not files.exists(path) or json.loads(files.read_text(path)) != claim:
+        raise StorageError(f"another job, input or key made the folder '{options.output}'")
+    return files.exists(f"{options.output}/{RESULT}")
+
+
 def _keys(options: argparse.Namespace) -> Keyring:
     return read_keyring(options.keys) if options.keys else NO_KEYS
 
@@ -105,7 +124,9 @@ def _parser() -> argparse.ArgumentParser:
     job = commands.add_parser("job", help="run a ready-made job")
     job.add_argument("name")
     job.add_argument("--input", required=True, help="folder that holds the membership tables")
-    job.add_argument("--output", help="new folder for the result; without it, some rows are shown")
-    job.add_argument("--keys", help="local folder with one file per key; default: sample keys")
+    job.add_argument("--output", help="folder to write to or resume in; default: show some rows")
+    keys = job.add_mutually_exclusive_group(required=True)
+    keys.add_argument("--keys", help="local folder with one file per key")
+    keys.add_argument("--sample-keys", action="store_true", help="use keys that protect nothing")
     job.set_defaults(command=_run_job)
     return parser

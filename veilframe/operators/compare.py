@@ -17,6 +17,7 @@ from veilframe.functions.columns import any_of, column, columns
 from veilframe.functions.rows import FLOATING, NESTED, identity, row_checksum
 from veilframe.operators.sketches import distinct_estimate, sketch_totals
 from veilframe.operators.skew import repeat_rows
+from veilframe.sources.files import Files
 from veilframe.sources.tables import write_table
 
 SIDES = ("left", "right")
@@ -44,9 +45,12 @@ def table_diff(left: DataFrame, right: DataFrame, sides: Sequence[str] = SIDES)
 
 
 def write_diff(
-    left: DataFrame, right: DataFrame, path: str, sides: Sequence[str] = SIDES
+    left: DataFrame, right: DataFrame, path: str, sides: Sequence[str] = SIDES, resume: bool = False
 ) -> DiffReport:
     """Store `table_diff`, and count its rows per side while they are written."""
+    if resume and Files(left.sparkSession, path).exists(path):
+        rows = left.sparkSession.read.parquet(path)
+        return DiffReport(rows, {side: rows.where(F.col("side") == side).count() for side in sides})
     seen = Observation()
     counts = (F.count_if(F.col("side") == side).alias(side) for side in sides)
     rows = write_table(table_diff(left, right, sides).observe(seen, *counts), path)

@@ -68,14 +68,18 @@ def type_strictly(
 
 
 def write_outputs(
-    screened: DataFrame, folder: str, labels: Sequence[str], faults: str = "faults"
+    screened: DataFrame,
+    folder: str,
+    labels: Sequence[str],
+    faults: str = "faults",
+    resume: bool = False,
 ) -> Outputs:
     """Write `outcome=released` and `outcome=quarantined` inside a new folder.
 
     One pass and one commit make both, so they add up to the input even if the source changes.
     """
     outcome = F.when(column(faults) == "", "released").otherwise("quarantined")
-    written = write_table(screened.withColumn(_OUTCOME, outcome), folder, [_OUTCOME])
+    written = write_table(screened.withColumn(_OUTCOME, outcome), folder, [_OUTCOME], resume=resume)
     return Outputs(
         written.where(F.col(_OUTCOME) == "released").drop(_OUTCOME),
         written.where(F.col(_OUTCOME) == "quarantined").select(*columns([*labels, faults])),

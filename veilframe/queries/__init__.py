@@ -1,8 +1,8 @@
 """Ready-made jobs over the tables of a membership service.
 
 Each takes a session and the folder that holds the tables, and returns a DataFrame. Whatever it
-writes goes to a new folder under `spark.checkpoint.dir`. Where SQL can state a job's result, a
-DuckDB statement beside it does, and the tests compare the two.
+writes goes to the folder that `spark.veilframe.outputFolder` names, or else to scratch space. Where
+SQL can state a job's result, a DuckDB statement beside it does, and the tests compare the two.
 """
 
 import importlib

@@ -22,9 +22,9 @@ from veilframe.queries.membership import (
     WITHHOLD,
     job_keys,
     next_keys,
+    written_once,
 )
-from veilframe.sources.scratch import scratch_path
-from veilframe.sources.tables import read_table, write_table
+from veilframe.sources.tables import read_table
 
 
 def deidentify_table(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def detokenize_accounts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store activity with tokens for account numbers, then restore them from the key alone."""
     activity = read_table(spark, sf_dir, "user_activity").select("activity_id", "account_no")
     tokenised = deidentify(activity, Template("accounts", {"account_no": TOKEN}), job_keys(spark))
-    stored = write_table(tokenised, scratch_path(spark, "tokenised"))
+    stored = written_once(tokenised, "tokenised")
     token = F.col("account_no")
     restored = detokenize(token, job_keys(spark)["token"])
     return stored.select("activity_id", token.alias("token"), restored.alias("restored"))
@@ -89,13 +89,9 @@ def encrypt_and_restore(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     profiles = read_table(spark, sf_dir, "user_profiles")
     sealed = deidentify(profiles, addresses(rules.Encrypt("cipher")), job_keys(spark))
-    stored = write_table(
-        sealed.select("profile_id", "email", "other_emails"), scratch_path(spark, "encrypted")
-    )
-    return deidentify(stored, addresses(rules.Decrypt("cipher")), job_keys(spark))
-
-
-ENCRYPT_AND_RESTORE_SQL = "SELECT profile_id, email, other_emails FROM user_profiles"
+    stored = written_once(sealed.select("profile_id", "email", "other_emails"), "encrypted")
+    both = stored.selectExpr("*", "email AS stored_email", "other_emails AS stored_other_emails")
+    return deidentify(both, addresses(rules.Decrypt("cipher")), job_keys(spark))
 
 
 def tokenize_phones(spark: SparkSession, sf_dir: str) -> DataFrame:

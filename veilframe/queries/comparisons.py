@@ -8,9 +8,14 @@ from veilframe.operators import compare
 from veilframe.plans.rules import Bucket
 from veilframe.plans.template import Template
 from veilframe.queries import duckdb_sql as sql
-from veilframe.queries.membership import HASHED_LEDGER, release_view, report
-from veilframe.sources.scratch import scratch_path
-from veilframe.sources.tables import read_table, write_table
+from veilframe.queries.membership import (
+    HASHED_LEDGER,
+    output_path,
+    release_view,
+    report,
+    written_once,
+)
+from veilframe.sources.tables import read_table
 
 
 def _ledgers(spark: SparkSession, sf_dir: str) -> list[DataFrame]:
@@ -62,7 +67,7 @@ FROM {_BOTH_LEDGERS_SQL} WHERE on_left <> on_right
 def table_equality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether the ledger equals its later copy, and whether it survives an export to files."""
     ledger, altered = _ledgers(spark, sf_dir)
-    exported = write_table(ledger, scratch_path(spark, "export"))
+    exported = written_once(ledger, "export")
     first, second = (
         compare.compare_tables(ledger, other).select(F.lit(name).alias("comparison"), "*")
         for name, other in {"altered": altered, "exported": exported}.items()
@@ -85,7 +90,8 @@ def deidentify_and_compare(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     compared = ["record_id", "date_datum", "integer_datum", "string_datum", "timestamp_datum"]
     views = [release_view(raw, template).view.select(compared) for raw in _ledgers(spark, sf_dir)]
-    diff = compare.write_diff(*views, scratch_path(spark, "diff"), sides=("expected", "actual"))
+    sides = ("expected", "actual")
+    diff = compare.write_diff(*views, output_path(spark, "diff"), sides, resume=True)
     report(spark, "acceptance", {"is_equal": diff.is_equal, "unmatched": diff.unmatched})
     return diff.rows
 

@@ -25,10 +25,12 @@ from veilframe.queries.membership import (
     TOKEN,
     WITHHOLD,
     job_keys,
+    output_path,
+    written_once,
 )
 from veilframe.sources.delimited import TextField, read_delimited, write_delimited
 from veilframe.sources.scratch import scratch_path
-from veilframe.sources.tables import read_table, write_table
+from veilframe.sources.tables import read_table
 
 RELEASE_SETTINGS = Path(__file__).with_name("member_release.json")
 
@@ -48,7 +50,7 @@ IMPORT_FIELDS = [
 def deidentify_linked_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Release members, updates and activity from one settings file; return the manifest."""
     settings_file = f"file:{RELEASE_SETTINGS.resolve().as_posix()}"
-    output_folder = scratch_path(spark, "release")
+    output_folder = output_path(spark, "release")
     return run_release(spark, settings_file, sf_dir, output_folder, job_keys(spark))
 
 
@@ -72,7 +74,7 @@ def import_member_files(spark: SparkSession, files: str, output_folder: str) ->
     lines = read_delimited(spark, files, IMPORT_FIELDS)
     typed = type_strictly(lines, IMPORT_FIELDS, labels, faults="bad_fields")
     released = deidentify(typed, HASHED_MEMBERS, job_keys(spark))
-    return write_outputs(released, output_folder, labels, faults="bad_fields").together()
+    return write_outputs(released, output_folder, labels, "bad_fields", resume=True).together()
 
 
 def deidentify_text_files(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -80,7 +82,7 @@ def deidentify_text_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     files = scratch_path(spark, "member-files")
     imports = use_all_cores(read_table(spark, sf_dir, "user_imports"))
     write_delimited(imports.select(*(field.name for field in IMPORT_FIELDS)), files)
-    return import_member_files(spark, files, scratch_path(spark, "members")).drop("file_name")
+    return import_member_files(spark, files, output_path(spark, "members")).drop("file_name")
 
 
 DEIDENTIFY_TEXT_FILES_SQL = rf"""
@@ -129,13 +131,13 @@ def deidentify_with_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     labels = ["activity_id"]
     activity = read_table(spark, sf_dir, "user_activity").select(*labels, *template.columns)
     screened = deidentify_strictly(activity, template, job_keys(spark), labels)
-    return write_outputs(screened, scratch_path(spark, "activity"), labels).together()
+    return write_outputs(screened, output_path(spark, "activity"), labels, resume=True).together()
 
 
 def deidentify_daily_folders(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load activity into daily folders in three runs, as it arrived, and describe each folder."""
     activity = read_table(spark, sf_dir, "user_activity")
-    root = scratch_path(spark, "daily")
+    root = output_path(spark, "daily")
     folders = DailyFolders(root, HASHED_ACTIVITY, job_keys(spark), row_id="activity_id")
     arrival = F.unix_micros("received_at")
     for cut in activity.agg(F.percentile_approx(arrival, [1 / 3, 2 / 3], 100)).first()[0] or ():
@@ -169,12 +171,12 @@ def sample_people(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write a de-identified test set of a tenth of the people; count each one's rows in it."""
     template = Template("test_set", {**HASHED_ACTIVITY.columns, "name": HASH, "dob": WITHHOLD})
     counts = {"users": "user_rows", "user_updates": "update_rows", "user_activity": "activity_rows"}
-    folder, keys = scratch_path(spark, "test-set"), job_keys(spark)
+    keys = job_keys(spark)
 
     def written(name: str) -> DataFrame:
         chosen = sample_by_person(read_table(spark, sf_dir, name), "user_id", keys["sample"], 26)
         released = deidentify(chosen, template.only(chosen.columns), keys)
-        return write_table(released, f"{folder}/{name}").select("user_id", F.lit(name).alias("of"))
+        return written_once(released, name).select("user_id", F.lit(name).alias("of"))
 
     rows = reduce(DataFrame.union, map(written, counts))
     return rows.groupBy("user_id").agg(

@@ -2,6 +2,7 @@
 
 import json
 import logging
+import warnings
 from collections.abc import Mapping
 from typing import Any
 
@@ -17,12 +18,13 @@ from veilframe.plans.stage import StageResult, run_stage
 from veilframe.plans.template import Template
 from veilframe.sources.files import Files
 from veilframe.sources.scratch import scratch_path
-from veilframe.sources.tables import read_table
-from veilframe.sources.views import publish, unused_view_name
+from veilframe.sources.tables import read_table, write_table
+from veilframe.sources.views import passing_view, publish, unused_view_name
 
 log = logging.getLogger(__name__)
 
 KEYS_SETTING = "spark.veilframe.keysFolder"
+OUTPUT_SETTING = "spark.veilframe.outputFolder"
 
 # Sample keys, published so that results can be reproduced. They protect nothing.
 SAMPLE_KEYS = keyring(
@@ -69,6 +71,7 @@ def job_keys(spark: SparkSession) -> Keyring:
     """The keys in the folder that KEYS_SETTING names; without one, the sample keys."""
     folder = spark.conf.get(KEYS_SETTING, None)
     if not folder:
+        warnings.warn(f"'{KEYS_SETTING}' is not set, so published sample keys are used")
         return SAMPLE_KEYS
     keys = read_keyring(folder)
     require("keyring", (f"there is no key '{name}'" for name in SAMPLE_KEYS if name not in keys))
@@ -81,6 +84,20 @@ def next_keys(spark: SparkSession) -> Keyring:
     return {**keys, "hash": keys["next_hash"], "token": keys["next_token"]}
 
 
+def output_path(spark: SparkSession, name: str) -> str:
+    """A job's place inside the folder that OUTPUT_SETTING names, where a rerun finds it again.
+
+    Without that setting it is a new scratch path.
+    """
+    folder = spark.conf.get(OUTPUT_SETTING, None)
+    return f"{folder.rstrip('/')}/{name}" if folder else scratch_path(spark, name)
+
+
+def written_once(table: DataFrame, name: str) -> DataFrame:
+    """The table as read back from its `output_path`; a rerun does not write it again."""
+    return write_table(table, output_path(table.sparkSession, name), resume=True)
+
+
 def named_view(table: DataFrame, label: str) -> str:
     """Publish a table under a new name, and return the name."""
     name = unused_view_name(label)
@@ -91,23 +108,25 @@ def named_view(table: DataFrame, label: str) -> str:
 def release_view(
     table: DataFrame, template: Template | OutsideTemplate, **settings: Any
 ) -> StageResult:
-    """Run the view-to-view job on a table or stream, between two views of its own."""
-    return run_stage(
-        table.sparkSession,
-        [template],
-        job_keys(table.sparkSession),
-        name=f"release {template.name}",
-        input_view=named_view(table, "raw"),
-        output_view=unused_view_name(template.name),
-        template=template.name,
-        **settings,
-    )
+    """Run the view-to-view job on a table or stream. Only the released view stays."""
+    with passing_view(table, "raw") as raw:
+        return run_stage(
+            table.sparkSession,
+            [template],
+            job_keys(table.sparkSession),
+            name=f"release {template.name}",
+            input_view=raw,
+            output_view=unused_view_name(template.name),
+            template=template.name,
+            **settings,
+        )
 
 
 def report(spark: SparkSession, name: str, content: Mapping[str, Any]) -> None:
     """Log what a job found besides its rows, and keep it as a JSON file."""
-    path = f"{scratch_path(spark, name)}.json"
-    Files(spark, path).write_text(path, json.dumps(content, indent=2))
+    path = f"{output_path(spark, name)}/report.json"
+    if not (files := Files(spark, path)).exists(path):
+        files.write_text(path, json.dumps(content, indent=2))
     log.info("%s: %s (saved as %s)", name, content, path)
 
 

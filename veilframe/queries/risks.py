@@ -11,11 +11,17 @@ from veilframe.operators.discovery import find_details
 from veilframe.plans.rules import FloorDivide, Keep, KeepPrefix, Truncate
 from veilframe.plans.template import Template
 from veilframe.queries import duckdb_sql as sql
-from veilframe.queries.membership import HASHED_MEMBERS, PSEUDONYMS, WITHHOLD, job_keys, report
+from veilframe.queries.membership import (
+    HASHED_MEMBERS,
+    PSEUDONYMS,
+    WITHHOLD,
+    job_keys,
+    report,
+    written_once,
+)
 from veilframe.risk import anonymity, linkage
 from veilframe.risk.inference import infer_attribute
-from veilframe.sources.scratch import scratch_path
-from veilframe.sources.tables import read_table, write_table
+from veilframe.sources.tables import read_table
 
 GENERALISED = Template("generalised", {"birth_year": FloorDivide(10), "postcode": KeepPrefix(2)})
 QUASI_IDENTIFIERS = ["decade", "gender", "area"]
@@ -81,7 +87,7 @@ def suppress_small_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     released = deidentify(safe, PSEUDONYMS, job_keys(spark)).select(
         "profile_id", "user_id", "suppressed", *QUASI_IDENTIFIERS, "credit_grade"
     )
-    return write_table(released, scratch_path(spark, "profiles"))
+    return written_once(released, "profiles")
 
 
 SUPPRESS_SMALL_GROUPS_SQL = f"""
@@ -165,8 +171,9 @@ _TIME_UNITS = ("second", "minute", "hour", "day")
 def singling_out_by_time(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How coarse activity times must be before one witnessed action stops revealing a person."""
     details = [Template(unit, {"occurred_at": Truncate(unit)}) for unit in _TIME_UNITS]
-    activity = read_table(spark, sf_dir, "user_activity")
-    return linkage.singling_out(activity, "user_id", ["occurred_at", "kind"], details)
+    quasi = ["occurred_at", "kind"]
+    deliveries = read_table(spark, sf_dir, "user_activity").select("activity_id", "user_id", *quasi)
+    return linkage.singling_out(deliveries.distinct(), "user_id", quasi, details)
 
 
 SINGLING_OUT_BY_TIME_SQL = "UNION ALL".join(
@@ -175,7 +182,7 @@ SELECT '{unit}' AS detail, count(*) AS events, count(*) FILTER (alone) AS reveal
        count(DISTINCT user_id) FILTER (alone) AS exposed, count(DISTINCT user_id) AS people
 FROM (SELECT user_id, count(DISTINCT user_id) OVER (
                  PARTITION BY {sql.truncated("occurred_at", unit)}, kind) = 1 AS alone
-      FROM user_activity WHERE user_id IS NOT NULL)
+      FROM (SELECT DISTINCT * FROM user_activity) WHERE user_id IS NOT NULL)
 """
     for unit in _TIME_UNITS
 )

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from veilframe.lifecycle.release import Release
 from veilframe.lifecycle.upsert import CurrentRecords
@@ -22,26 +23,32 @@ from veilframe.queries.membership import (
     WHOLE_SECONDS,
     current_members,
     job_keys,
+    output_path,
     release_view,
     requests_of_kind,
 )
-from veilframe.sources.scratch import scratch_path
 from veilframe.sources.store import StoredTable
 from veilframe.sources.tables import read_table, table_path
 from veilframe.streaming.monitor import hourly_counts, store_counts
 from veilframe.streaming.replay import Replay
-from veilframe.streaming.sinks import append_to_folder, merge_into, read_folder
-from veilframe.streaming.transforms import deidentify_once, enrich_and_suppress
+from veilframe.streaming.sinks import (
+    append_batches,
+    append_to_folder,
+    merge_into,
+    read_batches,
+    read_folder,
+)
+from veilframe.streaming.transforms import Enrichment, deidentify_once
 
 
 def _replay(spark: SparkSession, sf_dir: str, table: str, *names: str) -> Replay:
-    return Replay(spark, table_path(sf_dir, table), names)
+    return Replay(spark, table_path(sf_dir, table), names, state=output_path(spark, "replay"))
 
 
 def _appended(replay: Replay, released: DataFrame, restarts: int = 0) -> DataFrame:
     """What an output folder holds once the whole replay has been appended to it."""
     spark = released.sparkSession
-    folder, checkpoint = scratch_path(spark, "sink"), scratch_path(spark, "checkpoint")
+    folder, checkpoint = output_path(spark, "sink"), output_path(spark, "checkpoint")
     replay.run(lambda: append_to_folder(released, folder, checkpoint), restarts)
     return read_folder(spark, folder, released)
 
@@ -88,9 +95,11 @@ def stream_enrich_and_suppress(spark: SparkSession, sf_dir: str) -> DataFrame:
     # All three sides meet on pseudonyms, so the stored lookup holds no raw id.
     kept = ["activity_id", "user_id", "kind"]
     replay = _replay(spark, sf_dir, "user_activity", *kept)
-    live, past = (deidentify(raw, PSEUDONYMS, keys) for raw in (replay.stream, replay.table))
-    released = enrich_and_suppress(live, bands, erased, "user_id", like=past)
-    return _appended(replay, released.select(*kept, "age_band"))
+    live = deidentify(replay.stream, PSEUDONYMS, keys)
+    enrich = Enrichment.of(bands, erased, "user_id")
+    folder, checkpoint = output_path(spark, "sink"), output_path(spark, "checkpoint")
+    replay.run(lambda: append_batches(live, enrich, folder, checkpoint))
+    return read_batches(spark, folder, StructType([*live.schema, bands.schema["age_band"]]))
 
 
 STREAM_ENRICH_AND_SUPPRESS_SQL = f"""
@@ -125,8 +134,8 @@ FROM support_notes
 def stream_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep a de-identified member table current from the live change feed."""
     template = HASHED_MEMBERS.only(["user_id", "name", "age"])
-    release = Release(spark, scratch_path(spark, "members"), template, job_keys(spark))
-    members, checkpoint = CurrentRecords(release, key="user_id"), scratch_path(spark, "checkpoint")
+    release = Release(spark, output_path(spark, "members"), template, job_keys(spark))
+    members, checkpoint = CurrentRecords(release, key="user_id"), output_path(spark, "checkpoint")
 
     kept = ["update_id", "op", "changed_at", "user_id", "name", "active", "age"]
     replay = _replay(spark, sf_dir, "user_updates", *kept)
@@ -157,7 +166,7 @@ def stream_rule_monitor(spark: SparkSession, sf_dir: str) -> DataFrame:
         "bad_amounts": faults["amount"],
     }
     counts = hourly_counts(replay.stream, F.coalesce(*times), checks)
-    root, checkpoint = scratch_path(spark, "counts"), scratch_path(spark, "checkpoint")
+    root, checkpoint = output_path(spark, "counts"), output_path(spark, "checkpoint")
     replay.run(lambda: store_counts(counts, root, checkpoint))
     return StoredTable.open(spark, root).read()
 

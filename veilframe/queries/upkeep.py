@@ -1,4 +1,7 @@
-"""Jobs that store a release and then change it: merges, refreshes, erasure, expiry, new keys."""
+"""Jobs that store a release and then change it: merges, refreshes, erasure, expiry, new keys.
+
+A rerun in the same output folder finds the release that was stored, and only repeats the change.
+"""
 
 from datetime import datetime, timezone
 
@@ -23,22 +26,24 @@ from veilframe.queries.membership import (
     WITHHOLD,
     job_keys,
     next_keys,
+    output_path,
     requests_of_kind,
+    written_once,
 )
-from veilframe.sources.scratch import scratch_path
 from veilframe.sources.store import Layout
-from veilframe.sources.tables import read_table, write_table
+from veilframe.sources.tables import read_table
 
 
-def _new_release(spark: SparkSession, template: Template) -> Release:
-    return Release(spark, scratch_path(spark, template.name), template, job_keys(spark))
+def _release(spark: SparkSession, template: Template) -> Release:
+    return Release(spark, output_path(spark, template.name), template, job_keys(spark))
 
 
 def deidentify_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the de-identified member list and merge the change feed into it by pseudonym."""
     kept = ["user_id", "name", "dob", "active", "age"]
-    members = CurrentRecords(_new_release(spark, HASHED_MEMBERS.only(kept)), key="user_id")
-    members.load(read_table(spark, sf_dir, "users").select("row_id", *kept), sequence="row_id")
+    members = CurrentRecords(_release(spark, HASHED_MEMBERS.only(kept)), key="user_id")
+    if not members.release.exists():
+        members.load(read_table(spark, sf_dir, "users").select("row_id", *kept), sequence="row_id")
     members.merge(read_table(spark, sf_dir, "user_updates").drop("created", "height"))
     return members.read()
 
@@ -59,9 +64,10 @@ FROM (SELECT user_id, name, dob, active, age, changed_at FROM winners WHERE op <
 
 def refresh_from_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Refresh the stored ledger from a later snapshot; give each record's outcome and values."""
-    release = _new_release(spark, HASHED_LEDGER)
+    release = _release(spark, HASHED_LEDGER)
     ledger = SnapshotRelease(release, key="record_id", fingerprint_key=release.keys["hash"])
-    ledger.load(read_table(spark, sf_dir, "typed_records"))
+    if not release.exists():
+        ledger.load(read_table(spark, sf_dir, "typed_records"))
     changes = ledger.refresh(read_table(spark, sf_dir, "typed_records_altered"))
     outcome = F.coalesce("outcome", F.lit("unchanged")).alias("outcome")
     records = ledger.read().join(changes, "record_id", "full")
@@ -98,7 +104,7 @@ def deidentified_history(spark: SparkSession, sf_dir: str) -> DataFrame:
         values=["name", "active", "age"],
         is_delete=F.col("op") == "delete",
     )
-    return write_table(history, scratch_path(spark, "history"))
+    return written_once(history, "history")
 
 
 DEIDENTIFIED_HISTORY_SQL = f"""
@@ -127,8 +133,9 @@ FROM periods WHERE NOT deleted
 
 def deidentify_after_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store raw activity, then de-identify it in place as two monthly cutoffs pass."""
-    stored = RetainedTable(_new_release(spark, HASHED_ACTIVITY), at="received_at", period="month")
-    stored.load(read_table(spark, sf_dir, "user_activity"))
+    stored = RetainedTable(_release(spark, HASHED_ACTIVITY), at="received_at", period="month")
+    if not stored.release.exists():
+        stored.load(read_table(spark, sf_dir, "user_activity"))
     for month in (11, 12):
         stored.expire(cutoff=datetime(2024, month, 1, tzinfo=timezone.utc))
     return stored.release.read().select("activity_id", *HASHED_ACTIVITY.columns, DONE)
@@ -148,9 +155,10 @@ FROM (SELECT *, received_at < TIMESTAMPTZ '2024-12-01 00:00:00+00' AS deidentifi
 def erase_on_request(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store hashed activity, then delete the rows of everyone who asked for erasure."""
     activity = read_table(spark, sf_dir, "user_activity")
-    release = _new_release(spark, PSEUDONYMS)
+    release = _release(spark, PSEUDONYMS)
     stored = activity.select("activity_id", "user_id", "received_at", "kind")
-    release.create(stored, Layout("received_at", by="month"))
+    if not release.exists():
+        release.create(stored, Layout("received_at", by="month"))
     erase(release, requests_of_kind(spark, sf_dir, "erase"), person="user_id")
     return release.read()
 
@@ -166,12 +174,11 @@ def reidentify_on_request(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Answer access requests from a hashed release and a crosswalk that is stored apart."""
     activity = read_table(spark, sf_dir, "user_activity")
     template = Template("answerable", {**HASHED_ACTIVITY.columns, "ip_address": WITHHOLD})
-    release = _new_release(spark, template)
-    release.create(activity)
-    crosswalk = write_table(
-        build_crosswalk(activity, ["user_id", "account_no"], job_keys(spark)["hash"]),
-        scratch_path(spark, "crosswalk"),
-    )
+    release = _release(spark, template)
+    if not release.exists():
+        release.create(activity)
+    crosswalk = build_crosswalk(activity, ["user_id", "account_no"], job_keys(spark)["hash"])
+    crosswalk = written_once(crosswalk, "crosswalk")
 
     found = find_requested_rows(
         release,
@@ -197,8 +204,9 @@ WHERE request.kind = 'access' AND received_at <= requested_at
 def rotate_hash_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store hashed activity, then move it to a new key with the help of the member list alone."""
     activity = read_table(spark, sf_dir, "user_activity")
-    release = _new_release(spark, PSEUDONYMS)
-    release.create(activity.select("activity_id", "user_id", "kind"))
+    release = _release(spark, PSEUDONYMS)
+    if not release.exists():
+        release.create(activity.select("activity_id", "user_id", "kind"))
     rotate_key(release, next_keys(spark), read_table(spark, sf_dir, "users"), person="user_id")
     return Release(spark, release.root, PSEUDONYMS, next_keys(spark)).read()
 

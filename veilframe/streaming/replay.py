@@ -1,69 +1,83 @@
-"""Replays a stored table as a file stream, to backfill a streaming job or to rehearse one."""
+"""Replays a stored table as a file stream, to rehearse a streaming job with a stop midway."""
 
+import logging
 import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from veilframe.errors import StorageError
 from veilframe.functions.columns import columns
-from veilframe.sources.files import Files
-from veilframe.sources.scratch import scratch_path
+from veilframe.sources.files import Files, fresh_path
+from veilframe.sources.scratch import scratch_path, shared_folder
 from veilframe.streaming.sinks import run_to_end
 
+log = logging.getLogger(__name__)
+
 _MOST_FILES_PER_CORE = 16
 _ROWS_WORTH_A_FILE = 10_000
+_DELIVERY = "replay_delivery"
 
 
 class Replay:
-    """All rows of the Parquet `table` at a path, as `stream` in at least `batches` batches.
+    """All rows of the Parquet `table` at a path, as a `stream` of `batches` deliveries.
 
-    A table of many files is streamed where it lies. A file cannot be split between batches, so a
-    table of fewer files is first copied into smaller ones, which arrive when `deliver` says so.
+    A file cannot be split between batches, so the rows are first dealt into one scratch folder per
+    delivery, whatever files the table has. A large delivery takes several batches. The folder
+    `state` remembers the copy, so that a later process goes on with the same files.
     """
 
-    def __init__(self, spark: SparkSession, path: str, names: Sequence[str] = (), batches: int = 3):
-        stored = spark.read.parquet(path)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        names: Sequence[str] = (),
+        batches: int = 3,
+        state: str | None = None,
+    ):
+        stored, cores = spark.read.parquet(path), spark.sparkContext.defaultParallelism
         self.table = stored.select(*columns(names or stored.columns))
-        self._copy = scratch_path(spark, "replay")
+        state = state or scratch_path(spark, "replay-state")
+        self._notes, self._done = Files(spark, state), f"{state}/done"
+        if not self._notes.exists(f"{state}/copy"):
+            self._notes.write_text(f"{state}/copy", self._deal(batches, cores))
+        self._copy = self._notes.read_text(f"{state}/copy")
         self._files = Files(spark, self._copy)
-        self._waiting: list[str] = []
-
-        cores = spark.sparkContext.defaultParallelism
-        schema, file_count = stored.schema, len(stored.inputFiles())
-        if file_count < batches:
-            self._cut_into_files(batches, cores)
-            schema, file_count, path = self.table.schema, len(self._waiting), f"{self._copy}/inbox"
 
-        self._per_batch = max(1, min(file_count // batches, _MOST_FILES_PER_CORE * cores))
-        reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", self._per_batch)
-        self.stream = reader.parquet(path).select(*columns(self.table.columns))
+        waiting = self._files.names(f"{self._copy}/{_DELIVERY}=0")
+        files = sum(name.endswith(".parquet") for name in waiting) or cores
+        reader = spark.readStream.schema(self.table.schema)
+        reader = reader.option("maxFilesPerTrigger", min(files, _MOST_FILES_PER_CORE * cores))
+        self.stream = reader.parquet(f"{self._copy}/inbox/*")
 
-    def deliver(self, batches: int | None = None) -> None:
-        """Let the copied files of the next batches arrive; by default all that are left."""
-        due = slice(None if batches is None else batches * self._per_batch)
-        for name in self._waiting[due]:
-            self._files.move(f"{self._copy}/waiting/{name}", f"{self._copy}/inbox/{name}")
-        del self._waiting[due]
+    def deliver(self, deliveries: int | None = None) -> None:
+        """Let the next deliveries arrive; by default all that are left."""
+        waiting = [name for name in self._files.names(self._copy) if name.startswith(_DELIVERY)]
+        for name in waiting[:deliveries]:
+            number = name.removeprefix(f"{_DELIVERY}=")
+            self._files.move(f"{self._copy}/{name}", f"{self._copy}/inbox/{number}")
 
     def run(self, start: Callable[[], StreamingQuery], restarts: int = 0) -> None:
-        """Run a job until the first delivery is done, stop it, and resume it for the rest.
+        """Run a job until one delivery is done, stop it, and resume it for the rest.
 
-        A copy holds raw data, so it is removed afterwards.
+        The copy holds raw data, so it is removed afterwards, or reported if an earlier run made it.
         """
-        try:
-            for batches in (1, None):
-                self.deliver(batches)
+        if not self._notes.exists(self._done):
+            if not self._files.exists(self._copy):
+                raise StorageError(f"the replay cannot go on without its copy '{self._copy}'")
+            for deliveries in (1, None):
+                self.deliver(deliveries)
                 run_to_end(start, restarts)
-        finally:
-            self._files.discard(self._copy)
+            self._notes.write_text(self._done, "")
+        if self._files.exists(self._copy) and not self._files.discard(self._copy):
+            log.warning("raw rows of an earlier run are left for you to delete: %s", self._copy)
 
-    def _cut_into_files(self, batches: int, cores: int) -> None:
+    def _deal(self, batches: int, cores: int) -> str:
         """Copy the table without a shuffle, in files small enough to keep every core busy."""
-        per_batch = math.ceil(self.table.count() / batches)
-        pieces = max(1, min(cores, per_batch // _ROWS_WORTH_A_FILE))
-        writer = self.table.write.option("maxRecordsPerFile", math.ceil(per_batch / pieces))
-        writer.parquet(f"{self._copy}/waiting")
-        written = self._files.names(f"{self._copy}/waiting")
-        self._waiting = [name for name in written if name.endswith(".parquet")]
-        self._files.make_folder(f"{self._copy}/inbox")
+        copy = fresh_path(shared_folder(self.table.sparkSession), "replay")
+        per_file = max(_ROWS_WORTH_A_FILE, math.ceil(self.table.count() / (batches * cores)))
+        dealt = self.table.withColumn(_DELIVERY, F.monotonically_increasing_id() % batches)
+        dealt.write.option("maxRecordsPerFile", per_file).partitionBy(_DELIVERY).parquet(copy)
+        return copy

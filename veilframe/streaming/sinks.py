@@ -6,18 +6,25 @@ in as many batches as its source asks for, and stops.
 
 import logging
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from veilframe.errors import JobError
 from veilframe.lifecycle.upsert import CurrentRecords
 from veilframe.session import SHUFFLE_PARTITIONS, shuffle_partitions, unless_set
-from veilframe.sources.tables import empty_like
+from veilframe.sources.files import Files
+from veilframe.sources.scratch import intermediates
+from veilframe.sources.tables import empty_like, empty_table, write_table
 
 log = logging.getLogger(__name__)
 
+_MERGES_PER_REWRITE = 8
+_BATCH = "stream_batch"
+
 # State that is never evicted must live on disk, commit by changes rather than by snapshots,
 # and not pay a lookup per write just to count itself.
 _LARGE_STATE = {
@@ -38,6 +45,33 @@ def append_to_folder(
         return _start(stream.sparkSession, writer, checkpoint, every)
 
 
+def append_batches(
+    stream: DataFrame,
+    transform: Callable[[DataFrame], DataFrame],
+    folder: str,
+    checkpoint: str,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Pass each batch through a step that needs a whole table, and append it exactly once."""
+
+    def append(batch: DataFrame, number: int) -> None:
+        batch.persist()
+        try:
+            with intermediates(batch.sparkSession):
+                write_table(transform(batch), f"{folder}/{_BATCH}={number}", resume=True)
+        finally:
+            batch.unpersist()
+
+    return _start(stream.sparkSession, stream.writeStream.foreachBatch(append), checkpoint, every)
+
+
+def read_batches(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The rows that `append_batches` has written."""
+    if not Files(spark, folder).exists(folder):
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).parquet(folder).drop(_BATCH)
+
+
 def for_each_batch(
     stream: DataFrame,
     store: Callable[[DataFrame], object],
@@ -52,7 +86,11 @@ def for_each_batch(
 def merge_into(
     changes: DataFrame, records: CurrentRecords, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Merge each batch of a raw change stream into a stored table, which may start empty."""
+    """Merge each batch of a raw change stream into a stored table, which may start empty.
+
+    Unless `records` says otherwise, a batch only adds files, and every eighth rewrites its parts.
+    """
+    records = replace(records, rewrite_every=records.rewrite_every or _MERGES_PER_REWRITE)
     if not records.release.exists():
         records.merge(empty_like(changes))
     return for_each_batch(changes, records.merge, checkpoint, every)

@@ -1,16 +1,18 @@
 """Steps between a raw stream and its sink."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from veilframe.functions.columns import column
 from veilframe.keys import Keyring
 from veilframe.operators.deidentify import deidentify
-from veilframe.operators.skew import lookup_join
+from veilframe.operators.skew import broadcast_if_few, fits_broadcast, lookup_join
 from veilframe.plans.template import Template
 from veilframe.sources.scratch import materialize
 
@@ -21,17 +23,21 @@ def deidentify_once(
     keys: Keyring,
     message_id: Sequence[str],
     forget_after: tuple[str, str] | None = None,
+    thin_floods: bool = False,
 ) -> DataFrame:
     """De-identify an at-least-once stream so that each message passes exactly once.
 
     Repeats are dropped after the rules have run, so the saved state holds only released message
     ids. It keeps all of them, which is the price of never dropping a late first delivery. A feed
     with a known worst delay can bound it with `forget_after=(time column, "30 days")`.
+
+    Spark sends all copies of a message to one task. Where one can come millions of times,
+    `thin_floods` drops most of them beforehand, at the price of a trip through Python.
     """
-    # Spark sends all copies of a message to one task, so a flood of them is thinned out first.
-    thin = partial(_first_copies, list(message_id))
-    thinned = stream.mapInArrow(lambda batches: map(thin, batches), stream.schema)
-    released = deidentify(thinned, template, keys)
+    if thin_floods:
+        thin = partial(_first_copies, list(message_id))
+        stream = stream.mapInArrow(lambda batches: map(thin, batches), stream.schema)
+    released = deidentify(stream, template, keys)
     if forget_after is None:
         return released.dropDuplicates(list(message_id))
     return released.withWatermark(*forget_after).dropDuplicatesWithinWatermark(list(message_id))
@@ -43,19 +49,31 @@ def _first_copies(message_id: list[str], batch: pa.RecordBatch) -> pa.RecordBatc
     return batch.take(firsts["_row_min"].combine_chunks())
 
 
-def enrich_and_suppress(
-    stream: DataFrame,
-    attributes: DataFrame,
-    withheld: DataFrame,
-    person: str,
-    like: DataFrame | None = None,
-) -> DataFrame:
-    """Drop the rows of `withheld` people and add `attributes`, which has one row per person.
+@dataclass(frozen=True)
+class Enrichment:
+    """A step for `append_batches` that adds people's attributes and drops withheld people."""
 
-    Both static tables are fixed now as one written lookup, so that a batch costs one join and does
-    not compute them again. `like` is earlier data of the stream, in which to look for hot keys.
-    """
-    marked = withheld.select(column(person)).distinct().selectExpr("*", "true AS _withheld")
-    lookup = attributes.join(marked, person, "full").where(column(person).isNotNull())
-    joined = lookup_join(stream, materialize(lookup, "lookup"), [person], "left", like)
-    return joined.where("_withheld IS NULL").drop("_withheld")
+    lookup: DataFrame
+    person: str
+
+    @classmethod
+    def of(cls, attributes: DataFrame, withheld: DataFrame, person: str) -> "Enrichment":
+        """Fix both tables now as one written lookup. `attributes` has one row per person."""
+        marked = withheld.select(column(person)).distinct().selectExpr("*", "true AS _withheld")
+        lookup = attributes.join(marked, person, "full").where(column(person).isNotNull())
+        return cls(materialize(lookup, "lookup"), person)
+
+    def __call__(self, batch: DataFrame) -> DataFrame:
+        """Hot people are found anew in each batch."""
+        joined = lookup_join(batch, self.entries_for(batch), [self.person], "left")
+        return joined.where("_withheld IS NULL").drop("_withheld")
+
+    def entries_for(self, batch: DataFrame) -> DataFrame:
+        """A large lookup is cut down to the batch's people where it lies, and never moves whole."""
+        if fits_broadcast(self.lookup):
+            return self.lookup
+        stored_type = self.lookup.schema[self.person].dataType
+        checksum = F.xxhash64(column(self.person).try_cast(stored_type))
+        present = materialize(batch.select(checksum.alias("_present")).distinct(), "people")
+        present = broadcast_if_few(present, present.count())
+        return self.lookup.join(present, checksum == F.col("_present"), "semi")
