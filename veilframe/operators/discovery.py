@@ -1,7 +1,7 @@
-"""Finds where a table holds contact and card details, and drafts a template for them."""
+"""Finds the text fields that need a rule: those with personal details, and those that link."""
 
 from collections.abc import Iterator, Mapping
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from veilframe.functions.text import DETAIL_PATTERNS, has_detail
 from veilframe.plans.cells import Cells, element_type
 from veilframe.plans.rules import Each, Fields, Hash, Redact, Rule
 from veilframe.plans.template import Template
+from veilframe.sources.scratch import materialize
 
 _ONLY_A_DETAIL = rf"\A *+(?:{'|'.join(DETAIL_PATTERNS.values())}) *+\z"
 _COUNTS = ["filled", *(f"{kind}s" for kind in DETAIL_PATTERNS), "whole"]
@@ -38,6 +39,65 @@ def draft_template(table: DataFrame, key: str) -> Template:
     return Template("draft", _field_rules("", table.schema, by_path))
 
 
+def find_linked_fields(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Pairs of text fields from different tables that share a value, and so need one rule and key.
+
+    Fields are named like "users.cards[].card_no". `left_values`, `right_values` and
+    `shared_values` count distinct texts other than "", and `containment` is the shared part of the
+    smaller field. Values are shuffled once, and pairs are only made of distinct sets of fields.
+    """
+    leaves = sorted(
+        (
+            (path, name, cells)
+            for name, table in tables.items()
+            for field in table.schema
+            for path, cells in _texts(f"{name}.{field.name}", Cells.of(field))
+        ),
+        key=lambda leaf: leaf[0],
+    )
+    listed = (
+        _values(table, {n: cells for n, (_, owner, cells) in enumerate(leaves) if owner == name})
+        for name, table in tables.items()
+    )
+    holders = F.sort_array(F.collect_set("field")).alias("fields")
+    spread = reduce(DataFrame.union, listed).groupBy("value").agg(holders).groupBy("fields").count()
+    spread = materialize(spread, "field-sets").withColumn("left", F.explode("fields"))
+
+    paths, owners = (F.lit([leaf[n] for leaf in leaves]).cast("array<string>") for n in (0, 1))
+    left, right = F.col("left"), F.col("right")
+    pairs = (
+        spread.withColumn("right", F.explode("fields"))
+        .where((left < right) & (owners[left] != owners[right]))
+        .groupBy(left, right)
+        .agg(F.sum("count").alias("shared_values"))
+    )
+    for side in ("left", "right"):
+        pairs = pairs.join(spread.groupBy(left).sum("count").toDF(side, f"{side}_values"), side)
+    containment = F.col("shared_values") / F.least("left_values", "right_values")
+    return pairs.select(
+        paths[left].alias("left_field"),
+        paths[right].alias("right_field"),
+        *(f"{whose}_values" for whose in ("left", "right", "shared")),
+        containment.alias("containment"),
+    )
+
+
+def _values(table: DataFrame, fields: Mapping[int, Cells]) -> DataFrame:
+    """Every text `value` of the numbered fields, from one scan."""
+
+    def flat(cells: Cells) -> Column:
+        values = F.array(cells.values)
+        for _ in range(cells.depth):
+            values = F.flatten(F.array_compact(values))
+        return values.cast("array<string>")
+
+    numbered = (F.struct(F.lit(number), flat(cells)) for number, cells in fields.items())
+    shape = "struct<field int, values array<string>>"
+    entries = F.array(*(entry.cast(shape) for entry in numbered)).cast(f"array<{shape}>")
+    listed = table.select(F.inline(entries))
+    return listed.select("field", F.explode("values").alias("value")).where("value != ''")
+
+
 def _texts(path: str, cells: Cells) -> Iterator[tuple[str, Cells]]:
     if isinstance(cells.dtype, StringType):
         yield path, cells

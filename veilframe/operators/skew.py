@@ -45,7 +45,7 @@ class HotKeys:
     pieces: int
 
     def mark(self, rows: DataFrame) -> DataFrame:
-        """Add to any table with the key's columns the PIECES of its key; null unless that is hot."""
+        """Give any table with the key's columns the PIECES of its key; null unless that is hot."""
         values = (column(field.name).try_cast(field.dataType) for field in self.key)
         listed = broadcast_if_few(self.table, self.count)
         return rows.join(listed, F.xxhash64(*values) == F.col(_CHECKSUM), "left").drop(_CHECKSUM)
