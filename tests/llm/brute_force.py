@@ -104,7 +104,8 @@ def repeated_spans(documents: list[Document], count: int, least: int, enough: in
 
 
 def quotes(text: str | None, item: str | None, window: int = 13, substitutions: int = 2) -> bool:
-    words, asked = (regex.findall(r"[\p{L}\p{M}\p{N}]+", (one or "").lower()) for one in (text, item))
+    split = regex.compile(r"[\p{L}\p{M}\p{N}]+").findall
+    words, asked = (split((one or "").lower()) for one in (text, item))
     known = set(asked)
     return any(
         sum(a != b for a, b in zip(words[n : n + window], asked[m : m + window])) <= substitutions
@@ -134,7 +135,8 @@ def water_filled(sizes: dict, weights: dict, max_epochs: float, budget: float) -
     targets, free = dict.fromkeys(sizes, 0.0), {name for name in sizes if weights.get(name)}
     while free:
         share = budget / sum(weights[name] for name in free)
-        if not (over := {name for name in free if share * weights[name] > max_epochs * sizes[name]}):
+        over = {name for name in free if share * weights[name] > max_epochs * sizes[name]}
+        if not over:
             return targets | {name: share * weights[name] for name in free}
         targets |= {name: float(max_epochs * sizes[name]) for name in over}
         budget, free = budget - sum(targets[name] for name in over), free - over

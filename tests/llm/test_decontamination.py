@@ -24,12 +24,13 @@ def test_equals_brute_force(spark, as_if_huge, broadcast_words):
         for changed in combinations(range(13), count)
     ]
     texts += [f"{writer.prose(2)} {writer.edited(long, n)} {writer.prose(2)}" for n in range(16)]
-    texts += [" ".join(long.split()[part]) for n in (12, 13) for part in (slice(n), slice(-n, None))]
+    texts += [" ".join(long.split()[end]) for n in (12, 13) for end in (slice(n), slice(-n, None))]
     texts += [long.upper().replace(" ", ",\n"), f"{long} {items[0][1]}", "la " * 300]
     documents = [*enumerate(texts), (None, long), (900, long), (900, long), *odd_documents(writer)]
 
     seeds = SpacedSeeds(broadcast_words=broadcast_words)
-    found = rows_of(find_contamination(table_of(spark, documents), benchmark_of(spark, items), seeds))
+    docs, benchmark = table_of(spark, documents), benchmark_of(spark, items)
+    found = rows_of(find_contamination(docs, benchmark, seeds))
     for row in found:
         row["overlaps"] = sorted({overlap["item_id"] for overlap in row["overlaps"]})
     expected = []

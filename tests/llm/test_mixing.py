@@ -41,7 +41,8 @@ def test_every_source_comes_within_half_a_document(spark, as_if_huge, weights, m
     assert len(rows) == len(texts)
     for row in rows:
         source = sources[row["doc_id"]]
-        assert (row["source_size"], row["target"]) == (sizes[source], pytest.approx(targets[source]))
+        assert row["source_size"] == sizes[source]
+        assert row["target"] == pytest.approx(targets[source])
         assert abs(row["copies"] - targets[source] / sizes[source]) < 1
         assert abs(taken[source] - targets[source]) <= 20
     sampled = Counter(row["doc_id"] for row in rows_of(mix.sample(docs)))

@@ -16,7 +16,8 @@ from veilframe.llm.training import Calibration, labelled_texts
 def mixed_quality(seed: int, count: int) -> list:
     """Every fourth document is junk."""
     writer = Writer(seed)
-    return [(n, writer.prose(writer.randint(8, 30)) if n % 4 else writer.junk()) for n in range(count)]
+    texts = (writer.prose(writer.randint(8, 30)) if n % 4 else writer.junk() for n in range(count))
+    return list(enumerate(texts))
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +39,8 @@ def classifier(training):
 
 def test_the_sample_is_bounded_and_skips_unusable_labels(spark):
     docs = table_of(spark, [(1, "a"), (1, "a"), (2, "b"), (3, "c"), (4, None), (None, "d")])
-    labels = labels_of(spark, [(1, 1), (1, 1), (2, 0), (2, 1), (3, None), (4, 0), (5, 1), (None, 1)])
+    unusable = [(2, 0), (2, 1), (3, None), (5, 1), (None, 1)]
+    labels = labels_of(spark, [(1, 1), (1, 1), (4, 0), *unusable])
     sample = labelled_texts(docs, labels, 10, seed=0).select("doc_id", "label", "text")
     assert sorted(sample.collect()) == [(1, 1, "a"), (4, 0, "")]
     assert labelled_texts(docs, labels, 1, seed=0).count() == 1
@@ -54,7 +56,8 @@ def test_calibration_recovers_the_true_curve():
 def test_base_counts_equal_brute_force(spark, ngram_model):
     writer = Writer(19)
     eight = "a b c d e f g h"
-    texts = [f"{eight} x {eight}", "a " * 8, "a " * 9, "l\nl\n\n\n \n \nl\r\nl", "<é> #1 & 50%", eight]
+    texts = [f"{eight} x {eight}", eight, "a " * 8, "a " * 9]
+    texts += ["l\nl\n\n\n \n \nl\r\nl", "<é> #1 & 50%"]
     texts += [f"{'a ' * 9}{writer.line(count)}" for count in (20, 21)] + [writer.line(19)]
     documents = [*enumerate(texts), *odd_documents(writer)]
     rows = rows_of(ngram_model.apply_rules(table_of(spark, documents)))

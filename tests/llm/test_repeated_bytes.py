@@ -50,7 +50,7 @@ def corpus() -> list:
     return [*enumerate(texts), *odd_documents(writer)]
 
 
-@pytest.mark.parametrize("length, pieces_per_key", [(100, 1024), (100, 4), (12, 1024)])
+@pytest.mark.parametrize("length, pieces_per_key", [(100, 512), (100, 4), (12, 512)])
 def test_equals_brute_force(spark, as_if_huge, length, pieces_per_key):
     result = remove_repeated_bytes(table_of(spark, corpus()), length, pieces_per_key)
     assert_same_rows(rows_of(result), brute_force.repeated_bytes(corpus(), length))

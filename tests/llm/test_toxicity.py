@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import combinations
 
 import pytest
 from hypothesis import given
@@ -11,7 +12,7 @@ from veilframe.llm.toxicity import fit_toxicity, maximal_segments
 
 def best_segments(scores: list[int], start: int, end: int) -> list[tuple]:
     """The best segment, the shortest among equals, and then the best on either side of it."""
-    spans = [(a, b) for a in range(start, end) for b in range(a + 1, end + 1) if sum(scores[a:b]) > 0]
+    spans = [(a, b) for a, b in combinations(range(start, end + 1), 2) if sum(scores[a:b]) > 0]
     if not spans:
         return []
     a, b = max(spans, key=lambda span: (sum(scores[slice(*span)]), span[0] - span[1]))

@@ -86,7 +86,7 @@ def _grow(
             pull**2 / (weight + settings.penalty) for pull, weight, _ in (left, whole - left, whole)
         )
         allowed = np.minimum(left[2], whole[2] - left[2]) >= settings.min_leaf_rows
-        gains = (allowed * (left_fit + right_fit - whole_fit)).swapaxes(0, 1).reshape(1 << level, -1)
+        gains = np.hstack(allowed * (left_fit + right_fit - whole_fit))
         feature, last_bin = np.divmod(gains.argmax(axis=1), settings.bins)
         last_bin[gains.max(axis=1) <= 1e-9] = settings.bins - 1
         nodes = 2 * nodes + (binned[feature[nodes], np.arange(len(nodes))] > last_bin[nodes])

@@ -115,7 +115,8 @@ def fit_ngram_model(
         kinds, size = fitting.agg(F.count_distinct("label"), F.sum(F.octet_length("text"))).first()
         if kinds < 2:
             known = sample.select("label").toArrow()["label"].to_numpy()
-            return NgramQualityModel(weights[:-1], 0.0, Calibration.fit(np.zeros(len(known)), known))
+            constant = Calibration.fit(np.zeros(len(known)), known)
+            return NgramQualityModel(weights[:-1], 0.0, constant)
 
         shards = math.ceil((size + 1) / _BYTES_PER_SHARD)
         sharded = fitting.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(shards)))

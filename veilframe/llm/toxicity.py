@@ -15,7 +15,6 @@ Step 3 is fitted on scores from cross-validation, so it sees the lexicon's own m
 import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
