@@ -24,6 +24,7 @@ from tests.support import (
     rows_of,
     source_rows,
     token,
+    values_of,
     whole_seconds,
 )
 from veilframe.functions.json_members import hash_json_members
