@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veilframe.functions.columns import let
+from veilframe.llm.sparse_join import sparse_anti_join
 from veilframe.llm.texts import slices, whole_groups
 from veilframe.session import unless_set
 from veilframe.sources.scratch import intermediates
@@ -42,8 +43,8 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 
 def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of `docs`, as they are, except those whose `KEY` is in `keys`."""
-    return keyed(docs).join(keys.select(*KEY), KEY, "anti").select("row.*")
+    """The rows of `docs`, as they are, except those whose `KEY` is in the stored `keys`."""
+    return sparse_anti_join(keyed(docs), keys.select(*KEY), KEY).select("row.*")
 
 
 def map_slices(

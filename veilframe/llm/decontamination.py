@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from veilframe.errors import require
 from veilframe.functions.columns import let
 from veilframe.llm.corpus import KEY, keyed, once, steps, without
+from veilframe.llm.sparse_join import sparse_join
 from veilframe.sources.scratch import materialize
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -98,14 +99,14 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> Data
             items, item_seeds = items.hint("merge"), item_seeds.hint("merge")
 
         texts = keyed(docs).select(*KEY, "text")
-        split = texts.select("doc", once(F.col("version")).alias("version"), _words().alias("words"))
+        split = texts.withColumns({"version": once(F.col("version")), "words": _words()})
         hits = _seeds(split, KEY, seeds).join(item_seeds, "seed")
         shift = (F.col("place") - F.col("item_place")).alias("shift")
         aligned = hits.select(*KEY, "item", shift).distinct().join(items, "item")
         alignment = F.struct("item", "shift", F.size("words").alias("length"))
         suspects = aligned.groupBy(*KEY).agg(F.collect_list(alignment).alias("alignments"))
 
-        excerpts = _excerpts(texts.join(materialize(suspects, "suspects"), KEY))
+        excerpts = _excerpts(sparse_join(texts, suspects, KEY))
         return materialize(_verified(excerpts.join(items, "item"), seeds), "overlaps", keep=True)
 
 
@@ -122,7 +123,7 @@ def _seeds(table: DataFrame, carried: Sequence[str], seeds: SpacedSeeds) -> Data
     hashes = [
         F.when(
             place + len(mask) <= F.size(words),
-            F.xxhash64(F.lit(mask), *(words[place + n] for n, bit in enumerate(mask) if bit == "1")),
+            F.xxhash64(F.lit(mask), *(words[place + n] for n, bit in enumerate(mask) if int(bit))),
         )
         for mask in seeds.masks
     ]

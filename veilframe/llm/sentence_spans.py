@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from veilframe.errors import require
 from veilframe.llm.corpus import KEY, keyed, map_slices, steps
 from veilframe.llm.cutting import cut_spans
+from veilframe.llm.sparse_join import sparse_join
 from veilframe.llm.texts import Texts, changes, mix
 from veilframe.plans.settings import below
 
@@ -82,7 +83,8 @@ def remove_repeated_spans(docs: DataFrame, spans: SentenceSpans = SentenceSpans(
     with steps(docs.sparkSession):
         found = map_slices(keyed(docs).select(*KEY, "text"), spans.of, _SPANS)
         firsts = found.groupBy("span").agg(F.min("doc").alias("first"), F.count("*").alias("times"))
-        later = found.join(firsts.where("times > 1"), "span").where("again OR doc > first")
+        repeats = sparse_join(found, firsts.where("times > 1"), ["span"])
+        later = repeats.where("again OR doc > first")
         cut = cut_spans(docs, later)
     return cut.select("doc_id", F.col("kept").cast("string").alias("text"), "n_removed", "removed")
 
