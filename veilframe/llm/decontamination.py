@@ -28,7 +28,8 @@ class SpacedSeeds:
 
     A shorter item must occur whole, with as many substitutions as the masks are sure to find at
     its length. One that is shorter than every mask is an everyday phrase, and never matches.
-    Benchmarks of up to `broadcast_words` words are sent to every task; larger ones are shuffled.
+    Benchmarks of up to `broadcast_words` words are sent to every task; larger ones are shuffled,
+    together with those seeds of the documents that pass a Bloom filter.
     """
 
     window: int = 13
@@ -93,14 +94,14 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> Data
         items = benchmark.select("item_id", _words().alias("words")).distinct()
         items = materialize(items.withColumn("item", F.xxhash64("item_id", "words")), "items")
         item_seeds = _seeds(items, ["item"], seeds).withColumnRenamed("place", "item_place")
+        texts = keyed(docs).select(*KEY, "text")
+        split = texts.withColumns({"version": once(F.col("version")), "words": _words()})
+        text_seeds = _seeds(split, KEY, seeds)
         if (items.agg(F.sum(F.size("words") + 1)).first()[0] or 0) <= seeds.broadcast_words:
-            items, item_seeds = F.broadcast(items), F.broadcast(item_seeds)
+            items, hits = F.broadcast(items), text_seeds.join(F.broadcast(item_seeds), "seed")
         else:
-            items, item_seeds = items.hint("merge"), item_seeds.hint("merge")
+            hits = sparse_join(text_seeds, item_seeds, ["seed"])
 
-        texts = keyed(docs).select(*KEY, "text")
-        split = texts.withColumns({"version": once(F.col("version")), "words": _words()})
-        hits = _seeds(split, KEY, seeds).join(item_seeds, "seed")
         shift = (F.col("place") - F.col("item_place")).alias("shift")
         aligned = hits.select(*KEY, "item", shift).distinct().join(items, "item")
         alignment = F.struct("item", "shift", F.size("words").alias("length"))
