@@ -3,8 +3,10 @@
 One index cannot hold a corpus, so equal strings are first brought to the same task. Each window of
 `min_length` bytes is keyed by its minimizer, the least hash among its substrings of a fixed size
 (Roberts et al., 2004), and neighbouring windows with one key form a piece. Equal windows have equal
-keys, so a piece whose key occurs once is left where it is. The others make up highly repetitive
-collections, which tasks index with `RunLengthIndex` and mark by their matching statistics.
+keys, so a piece whose key occurs once is left where it is. Every other key gets a home, which is
+one of the stretches of text that hold it. Neighbouring pieces mostly share their home and travel
+there as one. So a task receives passages together with their copies, the repetitive collections
+that `RunLengthIndex` is made for, and marks them by their matching statistics.
 
 A key with too many pieces for one index has its identical pieces reduced to the first, and the
 rest are keyed again by longer substrings. Hashes only route: all matches are made on the bytes.
@@ -15,13 +17,14 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from veilframe.errors import require
-from veilframe.llm.corpus import KEY, keyed, let, map_groups, map_slices, steps
+from veilframe.llm.corpus import KEY, keyed, map_groups, map_slices, steps
 from veilframe.llm.cutting import cut_spans
 from veilframe.llm.run_length_index import RunLengthIndex
+from veilframe.llm.sparse_join import sparse_join
 from veilframe.llm.texts import Texts, changes, mix, places, window_hashes
 from veilframe.plans.settings import below
 from veilframe.sources.scratch import materialize
@@ -29,69 +32,71 @@ from veilframe.sources.scratch import materialize
 # Among how many substrings a window chooses its key, at first and at each refinement.
 _CHOICES = (64, 8, 1)
 _WINDOWS_PER_PIECE = 128
-_WINDOWS_AT_ONCE = 1 << 15
+_WINDOWS_AT_ONCE = 1 << 14
+
+# A stretch is this many times as long as a window has choices, and so holds about 32 keys.
+_STRETCH = 16
+_WINDOWS_PER_PASSAGE = 512
 
 _PLACE = [*KEY, "start"]
 _OUTLINES = "doc long, version int, start int, key long, offset int, size int, copies int"
+_PASSAGES = "doc long, version int, start int, text binary, home long"
 _SPANS = "doc long, version int, start long, end long"
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, min_length: int = 100, pieces_per_key: int = 1024
+    docs: DataFrame, min_length: int = 100, pieces_per_key: int = 512
 ) -> DataFrame:
     """Remove each byte that lies in a string of `min_length` bytes which also starts earlier.
 
     Per row: `doc_id`, the `kept` bytes, `n_bytes`, `n_removed` and the maximal `removed` runs.
     Texts are UTF-8, and a cut may split a character. Strings are judged on the input, may overlap
     their earlier occurrence, and never cross documents. A null text is empty, and a row that is
-    listed twice does not repeat itself. `pieces_per_key` bounds an index and never changes a result.
+    listed twice does not repeat itself. `pieces_per_key` bounds an index and changes no result.
     """
     require("repeated bytes", below(1, min_length=min_length, pieces_per_key=pieces_per_key))
     with steps(docs.sparkSession):
         texts = keyed(docs).select(*KEY, F.lit(0).alias("start"), F.col("text").cast("binary"))
         to_index, spans = [], []
         for choices in _CHOICES:
-            pieces = _shared_pieces(texts.drop("key"), min_length, min(choices, min_length))
-            to_index.append(pieces.where(F.col("copies") <= pieces_per_key).drop("copies"))
-            crowded = pieces.where(F.col("copies") > pieces_per_key).drop("copies")
-            if crowded.isEmpty():
+            passages = _shared(texts, min_length, min(choices, min_length), pieces_per_key)
+            to_index.append(passages.where("home IS NOT NULL"))
+            if (crowded := passages.where("home IS NULL")).isEmpty():
                 break
             texts, copies = _firsts_and_copies(crowded)
             spans.append(copies)
         else:
-            to_index.append(texts)
+            first_window = F.substring("text", 1, min_length)
+            to_index.append(texts.withColumn("home", F.xxhash64(first_window)))
 
-        pieces = reduce(DataFrame.unionByName, to_index)
-        marked = map_groups(pieces, "key", partial(_mark_repeats, min_length), _SPANS)
+        passages = reduce(DataFrame.unionByName, to_index)
+        marked = map_groups(passages, "home", partial(_mark_repeats, min_length), _SPANS)
         return cut_spans(docs, reduce(DataFrame.unionByName, spans, marked))
 
 
-def _shared_pieces(texts: DataFrame, length: int, choices: int) -> DataFrame:
-    """The pieces whose `key` has several `copies`. Only outlines are shuffled to find them."""
-    outlines = map_slices(texts, partial(_outline, length, choices), _OUTLINES)
-    shared = outlines.groupBy("key").agg(F.sum("copies").alias("copies")).where("copies > 1")
-    wanted = F.sort_array(F.collect_set(F.struct("offset", "size", "key", "copies"))).alias("wanted")
-    listed = outlines.drop("copies").join(shared, "key").groupBy(*_PLACE).agg(wanted)
-
-    def piece(text: Column, outline: Column) -> Column:
-        return F.struct(
-            (F.col("start") + outline["offset"]).alias("start"),
-            F.substring(text, outline["offset"] + 1, outline["size"]).alias("text"),
-            *(outline[name].alias(name) for name in ("key", "copies")),
-        )
+def _shared(texts: DataFrame, length: int, choices: int, pieces_per_key: int) -> DataFrame:
+    """The passages whose keys occur more than once, with their `home`; null for a crowded key.
 
-    each = let(F.col("text"), lambda text: F.transform("wanted", lambda one: piece(text, one)))
-    pieces = texts.join(materialize(listed, "outlines"), _PLACE).select(*KEY, F.inline(each))
-    return materialize(pieces.where(F.length("text") >= length), "pieces", compression="zstd")
+    Only outlines of pieces are shuffled to find them.
+    """
+    outlines = map_slices(texts, partial(_outline, length, choices), _OUTLINES)
+    stretch = F.floor(F.col("offset") / (_STRETCH * choices))
+    home = F.min(F.shiftleft(F.hash(*_PLACE).cast("long"), 32) + stretch)
+    homes = outlines.groupBy("key").agg(F.sum("copies").alias("total"), home.alias("home"))
+    home = F.when(F.col("total") <= pieces_per_key, F.col("home")).alias("home")
+    wanted = F.collect_set(F.struct("offset", "size", home)).alias("wanted")
+    listed = sparse_join(outlines, homes.where("total > 1"), ["key"]).groupBy(*_PLACE).agg(wanted)
+    found = texts.join(materialize(listed, "outlines"), _PLACE)
+    return materialize(map_slices(found, partial(_passages, length), _PASSAGES), "passages")
 
 
 def _firsts_and_copies(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The earliest of all identical pieces, and the spans of the others."""
     place = F.struct(*_PLACE)
-    firsts = materialize(pieces.groupBy("key", "text").agg(F.min(place).alias("first")), "firsts")
-    later = pieces.join(firsts, ["key", "text"]).where(place != F.col("first"))
+    firsts = materialize(pieces.groupBy("text").agg(F.min(place).alias("first")), "firsts")
+    later = pieces.join(firsts, "text").where(place != F.col("first"))
     end = (F.col("start") + F.length("text")).alias("end")
-    return firsts.select("first.*", "text", "key"), later.select(*_PLACE, end)
+    return firsts.select("first.*", "text"), later.select(*_PLACE, end)
 
 
 def _outline(length: int, choices: int, rows: pa.RecordBatch) -> dict:
@@ -129,8 +134,32 @@ def _minimizers(data: np.ndarray, length: int, choices: int) -> Iterator[tuple[n
         yield first + np.flatnonzero(turns), least[turns], first + np.flatnonzero(echoes)
 
 
+def _passages(length: int, rows: pa.RecordBatch) -> dict:
+    """Cut the wanted pieces out of their texts, joining neighbours that have the same home."""
+    texts, (offsets, sizes, homes) = Texts.of(rows["text"]), rows["wanted"].flatten().flatten()
+    owners = np.repeat(np.arange(len(rows)), rows["wanted"].value_lengths())
+    starts = texts.bounds[owners] + offsets.to_numpy()
+    ends = starts + sizes.to_numpy()
+    # Pieces of a row that is listed twice can start alike, and then get each other's outlines.
+    inside = np.flatnonzero(ends <= texts.bounds[owners + 1])
+    order = inside[np.argsort(starts[inside])]
+    starts, ends, owners, homes = starts[order], ends[order], owners[order], homes.take(order)
+
+    crowded = np.asarray(homes.is_null())
+    opens = changes(owners, crowded, homes.fill_null(0).to_numpy()) | crowded
+    opens[1:] |= starts[1:] != ends[:-1] - length + 1
+    joined_so_far = starts - np.maximum.accumulate(starts * opens)
+    firsts = np.flatnonzero(opens | changes(joined_so_far // _WINDOWS_PER_PASSAGE))
+    starts, ends, owners = starts[firsts], ends[np.roll(firsts, -1) - 1], owners[firsts]
+    return {name: rows[name].take(owners) for name in KEY} | {
+        "start": (starts + (rows["start"].to_numpy() - texts.bounds[:-1])[owners]).astype(np.int32),
+        "text": texts.take(starts, ends).to_arrow(),
+        "home": homes.take(firsts),
+    }
+
+
 def _mark_repeats(length: int, rows: pa.RecordBatch) -> dict:
-    """The spans of the windows that these pieces also hold at an earlier place."""
+    """The spans of the windows that these passages also hold at an earlier place."""
     texts = Texts.of(rows["text"])
     lengths, sources = RunLengthIndex.of(texts).matching_statistics()
 

@@ -12,9 +12,6 @@ import numpy as np
 
 from veilframe.llm.texts import Texts, changes, offsets_of
 
-# Below this many bits, two ranks and a position fit into one number, which sorts fastest.
-_PACKED_BITS = 21
-
 
 @dataclass(frozen=True)
 class RunLengthIndex:
@@ -46,7 +43,8 @@ class RunLengthIndex:
         targets, above = np.empty((2, len(heads)), np.int64)
         targets[by_symbol] = offsets_of(lengths[by_symbol])[:-1]
         above[by_symbol] = np.roll(by_symbol, 1)
-        samples = suffixes[heads + lengths - 1]
+        # Of all terminators only the last, cyclically before position 0, lies above a byte's row.
+        samples = suffixes[heads + lengths - 1] * (transform[heads] >= 0)
         overlaps = _common_prefixes(symbols, suffixes[heads] - 1, samples[above] - 1)
         return cls(texts.bounds[1:] + terminators, heads, targets, samples, above, overlaps)
 
@@ -73,22 +71,32 @@ class RunLengthIndex:
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
-    """Sort all suffixes by prefix doubling. The last symbol must occur only once."""
+    """Sort all suffixes by prefix doubling. The last symbol must occur only once.
+
+    Each step packs as many ranks as fit beside a position into one number, which sorts fastest.
+    """
     size, reach, ranks = len(symbols), 1, symbols.astype(np.int64)
-    bits = max(size, int(ranks.max())).bit_length()
+    positions, keys, position_bits = np.arange(size), np.empty(size, np.int64), size.bit_length()
     while True:
-        pairs = ranks << bits
-        pairs[:-reach] |= ranks[reach:]
-        if bits <= _PACKED_BITS:
-            packed = np.sort(pairs << bits | np.arange(size))
-            order, pairs = packed & (1 << bits) - 1, packed >> bits
+        rank_bits = int(ranks.max()).bit_length() or 1
+        fitting = (63 - position_bits) // rank_bits
+        keys[:] = ranks
+        for ahead in range(reach, reach * max(fitting, 2), reach):
+            keys <<= rank_bits
+            keys[:-ahead] |= ranks[ahead:]
+        if fitting >= 2:
+            keys <<= position_bits
+            keys |= positions
+            keys.sort()
+            order = keys & (1 << position_bits) - 1
+            keys >>= position_bits
         else:
-            pairs = pairs[order := np.argsort(pairs)]
-        differs = changes(pairs)
-        if differs.all():
+            keys = keys[order := np.argsort(keys)]
+        keys[:] = changes(keys)
+        if np.cumsum(keys, out=keys)[-1] == size:
             return order
-        ranks[order] = np.cumsum(differs)
-        reach *= 2
+        ranks[order] = keys
+        reach *= max(fitting, 2)
 
 
 def _common_prefixes(symbols: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:

@@ -149,7 +149,8 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     while reach < width:
         step = min(reach, width - reach)
         scaled = hashes[:-step] * _GOLDEN
-        hashes = (scaled ^ scaled >> 29) + hashes[step:]
+        scaled ^= scaled >> 29
+        hashes = np.add(scaled, hashes[step:], out=scaled)
         reach += step
     return hashes
 
