@@ -30,7 +30,7 @@ from veilframe.queries.membership import (
     report,
 )
 from veilframe.sources.tables import read_table
-from veilframe.sources.views import read_view
+from veilframe.sources.views import passing_view, read_view
 
 log = logging.getLogger(__name__)
 
@@ -130,9 +130,12 @@ FROM users
 def view_publish_immutable(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish an immutable view; a second job with another key is `refused` its name."""
     template = HASHED_MEMBERS.only(["user_id", "name"])
-    first = release_view(read_table(spark, sf_dir, "users"), template, immutable_views=True)
+    users = read_table(spark, sf_dir, "users")
+    first = release_view(users, template, immutable_views=True)
     try:
-        run_stage(spark, [template], next_keys(spark), **vars(first.settings))
+        with passing_view(users, "raw") as raw:
+            again = vars(first.settings) | {"input_view": raw}
+            run_stage(spark, [template], next_keys(spark), **again)
         refused = False
     except ViewExistsError as error:
         log.info("%s", error)
