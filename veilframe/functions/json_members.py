@@ -90,7 +90,7 @@ def _put_together(members: Sequence[str], known: Column) -> Column:
 
     def member(number: int, name: str) -> Column:
         value = F.ifnull(F.concat(F.lit('"'), hashes[number], F.lit('"')), F.lit("null"))
-        label = F.lit(f"{json.dumps(name)}:")
+        label = F.lit(f"{json.dumps(name)}: ")
         return F.when(known["parts"]["present"][number], F.concat(label, value))
 
     inside = F.concat_ws(",", F.when(others != "", others), *starmap(member, enumerate(members)))
