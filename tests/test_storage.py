@@ -13,7 +13,7 @@ from veilframe import SettingsError, StorageError
 from veilframe.operators.quarantine import type_strictly, write_outputs
 from veilframe.sources.delimited import TextField, read_delimited, write_delimited
 from veilframe.sources.files import Files, fresh_path
-from veilframe.sources.scratch import scratch_path
+from veilframe.sources.scratch import intermediates, materialize, scratch_path
 from veilframe.sources.store import Layout, StoredTable
 from veilframe.sources.tables import write_table
 
@@ -40,6 +40,18 @@ def test_scratch_space_is_the_shared_folder_and_never_local_on_a_cluster():
         scratch_path(session_with("yarn", None), "x")
 
 
+def test_intermediate_tables_end_with_their_block(spark):
+    def exists(path: str) -> bool:
+        return Files(spark, path).exists(path)
+
+    with intermediates(spark):
+        with intermediates(spark):
+            tables = (materialize(spark.range(1), keep=keep) for keep in (False, True))
+            passing, kept = (table.inputFiles()[0] for table in tables)
+        assert exists(kept) and not exists(passing)
+    assert not exists(kept)
+
+
 def test_only_folders_of_this_run_are_ever_removed(spark, tmp_path):
     files, theirs = Files(spark, str(tmp_path)), tmp_path / "theirs"
     ours = Path(fresh_path(str(tmp_path), "ours"))
