@@ -1,8 +1,8 @@
 """Turning batches of text into token ids with a `tokenizers` vocabulary."""
 
 import json
+import os
 import re
-from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +12,9 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from veilframe.llm.texts import Texts, offsets_of
 
-_REMEMBERED_WORDS = 750_000
+_REMEMBERED_WORDS = 1 << 20
+_SLOT_BITS = 22
 _WORDS_PER_STRING = 64
-_STRINGS_PER_CALL = 64
 
 # First bytes of UTF-8 characters that are never white space.
 _NEVER_SPACE = {*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)}
@@ -24,21 +24,22 @@ class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, without special tokens.
 
     A byte-level BPE never merges across the space before a word, so with one of those each
-    distinct word goes through the tokenizer once and is then remembered.
+    distinct word goes through the tokenizer once and is then remembered, in a cache of fixed size.
     """
 
     def __init__(self, definition: str, id_type: np.dtype):
+        # A task has one core, on which the library's threads would only get in each other's way.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._id_type = np.dtype(id_type)
-        self._known: dict[bytes, bytes] = {}
+        self._forget()
 
         settings = json.loads(definition)
         self._by_words = _splits_at_spaces(settings)
         added = {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
         openers = _NEVER_SPACE - {content[0] for content in added.values()}
-        self._openings = {bytes([0x20, byte]) for byte in openers}
         self._opens_word = np.isin(np.arange(256), list(openers))
         tokens = {number: token for token, number in self._tokenizer.get_vocab().items()} | added
         self._token_bytes = np.zeros(max(tokens) + 1, np.int64)
@@ -46,44 +47,53 @@ class Encoder:
 
     def encode(self, column: pa.Array) -> Texts:
         """Each text's ids, packed as bytes."""
-        if not self._by_words:
-            return self._packed(*self._tokenize(column.to_pylist()))
         texts = Texts.of(column)
-        is_cut = np.zeros(len(texts.data) + 1, bool)
-        is_cut[:-2] = (texts.data[:-1] == 0x20) & self._opens_word.take(texts.data[1:])
+        if not self._by_words:
+            return self._packed(*self._tokenize(texts))
+        is_cut = self._word_starts(texts.data)
         is_cut[texts.bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = pc.dictionary_encode(Texts(texts.data, cuts).to_arrow())
-        ids = Texts.of(self._ids_of(words.dictionary.to_pylist()).take(words.indices))
+        ids = Texts.of(self._ids_of(words.dictionary).take(words.indices))
         return Texts(ids.data, ids.bounds[np.searchsorted(cuts, texts.bounds)])
 
-    def _ids_of(self, words: list[bytes]) -> pa.Array:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        if new := [word for word in words if word not in self._known]:
-            self._known.update(zip(new, self._tokenize_words(new).to_arrow().to_pylist()))
-        return pa.array(map(self._known.get, words), pa.binary())
-
-    def _tokenize_words(self, words: list[bytes]) -> Texts:
+    def _word_starts(self, data: np.ndarray) -> np.ndarray:
+        """Whether each position, the end included, holds the space that opens a word."""
+        starts, spaces = np.zeros(len(data) + 1, bool), np.flatnonzero(data[:-1] == 0x20)
+        starts[spaces] = self._opens_word[data[spaces + 1]]
+        return starts
+
+    def _forget(self) -> None:
+        """Start a cache whose slots all point to the empty word, which no text holds."""
+        self._slots = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._words = self._ids = pa.array([b""])
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        if len(self._words) > _REMEMBERED_WORDS or self._words.nbytes > 32 * _REMEMBERED_WORDS:
+            self._forget()
+        spelled = Texts.of(words)
+        slots = spelled.hashes(spelled.bounds[:-1], spelled.bounds[1:]) % (1 << _SLOT_BITS)
+        entries = self._slots[slots]
+        new = pc.indices_nonzero(pc.not_equal(self._words.take(entries), words)).to_numpy()
+        if len(new):
+            self._slots[slots[new]] = entries[new] = len(self._words) + np.arange(len(new))
+            new_ids = self._tokenize_words(Texts.of(words.take(new))).to_arrow()
+            self._words = pa.concat_arrays([self._words, words.take(new)])
+            self._ids = pa.concat_arrays([self._ids, new_ids])
+        return self._ids.take(entries)
+
+    def _tokenize_words(self, words: Texts) -> Texts:
         """Words that begin with their space are sent in strings of many, and told apart by size."""
-        firsts = [
-            number
-            for number, word in enumerate(words)
-            if number % _WORDS_PER_STRING == 0 or word[:2] not in self._openings
-        ]
-        strings = [b"".join(words[a:b]).decode() for a, b in pairwise([*firsts, len(words)])]
-        ids, _ = self._tokenize(strings)
-        word_bounds = offsets_of(np.fromiter(map(len, words), np.int64))
-        return self._packed(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), word_bounds))
-
-    def _tokenize(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        calls = range(0, len(strings), _STRINGS_PER_CALL)
-        encodings = chain.from_iterable(
-            self._tokenizer.encode_batch_fast(
-                strings[first : first + _STRINGS_PER_CALL], add_special_tokens=False
-            )
-            for first in calls
-        )
+        joins = self._word_starts(words.data)[words.bounds]
+        joins[:-1] &= np.diff(words.bounds) > 1
+        joins[::_WORDS_PER_STRING] = False
+        ids, _ = self._tokenize(Texts(words.data, words.bounds[~joins]))
+        return self._packed(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), words.bounds))
+
+    def _tokenize(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        strings = (text.decode() for text in texts.to_arrow().to_pylist())
+        encode = self._tokenizer.encode_batch_fast
+        encodings = (encode([string], add_special_tokens=False)[0] for string in strings)
         ids = [np.array(encoding.ids, self._id_type) for encoding in encodings]
         return np.concatenate(ids), offsets_of(np.fromiter(map(len, ids), np.int64))
 
