@@ -4,21 +4,23 @@ Each line's words are ordered from rare to common. Two lines that reach the thre
 within a short prefix of that order, are of similar size, and have enough words left after the one
 they share (Xiao, Wang, Lin and Yu, 2008). Their parity bitmaps also differ in no more bits than
 the lines do in words (Sandes, Teodoro and Melo, 2020). None of these filters loses a pair, and the
-pairs that pass them are verified on the words themselves.
+pairs that pass them are verified on their whole sets of words, as 64-bit hashes.
 
 Lines with equal words enter the join once. Where many variants of one line exist, each is first
-tried against the earliest, so that those which match it need not be paired with one another.
+tried against a few early ones, so that those which match need not be paired with one another.
 """
 
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veilframe.errors import require
-from veilframe.functions.columns import let
-from veilframe.llm.corpus import KEY, keyed, steps
-from veilframe.operators.skew import estimated_bytes, lookup_join
+from veilframe.functions.columns import any_of, let
+from veilframe.llm.corpus import KEY, keyed, once, steps
+from veilframe.llm.sparse_join import one_bit, sparse_join
+from veilframe.operators.skew import broadcast_if_few, estimated_bytes
 from veilframe.session import unless_set
 from veilframe.sources.scratch import materialize
 
@@ -31,9 +33,16 @@ _BYTES_PER_BUCKET = 512
 _LONG_LINE = 80
 _MANY_VARIANTS = 16
 
-# Spark guards against subqueries that use a lambda's variable. The table of counts uses none.
-_TABLE_IN_LAMBDA = {
-    "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions": "true"
+_OTHER_BLANKS = "\t\x0b\x0c\r"
+
+# Java lowers text several times faster than ICU does.
+_JAVA_CASE_MAPPINGS = {"spark.sql.icu.caseMappings.enabled": "false"}
+
+_COUNTING = {
+    # Spark guards against subqueries that use a lambda's variable. The table of counts uses none.
+    "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions": "true",
+    # A task's word counts should fit into the aggregate's first and fastest hash table.
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19",
 }
 
 _OUTLINE = ["set_id", "bits", "upper_bits", "size"]
@@ -50,10 +59,11 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     require("similar lines", [] if 0 < threshold <= 1 else ["'threshold' must be in (0, 1]"])
     ratio, texts = Fraction(threshold).limit_denominator(10_000), keyed(docs).drop("row")
     place = F.struct(*KEY, "line")
-    with steps(docs.sparkSession), unless_set(docs.sparkSession, _TABLE_IN_LAMBDA):
-        buckets = (estimated_bytes(docs) // _BYTES_PER_BUCKET).bit_length()
-        lines = materialize(_outlined(texts, ratio, min(buckets, _MOST_BUCKET_BITS)), "lines")
-        earliest = F.min(F.struct(place.alias("first"), *_OUTLINE[1:], "family", "prefix"))
+    bucket_bits = min((estimated_bytes(docs) // _BYTES_PER_BUCKET).bit_length(), _MOST_BUCKET_BITS)
+    with steps(docs.sparkSession), unless_set(docs.sparkSession, _JAVA_CASE_MAPPINGS):
+        with unless_set(docs.sparkSession, _COUNTING):
+            lines = materialize(_outlined(texts, ratio, bucket_bits), "lines")
+        earliest = F.min(F.struct(place.alias("first"), *_OUTLINE[1:], "prefix"))
         sets = lines.groupBy("set_id").agg(earliest.alias("earliest"), F.count("*").alias("copies"))
         sets = materialize(sets.select("set_id", "copies", "earliest.*"), "sets")
 
@@ -63,28 +73,31 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         repeated = sets.where("copies > 1").select("set_id", "first")
         doomed = settled.union(matched).withColumn("doomed", F.lit(True))
         fates = repeated.join(doomed.distinct(), "set_id", "full")
-        judged = lookup_join(lines.select("set_id", *KEY, "line"), fates, ["set_id"])
+        judged = sparse_join(lines.select("set_id", *KEY, "line"), fates, ["set_id"])
         removed = judged.where(F.col("doomed") | (place != F.col("first"))).groupBy(*KEY)
         removed = removed.agg(F.sort_array(F.collect_set("line")).alias("removed"))
         return _rebuilt(texts.join(materialize(removed, "removed", keep=True), KEY, "left"))
 
 
-def _lines() -> Column:
-    """A text's lines in lower case, with a plain space for every other blank."""
-    return F.split(F.regexp_replace(F.lower("text"), r"[\t\x0B\f\r]", " "), "\n")
+def _plain(text: Column) -> Column:
+    """Lower case, with a space for every other blank. Most texts have none and skip the pattern."""
+    has_blanks = any_of(text.contains(blank) for blank in _OTHER_BLANKS)
+    spaced = F.regexp_replace(text, f"[{_OTHER_BLANKS}]", " ")
+    return F.lower(F.when(has_blanks, spaced).otherwise(text))
 
 
 def _words(line: Column) -> Column:
     return F.array_remove(F.split(line, " "), "")
 
 
-def _rarity(lines: DataFrame, bucket_bits: int) -> Column:
-    """An array with the logarithm of each bucket's count, in the top byte of a number."""
-    words = lines.select(F.explode(F.split("content", " ")).alias("word"))
+def _rarity(texts: DataFrame, bucket_bits: int) -> Column:
+    """An array with the logarithm of each bucket's count, in bytes so that it stays in cache."""
+    one_line = F.replace(_plain(F.col("text")), F.lit("\n"), F.lit(" "))
+    words = texts.select(F.explode(F.split(one_line, " ")).alias("word"))
     seen = words.select(_bucket(F.col("word"), bucket_bits).cast("long").alias("id"))
-    counts = seen.union(lines.sparkSession.range(1 << bucket_bits)).groupBy("id").count()
+    counts = seen.union(texts.sparkSession.range(1 << bucket_bits)).groupBy("id").count()
     entries = F.sort_array(F.collect_list(F.shiftleft("id", 8) + F.floor(2.5 * F.log2("count"))))
-    return counts.agg(F.transform(entries, lambda entry: F.shiftleft(entry, 56))).scalar()
+    return counts.agg(F.transform(entries, lambda entry: (entry % 256).cast("byte"))).scalar()
 
 
 def _bucket(word: Column, bucket_bits: int) -> Column:
@@ -93,17 +106,18 @@ def _bucket(word: Column, bucket_bits: int) -> Column:
 
 def _outlined(texts: DataFrame, ratio: Fraction, bucket_bits: int) -> DataFrame:
     """For every line with words, its place and all that the filters need."""
-    lines = texts.select(*KEY, F.posexplode(_lines()).alias("line", "content"))
+    each_line = F.posexplode(F.split(_plain(F.col("text")), "\n")).alias("line", "content")
+    lines = texts.withColumn("version", once(F.col("version"))).select(*KEY, each_line)
     lines = lines.where(F.trim("content") != "")
 
     def ranked(rarity: Column) -> Column:
         return F.transform(
             _words(F.col("content")),
-            lambda word: rarity[_bucket(word, bucket_bits)]
+            lambda word: F.shiftleft(F.get(rarity, _bucket(word, bucket_bits)).cast("long"), 56)
             + F.shiftrightunsigned(F.xxhash64(word), 8),
         )
 
-    ordered = F.sort_array(F.array_distinct(let(_rarity(lines, bucket_bits), ranked)))
+    ordered = F.sort_array(F.array_distinct(let(_rarity(texts, bucket_bits), ranked)))
     tokens, size = F.col("tokens"), F.size("tokens").cast("long")
     prefix_size = size - F.ceil(size * ratio.numerator / ratio.denominator) + 1
     upper_half = F.filter(tokens, lambda token: token.bitwiseAND(64) > 0)
@@ -114,20 +128,14 @@ def _outlined(texts: DataFrame, ratio: Fraction, bucket_bits: int) -> DataFrame:
         _parities(tokens).alias("bits"),
         F.when(size >= _LONG_LINE, _parities(upper_half)).alias("upper_bits"),
         size.alias("size"),
-        # Edits bring rare words, so variants differ at the front of the prefix and agree at its end.
-        F.xxhash64(F.slice(tokens, prefix_size, 2)).alias("family"),
         F.transform(F.slice(tokens, 1, prefix_size), lambda token: F.hash(token)).alias("prefix"),
     )
 
 
 def _parities(tokens: Column) -> Column:
     """Each token flips one of 64 bits."""
-
-    def flip(bits: Column, token: Column) -> Column:
-        place = token.bitwiseAND(63).cast("int")
-        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
-
-    return F.aggregate(tokens, F.lit(0).cast("long"), flip)
+    nothing = F.lit(0).cast("long")
+    return F.aggregate(tokens, nothing, lambda bits, token: bits.bitwiseXOR(one_bit(token)))
 
 
 def _reaches(overlap: Column, sizes: Column, ratio: Fraction) -> Column:
@@ -148,28 +156,49 @@ def _may_match(ratio: Fraction) -> Column:
 
 
 def _family_pairs(sets: DataFrame, ratio: Fraction) -> DataFrame:
-    """Each set of a large family of variants, paired with the family's earliest."""
-    head = F.min(F.struct("first", *_OUTLINE)).alias("head")
-    large = sets.groupBy("family").count().where(F.col("count") >= _MANY_VARIANTS)
-    variants = sets.join(materialize(large, "families"), "family", "semi")
-    heads = variants.groupBy("family").agg(head).select("family", "head.*")
-    paired = variants.alias("a").join(materialize(heads, "heads").alias("b"), "family")
-    return _ids(paired.where(_may_match(ratio) & (F.col("a.set_id") != F.col("b.set_id"))))
+    """Every set with the early heads of large families that it may match, one head per word.
+
+    Edits bring rare words, so variants differ at the front of the prefix and agree further back.
+    """
+    family = F.xxhash64(*(F.try_element_at("prefix", F.lit(back)) for back in (-1, -2)))
+    related = sets.withColumn("family", family)
+    large = related.groupBy("family").count().where(F.col("count") >= _MANY_VARIANTS)
+    last = F.size("prefix") - 1
+    offered = F.array(*(F.col("prefix")[place] for place in (last, F.ceil(last / 2))))
+    heads = (
+        sparse_join(related, large, ["family"])
+        .withColumn("token", F.explode(offered))
+        .groupBy("token")
+        .agg(F.min(F.struct("first", *_OUTLINE)).alias("head"))
+    )
+    heads = materialize(heads.select("token", "head.*", F.lit(0).alias("position")), "heads")
+    met = _meet(_entries(sets), broadcast_if_few(heads, heads.count()), ratio)
+    return _ids(met.where("a.set_id != b.set_id")).distinct()
 
 
 def _prefix_pairs(sets: DataFrame, settled: DataFrame, ratio: Fraction) -> DataFrame:
     """All pairs that pass the filters, except those of two sets that are `settled` already."""
-    entry = F.posexplode("prefix").alias("position", "token")
-    open_entries, settled_entries = (
-        sets.join(settled, "set_id", how).select(*_OUTLINE, entry) for how in ("anti", "semi")
+    probes = _entries(sets.join(settled, "set_id", "anti"))
+    # As the smaller of a pair, a set needs more overlap, and so a shorter prefix.
+    size = F.col("size")
+    index = probes.where(_reaches(size - F.col("position"), 2 * size, ratio))
+    among_open = _meet(probes, index, ratio).where(
+        "a.size > b.size OR a.size = b.size AND a.set_id > b.set_id"
     )
+    variants = materialize(_entries(sets.join(settled, "set_id", "semi")), "variants")
+    with_settled = _meet(probes, broadcast_if_few(variants, variants.count()), ratio)
+    return _ids(among_open).union(_ids(with_settled)).distinct()
+
+
+def _entries(sets: DataFrame) -> DataFrame:
+    return sets.select(*_OUTLINE, F.posexplode("prefix").alias("position", "token"))
+
+
+def _meet(entries: DataFrame, others: DataFrame, ratio: Fraction) -> DataFrame:
+    """Entries `a` and `b` with one token, if they pass the positional filter and the others."""
     left = F.least(*(F.col(f"{side}.size") - F.col(f"{side}.position") for side in "ab"))
     passes = _may_match(ratio) & _reaches(left, F.col("a.size") + F.col("b.size"), ratio)
-    among_open, with_settled = (
-        open_entries.alias("a").join(entries.alias("b"), "token").where(passes)
-        for entries in (open_entries, settled_entries)
-    )
-    return _ids(among_open.where("a.set_id < b.set_id")).union(_ids(with_settled)).distinct()
+    return entries.alias("a").join(others.alias("b"), "token").where(passes)
 
 
 def _ids(pairs: DataFrame) -> DataFrame:
@@ -182,16 +211,16 @@ def _later_matches(
     """The `set_id` of the later set of every pair whose words really are similar."""
     pairs = materialize(pairs, "pairs")
     paired = pairs.select(F.explode(F.array("one", "other")).alias("set_id")).distinct()
-    wanted = sets.join(paired, "set_id").select("first.*", "first", "set_id").groupBy(*KEY)
-    wanted = wanted.agg(F.collect_list(F.struct("set_id", "first")).alias("wanted"))
+    wanted = sparse_join(sets, paired, ["set_id"]).select("first.*", "first", "set_id")
+    wanted = wanted.groupBy(*KEY).agg(F.collect_list(F.struct("set_id", "first")).alias("wanted"))
 
-    def with_words(lines: Column) -> Column:
-        return F.transform(
-            "wanted",
-            lambda one: one.withField("words", F.array_distinct(_words(lines[one["first"]["line"]]))),
-        )
+    def with_words(lines: Column, one: Column) -> Column:
+        words = _words(_plain(lines[one["first"]["line"]]))
+        return one.withField("words", F.array_distinct(F.transform(words, lambda w: F.xxhash64(w))))
 
-    found = texts.join(materialize(wanted, "wanted"), KEY).select(F.inline(let(_lines(), with_words)))
+    lines = F.split("text", "\n")
+    each = let(lines, lambda split: F.transform("wanted", partial(with_words, split)))
+    found = sparse_join(texts, wanted, KEY).select(F.inline(each))
     found = materialize(found.dropDuplicates(["set_id"]), "words")
     for side in ("one", "other"):
         pairs = pairs.join(found.toDF(side, f"{side}_place", f"{side}_words"), side)
