@@ -264,8 +264,8 @@ def _count_terms(sample: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     """
     kinds = ["word", *(f"stem_{size}" for size in _STEM_BYTES)]
     schema = ", ".join([*(f"{kind} long" for kind in kinds), "context int, label int, fold int"])
-    uses = map_slices(sample, _uses, schema).repartition("word", "context")
-    uses = uses.groupBy(*kinds, "context", "label").agg(F.min("fold").alias("fold"))
+    uses = map_slices(sample, _uses, schema).groupBy(*kinds, "context", "label")
+    uses = uses.agg(F.min("fold").alias("fold"))
     cell, cells = 2 * F.col("fold") + F.col("label"), range(2 * FOLDS)
     counts = F.array(*(F.count_if(cell == number) for number in cells)).alias("counts")
     words = materialize(uses.groupBy(*kinds).agg(counts), "words")
