@@ -1,5 +1,6 @@
 """The ready-made jobs and the pipeline, on the sample tables and on odd and empty ones."""
 
+import hashlib
 import zlib
 from collections import Counter
 from fractions import Fraction
@@ -67,6 +68,24 @@ def test_near_duplicates_of_the_sample(spark, sample):
     assert_same_rows(found, brute_force.near_duplicates(sample, Fraction("0.85")))
 
 
+def test_repeated_bytes_of_the_sample(spark, sample):
+    expected = brute_force.repeated_bytes(sample, 100)
+    for row in expected:
+        row["n_spans"] = len(row.pop("removed"))
+        row["kept_sha256"] = hashlib.sha256(row.pop("kept")).hexdigest()
+    assert_same_rows(rows_of(queries.repeated_byte_digests(spark, data_folder("sf0.01"))), expected)
+
+
+def test_base_counts_of_the_sample(spark, sample):
+    rows = rows_of(queries.quality_verdicts(spark, data_folder("sf0.01")))
+    labels = source_rows(data_folder("sf0.01"), "labels")
+    judged = {row["doc_id"]: row["kept"] for row in rows if not row["base_failed"]}
+    agreed = [judged[row["doc_id"]] == row["quality"] for row in labels if row["doc_id"] in judged]
+    assert np.mean(agreed) >= 0.98
+    expected = [{"doc_id": doc_id} | brute_force.base_counts(text) for doc_id, text in sample]
+    assert_same_rows([{name: row[name] for name in expected[0]} for row in rows], expected)
+
+
 def test_token_digests_of_the_sample(spark, sample):
     encode, expected, start = Tokenizer.from_file(vocabulary()).encode, [], 0
     for doc_id, text in sample:
