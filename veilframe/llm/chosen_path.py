@@ -14,11 +14,12 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veilframe.llm.corpus import map_groups
 from veilframe.llm.shingles import SKETCH_TOKENS, first_reached
+from veilframe.llm.sparse_join import sparse_join, thinned
 from veilframe.llm.texts import Texts, group_bounds, mix
 from veilframe.sources.scratch import materialize
 
@@ -61,43 +62,47 @@ class ChosenPaths:
     def candidates(self, sets: DataFrame) -> DataFrame:
         """From each `set_id` and its `sketch`: `set_id`s by `group`, with the group's `size`."""
         roots = F.explode(F.sequence(F.lit(1), F.lit(self.trees))).alias("node")
-        paths = sets.select("set_id", "sketch", roots, F.lit(math.inf).alias("size_before"))
-        size, ended = F.col("size"), []
-        for passes_left in reversed(range(_PASSES)):
-            nodes = _branch(paths)
-            goes_on = (size > self.leaf_size) & (size * self.forks < F.col("size_before"))
-            if not passes_left or nodes.where(goes_on).isEmpty():
-                ended.append(nodes)
-                break
+        sets, size = sets.select("set_id", "sketch"), F.col("size")
+        nodes = _branch(sets.select("*", roots, F.lit(math.inf).alias("size_before")))
+        # Most sets are alone in every tree by now, and their sketches need never move.
+        sets = materialize(thinned(sets, nodes, ["set_id"]), "sketches")
+
+        goes_on = (size > self.leaf_size) & (size * self.forks < F.col("size_before"))
+        forks = F.explode(F.array(*(F.xxhash64("node", F.lit(n)) for n in range(self.forks))))
+        ended = []
+        while len(ended) < _PASSES - 1 and not nodes.where(goes_on).isEmpty():
             ended.append(nodes.where(~goes_on))
-            forks = F.array(*(F.xxhash64("node", F.lit(fork)) for fork in range(self.forks)))
-            paths = nodes.where(goes_on).join(sets.select("set_id", "sketch"), "set_id")
-            paths = paths.withColumn("size_before", size).withColumn("node", F.explode(forks))
+            paths = nodes.where(goes_on).join(sets, "set_id").withColumn("size_before", size)
+            nodes = _branch(paths.withColumn("node", forks))
 
-        leaves = reduce(DataFrame.union, ended)
+        leaves = reduce(DataFrame.union, ended, nodes)
         small = leaves.where(size <= self.leaf_size).join(sets, "set_id")
-        compare, schema = partial(_compare, self.min_agreement), "group long, set_id long, size long"
-        close = map_groups(small.selectExpr("node", "set_id", "sketch text"), "node", compare, schema)
+        sketches = small.selectExpr("node", "set_id", "sketch AS text")
+        compare = partial(_compare, self.min_agreement)
+        close = map_groups(sketches, "node", compare, "group long, set_id long, size long")
         crowds = leaves.where(size > self.leaf_size).select("node", "set_id", "size")
         return materialize(close.distinct().union(crowds), "candidates")
 
     def _agreements(self) -> np.ndarray:
         """The distribution of the number of equal tokens, for a pair at the threshold."""
-        chance, total = self.threshold, SKETCH_TOKENS
-        return np.array(
-            [math.comb(total, n) * chance**n * (1 - chance) ** (total - n) for n in range(total + 1)]
-        )
+        equal = np.arange(SKETCH_TOKENS + 1)
+        ways = np.array([float(math.comb(SKETCH_TOKENS, n)) for n in equal])
+        return ways * self.threshold**equal * (1 - self.threshold) ** (SKETCH_TOKENS - equal)
 
 
 def _branch(paths: DataFrame) -> DataFrame:
     """Go down one pass of levels, and keep the nodes that still hold more than one set."""
-    paths = paths.withColumn("node", F.xxhash64("node"))
-    for _ in range(_LEVELS_PER_PASS):
-        chosen = F.pmod("node", F.lit(SKETCH_TOKENS)).cast("int")
-        token = F.substring("sketch", 2 * chosen + 1, 2)
-        paths = paths.withColumn("node", F.xxhash64("node", token))
+
+    def child(node: Column, _: Column) -> Column:
+        chosen = F.pmod(node, F.lit(SKETCH_TOKENS)).cast("int")
+        return F.xxhash64(node, F.substring("sketch", 2 * chosen + 1, 2))
+
+    reached = F.aggregate(F.lit([*range(_LEVELS_PER_PASS)]), F.xxhash64("node"), child)
+    # No filter is pushed through an explode, so none walks the path a second time.
+    paths = paths.withColumn("node", F.explode(F.array(reached)))
     sizes = paths.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
-    return materialize(paths.select("node", "set_id", "size_before").join(sizes, "node"), "nodes")
+    members = paths.select("node", "set_id", "size_before")
+    return materialize(sparse_join(members, sizes, ["node"]), "nodes")
 
 
 def _compare(min_agreement: int, rows: pa.RecordBatch) -> dict:

@@ -27,6 +27,7 @@ from veilframe.llm.shingles import (
     shingle_sets,
     similar,
 )
+from veilframe.llm.sparse_join import thinned
 from veilframe.llm.texts import Texts, group_bounds
 from veilframe.operators.components import connected_components
 from veilframe.operators.skew import lookup_join
@@ -80,7 +81,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Exactly one row of each component, as it is: the earliest, and once even if it is repeated."""
+    """One row of each component, as it is: the earliest, and only once even if it is repeated."""
     is_first = (F.col("first.doc") == F.col("doc")) & (F.col("first.version") == F.col("version"))
     with steps(docs.sparkSession):
         listed = _components(docs, similarity).groupBy(*KEY, is_first.alias("is_first")).count()
@@ -132,7 +133,7 @@ def _merge_overlapping(candidates: DataFrame, block_size: int) -> DataFrame:
     )
     per_set = materialize(per_set.join(clusters.withColumnRenamed("node", "set_id"), "set_id"))
     merge = (F.count("*") * F.ceil(F.count("*") / block_size) <= F.sum("sent")).alias("merge")
-    decided = per_set.join(per_set.groupBy("component").agg(merge), "component")
+    decided = _with_totals(per_set, "component", merge)
     groups = F.when(F.col("merge"), F.array("component")).otherwise(F.col("groups"))
     return materialize(decided.select(F.explode(groups).alias("group"), "set_id", "support"))
 
@@ -148,8 +149,8 @@ def _full_sets(
 
     width = similarity.shingle_words
     wanted = materialize(sets.join(groups, "set_id", "semi").select("set_id", "first.*"), "wanted")
-    found = texts.join(wanted, KEY).select("set_id", "text").dropDuplicates(["set_id"])
-    full = map_slices(found, list_shingles, "set_id long, text binary")
+    found = thinned(texts, wanted, KEY).dropDuplicates(KEY).join(wanted, KEY)
+    full = map_slices(found.select("set_id", "text"), list_shingles, "set_id long, text binary")
     places = F.ceil(F.length("text") / (8 * _SHINGLES_PER_PLACE))
     return materialize(full.withColumn("places", places), "shingles")
 
@@ -159,30 +160,35 @@ def _confirmed_links(groups: DataFrame, full: DataFrame, similarity: Similarity)
     link = partial(_link_tiles, Fraction(similarity.threshold).limit_denominator(10_000))
     blocks = F.ceil(F.sum("places") / similarity.block_size)
 
-    def compared(tiled: DataFrame) -> DataFrame:
-        rows = tiled.join(full, "set_id").select("tile", "group", "set_id", "centre", "asks", "text")
+    def compared(tiled: DataFrame, shingles: DataFrame) -> DataFrame:
+        rows = tiled.join(shingles.drop("places"), "set_id")
         return materialize(map_groups(rows, "tile", link, "group long, set_id long, root long"))
 
     members = groups.join(full.select("set_id", "places"), "set_id")
     centre = F.max_by("set_id", F.struct("support", "set_id")).alias("centre")
-    shapes = members.groupBy("group").agg(blocks.alias("blocks"), centre)
-    members = materialize(members.join(shapes, "group"), "members")
+    members = materialize(_with_totals(members, "group", blocks.alias("blocks"), centre), "members")
 
     is_centre = F.col("set_id") == F.col("centre")
-    visited = F.when(is_centre, _every("blocks")).otherwise(F.array(_own("blocks")))
-    stars = compared(_tiled(members, visited, F.array(F.lit(0)), asks=True))
+    visited = F.when(is_centre, _every("blocks")).otherwise(_own("blocks"))
+    stars = compared(_tiled(members, visited, F.array(F.lit(0)), asks=True), full)
 
     apart = stars.join(members.where("blocks > 1"), ["group", "set_id"]).where("root != centre")
     if not (apart := materialize(apart, "apart")).isEmpty():
-        askers = apart.groupBy("group").agg(blocks.alias("askers"))
-        asking = _tiled(apart.join(askers, "group"), _every("blocks"), F.array(_own("askers")), True)
-        asked = _tiled(members.join(askers, "group"), F.array(_own("blocks")), _every("askers"), False)
-        stars = stars.union(compared(asking.union(asked)))
+        askers = materialize(apart.groupBy("group").agg(blocks.alias("askers")), "askers")
+        asked = materialize(members.join(askers, "group"), "asked")
+        tiled = _tiled(apart.join(askers, "group"), _every("blocks"), _own("askers"), asks=True)
+        tiled = tiled.union(_tiled(asked, _own("blocks"), _every("askers"), asks=False))
+        stars = stars.union(compared(tiled, thinned(full, asked, ["set_id"])))
     return stars.where("set_id != root").selectExpr("set_id AS a", "root AS b")
 
 
+def _with_totals(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
+    """Like a window, but every task reduces a hot key, and the join can split its rows."""
+    return rows.join(materialize(rows.groupBy(key).agg(*totals), "totals"), key)
+
+
 def _own(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("set_id", F.lit(blocks)), blocks)
+    return F.array(F.pmod(F.xxhash64("set_id", F.lit(blocks)), blocks))
 
 
 def _every(blocks: str) -> Column:

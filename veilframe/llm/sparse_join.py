@@ -22,8 +22,15 @@ def sparse_join(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFr
     With a plain shuffle on both sides, adaptive execution is free to split a hot key's rows.
     """
     table = materialize(table, "partners")
+    return (rows if fits_broadcast(table) else thinned(rows, table, key)).join(table, list(key))
+
+
+def thinned(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All rows that have a partner in a stored `table`, and some that do not, without a shuffle."""
+    if fits_broadcast(table):
+        return rows.join(table, list(key), "semi")
     may_match = bloom_filter(table, key)
-    return (rows if may_match is None else rows.where(may_match)).join(table, list(key))
+    return rows if may_match is None else rows.where(may_match)
 
 
 def sparse_anti_join(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
