@@ -35,7 +35,7 @@ _MANY_VARIANTS = 16
 
 _OTHER_BLANKS = "\t\x0b\x0c\r"
 
-# Java lowers text several times faster than ICU does.
+# Java lowers text without the validating copy that Spark makes for ICU.
 _JAVA_CASE_MAPPINGS = {"spark.sql.icu.caseMappings.enabled": "false"}
 
 _COUNTING = {
@@ -171,13 +171,14 @@ def _family_pairs(sets: DataFrame, ratio: Fraction) -> DataFrame:
         .groupBy("token")
         .agg(F.min(F.struct("first", *_OUTLINE)).alias("head"))
     )
-    heads = materialize(heads.select("token", "head.*", F.lit(0).alias("position")), "heads")
-    met = _meet(_entries(sets), broadcast_if_few(heads, heads.count()), ratio)
-    return _ids(met.where("a.set_id != b.set_id")).distinct()
+    heads = materialize(heads.select("token", "head.*"), "heads")
+    # The word need not be the first that the two share, so the positional filter does not apply.
+    met = _entries(sets).alias("a").join(broadcast_if_few(heads, heads.count()).alias("b"), "token")
+    return _ids(met.where(_may_match(ratio)).where("a.first > b.first")).distinct()
 
 
 def _prefix_pairs(sets: DataFrame, settled: DataFrame, ratio: Fraction) -> DataFrame:
-    """All pairs that pass the filters, except those of two sets that are `settled` already."""
+    """All pairs that pass the filters, except those whose later set is `settled` already."""
     probes = _entries(sets.join(settled, "set_id", "anti"))
     # As the smaller of a pair, a set needs more overlap, and so a shorter prefix.
     size = F.col("size")
@@ -187,11 +188,11 @@ def _prefix_pairs(sets: DataFrame, settled: DataFrame, ratio: Fraction) -> DataF
     )
     variants = materialize(_entries(sets.join(settled, "set_id", "semi")), "variants")
     with_settled = _meet(probes, broadcast_if_few(variants, variants.count()), ratio)
-    return _ids(among_open).union(_ids(with_settled)).distinct()
+    return _ids(among_open).union(_ids(with_settled.where("a.first > b.first"))).distinct()
 
 
 def _entries(sets: DataFrame) -> DataFrame:
-    return sets.select(*_OUTLINE, F.posexplode("prefix").alias("position", "token"))
+    return sets.select(*_OUTLINE, "first", F.posexplode("prefix").alias("position", "token"))
 
 
 def _meet(entries: DataFrame, others: DataFrame, ratio: Fraction) -> DataFrame:
