@@ -9,6 +9,8 @@ from hypothesis import strategies as st
 from tests.llm import brute_force
 from tests.llm.corpora import Writer, odd_documents, table_of
 from tests.support import assert_same_rows, rows_of
+from veilframe.llm import repeated_bytes
+from veilframe.llm.cutting import cut_spans
 from veilframe.llm.repeated_bytes import remove_repeated_bytes
 from veilframe.llm.run_length_index import RunLengthIndex, suffix_array
 from veilframe.llm.texts import Texts
@@ -56,6 +58,20 @@ def test_equals_brute_force(spark, as_if_huge, length, pieces_per_key):
     assert_same_rows(rows_of(result), brute_force.repeated_bytes(corpus(), length))
 
 
+def test_each_of_many_copies_makes_one_span(spark, monkeypatch):
+    text, found = Writer(3).line(300), []
+
+    def watched(docs, spans):
+        found.extend((row["doc"], row["start"], row["end"]) for row in rows_of(spans))
+        return cut_spans(docs, spans)
+
+    monkeypatch.setattr(repeated_bytes, "cut_spans", watched)
+    documents = list(enumerate([text] * 30))
+    result = remove_repeated_bytes(table_of(spark, documents), pieces_per_key=8)
+    assert sorted(found) == [(doc, 0, len(text.encode())) for doc in range(1, 30)]
+    assert_same_rows(rows_of(result), brute_force.repeated_bytes(documents, 100))
+
+
 @pytest.mark.parametrize("documents", [[], [(1, None), (2, "short")]])
 def test_nothing_to_index(spark, documents):
     result = remove_repeated_bytes(table_of(spark, documents))

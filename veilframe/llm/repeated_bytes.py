@@ -91,12 +91,30 @@ def _shared(texts: DataFrame, length: int, choices: int, pieces_per_key: int) ->
 
 
 def _firsts_and_copies(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The earliest of all identical pieces, and the spans of the others."""
-    place = F.struct(*_PLACE)
-    firsts = materialize(pieces.groupBy("text").agg(F.min(place).alias("first")), "firsts")
-    later = pieces.join(firsts, "text").where(place != F.col("first"))
-    end = (F.col("start") + F.length("text")).alias("end")
-    return firsts.select("first.*", "text"), later.select(*_PLACE, end)
+    """The earliest of all identical pieces, and the maximal runs that the others cover.
+
+    The others are what is left of a document's pieces without its earliest ones. So the copies of
+    a common piece never meet, and a copied passage is one span however many pieces it has.
+    """
+    first = F.min(F.struct(*_PLACE)).alias("first")
+    firsts = materialize(pieces.groupBy("text").agg(first).select("first.*", "text"), "firsts")
+
+    span = F.struct("start", (F.col("start") + F.length("text")).alias("end")).alias("span")
+    flagged = pieces.select(*KEY, span, F.lit(False).alias("is_first"))
+    flagged = flagged.union(firsts.select(*KEY, span, F.lit(True)))
+    earliest = F.collect_list(F.when(F.col("is_first"), F.col("span")))
+    later = F.array_except(F.collect_list("span"), earliest).alias("spans")
+    return firsts, _runs(flagged.groupBy(*KEY).agg(later))
+
+
+def _runs(listed: DataFrame) -> DataFrame:
+    """Unite those of a document's `spans` that overlap or touch, and give each run a row."""
+    start, end = F.col("start"), F.col("end")
+    opens = F.filter(start, lambda at, n: (n == 0) | (at > F.get(end, n - 1)))
+    closes = F.filter(end, lambda at, n: (n == F.size(end) - 1) | (at < F.get(start, n + 1)))
+    edges = (F.sort_array(f"spans.{name}").alias(name) for name in ("start", "end"))
+    runs = F.inline(F.arrays_zip(opens, closes)).alias("start", "end")
+    return listed.select(*KEY, *edges).select(*KEY, runs)
 
 
 def _outline(length: int, choices: int, rows: pa.RecordBatch) -> dict:
