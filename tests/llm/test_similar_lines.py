@@ -1,12 +1,15 @@
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.corpora import Writer, odd_documents, table_of
 from tests.support import assert_same_rows, rows_of
 from veilframe import SettingsError
+from veilframe.llm import similar_lines
 from veilframe.llm.similar_lines import remove_similar_lines
+from veilframe.sources.scratch import materialize
 
 
 def corpus() -> list:
@@ -35,6 +38,34 @@ def test_a_removed_line_still_removes_later_ones(spark):
     assert {row["doc_id"]: row["text"] for row in result} == {1: "a b c d", 2: "\nkept", 3: ""}
 
 
+def test_lines_at_the_threshold_meet_at_every_size(spark):
+    texts = []
+    for size in range(4, 130):
+        words = [f"w{size}x{n}" for n in range(size + size // 4)]
+        texts += sorted([" ".join(words[:size]), " ".join(words)], reverse=size % 2 == 0)
+    result = rows_of(remove_similar_lines(table_of(spark, enumerate(texts))))
+    removed = {row["doc_id"]: row["n_removed"] for row in result}
+    assert removed == {doc_id: doc_id % 2 for doc_id in range(len(texts))}
+
+
+def test_one_pass_over_the_texts_serves_counts_and_outlines(spark, monkeypatch):
+    reads, reads_by_step = spark.sparkContext.accumulator(0), {}
+
+    def read(number):
+        reads.add(1)
+        return f"line {number}"
+
+    def watched(table, label="step", **options):
+        stored = materialize(table, label, **options)
+        reads_by_step[label] = reads.value
+        return stored
+
+    monkeypatch.setattr(similar_lines, "materialize", watched)
+    text = F.udf(read).asNondeterministic()("id").alias("text")
+    remove_similar_lines(spark.range(5, numPartitions=1).select(F.col("id").alias("doc_id"), text))
+    assert reads_by_step["lines"] == 5
+
+
 def test_empty_table(spark):
     assert remove_similar_lines(table_of(spark, [])).collect() == []
 

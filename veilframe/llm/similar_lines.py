@@ -10,16 +10,19 @@ Lines with equal words enter the join once. Where many variants of one line exis
 tried against a few early ones, so that those which match need not be paired with one another.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from fractions import Fraction
 from functools import partial
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veilframe.errors import require
 from veilframe.functions.columns import any_of, let
 from veilframe.llm.corpus import KEY, keyed, once, steps
-from veilframe.llm.sparse_join import one_bit, sparse_join
+from veilframe.llm.sparse_join import one_bit, sparse_join, thinned
 from veilframe.operators.skew import broadcast_if_few, estimated_bytes
 from veilframe.session import unless_set
 from veilframe.sources.scratch import materialize
@@ -27,7 +30,7 @@ from veilframe.sources.scratch import materialize
 # Word counts are kept in a table of hash buckets that follows the corpus up to this size. Any
 # order of the words gives the same result, so sharing a bucket only costs a few candidates.
 _MOST_BUCKET_BITS = 22
-_BYTES_PER_BUCKET = 512
+_BYTES_PER_BUCKET = 2048
 
 # From this many words on, a line gets a bitmap of 128 bits instead of 64.
 _LONG_LINE = 80
@@ -43,6 +46,8 @@ _COUNTING = {
     "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions": "true",
     # A task's word counts should fit into the aggregate's first and fastest hash table.
     "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19",
+    # A batch of cached lines is built in memory, and a line may be a whole document.
+    "spark.sql.inMemoryColumnarStorage.batchSize": "1000",
 }
 
 _OUTLINE = ["set_id", "bits", "upper_bits", "size"]
@@ -61,8 +66,8 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     place = F.struct(*KEY, "line")
     bucket_bits = min((estimated_bytes(docs) // _BYTES_PER_BUCKET).bit_length(), _MOST_BUCKET_BITS)
     with steps(docs.sparkSession), unless_set(docs.sparkSession, _JAVA_CASE_MAPPINGS):
-        with unless_set(docs.sparkSession, _COUNTING):
-            lines = materialize(_outlined(texts, ratio, bucket_bits), "lines")
+        with unless_set(docs.sparkSession, _COUNTING), _on_disk(_hashed(texts)) as hashed:
+            lines = materialize(_outlined(hashed, ratio, bucket_bits), "lines")
         earliest = F.min(F.struct(place.alias("first"), *_OUTLINE[1:], "prefix"))
         sets = lines.groupBy("set_id").agg(earliest.alias("earliest"), F.count("*").alias("copies"))
         sets = materialize(sets.select("set_id", "copies", "earliest.*"), "sets")
@@ -87,37 +92,51 @@ def _plain(text: Column) -> Column:
 
 
 def _words(line: Column) -> Column:
-    return F.array_remove(F.split(line, " "), "")
+    """The hashes of a line's distinct words."""
+    hashes = F.transform(F.split(_plain(line), " "), lambda word: F.xxhash64(word))
+    return F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
 
 
-def _rarity(texts: DataFrame, bucket_bits: int) -> Column:
+def _hashed(texts: DataFrame) -> DataFrame:
+    """The place and the `words` of every line."""
+    each_line = F.posexplode(F.split("text", "\n")).alias("line", "content")
+    lines = texts.withColumn("version", once(F.col("version"))).select(*KEY, each_line)
+    return lines.select(*KEY, "line", _words(F.col("content")).alias("words"))
+
+
+@contextmanager
+def _on_disk(table: DataFrame) -> Iterator[DataFrame]:
+    """Cache a table for a block. Unlike Parquet, the cache copies an array in one piece."""
+    try:
+        yield table.persist(StorageLevel.DISK_ONLY)
+    finally:
+        table.unpersist(blocking=True)
+
+
+def _rarity(hashed: DataFrame, bucket_bits: int) -> Column:
     """An array with the logarithm of each bucket's count, in bytes so that it stays in cache."""
-    one_line = F.replace(_plain(F.col("text")), F.lit("\n"), F.lit(" "))
-    words = texts.select(F.explode(F.split(one_line, " ")).alias("word"))
-    seen = words.select(_bucket(F.col("word"), bucket_bits).cast("long").alias("id"))
-    counts = seen.union(texts.sparkSession.range(1 << bucket_bits)).groupBy("id").count()
+    words = hashed.select(F.explode("words").alias("word"))
+    seen = words.select(_bucket(F.col("word"), bucket_bits).alias("id"))
+    counts = seen.union(hashed.sparkSession.range(1 << bucket_bits)).groupBy("id").count()
     entries = F.sort_array(F.collect_list(F.shiftleft("id", 8) + F.floor(2.5 * F.log2("count"))))
     return counts.agg(F.transform(entries, lambda entry: (entry % 256).cast("byte"))).scalar()
 
 
 def _bucket(word: Column, bucket_bits: int) -> Column:
-    return F.hash(word).bitwiseAND((1 << bucket_bits) - 1)
+    return word.bitwiseAND((1 << bucket_bits) - 1)
 
 
-def _outlined(texts: DataFrame, ratio: Fraction, bucket_bits: int) -> DataFrame:
+def _outlined(hashed: DataFrame, ratio: Fraction, bucket_bits: int) -> DataFrame:
     """For every line with words, its place and all that the filters need."""
-    each_line = F.posexplode(F.split(_plain(F.col("text")), "\n")).alias("line", "content")
-    lines = texts.withColumn("version", once(F.col("version"))).select(*KEY, each_line)
-    lines = lines.where(F.trim("content") != "")
 
-    def ranked(rarity: Column) -> Column:
-        return F.transform(
-            _words(F.col("content")),
-            lambda word: F.shiftleft(F.get(rarity, _bucket(word, bucket_bits)).cast("long"), 56)
-            + F.shiftrightunsigned(F.xxhash64(word), 8),
-        )
+    def ranked(rarity: Column, word: Column) -> Column:
+        rank = rarity[_bucket(word, bucket_bits)].cast("long")
+        # Only an array that cannot hold nulls is sorted as plain numbers.
+        return F.coalesce(F.shiftleft(rank, 56).bitwiseOR(F.shiftrightunsigned(word, 8)), F.lit(0))
 
-    ordered = F.sort_array(F.array_distinct(let(_rarity(texts, bucket_bits), ranked)))
+    lines = hashed.where(F.size("words") > 0)
+    rarity = _rarity(hashed, bucket_bits)
+    ordered = F.sort_array(let(rarity, lambda table: F.transform("words", partial(ranked, table))))
     tokens, size = F.col("tokens"), F.size("tokens").cast("long")
     prefix_size = size - F.ceil(size * ratio.numerator / ratio.denominator) + 1
     upper_half = F.filter(tokens, lambda token: token.bitwiseAND(64) > 0)
@@ -180,10 +199,8 @@ def _family_pairs(sets: DataFrame, ratio: Fraction) -> DataFrame:
 def _prefix_pairs(sets: DataFrame, settled: DataFrame, ratio: Fraction) -> DataFrame:
     """All pairs that pass the filters, except those whose later set is `settled` already."""
     probes = _entries(sets.join(settled, "set_id", "anti"))
-    # As the smaller of a pair, a set needs more overlap, and so a shorter prefix.
-    size = F.col("size")
-    index = probes.where(_reaches(size - F.col("position"), 2 * size, ratio))
-    among_open = _meet(probes, index, ratio).where(
+    banded = probes.withColumn("token", F.hash("token", _band(F.col("size"))))
+    among_open = _meet(banded, _index(probes, ratio), ratio).where(
         "a.size > b.size OR a.size = b.size AND a.set_id > b.set_id"
     )
     variants = materialize(_entries(sets.join(settled, "set_id", "semi")), "variants")
@@ -191,6 +208,24 @@ def _prefix_pairs(sets: DataFrame, settled: DataFrame, ratio: Fraction) -> DataF
     return _ids(among_open).union(_ids(with_settled.where("a.first > b.first"))).distinct()
 
 
+def _index(entries: DataFrame, ratio: Fraction) -> DataFrame:
+    """The entries by which a set is found as the smaller of a pair, in each band of the other.
+
+    As the smaller one it needs more overlap, and so a shorter prefix. The later the first shared
+    word comes, the less the other set may exceed it.
+    """
+    size, left = F.col("size"), F.col("size") - F.col("position")
+    largest = left * (ratio.numerator + ratio.denominator) / ratio.numerator - size
+    bands = F.explode(F.sequence(_band(size), _band(largest)))
+    index = entries.where(_reaches(left, 2 * size, ratio)).withColumn("band", bands)
+    return index.withColumn("token", F.hash("token", "band"))
+
+
+def _band(size: Column) -> Column:
+    """Sizes within about a factor of two. In a join key it keeps unlike lines from meeting."""
+    return F.floor(2.5 * F.sqrt(F.sqrt(size)))
+
+
 def _entries(sets: DataFrame) -> DataFrame:
     return sets.select(*_OUTLINE, "first", F.posexplode("prefix").alias("position", "token"))
 
@@ -216,12 +251,13 @@ def _later_matches(
     wanted = wanted.groupBy(*KEY).agg(F.collect_list(F.struct("set_id", "first")).alias("wanted"))
 
     def with_words(lines: Column, one: Column) -> Column:
-        words = _words(_plain(lines[one["first"]["line"]]))
-        return one.withField("words", F.array_distinct(F.transform(words, lambda w: F.xxhash64(w))))
+        return one.withField("words", _words(lines[one["first"]["line"]]))
 
     lines = F.split("text", "\n")
     each = let(lines, lambda split: F.transform("wanted", partial(with_words, split)))
-    found = sparse_join(texts, wanted, KEY).select(F.inline(each))
+    # Thinning by the id alone spares all other texts their checksum.
+    wanted = materialize(wanted, "wanted")
+    found = thinned(texts, wanted, ["doc"]).join(wanted, KEY).select(F.inline(each))
     found = materialize(found.dropDuplicates(["set_id"]), "words")
     for side in ("one", "other"):
         pairs = pairs.join(found.toDF(side, f"{side}_place", f"{side}_words"), side)
@@ -232,13 +268,11 @@ def _later_matches(
 
 
 def _rebuilt(marked: DataFrame) -> DataFrame:
-    def remaining(lines: Column) -> Column:
-        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
-        return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
-
-    lines, removed = F.split("text", "\n"), F.coalesce("removed", F.array())
-    text = F.when(F.isnull("removed"), F.col("text")).otherwise(let(lines, remaining))
-    return marked.select(
+    lines, removed = F.col("lines"), F.coalesce("removed", F.array())
+    numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
+    remaining = F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
+    text = F.when(F.isnull("removed"), F.col("text")).otherwise(remaining)
+    return marked.withColumn("lines", F.split("text", "\n")).select(
         "doc_id",
         text.alias("text"),
         F.size(lines).cast("long").alias("n_lines"),
