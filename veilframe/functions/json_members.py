@@ -15,7 +15,7 @@ from itertools import starmap
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, BooleanType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from veilframe.functions.arrow import map_text
 from veilframe.functions.columns import any_of, let, within_lists
@@ -41,7 +41,7 @@ _match_closing = re.compile(rf"{_SPACE}([,\]}}]){_SPACE}").match
 _PARTS = (
     StructType()
     .add("others", StringType())
-    .add("present", ArrayType(BooleanType()))
+    .add("colons", ArrayType(StringType()))
     .add("values", ArrayType(BinaryType()))
 )
 
@@ -90,8 +90,8 @@ def _put_together(members: Sequence[str], known: Column) -> Column:
 
     def member(number: int, name: str) -> Column:
         value = F.ifnull(F.concat(F.lit('"'), hashes[number], F.lit('"')), F.lit("null"))
-        label = F.lit(f"{json.dumps(name)}: ")
-        return F.when(known["parts"]["present"][number], F.concat(label, value))
+        # An absent member has no colon, which makes all of it null.
+        return F.concat(F.lit(json.dumps(name)), known["parts"]["colons"][number], value)
 
     inside = F.concat_ws(",", F.when(others != "", others), *starmap(member, enumerate(members)))
     document = F.when(others.isNotNull(), F.concat(F.lit("{"), inside, F.lit("}")))
@@ -105,14 +105,15 @@ def _split_batch(texts: pa.Array, members: Sequence[str]) -> pa.Array:
     encoded = texts.dictionary_encode()
     results = [_split(text, decoder, members) for text in encoded.dictionary.to_pylist()]
     values = pa.list_(pa.binary() if texts.type == pa.string() else pa.large_binary())
-    shape = pa.struct({"others": texts.type, "present": pa.list_(pa.bool_()), "values": values})
+    shape = pa.struct({"others": texts.type, "colons": pa.list_(texts.type), "values": values})
     return pa.array(results, shape).take(encoded.indices)
 
 
 def _split(text: str, decoder: json.JSONDecoder, members: Sequence[str]) -> tuple:
-    others, named = [], {}
+    others, named, compact = [], {}, True
     try:
-        for name, value, source in _members(text, decoder):
+        for name, colon, value, source in _members(text, decoder):
+            compact &= colon == ":"
             if name in members:
                 is_text = isinstance(value, str)
                 named[name] = value.encode(errors="surrogatepass") if is_text else None
@@ -120,11 +121,13 @@ def _split(text: str, decoder: json.JSONDecoder, members: Sequence[str]) -> tupl
                 others.append(source)
     except ValueError:
         return None, None, None
-    return ",".join(others), [name in named for name in members], list(map(named.get, members))
+    # An object that has no space around its colons gets none around the new ones.
+    colons = dict.fromkeys(named, ":" if compact else ": ")
+    return ",".join(others), list(map(colons.get, members)), list(map(named.get, members))
 
 
-def _members(text: str, decoder: json.JSONDecoder) -> Iterator[tuple[str, object, str]]:
-    """The name, value and source text of each member; a ValueError if the object is malformed."""
+def _members(text: str, decoder: json.JSONDecoder) -> Iterator[tuple[str, str, object, str]]:
+    """Each member's name, colon as it is spaced, value and source; a ValueError if malformed."""
     start = _match_start(text).end()
     while label := _match_name(text, start):
         try:
@@ -132,7 +135,7 @@ def _members(text: str, decoder: json.JSONDecoder) -> Iterator[tuple[str, object
         except RecursionError:
             value, end = None, _end_of_nested(text, label.end())
         name = decoder.decode(label[1]) if "\\" in label[1] else label[1][1:-1]
-        yield name, value, text[start:end]
+        yield name, text[label.end(1) : label.end()], value, text[start:end]
         start = _required(_match_after_member(text, end)).end()
     if text[start:].rstrip(" \t\n\r") != "}":
         _refuse("the end")
