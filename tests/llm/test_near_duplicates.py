@@ -6,8 +6,10 @@ from tests.llm import brute_force
 from tests.llm.corpora import Writer, odd_documents, table_of
 from tests.support import assert_same_rows, rows_of
 from veilframe import SettingsError
+from veilframe.llm import near_duplicates
 from veilframe.llm.chosen_path import ChosenPaths
 from veilframe.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
+from veilframe.sources.scratch import materialize
 
 
 def corpus() -> list:
@@ -47,6 +49,19 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted((row["doc_id"], row["text"]) for row in rows_of(kept)) == expected
 
 
+def test_texts_are_decoded_a_few_at_a_time(spark, monkeypatch):
+    setting, rows_at_once = "spark.sql.parquet.columnarReaderBatchSize", {}
+
+    def watched(table, label="step", **options):
+        rows_at_once[label] = int(spark.conf.get(setting))
+        return materialize(table, label, **options)
+
+    monkeypatch.setattr(near_duplicates, "materialize", watched)
+    find_near_duplicates(table_of(spark, [(1, Writer(7).line(20))]))
+    assert max(rows_at_once["sketches"], rows_at_once["shingles"]) <= 256
+    assert spark.conf.get(setting, None) is None
+
+
 def test_empty_table(spark):
     assert find_near_duplicates(table_of(spark, [])).collect() == []
 

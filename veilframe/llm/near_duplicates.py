@@ -32,11 +32,15 @@ from veilframe.llm.texts import Texts, group_bounds
 from veilframe.operators.components import connected_components
 from veilframe.operators.skew import lookup_join
 from veilframe.plans.settings import below
+from veilframe.session import unless_set
 from veilframe.sources.scratch import materialize
 
 # In a block, a set counts as one for every so many shingles, and as one at least.
 _SHINGLES_PER_PLACE = 2048
 
+# Parquet is decoded 4,096 rows at a time whatever their size, and here a row is a whole document.
+_FEW_ROWS_AT_ONCE = {"spark.sql.parquet.columnarReaderBatchSize": "256"}
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -96,7 +100,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Per row: `doc_id`, the `KEY`, `n_shingles`, and the `first` document of its component."""
     own = F.struct(*KEY, "doc_id")
-    with steps(docs.sparkSession):
+    with steps(docs.sparkSession), unless_set(docs.sparkSession, _FEW_ROWS_AT_ONCE):
         texts = keyed(docs).select("doc_id", *KEY, "text")
         sketch = partial(_sketch, similarity.shingle_words, permutations(similarity.seed))
         schema = "doc_id long, doc long, version int, n_shingles long, set_id long, sketch binary"
