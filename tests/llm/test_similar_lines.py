@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.corpora import Writer, odd_documents, table_of
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, settings
 from veilframe import SettingsError
 from veilframe.llm import similar_lines
 from veilframe.llm.similar_lines import remove_similar_lines
@@ -66,6 +66,34 @@ def test_one_pass_over_the_texts_serves_counts_and_outlines(spark, monkeypatch):
     assert reads_by_step["lines"] == 5
 
 
+def test_the_only_stored_hashes_of_words_are_one_prefix_per_set(spark, monkeypatch):
+    rows_with_hashes = []
+
+    def watched(table, label="step", **options):
+        stored = materialize(table, label, **options)
+        if {"prefix", "words"} & set(table.columns):
+            rows_with_hashes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(similar_lines, "materialize", watched)
+    documents = [(1, "a b c d\nd c b a"), (2, "A\tb c d\na b c d e\nkept\r")]
+    result = rows_of(remove_similar_lines(table_of(spark, documents)))
+    assert {row["doc_id"]: row["text"] for row in result} == {1: "a b c d", 2: "kept\r"}
+    assert rows_with_hashes == [3]
+
+
+@pytest.mark.parametrize("bucket_bits", [8, 13])
+def test_prefixes_hold_the_rarest_words(spark, bucket_bits):
+    # Made-up hashes, each in a bucket of its own: three words in every line, and one in a single.
+    hashes = [(number - 128 << 56) + number for number in range(0, 256, 5)]
+    rows = [(doc, 0, 0, [*hashes[:3], rare]) for doc, rare in enumerate(hashes[3:])]
+    hashed = spark.createDataFrame(rows, "doc long, version int, line int, words array<long>")
+    with settings(spark, similar_lines._COUNTING):
+        outlines = rows_of(similar_lines._outlined(hashed, Fraction(4, 5), bucket_bits))
+    assert [len(row["prefix"]) for row in outlines] == [1] * len(rows)
+    assert len({row["prefix"][0] for row in outlines}) == len(rows)
+
+
 def test_empty_table(spark):
     assert remove_similar_lines(table_of(spark, [])).collect() == []
 

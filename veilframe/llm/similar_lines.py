@@ -11,7 +11,7 @@ tried against a few early ones, so that those which match need not be paired wit
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from fractions import Fraction
 from functools import partial
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from veilframe.errors import require
 from veilframe.functions.columns import any_of, let
 from veilframe.llm.corpus import KEY, keyed, once, steps
-from veilframe.llm.sparse_join import one_bit, sparse_join, thinned
+from veilframe.llm.sparse_join import sparse_join, thinned
 from veilframe.operators.skew import broadcast_if_few, estimated_bytes
 from veilframe.session import unless_set
 from veilframe.sources.scratch import materialize
@@ -31,11 +31,17 @@ from veilframe.sources.scratch import materialize
 # order of the words gives the same result, so sharing a bucket only costs a few candidates.
 _MOST_BUCKET_BITS = 22
 _BYTES_PER_BUCKET = 2048
+# Neighbouring buckets are counted in one row, which a task keeps and shuffles in far less room.
+_BUCKETS_PER_ROW = 8
+# A token is a word's hash with so many leading bits replaced by the rank of its bucket.
+_RANK_BITS = 8
 
 # From this many words on, a line gets a bitmap of 128 bits instead of 64.
 _LONG_LINE = 80
 _MANY_VARIANTS = 16
 
+_SINGLE_BITS = [1 << place for place in range(63)] + [-1 << 63]
+
 _OTHER_BLANKS = "\t\x0b\x0c\r"
 
 # Java lowers text without the validating copy that Spark makes for ICU.
@@ -63,43 +69,53 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """
     require("similar lines", [] if 0 < threshold <= 1 else ["'threshold' must be in (0, 1]"])
     ratio, texts = Fraction(threshold).limit_denominator(10_000), keyed(docs).drop("row")
-    place = F.struct(*KEY, "line")
-    bucket_bits = min((estimated_bytes(docs) // _BYTES_PER_BUCKET).bit_length(), _MOST_BUCKET_BITS)
+    bucket_bits = (estimated_bytes(docs) // _BYTES_PER_BUCKET).bit_length()
+    bucket_bits = min(max(bucket_bits, _RANK_BITS), _MOST_BUCKET_BITS)
     with steps(docs.sparkSession), unless_set(docs.sparkSession, _JAVA_CASE_MAPPINGS):
-        with unless_set(docs.sparkSession, _COUNTING), _on_disk(_hashed(texts)) as hashed:
-            lines = materialize(_outlined(hashed, ratio, bucket_bits), "lines")
-        earliest = F.min(F.struct(place.alias("first"), *_OUTLINE[1:], "prefix"))
-        sets = lines.groupBy("set_id").agg(earliest.alias("earliest"), F.count("*").alias("copies"))
-        sets = materialize(sets.select("set_id", "copies", "earliest.*"), "sets")
-
+        sets, copies = _sets_and_copies(texts, ratio, bucket_bits)
         settled = _later_matches(_family_pairs(sets, ratio), sets, texts, ratio)
         matched = _later_matches(_prefix_pairs(sets, settled, ratio), sets, texts, ratio)
+        removed = settled.union(matched).select("first.*").union(copies)
+        removed = removed.groupBy(*KEY).agg(F.sort_array(F.collect_set("line")).alias("removed"))
+        return _rebuilt(texts.join(materialize(removed, "removed", keep=True), KEY, "left"))
+
 
+def _sets_and_copies(
+    texts: DataFrame, ratio: Fraction, bucket_bits: int
+) -> tuple[DataFrame, DataFrame]:
+    """Store the outline of every set of words, and the place of every line that repeats one."""
+    place = F.struct(*KEY, "line")
+    with ExitStack() as caches:
+        with unless_set(texts.sparkSession, _COUNTING), _on_disk(_hashed(texts)) as hashed:
+            lines = caches.enter_context(_on_disk(_outlined(hashed, ratio, bucket_bits)))
+            # With this cache filled, the words can leave the disk before the next shuffle.
+            lines.count()
+        earliest = F.min(F.struct(place.alias("first"), *_OUTLINE[1:], "prefix"))
+        sets = lines.groupBy("set_id").agg(earliest.alias("earliest"), F.count("*").alias("copies"))
+        sets = materialize(sets.select("set_id", "copies", "earliest.*"), "sets")
         repeated = sets.where("copies > 1").select("set_id", "first")
-        doomed = settled.union(matched).withColumn("doomed", F.lit(True))
-        fates = repeated.join(doomed.distinct(), "set_id", "full")
-        judged = sparse_join(lines.select("set_id", *KEY, "line"), fates, ["set_id"])
-        removed = judged.where(F.col("doomed") | (place != F.col("first"))).groupBy(*KEY)
-        removed = removed.agg(F.sort_array(F.collect_set("line")).alias("removed"))
-        return _rebuilt(texts.join(materialize(removed, "removed", keep=True), KEY, "left"))
+        copies = sparse_join(lines, repeated, ["set_id"]).where(place != F.col("first"))
+        return sets, materialize(copies.select(*KEY, "line"), "lines")
 
 
-def _plain(text: Column) -> Column:
-    """Lower case, with a space for every other blank. Most texts have none and skip the pattern."""
-    has_blanks = any_of(text.contains(blank) for blank in _OTHER_BLANKS)
+def _lines(text: Column) -> Column:
+    """The lines, with a space for every other blank. Most texts have none and skip the pattern."""
+    # Spark searches bytes faster than strings.
+    raw = text.cast("binary")
+    has_blanks = any_of(F.contains(raw, F.lit(blank.encode())) for blank in _OTHER_BLANKS)
     spaced = F.regexp_replace(text, f"[{_OTHER_BLANKS}]", " ")
-    return F.lower(F.when(has_blanks, spaced).otherwise(text))
+    return F.split(F.when(has_blanks, spaced).otherwise(text), "\n")
 
 
 def _words(line: Column) -> Column:
-    """The hashes of a line's distinct words."""
-    hashes = F.transform(F.split(_plain(line), " "), lambda word: F.xxhash64(word))
+    """The hashes of the distinct words in one of the `_lines`."""
+    hashes = F.transform(F.split(F.lower(line), " "), lambda word: F.xxhash64(word))
     return F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
 
 
 def _hashed(texts: DataFrame) -> DataFrame:
     """The place and the `words` of every line."""
-    each_line = F.posexplode(F.split("text", "\n")).alias("line", "content")
+    each_line = F.posexplode(_lines(F.col("text"))).alias("line", "content")
     lines = texts.withColumn("version", once(F.col("version"))).select(*KEY, each_line)
     return lines.select(*KEY, "line", _words(F.col("content")).alias("words"))
 
@@ -114,47 +130,61 @@ def _on_disk(table: DataFrame) -> Iterator[DataFrame]:
 
 
 def _rarity(hashed: DataFrame, bucket_bits: int) -> Column:
-    """An array with the logarithm of each bucket's count, in bytes so that it stays in cache."""
-    words = hashed.select(F.explode("words").alias("word"))
-    seen = words.select(_bucket(F.col("word"), bucket_bits).alias("id"))
-    counts = seen.union(hashed.sparkSession.range(1 << bucket_bits)).groupBy("id").count()
-    entries = F.sort_array(F.collect_list(F.shiftleft("id", 8) + F.floor(2.5 * F.log2("count"))))
-    return counts.agg(F.transform(entries, lambda entry: (entry % 256).cast("byte"))).scalar()
+    """An array with, for each bucket, the bits to flip in its words to make them tokens.
+
+    A bucket's rank is the logarithm of its count, so tokens sort from rare to common.
+    """
+    bucket, slots = _bucket(F.col("word"), bucket_bits), range(_BUCKETS_PER_ROW)
+    own_slot = bucket.bitwiseAND(_BUCKETS_PER_ROW - 1)
+    rows = hashed.select(F.explode("words").alias("word")).groupBy((bucket - own_slot).alias("id"))
+    counts = F.array(*(F.sum((own_slot == slot).cast("long")) for slot in slots)).alias("counts")
+    every_row = hashed.sparkSession.range(0, 1 << bucket_bits, _BUCKETS_PER_ROW)
+    counted = every_row.join(rows.agg(counts), "id", "left")
+
+    def flips(slot: Column) -> Column:
+        rank = F.floor(2.5 * F.log2(F.coalesce(F.col("counts")[slot], F.lit(0)) + 1))
+        leading = F.shiftright(F.col("id") + slot, bucket_bits - _RANK_BITS)
+        return F.shiftleft(rank.bitwiseXOR(leading), 64 - _RANK_BITS)
+
+    entries = F.collect_list(F.struct("id", F.transform(F.lit(list(slots)), flips).alias("flips")))
+    return counted.agg(F.flatten(F.sort_array(entries)["flips"])).scalar()
 
 
 def _bucket(word: Column, bucket_bits: int) -> Column:
-    return word.bitwiseAND((1 << bucket_bits) - 1)
+    return F.shiftrightunsigned(word, 64 - bucket_bits)
 
 
 def _outlined(hashed: DataFrame, ratio: Fraction, bucket_bits: int) -> DataFrame:
-    """For every line with words, its place and all that the filters need."""
+    """For every line with words, its place and all that the filters need.
+
+    Spark interprets lambdas step by step, so those that see every word are one lookup and a XOR.
+    """
+    rarity = _rarity(hashed, bucket_bits)
 
-    def ranked(rarity: Column, word: Column) -> Column:
-        rank = rarity[_bucket(word, bucket_bits)].cast("long")
+    def ranked(word: Column) -> Column:
         # Only an array that cannot hold nulls is sorted as plain numbers.
-        return F.coalesce(F.shiftleft(rank, 56).bitwiseOR(F.shiftrightunsigned(word, 8)), F.lit(0))
+        return F.coalesce(rarity[_bucket(word, bucket_bits)].bitwiseXOR(word), F.lit(0))
 
     lines = hashed.where(F.size("words") > 0)
-    rarity = _rarity(hashed, bucket_bits)
-    ordered = F.sort_array(let(rarity, lambda table: F.transform("words", partial(ranked, table))))
     tokens, size = F.col("tokens"), F.size("tokens").cast("long")
     prefix_size = size - F.ceil(size * ratio.numerator / ratio.denominator) + 1
-    upper_half = F.filter(tokens, lambda token: token.bitwiseAND(64) > 0)
-    return lines.withColumn("tokens", ordered).select(
+    return lines.withColumn("tokens", F.sort_array(F.transform("words", ranked))).select(
         *KEY,
         "line",
         F.xxhash64(tokens).alias("set_id"),
-        _parities(tokens).alias("bits"),
-        F.when(size >= _LONG_LINE, _parities(upper_half)).alias("upper_bits"),
+        _parities(tokens, _SINGLE_BITS).alias("bits"),
+        F.when(size >= _LONG_LINE, _parities(tokens, [0] * 64 + _SINGLE_BITS)).alias("upper_bits"),
         size.alias("size"),
         F.transform(F.slice(tokens, 1, prefix_size), lambda token: F.hash(token)).alias("prefix"),
     )
 
 
-def _parities(tokens: Column) -> Column:
-    """Each token flips one of 64 bits."""
-    nothing = F.lit(0).cast("long")
-    return F.aggregate(tokens, nothing, lambda bits, token: bits.bitwiseXOR(one_bit(token)))
+def _parities(tokens: Column, flips: list[int]) -> Column:
+    """Each token applies the one of the `flips` that its lowest bits choose."""
+    table, mask, nothing = F.lit(flips), len(flips) - 1, F.lit(0).cast("long")
+    return F.aggregate(
+        tokens, nothing, lambda bits, token: bits.bitwiseXOR(table[token.bitwiseAND(mask)])
+    )
 
 
 def _reaches(overlap: Column, sizes: Column, ratio: Fraction) -> Column:
@@ -199,7 +229,7 @@ def _family_pairs(sets: DataFrame, ratio: Fraction) -> DataFrame:
 def _prefix_pairs(sets: DataFrame, settled: DataFrame, ratio: Fraction) -> DataFrame:
     """All pairs that pass the filters, except those whose later set is `settled` already."""
     probes = _entries(sets.join(settled, "set_id", "anti"))
-    banded = probes.withColumn("token", F.hash("token", _band(F.col("size"))))
+    banded = probes.withColumn("token", _token_in(_band(F.col("size"))))
     among_open = _meet(banded, _index(probes, ratio), ratio).where(
         "a.size > b.size OR a.size = b.size AND a.set_id > b.set_id"
     )
@@ -218,7 +248,12 @@ def _index(entries: DataFrame, ratio: Fraction) -> DataFrame:
     largest = left * (ratio.numerator + ratio.denominator) / ratio.numerator - size
     bands = F.explode(F.sequence(_band(size), _band(largest)))
     index = entries.where(_reaches(left, 2 * size, ratio)).withColumn("band", bands)
-    return index.withColumn("token", F.hash("token", "band"))
+    return index.withColumn("token", _token_in(F.col("band")))
+
+
+def _token_in(band: Column) -> Column:
+    """The join key. Without a sign, its four upper bytes cost the radix sort no passes."""
+    return F.shiftrightunsigned(F.xxhash64("token", band), 32)
 
 
 def _band(size: Column) -> Column:
@@ -244,7 +279,7 @@ def _ids(pairs: DataFrame) -> DataFrame:
 def _later_matches(
     pairs: DataFrame, sets: DataFrame, texts: DataFrame, ratio: Fraction
 ) -> DataFrame:
-    """The `set_id` of the later set of every pair whose words really are similar."""
+    """The `set_id` and `first` place of the later set of every pair that really is similar."""
     pairs = materialize(pairs, "pairs")
     paired = pairs.select(F.explode(F.array("one", "other")).alias("set_id")).distinct()
     wanted = sparse_join(sets, paired, ["set_id"]).select("first.*", "first", "set_id")
@@ -253,18 +288,19 @@ def _later_matches(
     def with_words(lines: Column, one: Column) -> Column:
         return one.withField("words", _words(lines[one["first"]["line"]]))
 
-    lines = F.split("text", "\n")
-    each = let(lines, lambda split: F.transform("wanted", partial(with_words, split)))
+    each = let(_lines(F.col("text")), lambda split: F.transform("wanted", partial(with_words, split)))
     # Thinning by the id alone spares all other texts their checksum.
     wanted = materialize(wanted, "wanted")
     found = thinned(texts, wanted, ["doc"]).join(wanted, KEY).select(F.inline(each))
-    found = materialize(found.dropDuplicates(["set_id"]), "words")
+    # Both joins below read this one shuffle.
+    found = found.dropDuplicates(["set_id"])
     for side in ("one", "other"):
         pairs = pairs.join(found.toDF(side, f"{side}_place", f"{side}_words"), side)
     sizes = F.size("one_words").cast("long") + F.size("other_words")
     overlap = F.size(F.array_intersect("one_words", "other_words")).cast("long")
     later = F.expr("IF(one_place > other_place, one, other)").alias("set_id")
-    return materialize(pairs.where(_reaches(overlap, sizes, ratio)).select(later).distinct())
+    first = F.greatest("one_place", "other_place").alias("first")
+    return materialize(pairs.where(_reaches(overlap, sizes, ratio)).select(later, first).distinct())
 
 
 def _rebuilt(marked: DataFrame) -> DataFrame:
